@@ -1,0 +1,17 @@
+"""Folders of Parquet files as streams."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# By default Spark ignores a file whose modification time lies a week behind the newest one's.
+_ANY_AGE = "36500d"
+
+
+def stream_folder(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
+) -> DataFrame:
+    """The rows of the files that land under the folder, at most ``files_per_batch`` at a time."""
+    reader = spark.readStream.schema(schema).options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
+    )
+    return reader.parquet(folder)
