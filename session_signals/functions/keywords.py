@@ -2,6 +2,7 @@
 
 Both searches run on Arrow batches with an automaton that reads each text once. ``rlike`` would
 try every keyword at every position, which makes it the slowest step of any job that has it.
+Arrow also does the lower-casing, which maps each character to exactly one.
 """
 
 import string
@@ -29,9 +30,9 @@ def contains_any(text: Column, keywords: Sequence[str], at_word_start: bool = Fa
 
     @F.arrow_udf("boolean")
     def has_keyword(texts: pa.Array) -> pa.Array:
-        return pc.match_substring_regex(texts, pattern).fill_null(False)
+        return pc.match_substring_regex(pc.utf8_lower(texts), pattern).fill_null(False)
 
-    return has_keyword(F.lower(text))
+    return has_keyword(text)
 
 
 def keywords_in(text: Column, keywords: Sequence[str]) -> Column:
@@ -58,7 +59,7 @@ def keywords_in(text: Column, keywords: Sequence[str]) -> Column:
             return list(found.items())
 
         for texts in batches:
-            hits = [search(lowered) for lowered in texts.fill_null("").to_pylist()]
+            hits = [search(lowered) for lowered in pc.utf8_lower(texts).fill_null("").to_pylist()]
             yield pa.array(hits, pa.map_(pa.string(), pa.bool_()))
 
-    return find_keywords(F.lower(text))
+    return find_keywords(text)

@@ -14,18 +14,6 @@ from pyspark.sql import functions as F
 
 from session_signals.functions.labels import usable_score
 from session_signals.operators.skew import join_lookup
-from session_signals.schemas import DATE, DOUBLE, LONG, STRING, schema
-
-SESSION_CELLS = schema(
-    source=STRING,
-    session=DATE,
-    row_count=LONG,
-    score_count=LONG,
-    score_mean=DOUBLE,
-    score_m2=DOUBLE,
-    score_min=DOUBLE,
-    score_max=DOUBLE,
-)
 
 
 def timed(rows: DataFrame) -> DataFrame:

@@ -58,6 +58,18 @@ SCORES = schema(
     sentiment_score=DOUBLE,
 )
 
+# The moments of a source's scores in a session, from which the features can be derived.
+SESSION_CELLS = schema(
+    source=STRING,
+    session=DATE,
+    row_count=LONG,
+    score_count=LONG,
+    score_mean=DOUBLE,
+    score_m2=DOUBLE,
+    score_min=DOUBLE,
+    score_max=DOUBLE,
+)
+
 FEATURES = schema(session=DATE, news_count=LONG, sent_mean=DOUBLE, sent_std=DOUBLE, sent_sum=DOUBLE)
 
 VERDICTS = schema(raw_id=LONG, gold_label=STRING, is_finance=BOOLEAN)

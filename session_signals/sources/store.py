@@ -19,10 +19,15 @@ class NewsStore:
         self.raw = ParquetTable(spark, f"{root}/news_raw", schemas.STORED_RAW, "event_time_utc")
         self.scores = ParquetTable(spark, f"{root}/news_scored", schemas.SCORES)
         self.quarantine = ParquetTable(spark, f"{root}/quarantine", schemas.QUARANTINE)
+        self.live_features = ParquetTable(spark, f"{root}/live_features", schemas.FEATURES)
+        self.session_cells = ParquetTable(spark, f"{root}/session_cells", schemas.SESSION_CELLS)
         self.features_csv = f"{root}/daily_sentiment.csv"
         self.coverage_csv = f"{root}/weekly_coverage.csv"
         self.file_numbers = FileNumbers(JsonLog(Files(spark), f"{root}/file_numbers"), self._ids)
 
+    def tables(self) -> list[ParquetTable]:
+        return [self.raw, self.scores, self.quarantine, self.live_features, self.session_cells]
+
     def adopt(self, raw: str | None = None, scores: str | None = None) -> Self:
         """Start a new store from existing Parquet tables, without copying or changing them."""
         if self.raw.commits() or self.scores.commits():

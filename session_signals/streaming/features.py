@@ -12,7 +12,6 @@ from session_signals.config import STUDY_WINDOW, StudyWindow
 from session_signals.functions.calendar import TradingCalendar
 from session_signals.models.catalog import Model
 from session_signals.operators.features import features_from_cells, session_cells
-from session_signals.operators.normalization import SESSION_CELLS
 from session_signals.operators.relevance import KeywordGate
 from session_signals.sources.parquet_table import ParquetTable
 from session_signals.sources.store import NewsStore
@@ -40,24 +39,22 @@ def feature_stream(
 def feeds_to_features_stream(
     delivered: DataFrame,
     store: NewsStore,
-    published: ParquetTable,
     gate: KeywordGate,
     model: Model,
     calendar: TradingCalendar,
     window: StudyWindow = STUDY_WINDOW,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Store, score and publish every batch of ``stream_feeds``.
+    """Store and score every batch of ``stream_feeds``, and refresh the store's live features.
 
     Each step finds out from its own table what is left to do, so a batch that stopped between two
     steps is completed on restart and nothing is done twice.
     """
-    cells = ParquetTable(store.spark, f"{published.root}/_cells", SESSION_CELLS)
 
     def handle(batch: DataFrame, _: int) -> None:
         score_batch(store_batch(batch, store, window), store.scores, gate, model)
-        follow_scores(cells, store.scores, calendar)
-        published.replace(features_from_cells(cells.read(), window))
+        follow_scores(store.session_cells, store.scores, calendar)
+        store.live_features.replace(features_from_cells(store.session_cells.read(), window))
 
     return start_stream(delivered, store.raw, handle, interval)
 

@@ -6,6 +6,7 @@ from session_signals.operators.skew import BROADCAST_LIMIT_SETTING
 from session_signals.session import build_session
 from session_signals.sources.store import NewsStore
 from tests.helpers import settings
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +23,22 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("empty"), articles=0)
+
+
+@pytest.fixture
+def far_zone(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return NewsStore(spark, str(tmp_path / "store"))

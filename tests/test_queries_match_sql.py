@@ -46,6 +46,12 @@ STATEMENTS = {
     upkeep.backfill_year: upkeep_sql.BACKFILLED_ARTICLES_WITHOUT_IDS,
 }
 
+NEED_SCORES = {
+    features.build_daily_sentiment,
+    upkeep.feeds_to_daily_sentiment,
+    upkeep.update_daily_sentiment,
+}
+
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
@@ -53,3 +59,17 @@ each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: quer
 def test_on_sample_tables(spark, data_dir, query):
     folder = f"{data_dir}/sf0.01"
     assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+
+
+@each_query
+def test_on_odd_tables(spark, odd_tables, as_if_large, far_zone, query):
+    assert_matches_sql(query(spark, odd_tables), STATEMENTS[query], odd_tables)
+
+
+@each_query
+def test_on_empty_tables(spark, empty_tables, query):
+    if query in NEED_SCORES:
+        with pytest.raises(ValueError, match="no score has an event time"):
+            query(spark, empty_tables)
+    else:
+        assert_matches_sql(query(spark, empty_tables), STATEMENTS[query], empty_tables)
