@@ -59,7 +59,7 @@ def keywords_in(text: Column, keywords: Sequence[str]) -> Column:
             return list(found.items())
 
         for texts in batches:
-            hits = [search(lowered) for lowered in pc.utf8_lower(texts).fill_null("").to_pylist()]
-            yield pa.array(hits, pa.map_(pa.string(), pa.bool_()))
+            lowered = pc.utf8_lower(texts).fill_null("").to_numpy(zero_copy_only=False)
+            yield pa.array(list(map(search, lowered)), pa.map_(pa.string(), pa.bool_()))
 
     return find_keywords(text)

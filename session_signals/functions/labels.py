@@ -8,10 +8,10 @@ CLASSES = ("positive", "negative", "neutral")
 
 def _by_tone(label: str, positive: object, negative: object, other: object) -> Column:
     """Models spell their labels differently, so a label is read by what it contains."""
-    lowered = F.lower(label)
+    spelling = F.col(label)
     return (
-        F.when(lowered.contains("pos"), positive)
-        .when(lowered.contains("neg"), negative)
+        F.when(spelling.rlike("(?i)pos"), positive)
+        .when(spelling.rlike("(?i)neg"), negative)
         .otherwise(other)
     )
 

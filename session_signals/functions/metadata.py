@@ -13,11 +13,12 @@ from pyspark.sql.types import ArrayType, MapType, VariantType
 from session_signals.config import PUBLISHER_MEMBERS
 from session_signals.functions.evaluation import evaluated_once
 from session_signals.functions.text import stripped
-from session_signals.schemas import BOOLEAN, STRING, schema
+from session_signals.schemas import STRING, schema
 
 SOURCE_MEMBERS = (*PUBLISHER_MEMBERS, "dataset")
 UNKNOWN = "unknown"
 
+_END_MARK = "end_of_document"
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 _EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
@@ -33,23 +34,33 @@ def with_metadata(rows: DataFrame, members: Sequence[str] | None = None) -> Data
     if members is None:
         shape = MapType(STRING, VariantType())
     else:
-        shape = schema(**dict.fromkeys(members, VariantType()))
-
-    # from_json ignores whatever follows the first value. Inside an envelope, that is an error.
-    envelope = F.concat(F.lit('{"values":['), "extra_fields", F.lit('],"envelope_closed":true}'))
-    envelope_shape = schema(values=ArrayType(shape), envelope_closed=BOOLEAN, corrupt=STRING)
-    parsed = F.col("metadata")
-    is_one_value = (
-        parsed["corrupt"].isNull() & parsed["envelope_closed"] & (F.size(parsed["values"]) == 1)
+        shape = schema(**dict.fromkeys([*members, _END_MARK], VariantType()))
+    envelope = F.from_json(
+        _enveloped(F.col("extra_fields")), schema(values=ArrayType(shape), corrupt=STRING), _STRICT_JSON
+    )
+    document, end = (F.get("metadata.values", position) for position in (0, 1))
+    is_whole = F.col("metadata.corrupt").isNull() & end[_END_MARK].isNotNull()
+    parsed = rows.withColumn("metadata", evaluated_once(envelope))
+    return parsed.withColumn("metadata", F.when(is_whole, document))
+
+
+def _enveloped(document: Column) -> Column:
+    """The document in a form in which ``from_json`` lets no invalid JSON through.
+
+    It ignores whatever follows the first value, so the document goes into an array where an end
+    mark must follow it directly. It also knows spellings of infinity that are refused here.
+    """
+    outside_strings = F.regexp_replace(document, r'"(?:[^"\\]++|\\.)*+"', "")
+    may_be_misspelt = document.contains("INF") | document.contains("+I")
+    return F.when(
+        ~(may_be_misspelt & outside_strings.rlike(r"INF|\+I")),
+        F.concat(F.lit('{"values":['), document, F.lit(f',{{"{_END_MARK}":true}}]}}')),
     )
-    return rows.withColumn(
-        "metadata", evaluated_once(F.from_json(envelope, envelope_shape, _STRICT_JSON))
-    ).withColumn("metadata", F.when(is_one_value, F.get(parsed["values"], 0)))
 
 
 def member(name: str) -> Column:
     """A member of the struct that ``with_metadata`` added, null if absent."""
-    return F.col("metadata")[name]
+    return F.col(f"metadata.{name}")
 
 
 def json_string(value: Column) -> Column:
@@ -72,25 +83,27 @@ def is_filled(value: Column) -> Column:
     return F.coalesce(~F.to_json(value).isin(*_EMPTY_VALUES), F.lit(False))
 
 
-def name_in(member_name: str) -> Column:
-    """The name that a member holds: a JSON string, stripped. Null if blank or not a string."""
-    return stripped(json_string(member(member_name)))
+def names_in(members: Sequence[str]) -> Column:
+    """The name in each member: a JSON string, stripped. Null if blank, absent or no string."""
+    strings = F.transform(F.array(*map(member, members)), lambda value: stripped(json_string(value)))
+    return F.transform(strings, lambda name: F.when(name != "", name))
 
 
-def resolve_source() -> Column:
-    """The publisher: the first name among the publisher members, else the subset."""
-    return F.coalesce(*map(name_in, SOURCE_MEMBERS), F.lit(UNKNOWN))
+def with_sources(described: DataFrame) -> DataFrame:
+    """Add ``source``, ``source_key`` and ``subset`` to rows with the ``SOURCE_MEMBERS``.
 
-
-def resolve_source_key() -> Column:
-    """The member that ``resolve_source`` takes its value from, or ``none``."""
-    usable = [F.when(name_in(name).isNotNull(), name) for name in SOURCE_MEMBERS]
-    return F.coalesce(*usable, F.lit("none"))
-
-
-def resolve_subset() -> Column:
-    """The feed that the metadata names, whichever file the article came in."""
-    return F.coalesce(name_in("dataset"), F.lit(UNKNOWN))
+    The source is the first name among those members, and its key is the member that gave it. The
+    subset is the feed that the metadata names, whichever file the article came in.
+    """
+    source = F.get(F.array_compact("names"), 0)
+    key = F.get(F.lit(list(SOURCE_MEMBERS)), (F.array_position("names", source) - 1).cast("int"))
+    subset = F.get("names", SOURCE_MEMBERS.index("dataset"))
+    resolved = {
+        "source": F.coalesce(source, F.lit(UNKNOWN)),
+        "source_key": F.coalesce(key, F.lit("none")),
+        "subset": F.coalesce(subset, F.lit(UNKNOWN)),
+    }
+    return described.withColumn("names", names_in(SOURCE_MEMBERS)).withColumns(resolved).drop("names")
 
 
 def tickers() -> Column:

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from session_signals.config import MAX_TEXT_CHARS
 
 # Unicode white space: the control characters that separate text, and all separators.
-_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_SPACE = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
+
+# Any run of white space but a lone blank, which is by far the commonest and needs no replacing.
+_UNCLEAN_RUN = f"{_SPACE}(?:{_SPACE}++|(?<! ))"
 
 
 def collapse_space(text: Column) -> Column:
     """Make each run of white space one space and trim both ends. Null becomes empty."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), f"[{_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), _UNCLEAN_RUN, " "))
 
 
 def normalize_text(text: Column, max_chars: int = MAX_TEXT_CHARS) -> Column:
@@ -20,8 +24,8 @@ def normalize_text(text: Column, max_chars: int = MAX_TEXT_CHARS) -> Column:
 
 
 def stripped(text: Column) -> Column:
-    """The text without white space at its ends, or null if nothing else is in it."""
-    return F.regexp_substr(text, F.lit(f"(?s)[^{_SPACE}](?:.*[^{_SPACE}])?"))
+    """The text without white space at its ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def distinct_words(text: Column, min_letters: int = 1) -> Column:

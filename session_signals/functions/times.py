@@ -29,16 +29,17 @@ def parse_time(value: Column) -> Column:
     Case and outer spaces are ignored, no zone means UTC and no time means midnight. The shape is
     checked first because a plain cast also takes fragments, and reads a bare time as today.
     """
-    text = F.upper(F.trim(value))
+    text = F.trim(value)
+    iso = F.replace(F.replace(text, F.lit("t"), F.lit("T")), F.lit("z"), F.lit("Z"))
     readings = {
-        shape: F.concat(text, F.lit(suffix)).try_cast("timestamp")
+        shape: F.concat(iso, F.lit(suffix)).try_cast("timestamp")
         for shape, suffix in _ISO_SHAPES.items()
     } | {
         shape: F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
         for shape, pattern in _DATE_SHAPES.items()
     }
     return F.coalesce(
-        *[F.when(text.rlike(rf"\A{shape}\z"), instant) for shape, instant in readings.items()]
+        *[F.when(text.rlike(rf"(?i)\A{shape}\z"), instant) for shape, instant in readings.items()]
     )
 
 

@@ -4,9 +4,10 @@ import string
 import sys
 from collections.abc import Mapping, Sequence
 from functools import cached_property
-from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 
 # The classes travel inside the task, so executors need no installed copy of this package.
@@ -28,16 +29,16 @@ class TokenWeightClassifier:
     ) -> None:
         self._classes = tuple(classes)
         self._max_tokens = max_tokens
-        self._rows = {token.encode(): row for row, token in enumerate(weights, start=1)}
-        self._weights = np.array([[0.0] * len(classes), *weights.values()])
-
-    def _tokens(self, text: str) -> list[bytes]:
-        return [b"[CLS]", *text.encode().translate(_TOKENS_AND_SPACES).split()][: self._max_tokens]
+        self._vocabulary = pa.array(list(weights), pa.large_string())
+        # The last row stands for every unknown token.
+        self._weights = np.array([*weights.values(), [0.0] * len(classes)])
 
     def __call__(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        tokens = [self._tokens(text) for text in texts]
-        lengths = np.fromiter(map(len, tokens), np.intp)
-        rows = np.fromiter(map(self._rows.get, chain.from_iterable(tokens), repeat(0)), np.intp)
+        spaced = [(b"[CLS] " + text.encode().translate(_TOKENS_AND_SPACES)).rstrip() for text in texts]
+        tokens = pc.ascii_split_whitespace(pa.array(spaced, pa.large_string()), max_splits=self._max_tokens)
+        tokens = pc.list_slice(tokens, 0, self._max_tokens)
+        lengths = tokens.value_lengths().to_numpy()
+        rows = pc.index_in(tokens.flatten(), self._vocabulary).fill_null(-1).to_numpy()
         logits = np.add.reduceat(self._weights[rows], lengths.cumsum() - lengths) / lengths[:, None]
         confidences = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
         return [self._classes[best] for best in logits.argmax(axis=1)], confidences

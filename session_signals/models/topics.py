@@ -1,9 +1,10 @@
 """Discovering what the scored articles are about, and the session features per topic."""
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +23,29 @@ _TERMS_PER_TOPIC = 6
 _MAX_ITERATIONS = 15
 
 
-def _vocabulary(articles: DataFrame) -> list[str]:
-    """The commonest words, in an order that does not depend on partitioning."""
+def _vocabulary(articles: DataFrame) -> dict[str, int]:
+    """The commonest words with their article counts, in an order that does not depend on partitioning."""
     counts = articles.select(F.explode("words").alias("word")).groupBy("word").count()
     common = counts.where(F.col("count") >= _MIN_ARTICLES_PER_WORD).orderBy(F.desc("count"), "word")
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    return [word for word, _ in common.limit(_VOCABULARY_SIZE).collect() if word not in stop_words]
+    commonest = common.limit(_VOCABULARY_SIZE).collect()
+    return {word: count for word, count in commonest if word not in stop_words}
+
+
+def _unit_tf_idf(articles: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
+    """Replace ``words`` by ``features``: rarer words weigh more, and each vector has length 1."""
+    rarity = np.log1p(max(vocabulary.values()) / np.array(list(vocabulary.values())))
+    steps = [
+        CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "present"),
+        ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ]
+    return PipelineModel(steps).transform(articles).drop("words", "present", "weighted")
+
+
+def _heaviest_terms(centre: np.ndarray, words: list[str]) -> str:
+    heaviest = np.argsort(-centre, kind="stable")[:_TERMS_PER_TOPIC]
+    return " ".join(words[position] for position in heaviest if centre[position] > 0)
 
 
 def with_topics(articles: DataFrame, topic_count: int = 12, seed: int = 0) -> DataFrame:
@@ -47,27 +65,18 @@ def with_topics(articles: DataFrame, topic_count: int = 12, seed: int = 0) -> Da
     vocabulary = _vocabulary(worded)
     if not vocabulary:
         return without_topic(worded)
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(worded)
-    has_words = F.size(F.unwrap_udt("counts")["indices"]) > 0
+    vectors = materialize(_unit_tf_idf(worded, vocabulary))
+    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
 
-    stages = [
-        IDF(inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topic_count, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster"),
-    ]
-    model = Pipeline(stages=stages).fit(counted.where(has_words))
-    clusters = model.stages[-1]
-    terms = [
-        " ".join(vocabulary[word] for word in np.argsort(-centre, kind="stable")[:_TERMS_PER_TOPIC])
-        for centre in clusters.clusterCenters()
-    ]
-    by_size = np.argsort(np.argsort(-np.array(clusters.summary.clusterSizes), kind="stable"))
-    clustered = model.transform(counted.where(has_words)).select(
+    model = KMeans(k=topic_count, seed=seed, maxIter=_MAX_ITERATIONS).fit(vectors.where(has_words))
+    terms = [_heaviest_terms(centre, list(vocabulary)) for centre in model.clusterCenters()]
+    by_size = np.argsort(np.argsort(-np.array(model.summary.clusterSizes), kind="stable"))
+    clustered = model.transform(vectors.where(has_words)).select(
         *carried,
-        F.lit(by_size.tolist())[F.col("cluster")].alias("topic"),
-        F.lit(terms)[F.col("cluster")].alias("topic_terms"),
+        F.lit(by_size.tolist())[F.col("prediction")].alias("topic"),
+        F.lit(terms)[F.col("prediction")].alias("topic_terms"),
     )
-    return clustered.unionByName(without_topic(counted.where(~has_words)))
+    return clustered.unionByName(without_topic(vectors.where(~has_words)))
 
 
 def topic_features(

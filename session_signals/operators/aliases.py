@@ -16,7 +16,7 @@ def alias_groups(raw: DataFrame) -> DataFrame:
     Two names are linked if one article's metadata has both, and a group is whatever chains of
     links connect. Linking an article's names to the least of them is enough to connect them all.
     """
-    names = F.array_distinct(F.array_compact(F.array(*map(metadata.name_in, PUBLISHER_MEMBERS))))
+    names = F.array_distinct(F.array_compact(metadata.names_in(PUBLISHER_MEMBERS)))
     name_sets = materialize(
         metadata.with_metadata(raw, PUBLISHER_MEMBERS).groupBy(names.alias("names")).count()
     )

@@ -22,7 +22,7 @@ from session_signals.operators.normalization import (
     with_z_scores,
     z_features,
 )
-from session_signals.operators.skew import keep_matching
+from session_signals.operators.skew import broadcast_if_small
 from session_signals.sources.scratch import materialize
 
 _RANKING_DECIMALS = 6
@@ -43,8 +43,9 @@ def ticker_features(
     raw: DataFrame, scores: DataFrame, calendar: TradingCalendar, window: StudyWindow = STUDY_WINDOW
 ) -> DataFrame:
     """The features per ticker and session. An article counts fully for each of its tickers."""
+    may_hold_array = F.col("extra_fields").contains("[")
     mentions = (
-        metadata.with_metadata(raw, ["stocks"])
+        metadata.with_metadata(raw.where(may_hold_array), ["stocks"])
         .select("raw_id", evaluated_once(metadata.tickers()).alias("tickers"))
         .where(F.size("tickers") > 0)
     )
@@ -127,5 +128,6 @@ def top_articles(
         .where(F.col("position") <= per_side)
         .select("session", "side", "position", "raw_id", "source", "sent_z")
     )
-    texts = keep_matching(raw.select("raw_id", "text"), winners.select("raw_id"))
+    winner_ids = broadcast_if_small(winners.select("raw_id"))
+    texts = raw.select("raw_id", "text").join(winner_ids, "raw_id", "left_semi")
     return winners.join(texts, "raw_id", "left").select(*winners.columns, "text")

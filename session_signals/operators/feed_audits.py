@@ -32,13 +32,8 @@ def feed_row_counts(delivered: DataFrame, feed_names: Iterable[str]) -> DataFram
 def source_resolution(delivered: DataFrame) -> DataFrame:
     """Rows per feed, subset and publisher, by the metadata member that named the publisher."""
     return (
-        metadata.with_metadata(delivered, metadata.SOURCE_MEMBERS)
-        .groupBy(
-            "feed",
-            metadata.resolve_subset().alias("subset"),
-            metadata.resolve_source().alias("source"),
-            metadata.resolve_source_key().alias("source_key"),
-        )
+        metadata.with_sources(metadata.with_metadata(delivered, metadata.SOURCE_MEMBERS))
+        .groupBy("feed", "subset", "source", "source_key")
         .agg(F.count("*").alias("row_count"))
     )
 

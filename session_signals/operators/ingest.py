@@ -1,4 +1,4 @@
-"""From delivered feed rows to articles. Apart from ``missing_articles``, nothing shuffles."""
+"""From delivered feed rows to articles. Apart from ``already_held``, nothing shuffles."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from session_signals.functions import metadata
 from session_signals.functions.evaluation import evaluated_once
 from session_signals.functions.text import normalize_text
 from session_signals.functions.times import parse_time
-from session_signals.operators.skew import fits_broadcast, keep_matching, running_totals
+from session_signals.operators.skew import fits_broadcast, join_lookup, running_totals
 from session_signals.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -56,14 +56,8 @@ def status_counts() -> list[Column]:
 
 def accepted_articles(timed: DataFrame) -> DataFrame:
     """The accepted rows of ``with_event_times``, with the raw table's columns. Repeats all stay."""
-    return timed.where(F.col("status") == ACCEPTED).withColumns(
-        {
-            "date_utc": F.col("date"),
-            "text": normalize_text(F.col("text")),
-            "source": metadata.resolve_source(),
-            "subset": metadata.resolve_subset(),
-        }
-    ).drop("metadata")
+    accepted = metadata.with_sources(timed.where(F.col("status") == ACCEPTED)).drop("metadata")
+    return accepted.withColumns({"date_utc": F.col("date"), "text": normalize_text(F.col("text"))})
 
 
 def rejected_rows(delivered: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
@@ -83,26 +77,28 @@ def rejected_rows(delivered: DataFrame, window: StudyWindow = STUDY_WINDOW) -> D
     )
 
 
-def missing_articles(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of an article that is delivered d times and stored s times, the last d - s copies.
+def already_held(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``raw_id`` of the first s delivered copies of each article that is stored s times.
 
-    Articles are compared by a SHA-256 digest of date, text and metadata, so no stored text is
-    shuffled. Each article's balance starts at -s and every delivered copy adds one; the copies
-    that arrive once it is positive are missing. ``delivered`` is read twice.
+    Articles are compared by a SHA-256 digest of date, text and metadata, so no text is shuffled.
+    For a small delivery, even the stored digests are dropped where they are read.
     """
     content = F.array("date_utc", F.coalesce("text", F.lit("")), "extra_fields")
     digest = F.unhex(F.sha2(F.to_json(content), 256)).alias("digest")
-    copies = materialize(delivered.select(digest, "raw_id", F.lit(1).alias("change")))
-
-    digests = copies.select("digest").distinct()
-    stored_digests = stored.select(digest)
+    copies = materialize(delivered.select(digest, "raw_id", F.lit(1).alias("copies")))
+    stored_copies = stored.select(digest)
     if fits_broadcast(copies):
-        held = stored_digests.join(F.broadcast(digests), "digest").groupBy("digest").count()
-    else:
-        held = stored_digests.groupBy("digest").count().join(digests, "digest")
-
-    opening = held.select("digest", (-F.col("count")).alias("change"))
-    changes = copies.unionByName(opening, allowMissingColumns=True)
-    balances = running_totals(changes, "digest", "raw_id", ["change"])
-    missing_ids = materialize(balances.where(F.col("running_change") > 0).select("raw_id"))
-    return keep_matching(delivered, missing_ids)
+        stored_copies = stored_copies.join(F.broadcast(copies.select("digest")), "digest", "left_semi")
+
+    overlap = (
+        copies.unionByName(stored_copies, allowMissingColumns=True)
+        .groupBy("digest")
+        .agg(
+            F.count("raw_id").alias("delivered"),
+            F.count_if(F.col("raw_id").isNull()).alias("stored"),
+        )
+        .where((F.col("delivered") > 0) & (F.col("stored") > 0))
+    )
+    contested = join_lookup(copies, overlap, "digest", weight="delivered").dropna(subset="stored")
+    numbered = running_totals(contested, "digest", "raw_id", ["copies"])
+    return numbered.where(F.col("running_copies") <= F.col("stored")).select("raw_id")

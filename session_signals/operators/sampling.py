@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from session_signals.functions.labels import label_class
 from session_signals.operators.relevance import KeywordGate
 from session_signals.operators.scoring import Classifier, classify, scoring_status
-from session_signals.operators.skew import join_lookup, keep_matching
+from session_signals.operators.skew import broadcast_if_small, join_lookup
 from session_signals.sources.scratch import materialize
 
 _SHORTFALL_ODDS = 1e-15
@@ -48,7 +48,7 @@ def backlog_preview(
     )
     counts = backlog.groupBy("subset").count()
     chosen = materialize(sample_ids(backlog, counts, sample_size, seed))
-    sample = keep_matching(raw.select("raw_id", "subset", "text"), chosen)
+    sample = raw.join(broadcast_if_small(chosen), "raw_id", "left_semi").select("subset", "text")
 
     tone = label_class("sentiment_label")
     estimates = classify(sample, classifier).groupBy("subset").agg(

@@ -26,7 +26,8 @@ def classify(articles: DataFrame, classifier: Classifier) -> DataFrame:
     @F.arrow_udf("struct<sentiment_label:string,confidence:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            labels, confidences = classifier(texts.fill_null("").to_pylist())
+            strings = texts.fill_null("").to_numpy(zero_copy_only=False).tolist()
+            labels, confidences = classifier(strings)
             yield pa.StructArray.from_arrays(
                 [
                     pa.array(labels, pa.string()).fill_null(""),

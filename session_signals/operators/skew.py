@@ -26,14 +26,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= int(limit)
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of the materialized ``keys`` in all of its columns.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialized rows as the side of a join, marked for broadcast only if they measure small.
 
-    Few keys are broadcast, so that wide rows are filtered where they are read. Otherwise both
-    sides are shuffled, which is balanced as long as the keys are unique in ``rows``.
+    Adaptive execution would find out only after it has begun to shuffle the other, wide side.
     """
-    side = F.broadcast(keys) if fits_broadcast(keys) else keys
-    return rows.join(side, keys.columns, "left_semi")
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def join_lookup(

@@ -76,6 +76,9 @@ def load_feeds(
         log.info("the raw table has rows but no load to resume, so they are replaced")
     held = set() if starts_over else files_held(store.raw)
     chunks = list(batched((file for file in files if file.key not in held), files_per_chunk))
+    if not chunks and not append:
+        # The files that a pending load still lacked were withdrawn; an empty chunk closes it.
+        chunks = [()]
 
     counts = Counter()
     for position, chunk in enumerate(chunks[:max_chunks], start=1):
@@ -119,7 +122,7 @@ def _log_summary(raw: DataFrame) -> int:
     """Log the rows, date range and years in total and per subset. Returns the total."""
     lines = subset_summary(raw, with_total=True).limit(1 + _SUBSETS_LOGGED).collect()
     for subset, *figures in lines:
-        log.info("%s: %d rows from %s to %s in %d years", subset or "total", *figures)
+        log.info("%s: %d rows from %s to %s in %d years", "total" if subset is None else subset, *figures)
     return lines[0].row_count if lines else 0
 
 

@@ -10,9 +10,10 @@ from session_signals import schemas
 from session_signals.config import STUDY_WINDOW, StudyWindow
 from session_signals.functions.times import utc_year
 from session_signals.models.catalog import Model
-from session_signals.operators.ingest import missing_articles
+from session_signals.operators.ingest import already_held
 from session_signals.operators.relevance import KeywordGate
 from session_signals.operators.score_audits import score_links
+from session_signals.operators.skew import broadcast_if_small
 from session_signals.plans.ingest import numbered_articles
 from session_signals.plans.scoring import require_model, score_backlog
 from session_signals.sources.feeds import Feeds, list_feed_files, read_feed_files
@@ -46,12 +47,13 @@ def merge_feeds(store: NewsStore, feeds: Feeds, window: StudyWindow = STUDY_WIND
     with Files(spark).temporary_folder(scratch_root(spark)) as work:
         _articles_with_new_ids(store, feeds, window).write.parquet(f"{work}/delivery")
         delivered = spark.read.schema(store.raw.schema).parquet(f"{work}/delivery")
-        missing = missing_articles(delivered, store.raw.read())
-        inserted = missing.count()
+        held_ids = materialize(already_held(delivered, store.raw.read()))
+        held = held_ids.count()
+        inserted = delivered.count() - held
+        missing = delivered.join(broadcast_if_small(held_ids), "raw_id", "left_anti")
         commits = [store.raw.append(missing)] if inserted else []
-        report = MergeReport(inserted, delivered.count() - inserted, commits)
-    log.info("inserted %d rows; %d were held already", report.rows_inserted, report.rows_already_held)
-    return report
+    log.info("inserted %d rows; %d were held already", inserted, held)
+    return MergeReport(inserted, held, commits)
 
 
 def backfill_year(

@@ -4,7 +4,7 @@ import posixpath
 
 from pyspark.sql import DataFrame
 
-from session_signals.sources.files import Files
+from session_signals.sources.files import Files, literal_path
 
 
 def export_csv(rows: DataFrame, path: str, *order: str) -> DataFrame:
@@ -20,4 +20,4 @@ def export_csv(rows: DataFrame, path: str, *order: str) -> DataFrame:
         rows.repartition(1).sortWithinPartitions(*order).write.csv(draft, header=True, escape='"')
         (part,) = files.names(draft)
         files.move(f"{draft}/{part}", path, overwrite=True)
-    return spark.read.schema(rows.schema).csv(path, header=True, escape='"')
+    return spark.read.schema(rows.schema).csv(literal_path(path), header=True, escape='"')

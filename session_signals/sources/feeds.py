@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def read_feed_files(spark: SparkSession, files: Iterable[FeedFile]) -> DataFrame
     """Like ``read_feeds``, for just these files."""
     paths = defaultdict(list)
     for file in files:
-        paths[file.feed].append(literal_path(file.file_path))
+        paths[file.feed].append(literal_path(unquote(file.file_path)))
     if not paths:
         return empty_frame(spark, _DELIVERED_ROWS)
     return _delivered_rows({feed: _scan(spark, listed) for feed, listed in paths.items()})

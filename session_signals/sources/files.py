@@ -4,15 +4,14 @@ import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-def literal_path(uri: str) -> str:
-    """A file URI reported by Spark, in the form in which Spark reads just that file again."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def literal_path(path: str) -> str:
+    """The path with its glob characters escaped, because Spark's readers would expand them."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class Files:

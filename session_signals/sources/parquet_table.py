@@ -6,9 +6,9 @@ record also carries the job's progress, so rows and progress are saved in one st
 folders stay on disk for readers that are still running; ``unused_folders`` lists them.
 """
 
-from collections.abc import Collection, Sequence
+import posixpath
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from session_signals.functions.times import utc_year
-from session_signals.sources.files import Files, JsonLog
+from session_signals.schemas import DATE
+from session_signals.sources.files import Files, JsonLog, literal_path
 from session_signals.sources.lookups import empty_frame
 
 UNTIMED_YEAR = 0
@@ -59,33 +60,31 @@ class ParquetTable:
         return [commit.note[name] for commit in self.commits() if name in commit.note]
 
     def is_intact(self) -> bool:
-        """Whether all committed folders are still there."""
-        return all(self._files.exists(self._location(commit)) for commit in self.commits())
+        """Whether all folders with current rows are still there."""
+        return all(self._files.exists(folder) for folder, _ in self._parts())
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, safe to remove while no job is running."""
-        if not self._files.exists(self.data_folder):
-            return []
-        used = {commit.folder for commit in self.commits()}
-        names = self._files.names(self.data_folder)
-        return [f"{self.data_folder}/{name}" for name in names if name not in used]
+        used = {folder for folder, _ in self._parts()}
+        partly_used = {posixpath.dirname(folder) for folder in used}
+
+        def unused_under(parent: str) -> Iterator[str]:
+            for folder in (f"{parent}/{name}" for name in self._files.names(parent)):
+                if folder in partly_used:
+                    yield from unused_under(folder)
+                elif folder not in used:
+                    yield folder
+
+        return list(unused_under(self.data_folder)) if self._files.exists(self.data_folder) else []
 
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The rows as of now, or those of some years. Later writes do not change the result."""
-        folders, parts, replaced = [], [], set()
-        for commit in reversed(self.commits()):
-            location = self._location(commit)
-            if years is None and not replaced:
-                folders.append(location)
-            elif commit.adopted:
-                wanted = F.lit(True) if years is None else self._year().isin(*years)
-                parts.append(self._scan([location]).where(wanted & ~self._year().isin(*replaced)))
-            else:
-                live = set(commit.years) - replaced
-                wanted_years = live if years is None else live.intersection(years)
-                folders += [f"{location}/year={year}" for year in sorted(wanted_years)]
-            replaced.update(commit.replaces_years)
-        return reduce(DataFrame.unionByName, parts, self._scan(folders))
+        parts = list(self._parts(years))
+        rows = self._scan([folder for folder, condition in parts if condition is None])
+        for folder, condition in parts:
+            if condition is not None:
+                rows = rows.unionByName(self._scan([folder]).where(condition))
+        return rows
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that these commits wrote."""
@@ -127,8 +126,25 @@ class ParquetTable:
         finally:
             changes.unpersist()
 
+    def _parts(self, years: Collection[int] | None = None) -> Iterator[tuple[str, Column | None]]:
+        """The folders to read. Adopted data is not laid out by year, so it may need a filter."""
+        replaced = set()
+        for commit in reversed(self.commits()):
+            location = self._location(commit)
+            if years is None and not replaced:
+                yield location, None
+            elif commit.adopted:
+                wanted = F.lit(True) if years is None else self._year().isin(*years)
+                yield location, wanted & ~self._year().isin(*replaced)
+            else:
+                for year in commit.years:
+                    if year not in replaced and (years is None or year in years):
+                        yield f"{location}/year={year}", None
+            replaced.update(commit.replaces_years)
+
     def _year(self) -> Column:
-        return F.coalesce(utc_year(self._year_of), F.lit(UNTIMED_YEAR))
+        year = F.year if self.schema[self._year_of].dataType == DATE else utc_year
+        return F.coalesce(year(self._year_of), F.lit(UNTIMED_YEAR))
 
     def _location(self, commit: Commit) -> str:
         return commit.folder if commit.adopted else f"{self.data_folder}/{commit.folder}"
@@ -136,7 +152,8 @@ class ParquetTable:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, note: dict, **replaces: object) -> Commit:
         # Catching up first makes the commit fail if another writer gets in during the write.

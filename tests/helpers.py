@@ -5,13 +5,16 @@ import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from session_signals import schemas
+from session_signals.models.catalog import Model
 from session_signals.sources.lookups import local_frame
 
 TOLERANCE = 1e-7
@@ -65,6 +68,45 @@ def score_frame(spark, rows):
     return local_frame(spark, rows, schemas.SCORES)
 
 
+class CountingModel:
+    """A made-up model that counts its loads and the texts it is shown, and fails on ``poison``."""
+
+    def __init__(self, spark, name="counting", poison=None):
+        self.loads = 0
+        self._seen = seen = spark.sparkContext.accumulator(0)
+
+        def classifier(texts):
+            if poison in texts:
+                raise RuntimeError("made-up failure")
+            seen.add(len(texts))
+            labels = ["POS" if "gains" in text else "neg" if "losses" in text else "other" for text in texts]
+            return labels, [0.5 + len(text) % 50 / 100 for text in texts]
+
+        def load():
+            self.loads += 1
+            return classifier
+
+        self.model = Model(name, load)
+
+    @property
+    def texts(self):
+        return self._seen.value
+
+
+@contextmanager
+def crash_before_commit(table, after=0):
+    """Lets the table commit ``after`` times, then stops the job with its next rows written."""
+    commit, allowed = table._commit, iter(range(after))
+
+    def failing(record):
+        if next(allowed, None) is None:
+            raise RuntimeError("made-up crash")
+        return commit(record)
+
+    with mock.patch.object(table, "_commit", failing), pytest.raises(Exception, match="made-up crash"):
+        yield
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
