@@ -20,7 +20,13 @@ from session_signals.models.catalog import (
 from session_signals.operators.relevance import KeywordGate
 from session_signals.plans.features import export_coverage, export_features, run_all_stages
 from session_signals.plans.ingest import FILES_PER_CHUNK, load_feeds, quarantine_feeds
-from session_signals.plans.maintenance import backfill_year, merge_feeds, repair_scores
+from session_signals.plans.maintenance import (
+    backfill_year,
+    compact_store,
+    merge_feeds,
+    readmit_quarantined,
+    repair_scores,
+)
 from session_signals.plans.scoring import score_backlog
 from session_signals.session import build_session
 from session_signals.sources.feeds import Feeds, stream_feeds
@@ -72,6 +78,10 @@ class Commands:
         """Keep the feed rows that a load skips, each with its reason."""
         quarantine_feeds(self._store, self._feeds(), self._window())
 
+    def readmit(self) -> None:
+        """Load quarantined rows by their publication time, or under a wider window."""
+        readmit_quarantined(self._store, self._window())
+
     def merge(self) -> None:
         """Insert only those articles of an overlapping delivery that the raw table lacks."""
         merge_feeds(self._store, self._feeds(), self._window())
@@ -84,6 +94,10 @@ class Commands:
         """Delete orphaned scores, rescore broken ones and add the missing ones."""
         repair_scores(self._store, self._gate(), self._model())
 
+    def compact(self) -> None:
+        """Rewrite one year's articles and the score table into fewer files."""
+        compact_store(self._store, self._options.year)
+
     def adopt(self) -> None:
         """Start a new store from existing Parquet tables, without copying them."""
         self._store.adopt(self._options.raw, self._options.scores)
@@ -147,7 +161,7 @@ _OPTIONS = {
     "--weights": {"help": "Parquet table of token weights; default: use a pretrained transformer"},
     "--model": {"help": "model in the weights table, or the transformer's hub name or folder"},
     "--output": {"help": "CSV file to replace; default: a file in the store"},
-    "--year": {"required": True, "type": int, "help": "the UTC year to replace"},
+    "--year": {"required": True, "type": int, "help": "a UTC year"},
     "--files-per-batch": {"type": int, "default": 1_000, "help": "files per feed and batch"},
     "--interval": {"help": "such as '1 minute'; default: work off what has landed, then stop"},
     "--raw": {"help": "existing table of articles"},
@@ -166,9 +180,11 @@ _COMMAND_OPTIONS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.run: (*_DELIVERY, "--append", *_SCORING, "--closures"),
     Commands.stream: (*_DELIVERY, *_SCORING, "--closures", "--files-per-batch", "--interval"),
     Commands.quarantine: _DELIVERY,
+    Commands.readmit: _WINDOW,
     Commands.merge: _DELIVERY,
     Commands.backfill: (*_DELIVERY, "--year"),
     Commands.repair: _SCORING,
+    Commands.compact: ("--year",),
     Commands.adopt: ("--raw", "--scores"),
     Commands.unused: (),
 }

@@ -43,6 +43,7 @@ class TradingCalendar:
     holidays: frozenset[date] = frozenset()
     early_closes: frozenset[date] = frozenset()
     zone: str = "America/New_York"
+    opening: time = time(9, 30)
     close: time = time(16)
     early_close: time = time(13)
 
@@ -102,6 +103,16 @@ class TradingCalendar:
         """The first session whose regular close comes after the instant."""
         return self.session_from(self.cutoff_day(instant))
 
+    def phase(self, instant: str = "event_time_utc") -> Column:
+        """closed_day, before_open, trading_hours or after_close, with early closes respected."""
+        local_day = F.date_from_unix_date(epoch_day(F.from_utc_timestamp(instant, self.zone)))
+        return (
+            F.when(self.session_from(local_day) > local_day, "closed_day")
+            .when(self.actual_cutoff_day(instant) > local_day, "after_close")
+            .when(self.cutoff_day(instant, self.opening) > local_day, "trading_hours")
+            .otherwise("before_open")
+        )
+
     def sessions_between(self, start: str, end: str) -> Column:
         """How many sessions ``end`` lies after ``start``, negative if before. Both are sessions."""
         closed = _day_numbers(sorted(day for day in self.holidays if day.weekday() < _SATURDAY))

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 _ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _ISO_TIME = r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?"

@@ -3,7 +3,7 @@
 import logging
 from datetime import UTC, datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
@@ -29,16 +29,19 @@ def fit_text_model(examples: DataFrame, class_count: int, model_path: str) -> No
     Labels count from 0. Words are hashed, so no vocabulary is gathered. They are not rescaled,
     so that the penalty holds rare words back the most.
     """
-    if examples.isEmpty():
-        raise ValueError("there are no labelled articles to train on")
-    stages = [
+    featurizer = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True),
-        LogisticRegression(regParam=_L2_PENALTY, maxIter=_MAX_ITERATIONS, standardization=False),
     ]
+    # Declaring the classes gives each a probability, even one that no example has.
     classes = {"ml_attr": {"type": "nominal", "num_vals": class_count}}
     label = F.col("label").cast("double").alias("label", metadata=classes)
-    Pipeline(stages=stages).fit(examples.fillna({"text": ""}).select("text", label)).save(model_path)
+    vectors = PipelineModel(featurizer).transform(examples.fillna({"text": ""}))
+    vectors = materialize(vectors.select("features", label))
+    if vectors.isEmpty():
+        raise ValueError("there are no labelled articles to train on")
+    regression = LogisticRegression(regParam=_L2_PENALTY, maxIter=_MAX_ITERATIONS, standardization=False)
+    PipelineModel([*featurizer, regression.fit(vectors)]).save(model_path)
 
 
 def with_probabilities(articles: DataFrame, model_path: str) -> DataFrame:
@@ -56,7 +59,7 @@ def distil_classifier(
     examples = raw.where(is_earlier).join(teacher, "raw_id").select(
         "text", (F.array_position(classes, F.col("teacher_label")) - 1).alias("label")
     )
-    fit_text_model(materialize(examples), len(CLASSES), model_path)
+    fit_text_model(examples, len(CLASSES), model_path)
 
     confidence = F.array_max("probabilities")
     best = F.array_position("probabilities", confidence).cast("int")
@@ -85,7 +88,7 @@ def learn_relevance_gate(
     examples = raw.where(is_earlier).join(verdicts, "raw_id").select(
         "text", F.col("is_finance").cast("int").alias("label")
     )
-    fit_text_model(materialize(examples), 2, model_path)
+    fit_text_model(examples, 2, model_path)
 
     probability = F.col("probabilities")[1]
     decisions = materialize(

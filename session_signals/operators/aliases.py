@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from session_signals.config import PUBLISHER_MEMBERS
+from session_signals.config import PUBLISHER_MEMBERS, STUDY_WINDOW, StudyWindow
 from session_signals.functions import metadata
+from session_signals.functions.calendar import TradingCalendar
 from session_signals.operators.components import connected_components
+from session_signals.operators.features import features_from_cells, session_cells
+from session_signals.operators.normalization import merge_cells
 from session_signals.operators.skew import join_lookup
 from session_signals.sources.scratch import materialize
 
@@ -36,3 +39,16 @@ def alias_groups(raw: DataFrame) -> DataFrame:
         F.count("*").alias("members"),
     )
     return join_lookup(members, groups, "root", weight="members").drop("root")
+
+
+def canonical_features(
+    scores: DataFrame, aliases: DataFrame, calendar: TradingCalendar, window: StudyWindow = STUDY_WINDOW
+) -> DataFrame:
+    """The daily features with one baseline per group of ``alias_groups`` instead of per spelling."""
+    renaming = aliases.select(F.col("name").alias("source"), "canonical")
+    cells = (
+        session_cells(scores, calendar)
+        .join(renaming, "source", "left")
+        .withColumn("source", F.coalesce("canonical", "source"))
+    )
+    return features_from_cells(merge_cells(cells, "session"), window)

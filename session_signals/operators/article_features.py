@@ -14,6 +14,7 @@ from session_signals.functions import metadata
 from session_signals.functions.calendar import TradingCalendar
 from session_signals.functions.evaluation import evaluated_once
 from session_signals.functions.keywords import keywords_in
+from session_signals.functions.times import parse_time
 from session_signals.operators.features import assign_sessions
 from session_signals.operators.normalization import (
     cell_features,
@@ -22,7 +23,7 @@ from session_signals.operators.normalization import (
     with_z_scores,
     z_features,
 )
-from session_signals.operators.skew import broadcast_if_small
+from session_signals.operators.skew import broadcast_if_small, join_lookup
 from session_signals.sources.scratch import materialize
 
 _RANKING_DECIMALS = 6
@@ -58,6 +59,38 @@ def ticker_features(
     )
 
 
+def ticker_shocks(
+    per_ticker: DataFrame,
+    calendar: TradingCalendar,
+    lookback: int = 63,
+    min_articles: int = 10,
+    window: StudyWindow = STUDY_WINDOW,
+) -> DataFrame:
+    """How far each row of ``ticker_features`` departs from the ticker's preceding sessions.
+
+    ``surprise`` is the difference of the two means in standard errors, given that z has unit
+    variance. Rows with fewer than ``min_articles`` in the ``lookback`` sessions are left out.
+    """
+    sessions = calendar.sessions(per_ticker.sparkSession, window.first_day, window.last_day)
+    positions = sessions.withColumn("position", F.row_number().over(Window.orderBy("session")))
+    preceding = Window.partitionBy("ticker").orderBy("position").rangeBetween(-lookback, -1)
+    usual_count = F.sum("news_count").over(preceding)
+    error = F.sqrt(1 / F.col("news_count") + 1 / F.col("usual_count"))
+    return (
+        per_ticker.join(F.broadcast(positions), "session")
+        .select(
+            "ticker",
+            "session",
+            "news_count",
+            "sent_mean",
+            usual_count.alias("usual_count"),
+            (F.sum("sent_sum").over(preceding) / usual_count).alias("usual_mean"),
+        )
+        .where(F.col("usual_count") >= min_articles)
+        .withColumn("surprise", (F.col("sent_mean") - F.col("usual_mean")) / error)
+    )
+
+
 def keyword_features(
     raw: DataFrame,
     scores: DataFrame,
@@ -79,6 +112,68 @@ def keyword_features(
     )
 
 
+def publication_time_features(
+    raw: DataFrame, scores: DataFrame, calendar: TradingCalendar, window: StudyWindow = STUDY_WINDOW
+) -> DataFrame:
+    """The features with no article counted for a session that closed before it was published.
+
+    A supplier's trading date can lie before publication. Such articles move to the session of
+    their publication time, where ``delayed_count`` counts them.
+    """
+    backdated = (
+        raw.withColumn("published", evaluated_once(parse_time(F.col("date_utc"))))
+        .where(F.col("published") > F.col("event_time_utc"))
+        .select("raw_id", calendar.session("published").alias("first_allowed"))
+    )
+    moved = (
+        assign_sessions(scores, calendar)
+        .join(backdated, "raw_id", "left")
+        .withColumn("is_delayed", F.col("first_allowed") > F.col("session"))
+        .withColumn("session", F.greatest("session", "first_allowed"))
+    )
+    cells = with_pooled_baselines(score_cells(moved, "session", delays=F.count_if("is_delayed")))
+    features = cell_features(cells, "session", delayed_count=F.sum("delays"))
+    return features.where(window.holds("session"))
+
+
+def _text_digests(raw: DataFrame) -> DataFrame:
+    """``raw_id`` and the SHA-256 ``digest`` of each text that is not null or empty."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    return raw.where(F.col("text") != "").select("raw_id", digest)
+
+
+def fresh_and_stale_features(
+    raw: DataFrame, scores: DataFrame, calendar: TradingCalendar, window: StudyWindow = STUDY_WINDOW
+) -> DataFrame:
+    """Per session, the count and mean z of fresh articles and of stale ones.
+
+    An article is stale if a scored article of an earlier session, from any source, has its text.
+    """
+    z_scores = with_z_scores(scores).select("raw_id", calendar.session().alias("session"), "sent_z")
+    # A score without a text gets a key of its own, so that such scores form no hot key.
+    story = F.coalesce("digest", F.col("raw_id").cast("string").cast("binary")).alias("story")
+    rows = materialize(
+        z_scores.join(_text_digests(raw), "raw_id", "left").select(story, "session", "sent_z")
+    )
+    repeated = (
+        rows.groupBy("story")
+        .agg(F.count("*").alias("copies"), F.min("session").alias("first_session"))
+        .where(F.col("copies") > 1)
+    )
+    is_stale = F.coalesce(F.col("session") > F.col("first_session"), F.lit(False))
+    fresh_z, stale_z = F.when(~is_stale, F.col("sent_z")), F.when(is_stale, F.col("sent_z"))
+    return (
+        join_lookup(rows.where(window.holds("session")), repeated, "story", weight="copies")
+        .groupBy("session")
+        .agg(
+            F.count(fresh_z).alias("fresh_count"),
+            F.avg(fresh_z).alias("fresh_mean"),
+            F.count(stale_z).alias("stale_count"),
+            F.avg(stale_z).alias("stale_mean"),
+        )
+    )
+
+
 def repeat_free_features(
     raw: DataFrame, scores: DataFrame, calendar: TradingCalendar, window: StudyWindow = STUDY_WINDOW
 ) -> DataFrame:
@@ -87,13 +182,10 @@ def repeat_free_features(
     Scores without a text are never copies. Copies collapse in a partial aggregate, so a huge
     group of them reaches the shuffle as one row per task.
     """
-    digests = raw.where(F.col("text") != "").select(
-        "raw_id", F.unhex(F.sha2("text", 256)).alias("digest")
-    )
     own_id = F.when(F.col("digest").isNull(), F.col("raw_id"))
     originals = (
         assign_sessions(scores, calendar)
-        .join(digests, "raw_id", "left")
+        .join(_text_digests(raw), "raw_id", "left")
         .groupBy("source", "session", "digest", own_id.alias("own_id"))
         .agg(
             F.min_by("sentiment_score", "raw_id").alias("sentiment_score"),

@@ -48,7 +48,9 @@ def _flatten_batches(edges: DataFrame) -> DataFrame:
             roots = [root_of(child, parents) for child in children]
             yield pa.record_batch({"child": children, "parent": roots}, schema=batch.schema)
 
-    return edges.select("child", "parent").mapInArrow(flatten, "child string, parent string")
+    # Sorting makes a retried task form the same batches, and so the same edges, as the lost one.
+    in_order = edges.select("child", "parent").sortWithinPartitions("parent", "child")
+    return in_order.mapInArrow(flatten, "child string, parent string")
 
 
 def _nodes(edges: DataFrame) -> DataFrame:

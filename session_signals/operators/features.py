@@ -10,9 +10,10 @@ from datetime import date, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from session_signals.config import STUDY_WINDOW, StudyWindow
+from session_signals.config import STUDY_WINDOW, SUBSET_LABELS, StudyWindow
 from session_signals.functions.calendar import TradingCalendar
 from session_signals.functions.labels import usable_score
+from session_signals.functions.times import MICROS_PER_DAY
 from session_signals.operators.normalization import (
     cell_features,
     join_baselines,
@@ -130,6 +131,37 @@ def subset_features(
     ).where(window.holds("session"))
 
 
+def phase_features(
+    scores: DataFrame, calendar: TradingCalendar, window: StudyWindow = STUDY_WINDOW
+) -> DataFrame:
+    """The features per session and the market ``phase`` in which the articles came out.
+
+    Midnight UTC is what a bare date parses to, so such articles get the phase ``date_only``.
+    """
+    is_midnight = F.unix_micros("event_time_utc") % MICROS_PER_DAY == 0
+    phase = F.when(is_midnight, "date_only").otherwise(calendar.phase())
+    cells = score_cells(assign_sessions(scores, calendar), "session", phase.alias("phase"))
+    features = cell_features(with_pooled_baselines(cells), "session", "phase")
+    return features.where(window.holds("session"))
+
+
+def ablation_features(
+    scores: DataFrame,
+    calendar: TradingCalendar,
+    subsets: Sequence[str] = tuple(SUBSET_LABELS),
+    window: StudyWindow = STUDY_WINDOW,
+) -> DataFrame:
+    """For each subset, the features as they would be without it, baselines included."""
+    listed = F.when(F.col("subset").isin(*subsets), F.col("subset")).alias("listed")
+    remaining = (
+        score_cells(assign_sessions(scores, calendar), "session", listed)
+        .withColumn("left_out", F.explode(F.lit(list(subsets))))
+        .where(~F.col("listed").eqNullSafe(F.col("left_out")))
+    )
+    features = cell_features(with_pooled_baselines(remaining, "left_out"), "left_out", "session")
+    return features.where(window.holds("session"))
+
+
 def period_features(
     scores: DataFrame,
     calendar: TradingCalendar,
@@ -174,11 +206,9 @@ def model_change_impact(
     per_model = with_both.unpivot(
         ["source", "session", "changed"], ["base", "candidate"], "model", "sentiment_score"
     )
-    # Under each model a publisher has a baseline of its own.
-    per_model = per_model.withColumn("source", F.struct("source", "model"))
     cells = score_cells(per_model, "session", "model", changes=F.count_if("changed"))
     features = cell_features(
-        with_pooled_baselines(cells), "session", "model", changed_count=F.sum("changes")
+        with_pooled_baselines(cells, "model"), "session", "model", changed_count=F.sum("changes")
     )
 
     def mean_under(model: str) -> Column:

@@ -15,15 +15,23 @@ ACCEPTED = "accepted"
 INVALID_TIME = "invalid_time"
 OUTSIDE_WINDOW = "outside_window"
 
+_MANY_COPIES = 10_000
 
-def with_event_times(delivered: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:
+
+def with_event_times(
+    delivered: DataFrame, window: StudyWindow = STUDY_WINDOW, by_date: Column | None = None
+) -> DataFrame:
     """Add ``metadata``, ``time_field``, ``event_time_utc`` and ``status`` to feed rows.
 
     The supplier's ``date_trading`` wins over ``date`` whenever it is filled. If it is filled with
     junk the time is invalid: falling back could count the article for a session it was not in.
+    Only the rows for which ``by_date`` holds are timed by ``date`` regardless.
     """
     trading_date = metadata.member("date_trading")
-    time_field = F.when(metadata.is_filled(trading_date), "date_trading").otherwise("date")
+    trusted = metadata.is_filled(trading_date)
+    if by_date is not None:
+        trusted &= ~by_date
+    time_field = F.when(trusted, "date_trading").otherwise("date")
     time_text = F.when(F.col("time_field") == "date", F.col("date")).otherwise(
         metadata.json_string(trading_date)
     )
@@ -73,7 +81,7 @@ def rejected_rows(delivered: DataFrame, window: StudyWindow = STUDY_WINDOW) -> D
     return (
         with_event_times(delivered, window)
         .where(F.col("status") != ACCEPTED)
-        .select("feed", "date", "text", "extra_fields", reason.alias("reason"))
+        .select(*delivered.columns, reason.alias("reason"))
     )
 
 
@@ -90,6 +98,7 @@ def already_held(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     if fits_broadcast(copies):
         stored_copies = stored_copies.join(F.broadcast(copies.select("digest")), "digest", "left_semi")
 
+    is_stored = F.col("stored") > 0
     overlap = (
         copies.unionByName(stored_copies, allowMissingColumns=True)
         .groupBy("digest")
@@ -97,8 +106,9 @@ def already_held(delivered: DataFrame, stored: DataFrame) -> DataFrame:
             F.count("raw_id").alias("delivered"),
             F.count_if(F.col("raw_id").isNull()).alias("stored"),
         )
-        .where((F.col("delivered") > 0) & (F.col("stored") > 0))
+        # An article with very many copies is listed even if it is new, so that the join spreads it.
+        .where(F.col("delivered") > F.when(is_stored, 0).otherwise(_MANY_COPIES))
     )
-    contested = join_lookup(copies, overlap, "digest", weight="delivered").dropna(subset="stored")
+    contested = join_lookup(copies, overlap, "digest", weight="delivered").where(is_stored)
     numbered = running_totals(contested, "digest", "raw_id", ["copies"])
     return numbered.where(F.col("running_copies") <= F.col("stored")).select("raw_id")

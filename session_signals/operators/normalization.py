@@ -79,13 +79,37 @@ def score_cells(scores: DataFrame, *keys: str | Column, **extras: Column) -> Dat
     )
 
 
-def with_pooled_baselines(cells: DataFrame, order: str = "session", expanding: bool = False) -> DataFrame:
-    """Give each cell the baseline pooled from its source's cells, of which the calendar bounds the number.
+def _spread_between(size: Column, mean: Column) -> Column:
+    """Aggregate: what the differences between groups' means add to their summed squared deviations."""
+    total = F.sum(size * mean)
+    spread = F.when(F.min(mean) < F.max(mean), F.sum(size * mean * mean) - total * total / F.sum(size))
+    return F.greatest(spread, F.lit(0.0))
+
+
+def merge_cells(cells: DataFrame, *keys: str) -> DataFrame:
+    """One cell per source and keys, from several."""
+    size, mean = F.col("score_count"), F.col("score_mean")
+    return cells.groupBy("source", *keys).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum(size).alias("score_count"),
+        F.try_divide(F.sum(size * mean), F.sum(size)).alias("score_mean"),
+        (F.sum("score_m2") + _spread_between(size, mean)).alias("score_m2"),
+        F.min("score_min").alias("score_min"),
+        F.max("score_max").alias("score_max"),
+    )
+
 
-    With ``expanding``, only the cells up to and including its own in ``order`` are pooled.
+def with_pooled_baselines(
+    cells: DataFrame, *per: str, order: str = "session", expanding: bool = False
+) -> DataFrame:
+    """Give each cell the baseline pooled from the cells that share its source and ``per`` columns.
+
+    The calendar must bound the number of those. With ``expanding``, only the cells up to and
+    including its own in ``order`` are pooled.
     """
     end = Window.currentRow if expanding else Window.unboundedFollowing
-    pool = Window.partitionBy("source").orderBy(order).rangeBetween(Window.unboundedPreceding, end)
+    in_order = Window.partitionBy("source", *per).orderBy(order)
+    pool = in_order.rangeBetween(Window.unboundedPreceding, end)
 
     # Sums are taken around the first cell's mean, so a small spread survives beside a large mean.
     size, offset = F.col("score_count"), F.col("score_mean") - F.col("origin")
@@ -118,10 +142,7 @@ def cell_features(cells: DataFrame, *keys: str, **extras: Column) -> DataFrame:
 
     mean = F.col("z_mean")
     count, total = F.sum(rows), F.sum(rows * mean)
-    between_cells = F.when(
-        F.min(mean) < F.max(mean), F.sum(rows * mean * mean) - total * total / count
-    )
-    variance = F.try_divide(F.sum("z_m2") + F.greatest(between_cells, zero), count - 1)
+    variance = F.try_divide(F.sum("z_m2") + _spread_between(rows, mean), count - 1)
     return in_z.groupBy(*keys).agg(
         count.alias("news_count"),
         (total / count).alias("sent_mean"),

@@ -51,15 +51,20 @@ def tone_drift(scores: DataFrame) -> DataFrame:
     )
 
 
-def source_influence(
-    scores: DataFrame, calendar: TradingCalendar, window: StudyWindow = STUDY_WINDOW
-) -> DataFrame:
-    """Per session: its busiest source, and the mood without it or with sources weighed equally."""
-    cells = (
+def _z_sums(scores: DataFrame, calendar: TradingCalendar, window: StudyWindow) -> DataFrame:
+    """Per source and session of the window: ``row_count`` and ``z_sum``."""
+    return (
         with_pooled_baselines(session_cells(scores, calendar))
         .where(window.holds("session"))
         .withColumn("z_sum", F.col("score_count") * standardized(F.col("score_mean")))
     )
+
+
+def source_influence(
+    scores: DataFrame, calendar: TradingCalendar, window: StudyWindow = STUDY_WINDOW
+) -> DataFrame:
+    """Per session: its busiest source, and the mood without it or with sources weighed equally."""
+    cells = _z_sums(scores, calendar, window)
     rows = F.col("row_count")
     busiest_first = F.struct((-rows).alias("rank"), "source", "row_count", "z_sum")
     top, total = F.min(busiest_first), F.sum(rows)
@@ -71,3 +76,25 @@ def source_influence(
         F.try_divide(F.sum("z_sum") - top["z_sum"], total - top["row_count"]).alias("mean_without_top"),
         F.avg(F.col("z_sum") / rows).alias("balanced_mean"),
     )
+
+
+def session_uncertainty(
+    scores: DataFrame, calendar: TradingCalendar, window: StudyWindow = STUDY_WINDOW
+) -> DataFrame:
+    """Per session, the mean z with its standard error, null if only one source wrote.
+
+    A publisher's articles of one day tend to agree, so the error treats publishers, not articles,
+    as the independent draws (the cluster-robust estimate).
+    """
+    rows, z_sum = F.col("row_count"), F.col("z_sum")
+    sources, total = F.count("*"), F.sum(rows)
+    mean = F.sum(z_sum) / total
+    squares = F.sum(z_sum**2) - 2 * mean * F.sum(z_sum * rows) + mean**2 * F.sum(rows**2)
+    error = F.sqrt(F.greatest(squares, F.lit(0.0)) * F.try_divide(sources, sources - 1)) / total
+    cells = _z_sums(scores, calendar, window)
+    return cells.groupBy("session").agg(
+        total.alias("news_count"),
+        sources.alias("source_count"),
+        mean.alias("sent_mean"),
+        error.alias("standard_error"),
+    )

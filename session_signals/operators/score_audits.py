@@ -1,9 +1,11 @@
 """Checks of the score table against its own labels, the raw table and human verdicts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from session_signals.functions.labels import CLASSES, label_class, label_sign, usable_score
+from session_signals.functions.times import utc_year
+from session_signals.operators.normalization import timed
 from session_signals.operators.relevance import KeywordGate
 
 _COPIED_COLUMNS = ("event_time_utc", "source", "subset")
@@ -49,6 +51,31 @@ def classifier_accuracy(scores: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
+def score_drift(scores: DataFrame, bins_per_sign: int = 5) -> DataFrame:
+    """Per subset and UTC year, how far the score distribution moved since the year before.
+
+    ``stability_index`` is the population stability index over equal bins of confidence per sign
+    and one for zero, with half a count added to each. Above about 0.25, the feed or the way the
+    model reads it has changed. It is null if the year before has no score.
+    """
+    score = usable_score()
+    score_bin = F.signum(score) * F.ceil(F.abs(score) * bins_per_sign)
+    bins = range(-bins_per_sign, bins_per_sign + 1)
+    shares = [(F.count_if(F.col("bin") == n) + 0.5) / (F.count("*") + len(bins) / 2) for n in bins]
+    year_before = Window.partitionBy("subset").orderBy("event_year").rangeBetween(-1, -1)
+    terms = F.zip_with("shares", "earlier", lambda now, then: (now - then) * F.log(now / then))
+    index = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return (
+        timed(scores)
+        .where(score.isNotNull())
+        .withColumn("bin", score_bin)
+        .groupBy("subset", utc_year("event_time_utc").alias("event_year"))
+        .agg(F.count("*").alias("score_count"), F.array(*shares).alias("shares"))
+        .withColumn("earlier", F.first("shares").over(year_before))
+        .select("subset", "event_year", "score_count", index.alias("stability_index"))
+    )
+
+
 def score_links(raw: DataFrame, scores: DataFrame, gate: KeywordGate) -> DataFrame:
     """One row per ``raw_id`` of either table: its score row, if any, and the state of the link.
 

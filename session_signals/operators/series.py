@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from session_signals.config import STUDY_WINDOW, StudyWindow
 from session_signals.functions.calendar import TradingCalendar
-from session_signals.functions.times import SECONDS_PER_DAY
+from session_signals.functions.times import MICROS_PER_DAY
 from session_signals.operators.normalization import timed, with_z_scores
 from session_signals.operators.skew import join_lookup, running_totals
 
-_MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
-
 
 def fill_sessions(
     features: DataFrame, calendar: TradingCalendar, window: StudyWindow = STUDY_WINDOW
@@ -80,7 +78,7 @@ def trailing_day_mood(scores: DataFrame) -> DataFrame:
     instant, z = F.unix_micros("event_time_utc"), F.col("sent_z")
 
     def midnight_before(micros: Column) -> Column:
-        return micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))
+        return micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
 
     def change(at: Column, sign: int, arrivals: int = 0) -> Column:
         return F.struct(
@@ -91,8 +89,8 @@ def trailing_day_mood(scores: DataFrame) -> DataFrame:
         )
 
     enters = change(instant, 1, arrivals=1)
-    is_carried = change(midnight_before(instant) + _MICROS_PER_DAY, 1)
-    leaves = change(instant + _MICROS_PER_DAY, -1)
+    is_carried = change(midnight_before(instant) + MICROS_PER_DAY, 1)
+    leaves = change(instant + MICROS_PER_DAY, -1)
     changes = (
         with_z_scores(scores)
         .select(F.inline(F.array(enters, is_carried, leaves)))

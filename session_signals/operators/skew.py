@@ -39,8 +39,8 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join rows to a lookup that has one row per key and may be too large to broadcast.
 
-    ``weight`` is the lookup's column that says how many rows carry the key. A lookup that
-    measures small is broadcast whole. Otherwise only its ``hot_keys`` heaviest keys are, and the
+    The lookup must list all frequent keys, with ``weight`` saying how many rows carry each. If it
+    measures small it is broadcast whole. Otherwise only its ``hot_keys`` heaviest keys are, and the
     other rows meet it in a shuffle in which no key holds more than 1 / ``hot_keys`` of the rows.
     """
     lookup = materialize(lookup)

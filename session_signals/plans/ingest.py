@@ -82,7 +82,8 @@ def load_feeds(
 
     counts = Counter()
     for position, chunk in enumerate(chunks[:max_chunks], start=1):
-        timed = CountsInPassing(with_event_times(read_feed_files(store.spark, chunk), window), status_counts())
+        delivered = read_feed_files(store.spark, chunk)
+        timed = CountsInPassing(with_event_times(delivered, window), status_counts())
         write = store.raw.replace if starts_over and position == 1 else store.raw.append
         write(
             with_raw_ids(accepted_articles(timed.rows), {file: numbers[file] for file in chunk}),
@@ -132,4 +133,5 @@ def quarantine_feeds(store: NewsStore, feeds: Feeds, window: StudyWindow = STUDY
     files = [file for file in list_feed_files(store.spark, feeds) if file.key not in examined]
     for chunk in batched(files, FILES_PER_CHUNK):
         rejected = rejected_rows(read_feed_files(store.spark, chunk), window)
-        store.quarantine.append(rejected, files=[file.key for file in chunk])
+        numbered = with_raw_ids(rejected, store.file_numbers.of(chunk))
+        store.quarantine.append(numbered, files=[file.key for file in chunk])

@@ -1,4 +1,4 @@
-"""Jobs that correct a filled store: overlapping deliveries, reissued years and broken scores."""
+"""Jobs that correct a filled store: redeliveries, rejected rows, broken scores, small files."""
 
 import logging
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from session_signals import schemas
 from session_signals.config import STUDY_WINDOW, StudyWindow
 from session_signals.functions.times import utc_year
 from session_signals.models.catalog import Model
-from session_signals.operators.ingest import already_held
+from session_signals.operators.ingest import accepted_articles, already_held, with_event_times
 from session_signals.operators.relevance import KeywordGate
 from session_signals.operators.score_audits import score_links
 from session_signals.operators.skew import broadcast_if_small
@@ -97,3 +97,24 @@ def repair_scores(store: NewsStore, gate: KeywordGate, model: Model) -> DataFram
         score_backlog(raw, store.scores, gate, model)
     log.info("repaired the score table: %s", counts)
     return plan.select("raw_id", "action")
+
+
+def readmit_quarantined(store: NewsStore, window: StudyWindow = STUDY_WINDOW) -> Commit:
+    """Load the quarantined rows that are acceptable after all, unless they are stored already.
+
+    These are rows with a junk trading date but a valid publication time, and rows that a window
+    wider than the earlier one now covers.
+    """
+    quarantined = store.quarantine.read()
+    retimed = with_event_times(quarantined, window, by_date=F.col("reason") == "bad_date_trading")
+    stored_ids = store.raw.read().select("raw_id")
+    return store.raw.append(accepted_articles(retimed).join(stored_ids, "raw_id", "left_anti"))
+
+
+def compact_store(store: NewsStore, year: int) -> None:
+    """Rewrite one year's articles and the scores, which frequent appends leave in small files.
+
+    Rows are ordered by id, so that Parquet statistics narrow a search for ids down to few files.
+    """
+    store.raw.replace_years(store.raw.read(years=[year]).repartitionByRange("raw_id"), [year])
+    store.keep_scores(store.scores.read().orderBy("raw_id"))

@@ -93,6 +93,18 @@ def subset_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return features.subset_features(tables.scores(), tables.calendar())
 
 
+def market_phase_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """The features per session, split by whether the market was open when the articles came out."""
+    tables = Tables(spark, folder)
+    return features.phase_features(tables.scores(), tables.calendar())
+
+
+def feed_ablation_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """The features as they would be without each of the three feeds."""
+    tables = Tables(spark, folder)
+    return features.ablation_features(tables.scores(), tables.calendar())
+
+
 def period_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The features per week, month, quarter and year."""
     tables = Tables(spark, folder)
@@ -108,7 +120,15 @@ def robust_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def ticker_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The features per company and session."""
     tables = Tables(spark, folder)
-    return article_features.ticker_features(tables.raw(), tables.scores(), tables.calendar())
+    return article_features.ticker_features(tables.articles(), tables.scores(), tables.calendar())
+
+
+def ticker_sentiment_shocks(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each company's tone in a session departs from its own last quarter."""
+    tables = Tables(spark, folder)
+    calendar = tables.calendar()
+    per_ticker = article_features.ticker_features(tables.articles(), tables.scores(), calendar)
+    return article_features.ticker_shocks(per_ticker, calendar)
 
 
 def keyword_monthly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +142,7 @@ def keyword_monthly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def topic_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The features per session and topic, with topics discovered from the articles' words."""
     tables = Tables(spark, folder)
-    return topic_features(tables.raw(), tables.scores(), tables.calendar())
+    return topic_features(tables.articles(), tables.scores(), tables.calendar())
 
 
 def repeat_free_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,6 +151,18 @@ def repeat_free_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return article_features.repeat_free_features(tables.raw(), tables.scores(), tables.calendar())
 
 
+def stale_news_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's tone, apart for fresh articles and for texts that ran in an earlier one."""
+    tables = Tables(spark, folder)
+    return article_features.fresh_and_stale_features(tables.raw(), tables.scores(), tables.calendar())
+
+
+def publication_time_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """The features with backdated articles moved to the session in which they were published."""
+    tables = Tables(spark, folder)
+    return article_features.publication_time_features(tables.raw(), tables.scores(), tables.calendar())
+
+
 def session_top_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's three most positive and three most negative articles."""
     tables = Tables(spark, folder)

@@ -2,6 +2,7 @@
 
 from session_signals.queries.shared_sql import (
     IN_WINDOW,
+    RAW,
     RELEVANT,
     SCORES,
     SESSIONS,
@@ -11,6 +12,7 @@ from session_signals.queries.shared_sql import (
     cutoff_day,
     daily_features,
     local_time,
+    parsed_time,
     with_members,
     with_session,
     with_z,
@@ -88,6 +90,24 @@ SELECT session, subset, {Z_FEATURES},
 FROM {Z_SCORES} WHERE {IN_WINDOW} GROUP BY session, subset
 """
 
+MARKET_PHASE_SENTIMENT = f"""
+SELECT session, CASE
+    WHEN event_time_utc::TIME = '00:00:00' THEN 'date_only'
+    WHEN isodow(wall_clock) > 5 OR full_day THEN 'closed_day'
+    WHEN wall_clock::TIME < '09:30:00' THEN 'before_open'
+    WHEN hour(wall_clock) < if(NOT full_day, 13, 16) THEN 'trading_hours'
+    ELSE 'after_close' END AS phase, {Z_FEATURES}
+FROM (SELECT *, {local_time("event_time_utc")} AS wall_clock FROM {Z_SCORES})
+LEFT JOIN exchange_closures ON closure_date = wall_clock::DATE
+WHERE {IN_WINDOW} GROUP BY session, phase
+"""
+
+FEED_ABLATION_SENTIMENT = " UNION ALL ".join(
+    f"""SELECT '{subset}' AS left_out, *
+    FROM ({daily_features(f"(FROM {SCORES} WHERE subset <> '{subset}')")})"""
+    for subset in ("sp500_daily_headlines", "nyt_articles_2000_present", "reddit_finance_sp500")
+)
+
 PERIOD_SENTIMENT = f"""
 SELECT grain, date_trunc(grain, session)::DATE AS period_start, {Z_FEATURES}
 FROM (SELECT *, unnest(['week', 'month', 'quarter', 'year']) AS grain FROM {Z_SCORES})
@@ -107,6 +127,17 @@ SELECT ticker, session, {Z_FEATURES} FROM {Z_SCORES} JOIN mentions USING (raw_id
 WHERE ticker <> '' AND {IN_WINDOW} GROUP BY ticker, session
 """
 
+TICKER_SENTIMENT_SHOCKS = f"""
+WITH daily AS MATERIALIZED (FROM ({TICKER_DAILY_SENTIMENT}) JOIN {SESSIONS} USING (session))
+SELECT own.ticker, own.session, own.news_count, own.sent_mean,
+    sum(earlier.news_count)::BIGINT AS usual_count,
+    sum(earlier.sent_sum) / usual_count AS usual_mean,
+    (own.sent_mean - usual_mean) / sqrt(1 / own.news_count + 1 / usual_count) AS surprise
+FROM daily AS own JOIN daily AS earlier ON earlier.ticker = own.ticker
+    AND earlier.session_number BETWEEN own.session_number - 63 AND own.session_number - 1
+GROUP BY own.ticker, own.session, own.news_count, own.sent_mean HAVING usual_count >= 10
+"""
+
 KEYWORD_MONTHLY_SENTIMENT = f"""
 SELECT keyword, date_trunc('month', session)::DATE AS month_start, {Z_FEATURES}
 FROM {Z_SCORES} JOIN {_TEXTS} USING (raw_id) JOIN gate_keywords ON contains(lower(text), keyword)
@@ -124,6 +155,29 @@ SELECT session, {Z_FEATURES}, any_value(session_rows) - count(*) AS removed_coun
 FROM {with_z("(FROM marked WHERE kept)")} WHERE {IN_WINDOW} GROUP BY session
 """
 
+STALE_NEWS_SENTIMENT = f"""
+SELECT session, count(*) FILTER (NOT stale) AS fresh_count, avg(z) FILTER (NOT stale) AS fresh_mean,
+    count(*) FILTER (stale) AS stale_count, avg(z) FILTER (stale) AS stale_mean
+FROM (
+    SELECT *, coalesce(text, '') <> '' AND session > min(session) OVER (PARTITION BY text) AS stale
+    FROM {Z_SCORES} LEFT JOIN {_TEXTS} USING (raw_id)
+)
+WHERE {IN_WINDOW} GROUP BY session
+"""
+
+PUBLICATION_TIME_SENTIMENT = f"""
+WITH backdated AS (
+    SELECT raw_id, {cutoff_day("published")} AS published_day
+    FROM (SELECT *, {parsed_time("date_utc")} AS published FROM {RAW})
+    WHERE published > event_time_utc
+), moved AS (
+    SELECT z, session AS claimed, greatest(cutoff_day, published_day) AS day
+    FROM {Z_SCORES} LEFT JOIN backdated USING (raw_id)
+)
+SELECT session, {Z_FEATURES}, count(*) FILTER (session > claimed) AS delayed_count
+FROM moved ASOF JOIN {SESSIONS} ON day <= session WHERE {IN_WINDOW} GROUP BY session
+"""
+
 SESSION_TOP_ARTICLES = f"""
 SELECT session, if(z > 0, 'positive', 'negative') AS side,
     row_number() OVER (PARTITION BY session, z > 0 ORDER BY abs(round(z, 6)) DESC, raw_id)::INT

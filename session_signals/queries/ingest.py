@@ -9,8 +9,9 @@ from session_signals import schemas
 from session_signals.operators import feed_audits
 from session_signals.operators.ingest import with_event_times
 from session_signals.plans.ingest import load_feeds, quarantine_feeds
+from session_signals.plans.maintenance import readmit_quarantined
 from session_signals.queries.tables import Tables
-from session_signals.sources.feeds import list_feed_files
+from session_signals.sources.feeds import list_feed_files, read_feeds
 from session_signals.sources.store import NewsStore
 
 
@@ -48,13 +49,22 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     store = tables.new_store()
     quarantine_feeds(store, tables.feeds())
-    return store.quarantine.read()
+    return store.quarantine.read().drop("raw_id")
+
+
+def readmit_quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the feeds' rejects, then load those whose only fault is a junk trading date."""
+    tables = Tables(spark, folder)
+    store = tables.new_store()
+    quarantine_feeds(store, tables.feeds())
+    readmit_quarantined(store)
+    return store.raw.read().select("event_time_utc", "date_utc", "text", "source", "subset")
 
 
 def feed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows waiting in each feed and in total."""
-    tables = Tables(spark, folder)
-    return feed_audits.feed_row_counts(tables.delivered(), tables.feeds())
+    feeds = Tables(spark, folder).feeds()
+    return feed_audits.feed_row_counts(read_feeds(spark, feeds), feeds)
 
 
 def resolve_event_times(spark: SparkSession, folder: str) -> DataFrame:

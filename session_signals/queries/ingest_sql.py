@@ -34,6 +34,12 @@ SELECT feed, date, text, extra_fields, CASE
 FROM {_RESOLVED} WHERE status <> 'accepted'
 """
 
+READMIT_QUARANTINED_ROWS = f"""
+SELECT published AS event_time_utc, date AS date_utc, left(clean_text, 4000) AS text, source, subset
+FROM (SELECT *, {parsed_time("date")} AS published FROM {_RESOLVED})
+WHERE status = 'invalid_time' AND published BETWEEN '2010-01-01' AND '2025-12-31 23:59:59'
+"""
+
 FEED_ROW_COUNTS = f"""
 SELECT 'feed_headlines' AS feed, count(*) AS row_count FROM feed_headlines
 UNION ALL SELECT 'feed_newspaper', count(*) FROM feed_newspaper

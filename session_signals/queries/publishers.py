@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from session_signals.models import effects
 from session_signals.operators import publishers, sketches
-from session_signals.operators.aliases import alias_groups
+from session_signals.operators.aliases import alias_groups, canonical_features
 from session_signals.queries.tables import Tables
 from session_signals.sources.parquet_table import ParquetTable
 from session_signals.sources.scratch import scratch_folder
@@ -26,6 +26,12 @@ def source_influence(spark: SparkSession, folder: str) -> DataFrame:
     return publishers.source_influence(tables.scores(), tables.calendar())
 
 
+def session_sentiment_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's mean z with a standard error that allows for publishers repeating themselves."""
+    tables = Tables(spark, folder)
+    return publishers.session_uncertainty(tables.scores(), tables.calendar())
+
+
 def source_session_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Publisher bias and session mood, estimated jointly."""
     tables = Tables(spark, folder)
@@ -34,7 +40,13 @@ def source_session_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The names and domains that belong to one publisher."""
-    return alias_groups(Tables(spark, folder).raw())
+    return alias_groups(Tables(spark, folder).articles())
+
+
+def canonical_source_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily features with all names of a publisher sharing one baseline."""
+    tables = Tables(spark, folder)
+    return canonical_features(tables.scores(), alias_groups(tables.articles()), tables.calendar())
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:

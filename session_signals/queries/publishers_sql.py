@@ -7,6 +7,7 @@ from session_signals.queries.shared_sql import (
     SCORES,
     USABLE_SCORE,
     Z_SCORES,
+    daily_features,
     name_in,
     with_members,
 )
@@ -47,6 +48,17 @@ SELECT session, count(*) AS source_count, any_value(source) FILTER (is_top) AS t
 FROM sources GROUP BY session
 """
 
+SESSION_SENTIMENT_UNCERTAINTY = f"""
+WITH sources AS (
+    SELECT session, sent_mean, count(*) AS n, sum(z - sent_mean) AS residual
+    FROM (SELECT *, avg(z) OVER (PARTITION BY session) AS sent_mean FROM {Z_SCORES})
+    WHERE {IN_WINDOW} GROUP BY session, sent_mean, source
+)
+SELECT session, sum(n)::BIGINT AS news_count, count(*) AS source_count, sent_mean,
+    sqrt(sum(residual * residual) * count(*) / nullif(count(*) - 1, 0)) / sum(n) AS standard_error
+FROM sources GROUP BY session, sent_mean
+"""
+
 SOURCE_ALIAS_GROUPS = f"""
 WITH RECURSIVE uses AS MATERIALIZED (
     SELECT DISTINCT raw_id, {name_in("member")} AS name
@@ -65,6 +77,11 @@ FROM counts own JOIN reach USING (name) JOIN counts other ON other.name = reache
 GROUP BY own.name, own.row_count
 """
 
+CANONICAL_SOURCE_SENTIMENT = daily_features(f"""(
+    SELECT event_time_utc, coalesce(canonical, source) AS source, sentiment_score
+    FROM {SCORES} LEFT JOIN ({SOURCE_ALIAS_GROUPS}) ON name = source
+)""")
+
 EXACT_DISTINCT_SOURCES = f"""
 SELECT subset, period, count(*) AS row_count, count(DISTINCT source) AS sources
 FROM (

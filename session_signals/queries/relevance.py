@@ -23,7 +23,7 @@ def keyword_hits(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred most promising new keywords."""
     tables = Tables(spark, folder)
-    return relevance.keyword_candidates(tables.raw(), tables.gate())
+    return relevance.keyword_candidates(tables.articles(), tables.gate())
 
 
 def gate_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,4 +36,4 @@ def learn_relevance_gate(spark: SparkSession, folder: str) -> DataFrame:
     """A gate learned from human verdicts before 2023, beside the keywords on later articles."""
     tables = Tables(spark, folder)
     model_path = scratch_folder(spark, "relevance-model")
-    return text_models.learn_relevance_gate(tables.raw(), tables.verdicts(), tables.gate(), model_path)
+    return text_models.learn_relevance_gate(tables.articles(), tables.verdicts(), tables.gate(), model_path)

@@ -92,10 +92,15 @@ def classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return score_audits.classifier_accuracy(tables.scores(), tables.verdicts())
 
 
+def score_distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each subset's distribution of scores moves from year to year."""
+    return score_audits.score_drift(Tables(spark, folder).scores())
+
+
 def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The common words of positive, negative and neutral articles."""
     tables = Tables(spark, folder)
-    return frequent_terms(tables.raw(), tables.scores())
+    return frequent_terms(tables.articles(), tables.scores())
 
 
 def calibrate_confidence(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,4 +115,4 @@ def distil_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """A cheap classifier trained on the stored labels before 2023, applied to later articles."""
     tables = Tables(spark, folder)
     model_path = scratch_folder(spark, "distilled-model")
-    return text_models.distil_classifier(tables.raw(), tables.scores(), model_path)
+    return text_models.distil_classifier(tables.articles(), tables.scores(), model_path)

@@ -9,6 +9,7 @@ from session_signals.queries.shared_sql import (
     RAW,
     RELEVANT,
     SCORE_COLUMNS,
+    SCORES,
     USABLE_SCORE,
     classified,
 )
@@ -86,6 +87,21 @@ FROM (
 GROUP BY subset, label
 """
 
+SCORE_DISTRIBUTION_DRIFT = f"""
+WITH shares AS (
+    SELECT subset, year(event_time_utc)::INT AS event_year, bin, count(*) AS score_count,
+        (count(*) FILTER (sign(score) * ceil(abs(score) * 5) = bin) + 0.5) / (count(*) + 5.5)
+            AS share
+    FROM (SELECT *, {USABLE_SCORE} AS score, unnest(range(-5, 6)) AS bin FROM {SCORES})
+    WHERE event_time_utc IS NOT NULL AND score IS NOT NULL GROUP BY ALL
+)
+SELECT own.subset, own.event_year, own.score_count,
+    sum((own.share - earlier.share) * ln(own.share / earlier.share)) AS stability_index
+FROM shares AS own LEFT JOIN shares AS earlier ON earlier.subset = own.subset
+    AND earlier.bin = own.bin AND earlier.event_year = own.event_year - 1
+GROUP BY ALL
+"""
+
 EXACT_TERM_COUNTS = f"""
 WITH labelled AS (
     SELECT raw_id, text, {LABEL_CLASS} AS label, count(*) OVER (PARTITION BY label) AS label_rows

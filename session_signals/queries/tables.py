@@ -10,6 +10,7 @@ from session_signals.functions.calendar import TradingCalendar
 from session_signals.models.catalog import Model, token_weight_model
 from session_signals.operators.relevance import KeywordGate
 from session_signals.sources.feeds import Feeds, read_feeds
+from session_signals.sources.scans import spread
 from session_signals.sources.scratch import scratch_folder
 from session_signals.sources.store import NewsStore
 
@@ -36,11 +37,15 @@ class Tables:
         return {name: self.path(name) for name in names or FEED_TABLES}
 
     def delivered(self) -> DataFrame:
-        return read_feeds(self.spark, self.feeds())
+        return spread(read_feeds(self.spark, self.feeds()))
 
     def raw(self) -> DataFrame:
         return self._read(RAW_TABLE, schemas.RAW)
 
+    def articles(self) -> DataFrame:
+        """The raw table, for a query that parses every article's text or metadata."""
+        return spread(self.raw())
+
     def relevant(self) -> DataFrame:
         return self.raw().where(self.gate().passes())
 

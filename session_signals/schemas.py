@@ -34,7 +34,10 @@ FEED = StructType(
     ]
 )
 
-QUARANTINE = schema(feed=STRING, date=STRING, text=STRING, extra_fields=STRING, reason=STRING)
+# A rejected row keeps the id that it would have had, so that it can be loaded later, once.
+QUARANTINE = schema(
+    raw_id=LONG, feed=STRING, date=STRING, text=STRING, extra_fields=STRING, reason=STRING
+)
 
 RAW = schema(
     raw_id=LONG,

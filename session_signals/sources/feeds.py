@@ -14,7 +14,7 @@ from session_signals import schemas
 from session_signals.schemas import LONG, STRING
 from session_signals.sources.files import literal_path
 from session_signals.sources.lookups import empty_frame
-from session_signals.sources.streams import stream_folder
+from session_signals.sources.scans import stream_folder
 
 Feeds = Mapping[str, str]
 

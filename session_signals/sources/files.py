@@ -37,6 +37,10 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The folder's entries, without those that Spark treats as hidden."""
         system, location = self._locate(folder)

@@ -1,13 +1,15 @@
 """Loading, resuming, reloading, merging and backfilling, on made-up feed files."""
 
 import shutil
+from datetime import date
 
 import pytest
 
 from session_signals import schemas
+from session_signals.config import StudyWindow
 from session_signals.operators.relevance import KeywordGate
 from session_signals.plans.ingest import LoadReport, load_feeds, load_is_pending, quarantine_feeds
-from session_signals.plans.maintenance import backfill_year, merge_feeds
+from session_signals.plans.maintenance import backfill_year, compact_store, merge_feeds, readmit_quarantined
 from session_signals.plans.scoring import score_backlog
 from session_signals.schemas import LONG, STRING, schema
 from session_signals.sources.store import NewsStore
@@ -148,6 +150,24 @@ def test_quarantine_adds_no_second_copy(store, feeds):
     assert sorted(rejected) == [("no time", "bad_date"), ("too old", "before_window")]
 
 
+def test_quarantined_rows_are_readmitted_once(store, feeds, feed_dir):
+    write_parquet(feed_dir / "4.parquet", [feed_row("pending", date_trading="pending")], schemas.FEED)
+    load_feeds(store, feeds)
+    quarantine_feeds(store, feeds)
+    readmit_quarantined(store)
+    assert texts(store) == sorted([*TEXTS, "pending"])
+    readmit_quarantined(store, StudyWindow(date(2000, 1, 1), date(2025, 12, 31)))
+    assert texts(store) == sorted([*TEXTS, "pending", "too old"])
+
+
+def test_compaction_keeps_rows_and_progress_in_fewer_files(store, feeds):
+    load_feeds(store, feeds, append=True, files_per_chunk=1)
+    rows, files = stored(store), store.raw.read().inputFiles()
+    compact_store(store, 2024)
+    assert stored(store) == rows and len(store.raw.read().inputFiles()) < len(files)
+    assert load_feeds(store, feeds, append=True).rows_read == 0
+
+
 def test_a_merge_inserts_only_surplus_copies(store, feeds, tmp_path):
     load_feeds(store, feeds)
     rows = [feed_row(" twin\n")] * 3 + [feed_row("c"), feed_row("c", publisher="Other"), feed_row("d")]

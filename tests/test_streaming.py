@@ -15,7 +15,7 @@ from session_signals.operators.relevance import KeywordGate
 from session_signals.plans.ingest import load_feeds
 from session_signals.sources.feeds import stream_feeds
 from session_signals.sources.parquet_table import ParquetTable
-from session_signals.sources.streams import stream_folder
+from session_signals.sources.scans import stream_folder
 from session_signals.streaming import monitors
 from session_signals.streaming.articles import ingest_stream, score_stream
 from session_signals.streaming.backlog import LIVE_BACKLOG, backlog_stream
