@@ -14,6 +14,7 @@ from session_signals.functions.calendar import TradingCalendar
 from session_signals.models.catalog import (
     FINANCIAL_TRANSFORMER,
     Model,
+    onnx_model,
     token_weight_model,
     transformer_model,
 )
@@ -45,7 +46,9 @@ class Commands:
     def ingest(self) -> None:
         """Load feeds into the raw table, or go on with an interrupted load."""
         options = self._options
-        load_feeds(self._store, self._feeds(), options.append, self._window(), options.files_per_chunk)
+        load_feeds(
+            self._store, self._feeds(), options.append, self._window(), options.files_per_chunk
+        )
 
     def score(self) -> None:
         """Score the relevant articles that have no score yet."""
@@ -121,18 +124,23 @@ class Commands:
         return StudyWindow(self._options.first_day, self._options.last_day)
 
     def _gate(self) -> KeywordGate:
-        path = self._options.keywords
-        return KeywordGate.from_keywords(self._read(path, schemas.KEYWORDS)) if path else KeywordGate()
+        if path := self._options.keywords:
+            return KeywordGate.from_keywords(self._read(path, schemas.KEYWORDS))
+        return KeywordGate()
 
     def _calendar(self) -> TradingCalendar:
         if path := self._options.closures:
             return TradingCalendar.from_closures(self._read(path, schemas.CLOSURES))
-        return TradingCalendar.nyse(self._options.first_day.year - 1, self._options.last_day.year + 1)
+        window = self._window()
+        return TradingCalendar.nyse(window.first_day.year - 1, window.last_day.year + 1)
 
     def _model(self) -> Model:
+        name = self._options.model
         if path := self._options.weights:
-            return token_weight_model(self._read(path, schemas.WEIGHTS), self._options.model or "base")
-        return transformer_model(self._options.model or FINANCIAL_TRANSFORMER)
+            return token_weight_model(self._read(path, schemas.WEIGHTS), name or "base")
+        if folder := self._options.onnx:
+            return onnx_model(folder, name or FINANCIAL_TRANSFORMER)
+        return transformer_model(name or FINANCIAL_TRANSFORMER)
 
 
 def _named_path(text: str) -> tuple[str, str]:
@@ -152,13 +160,22 @@ _OPTIONS = {
         "metavar": "NAME=PATH",
         "help": "a feed's Parquet file, folder or glob; repeat for each feed",
     },
-    "--first-day": {"type": date.fromisoformat, "default": STUDY_WINDOW.first_day, "help": "default: %(default)s"},
-    "--last-day": {"type": date.fromisoformat, "default": STUDY_WINDOW.last_day, "help": "default: %(default)s"},
+    "--first-day": {
+        "type": date.fromisoformat,
+        "default": STUDY_WINDOW.first_day,
+        "help": "default: %(default)s",
+    },
+    "--last-day": {
+        "type": date.fromisoformat,
+        "default": STUDY_WINDOW.last_day,
+        "help": "default: %(default)s",
+    },
     "--append": {"action": "store_true", "help": "add to the raw table instead of replacing it"},
     "--files-per-chunk": {"type": int, "default": FILES_PER_CHUNK, "help": "files per commit"},
     "--keywords": {"help": "Parquet table of gate keywords; default: the built-in list"},
     "--closures": {"help": "Parquet table of exchange closures; default: the NYSE's holiday rules"},
     "--weights": {"help": "Parquet table of token weights; default: use a pretrained transformer"},
+    "--onnx": {"help": "folder with an ONNX export of the transformer, to run without torch"},
     "--model": {"help": "model in the weights table, or the transformer's hub name or folder"},
     "--output": {"help": "CSV file to replace; default: a file in the store"},
     "--year": {"required": True, "type": int, "help": "a UTC year"},
@@ -170,7 +187,7 @@ _OPTIONS = {
 
 _WINDOW = ("--first-day", "--last-day")
 _DELIVERY = ("--feed", *_WINDOW)
-_SCORING = ("--keywords", "--weights", "--model")
+_SCORING = ("--keywords", "--weights", "--onnx", "--model")
 
 _COMMAND_OPTIONS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.ingest: (*_DELIVERY, "--append", "--files-per-chunk"),

@@ -50,7 +50,8 @@ class TradingCalendar:
     @classmethod
     def from_closures(cls, closures: DataFrame) -> Self:
         """The calendar that a table of ``closure_date`` and ``full_day`` describes."""
-        rows = collect_bounded(closures.select("closure_date", "full_day"), MAX_CLOSURES, "closures")
+        days = closures.select("closure_date", "full_day")
+        rows = collect_bounded(days, MAX_CLOSURES, "closures")
         return cls(
             holidays=frozenset(day for day, full_day in rows if full_day),
             early_closes=frozenset(day for day, full_day in rows if not full_day),

@@ -35,9 +35,8 @@ def with_metadata(rows: DataFrame, members: Sequence[str] | None = None) -> Data
         shape = MapType(STRING, VariantType())
     else:
         shape = schema(**dict.fromkeys([*members, _END_MARK], VariantType()))
-    envelope = F.from_json(
-        _enveloped(F.col("extra_fields")), schema(values=ArrayType(shape), corrupt=STRING), _STRICT_JSON
-    )
+    envelope_shape = schema(values=ArrayType(shape), corrupt=STRING)
+    envelope = F.from_json(_enveloped(F.col("extra_fields")), envelope_shape, _STRICT_JSON)
     document, end = (F.get("metadata.values", position) for position in (0, 1))
     is_whole = F.col("metadata.corrupt").isNull() & end[_END_MARK].isNotNull()
     parsed = rows.withColumn("metadata", evaluated_once(envelope))
@@ -85,7 +84,8 @@ def is_filled(value: Column) -> Column:
 
 def names_in(members: Sequence[str]) -> Column:
     """The name in each member: a JSON string, stripped. Null if blank, absent or no string."""
-    strings = F.transform(F.array(*map(member, members)), lambda value: stripped(json_string(value)))
+    values = F.array(*map(member, members))
+    strings = F.transform(values, lambda value: stripped(json_string(value)))
     return F.transform(strings, lambda name: F.when(name != "", name))
 
 
@@ -103,7 +103,8 @@ def with_sources(described: DataFrame) -> DataFrame:
         "source_key": F.coalesce(key, F.lit("none")),
         "subset": F.coalesce(subset, F.lit(UNKNOWN)),
     }
-    return described.withColumn("names", names_in(SOURCE_MEMBERS)).withColumns(resolved).drop("names")
+    named = described.withColumn("names", names_in(SOURCE_MEMBERS))
+    return named.withColumns(resolved).drop("names")
 
 
 def tickers() -> Column:

@@ -31,16 +31,17 @@ def fit_calibration(scores: DataFrame, verdicts: DataFrame) -> IsotonicRegressio
     )
     if hit_rates.isEmpty():
         hit_rates = local_frame(scores.sparkSession, _IDENTITY, _HIT_RATES)
-    regression = IsotonicRegression(featuresCol="confidence", labelCol="hit_rate", weightCol="verdicts")
+    regression = IsotonicRegression(
+        featuresCol="confidence", labelCol="hit_rate", weightCol="verdicts"
+    )
     return regression.fit(hit_rates)
 
 
 def calibrated_scores(scores: DataFrame, calibration: IsotonicRegressionModel) -> DataFrame:
     """Every score with its sign kept and its size mapped. Null and NaN scores give null."""
     score = usable_score()
-    confidences = scores.select(
-        "raw_id", F.signum(score).alias("sign"), F.coalesce(F.abs(score), F.lit(0.0)).alias("confidence")
-    )
+    confidence = F.coalesce(F.abs(score), F.lit(0.0)).alias("confidence")
+    confidences = scores.select("raw_id", F.signum(score).alias("sign"), confidence)
     return calibration.transform(confidences).select(
         "raw_id", (F.col("sign") * F.col("prediction")).alias("calibrated_score")
     )

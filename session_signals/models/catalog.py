@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from session_signals.config import MAX_TOKENS
 from session_signals.functions.labels import CLASSES
-from session_signals.models.classifiers import TokenWeightClassifier, TransformerClassifier
+from session_signals.models.classifiers import (
+    OnnxClassifier,
+    TokenWeightClassifier,
+    TransformerClassifier,
+)
 from session_signals.operators.scoring import Classifier
 from session_signals.sources.lookups import collect_bounded
 
@@ -17,6 +21,9 @@ from session_signals.sources.lookups import collect_bounded
 FINANCIAL_TRANSFORMER = "ProsusAI/finbert"
 MAX_VOCABULARY = 1_000_000
 
+_NETWORK_ROWS_PER_TASK = 10_000
+_LINEAR_ROWS_PER_TASK = 20_000_000
+
 
 @dataclass(frozen=True)
 class Model:
@@ -28,7 +35,7 @@ class Model:
 
     name: str
     load: Callable[[], Classifier]
-    rows_per_task: int = 1_000_000
+    rows_per_task: int = _NETWORK_ROWS_PER_TASK
 
 
 def token_weight_model(weights: DataFrame, name: str, max_tokens: int = MAX_TOKENS) -> Model:
@@ -42,9 +49,14 @@ def token_weight_model(weights: DataFrame, name: str, max_tokens: int = MAX_TOKE
             raise ValueError(f"the weights table has no model named {name}")
         return TokenWeightClassifier({row[0]: row[1:] for row in rows}, CLASSES, max_tokens)
 
-    return Model(name, load, rows_per_task=5_000_000)
+    return Model(name, load, _LINEAR_ROWS_PER_TASK)
 
 
 def transformer_model(name: str = FINANCIAL_TRANSFORMER, max_tokens: int = MAX_TOKENS) -> Model:
     """A pretrained transformer, by hub name or by a folder that all executors can read."""
-    return Model(name, lambda: TransformerClassifier(name, max_tokens), rows_per_task=10_000)
+    return Model(name, lambda: TransformerClassifier(name, max_tokens))
+
+
+def onnx_model(folder: str, name: str, max_tokens: int = MAX_TOKENS) -> Model:
+    """A transformer exported to ONNX, in a folder that all executors can read."""
+    return Model(name, lambda: OnnxClassifier(folder, max_tokens))

@@ -1,9 +1,16 @@
-"""The classifiers that run inside Spark tasks. Each maps texts to labels and confidences."""
+"""The classifiers that run inside Spark tasks. Each maps texts to labels and confidences.
 
+The two transformer runtimes load their network on a task's first batch, so only the executors
+need the runtime's packages and the model's files.
+"""
+
+import json
 import string
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property
+from itertools import batched
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +20,44 @@ from pyspark import TaskContext, cloudpickle
 # The classes travel inside the task, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Answers = tuple[list[str], list[float]]
+
+ACCELERATOR_BATCH = 128
+CPU_BATCH = 32
+
+# A byte table that lower-cases ASCII letters, keeps digits and turns all else into spaces.
 _TOKEN_BYTES = (string.ascii_letters + string.digits).encode()
-_TOKENS_AND_SPACES = bytes(byte if byte in _TOKEN_BYTES else ord(" ") for byte in range(256)).lower()
+_TO_TOKENS = bytes(byte if byte in _TOKEN_BYTES else ord(" ") for byte in range(256)).lower()
+
+
+def _top_classes(logits: np.ndarray, classes: Sequence[str]) -> Answers:
+    """Each row's likeliest class, the earlier one in a tie, and its softmax probability."""
+    confidences = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
+    return [classes[best] for best in logits.argmax(axis=1)], confidences.tolist()
+
+
+def _in_batches(
+    predict: Callable[[list[str]], Iterable[tuple[str, float]]], texts: list[str], size: int
+) -> Answers:
+    """Run a costly network on each distinct text once, like lengths together to save padding."""
+    answers = {}
+    for batch in batched(sorted(dict.fromkeys(texts), key=len), size):
+        answers.update(zip(batch, predict(list(batch)), strict=True))
+    return [answers[text][0] for text in texts], [answers[text][1] for text in texts]
+
+
+def _assigned_gpu() -> int:
+    """The GPU that Spark gave this task, or the first one if Spark does not schedule them."""
+    task = TaskContext.get()
+    gpus = task.resources().get("gpu") if task else None
+    return int(gpus.addresses[0]) if gpus and gpus.addresses[0].isdigit() else 0
 
 
 class TokenWeightClassifier:
     """A linear model: a class's logit is the mean of its weights over the text's tokens.
 
     Tokens are ``[CLS]`` and then the lower-cased runs of ASCII letters and digits, ``max_tokens``
-    at most. Unknown tokens weigh 0, and a tie goes to the earlier class.
+    at most. Unknown tokens weigh 0.
     """
 
     def __init__(
@@ -33,25 +69,18 @@ class TokenWeightClassifier:
         # The last row stands for every unknown token.
         self._weights = np.array([*weights.values(), [0.0] * len(classes)])
 
-    def __call__(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        spaced = [(b"[CLS] " + text.encode().translate(_TOKENS_AND_SPACES)).rstrip() for text in texts]
-        tokens = pc.ascii_split_whitespace(pa.array(spaced, pa.large_string()), max_splits=self._max_tokens)
-        tokens = pc.list_slice(tokens, 0, self._max_tokens)
+    def __call__(self, texts: list[str]) -> Answers:
+        spaced = [(b"[CLS] " + text.encode().translate(_TO_TOKENS)).rstrip() for text in texts]
+        all_tokens = pc.ascii_split_whitespace(pa.array(spaced, pa.large_string()))
+        tokens = pc.list_slice(all_tokens, 0, self._max_tokens)
         lengths = tokens.value_lengths().to_numpy()
         rows = pc.index_in(tokens.flatten(), self._vocabulary).fill_null(-1).to_numpy()
-        logits = np.add.reduceat(self._weights[rows], lengths.cumsum() - lengths) / lengths[:, None]
-        confidences = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
-        return [self._classes[best] for best in logits.argmax(axis=1)], confidences
+        sums = np.add.reduceat(self._weights[rows], lengths.cumsum() - lengths)
+        return _top_classes(sums / lengths[:, None], self._classes)
 
 
 class TransformerClassifier:
-    """A pretrained ``transformers`` model, loaded once per task when the first batch arrives.
-
-    Executors need ``transformers``, ``torch`` and access to the model, by hub name or folder.
-    """
-
-    ACCELERATOR_BATCH = 128
-    CPU_BATCH = 32
+    """A pretrained network run by ``transformers`` and ``torch``, by hub name or folder."""
 
     def __init__(self, model: str, max_tokens: int) -> None:
         self._model = model
@@ -61,12 +90,8 @@ class TransformerClassifier:
     def _device(self) -> str:
         import torch
 
-        task = TaskContext.get()
         if torch.cuda.is_available():
-            assigned = task.resources().get("gpu") if task else None
-            address = assigned.addresses[0] if assigned else ""
-            slot = int(address) if address.isdigit() else task.partitionId() if task else 0
-            return f"cuda:{slot % torch.cuda.device_count()}"
+            return f"cuda:{_assigned_gpu() % torch.cuda.device_count()}"
         return "mps" if torch.backends.mps.is_available() else "cpu"
 
     @cached_property
@@ -75,13 +100,62 @@ class TransformerClassifier:
 
         return transformers.pipeline("text-classification", model=self._model, device=self._device)
 
-    def __call__(self, texts: list[str]) -> tuple[list[str], list[float]]:
-        # Repeats are classified once, and texts of like length share a batch to save padding.
-        distinct = sorted(dict.fromkeys(texts), key=len)
-        batch_size = self.CPU_BATCH if self._device == "cpu" else self.ACCELERATOR_BATCH
+    def _predict(self, texts: list[str]) -> Iterable[tuple[str, float]]:
         answers = self._network(
-            distinct, batch_size=batch_size, truncation=True, max_length=self._max_tokens
+            texts, batch_size=len(texts), truncation=True, max_length=self._max_tokens
         )
-        answer_to = dict(zip(distinct, answers, strict=True))
-        in_order = [answer_to[text] for text in texts]
-        return [answer.get("label") for answer in in_order], [answer.get("score") for answer in in_order]
+        return [(answer.get("label"), answer.get("score")) for answer in answers]
+
+    def __call__(self, texts: list[str]) -> Answers:
+        size = CPU_BATCH if self._device == "cpu" else ACCELERATOR_BATCH
+        return _in_batches(self._predict, texts, size)
+
+
+class OnnxClassifier:
+    """A network exported to a folder of ``model.onnx``, ``tokenizer.json`` and ``config.json``."""
+
+    _CUDA = "CUDAExecutionProvider"
+
+    def __init__(self, folder: str, max_tokens: int) -> None:
+        self._folder = folder
+        self._max_tokens = max_tokens
+
+    @cached_property
+    def _classes(self) -> list[str]:
+        labels = json.loads(Path(self._folder, "config.json").read_text())["id2label"]
+        return [labels[key] for key in sorted(labels, key=int)]
+
+    @cached_property
+    def _tokenizer(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(f"{self._folder}/tokenizer.json")
+        tokenizer.enable_truncation(self._max_tokens)
+        tokenizer.enable_padding()
+        return tokenizer
+
+    @cached_property
+    def _network(self):
+        import onnxruntime
+
+        task, options = TaskContext.get(), onnxruntime.SessionOptions()
+        options.intra_op_num_threads = task.cpus() if task else 1
+        providers = ["CPUExecutionProvider"]
+        if self._CUDA in onnxruntime.get_available_providers():
+            providers.insert(0, (self._CUDA, {"device_id": _assigned_gpu()}))
+        return onnxruntime.InferenceSession(f"{self._folder}/model.onnx", options, providers)
+
+    def _predict(self, texts: list[str]) -> Iterable[tuple[str, float]]:
+        encoded = self._tokenizer.encode_batch(texts)
+        offered = {
+            "input_ids": [text.ids for text in encoded],
+            "attention_mask": [text.attention_mask for text in encoded],
+            "token_type_ids": [text.type_ids for text in encoded],
+        }
+        wanted = (node.name for node in self._network.get_inputs())
+        logits = self._network.run(None, {name: np.int64(offered[name]) for name in wanted})[0]
+        return zip(*_top_classes(logits, self._classes))
+
+    def __call__(self, texts: list[str]) -> Answers:
+        size = ACCELERATOR_BATCH if self._CUDA in self._network.get_providers() else CPU_BATCH
+        return _in_batches(self._predict, texts, size)

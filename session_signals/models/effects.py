@@ -8,6 +8,7 @@ the sources on the executors that returns one number per session.
 
 import json
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -65,14 +66,18 @@ def source_session_effects(
         sources.unpersist()
 
     bias = (F.col("excess") - _mood_seen(mood)) / shrunk
-    session_rows = [("session", *row) for row in zip(names.tolist(), counts.tolist(), mood.tolist())]
-    source_rows = sources.select(F.lit("source"), "source", "score_count", bias).toDF(*EFFECTS.names)
-    return source_rows.unionByName(local_frame(spark, session_rows, EFFECTS))
+    by_source = sources.select(F.lit("source"), "source", "score_count", bias).toDF(*EFFECTS.names)
+    by_session = zip(repeat("session"), names.tolist(), counts.tolist(), mood.tolist())
+    return by_source.unionByName(local_frame(spark, by_session, EFFECTS))
 
 
 def _source_rows(cells: DataFrame, sessions: list[str], mean: float) -> DataFrame:
-    """Per source: its score count, its summed ``excess`` over the mean and its count per session."""
-    positions = local_frame(cells.sparkSession, enumerate(sessions), schema(position=LONG, session=STRING))
+    """Per source: its score count and its summed ``excess`` over the mean.
+
+    ``activity`` lists its count in each session, so it is no longer than ``sessions``.
+    """
+    numbering = schema(position=LONG, session=STRING)
+    positions = local_frame(cells.sparkSession, enumerate(sessions), numbering)
     return (
         cells.join(F.broadcast(positions), "session")
         .groupBy("source")
@@ -105,8 +110,12 @@ def _sum_per_session(sources: DataFrame, source_value: Column, session_count: in
 
 
 def _conjugate_gradients(
-    apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, max_residual: float
+    apply: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    diagonal: np.ndarray,
+    max_residual: float,
 ) -> np.ndarray:
+    """Solve ``apply(x) = target``, preconditioned by a diagonal."""
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal
     size = residual @ direction

@@ -18,7 +18,9 @@ def _predictors() -> list[Column]:
     return [F.lit(1.0), F.col("sent_mean"), F.col("sent_std"), F.log("news_count")]
 
 
-def fit_yearly_models(observations: DataFrame, penalty: float = 1.0, min_rows: int = 10) -> DataFrame:
+def fit_yearly_models(
+    observations: DataFrame, penalty: float = 1.0, min_rows: int = 10
+) -> DataFrame:
     """For each year, a ridge regression of ``next_return`` fitted on all earlier years.
 
     Spark sums the products of the variables per year in one pass. Each year's model then follows
@@ -27,7 +29,9 @@ def fit_yearly_models(observations: DataFrame, penalty: float = 1.0, min_rows: i
     variables = [*_predictors(), F.col("next_return")]
     pairs = list(combinations_with_replacement(range(len(variables)), 2))
     has_return = F.col("next_return").isNotNull()
-    products = [F.sum(F.when(has_return, variables[i] * variables[j]).otherwise(0.0)) for i, j in pairs]
+    products = [
+        F.sum(F.when(has_return, variables[i] * variables[j]).otherwise(0.0)) for i, j in pairs
+    ]
     yearly = observations.groupBy(F.year("session")).agg(F.array(*products)).collect()
 
     ridge = np.diag([0.0] + [penalty] * (len(_WEIGHTS) - 1))

@@ -27,45 +27,44 @@ def fit_text_model(examples: DataFrame, class_count: int, model_path: str) -> No
     """Fit a logistic regression on the words of ``text`` against ``label``, and save it.
 
     Labels count from 0. Words are hashed, so no vocabulary is gathered. They are not rescaled,
-    so that the penalty holds rare words back the most.
+    so that the penalty holds rare words back the most. Add-one smoothing, in the form of an empty
+    text per class, keeps the fit defined when a class has no example.
     """
     featurizer = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True),
     ]
-    # Declaring the classes gives each a probability, even one that no example has.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": class_count}}
-    label = F.col("label").cast("double").alias("label", metadata=classes)
-    vectors = PipelineModel(featurizer).transform(examples.fillna({"text": ""}))
-    vectors = materialize(vectors.select("features", label))
-    if vectors.isEmpty():
-        raise ValueError("there are no labelled articles to train on")
-    regression = LogisticRegression(regParam=_L2_PENALTY, maxIter=_MAX_ITERATIONS, standardization=False)
+    smoothing = examples.sparkSession.range(class_count, numPartitions=1).toDF("label")
+    smoothed = examples.unionByName(smoothing, allowMissingColumns=True).fillna({"text": ""})
+    vectors = materialize(PipelineModel(featurizer).transform(smoothed).select("features", "label"))
+    regression = LogisticRegression(
+        regParam=_L2_PENALTY, maxIter=_MAX_ITERATIONS, standardization=False
+    )
     PipelineModel([*featurizer, regression.fit(vectors)]).save(model_path)
 
 
 def with_probabilities(articles: DataFrame, model_path: str) -> DataFrame:
     """Add ``probabilities``, one per class, from a model that ``fit_text_model`` saved."""
     predicted = PipelineModel.load(model_path).transform(articles.fillna({"text": ""}))
-    return predicted.select(*articles.columns, vector_to_array("probability").alias("probabilities"))
+    probabilities = vector_to_array("probability").alias("probabilities")
+    return predicted.select(*articles.columns, probabilities)
 
 
 def distil_classifier(
     raw: DataFrame, scores: DataFrame, model_path: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """Learn the stored labels of earlier articles, and label all later ones with the saved model."""
+    """Learn the stored labels of earlier articles, and label the later ones by the saved model."""
     teacher = scores.select("raw_id", label_class("sentiment_label").alias("teacher_label"))
     is_earlier, classes = F.col("event_time_utc") < holdout_start, F.lit(list(CLASSES))
-    examples = raw.where(is_earlier).join(teacher, "raw_id").select(
-        "text", (F.array_position(classes, F.col("teacher_label")) - 1).alias("label")
-    )
+    label = (F.array_position(classes, F.col("teacher_label")) - 1).alias("label")
+    examples = raw.where(is_earlier).join(teacher, "raw_id").select("text", label)
     fit_text_model(examples, len(CLASSES), model_path)
 
     confidence = F.array_max("probabilities")
-    best = F.array_position("probabilities", confidence).cast("int")
+    predicted = F.element_at(classes, F.array_position("probabilities", confidence).cast("int"))
     predictions = materialize(
         with_probabilities(raw.where(~is_earlier), model_path)
-        .select("raw_id", F.element_at(classes, best).alias("predicted_label"), confidence.alias("confidence"))
+        .select("raw_id", predicted.alias("predicted_label"), confidence.alias("confidence"))
         .join(teacher, "raw_id", "left")
         .select("raw_id", "teacher_label", "predicted_label", "confidence")
     )
@@ -85,9 +84,8 @@ def learn_relevance_gate(
     """Learn ``is_finance`` from earlier verdicts, and judge the gated subset's later articles."""
     verdicts = verdicts.select("raw_id", "is_finance").dropna()
     is_earlier = F.col("event_time_utc") < holdout_start
-    examples = raw.where(is_earlier).join(verdicts, "raw_id").select(
-        "text", F.col("is_finance").cast("int").alias("label")
-    )
+    label = F.col("is_finance").cast("long").alias("label")
+    examples = raw.where(is_earlier).join(verdicts, "raw_id").select("text", label)
     fit_text_model(examples, 2, model_path)
 
     probability = F.col("probabilities")[1]
@@ -101,6 +99,7 @@ def learn_relevance_gate(
         )
         .join(verdicts, "raw_id", "left")
     )
-    for outcome in gate_outcomes(decisions, "learned_keep", "keyword_keep").collect():
-        log.info("%s: precision %s, recall %s", outcome.rule, outcome.gate_precision, outcome.gate_recall)
+    outcomes = gate_outcomes(decisions, "learned_keep", "keyword_keep")
+    for outcome in outcomes.select("rule", "gate_precision", "gate_recall").collect():
+        log.info("%s on later articles: precision %s, recall %s", *outcome)
     return decisions

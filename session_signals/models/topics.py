@@ -3,7 +3,12 @@
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Normalizer,
+    StopWordsRemover,
+)
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +29,7 @@ _MAX_ITERATIONS = 15
 
 
 def _vocabulary(articles: DataFrame) -> dict[str, int]:
-    """The commonest words with their article counts, in an order that does not depend on partitioning."""
+    """The commonest words with their article counts, in a reproducible order."""
     counts = articles.select(F.explode("words").alias("word")).groupBy("word").count()
     common = counts.where(F.col("count") >= _MIN_ARTICLES_PER_WORD).orderBy(F.desc("count"), "word")
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
@@ -37,7 +42,9 @@ def _unit_tf_idf(articles: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
     rarity = np.log1p(max(vocabulary.values()) / np.array(list(vocabulary.values())))
     steps = [
         CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "present"),
-        ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="present", outputCol="weighted"),
+        ElementwiseProduct(
+            scalingVec=Vectors.dense(rarity), inputCol="present", outputCol="weighted"
+        ),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
     return PipelineModel(steps).transform(articles).drop("words", "present", "weighted")
@@ -92,4 +99,5 @@ def topic_features(
         .join(raw.select("raw_id", "text"), "raw_id", "left")
         .select("session", "sent_z", "text")
     )
-    return with_topics(articles, topic_count).groupBy("session", "topic", "topic_terms").agg(*z_features())
+    by_topic = with_topics(articles, topic_count).groupBy("session", "topic", "topic_terms")
+    return by_topic.agg(*z_features())

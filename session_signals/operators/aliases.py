@@ -23,14 +23,17 @@ def alias_groups(raw: DataFrame) -> DataFrame:
     name_sets = materialize(
         metadata.with_metadata(raw, PUBLISHER_MEMBERS).groupBy(names.alias("names")).count()
     )
-    uses = name_sets.select(F.explode("names").alias("child"), F.array_min("names").alias("parent"), "count")
+    uses = name_sets.select(
+        F.explode("names").alias("child"), F.array_min("names").alias("parent"), "count"
+    )
     roots = connected_components(uses.where(F.col("child") != F.col("parent")).drop("count"))
 
     members = materialize(
         uses.groupBy("child")
         .agg(F.sum("count").alias("row_count"))
         .join(roots, "child", "left")
-        .select(F.col("child").alias("name"), "row_count", F.coalesce("parent", "child").alias("root"))
+        .withColumn("root", F.coalesce("parent", "child"))
+        .select(F.col("child").alias("name"), "row_count", "root")
     )
     most_used_first = F.struct(-F.col("row_count"), "name")
     groups = members.groupBy("root").agg(
@@ -42,9 +45,12 @@ def alias_groups(raw: DataFrame) -> DataFrame:
 
 
 def canonical_features(
-    scores: DataFrame, aliases: DataFrame, calendar: TradingCalendar, window: StudyWindow = STUDY_WINDOW
+    scores: DataFrame,
+    aliases: DataFrame,
+    calendar: TradingCalendar,
+    window: StudyWindow = STUDY_WINDOW,
 ) -> DataFrame:
-    """The daily features with one baseline per group of ``alias_groups`` instead of per spelling."""
+    """The daily features with one baseline per group of ``alias_groups``, not per spelling."""
     renaming = aliases.select(F.col("name").alias("source"), "canonical")
     cells = (
         session_cells(scores, calendar)

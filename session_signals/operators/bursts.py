@@ -42,7 +42,8 @@ def slot_runs(scores: DataFrame, gap: timedelta) -> DataFrame:
 def join_runs(runs: DataFrame, gap: timedelta, *within: Column) -> DataFrame:
     """Join a source's runs that overlap or lie at most ``gap`` apart, and agree in ``within``."""
     in_order = Window.partitionBy("source", *within).orderBy(F.unix_micros("first_time"))
-    reached = F.max(F.unix_micros("last_time")).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.unix_micros("last_time")).over(earlier)
     opens_run = reached.isNull() | (F.unix_micros("first_time") - reached > _micros(gap))
     return (
         runs.withColumn("opening", F.when(opens_run, F.col("first_time")))

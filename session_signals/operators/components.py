@@ -78,7 +78,8 @@ def _with_least_of(edges: DataFrame, end: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its children on to its least parent."""
-    return _with_least_of(edges, "parent").select("child", F.col("least").alias("parent")).distinct()
+    handed_on = _with_least_of(edges, "parent").select("child", F.col("least").alias("parent"))
+    return handed_on.distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -73,7 +73,9 @@ def point_in_time_features(
     return cell_features(cells, "session").where(window.holds("session"))
 
 
-def training_baselines(scores: DataFrame, calendar: TradingCalendar, last_session: date) -> DataFrame:
+def training_baselines(
+    scores: DataFrame, calendar: TradingCalendar, last_session: date
+) -> DataFrame:
     """Every source's baseline, fitted on the sessions up to and including ``last_session``."""
     return source_baselines(timed(scores), fitted_on=calendar.session() <= last_session)
 

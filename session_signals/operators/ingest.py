@@ -96,7 +96,8 @@ def already_held(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     copies = materialize(delivered.select(digest, "raw_id", F.lit(1).alias("copies")))
     stored_copies = stored.select(digest)
     if fits_broadcast(copies):
-        stored_copies = stored_copies.join(F.broadcast(copies.select("digest")), "digest", "left_semi")
+        delivered_digests = F.broadcast(copies.select("digest").distinct())
+        stored_copies = stored_copies.join(delivered_digests, "digest", "left_semi")
 
     is_stored = F.col("stored") > 0
     overlap = (

@@ -66,7 +66,7 @@ def z_features() -> list[Column]:
 
 
 def score_cells(scores: DataFrame, *keys: str | Column, **extras: Column) -> DataFrame:
-    """Per source and keys, the moments of the scores; ``score_m2`` sums their squared deviations."""
+    """Per source and keys, the scores' moments. ``score_m2`` sums their squared deviations."""
     score = usable_score()
     return scores.groupBy("source", *keys).agg(
         F.count("*").alias("row_count"),
@@ -80,10 +80,9 @@ def score_cells(scores: DataFrame, *keys: str | Column, **extras: Column) -> Dat
 
 
 def _spread_between(size: Column, mean: Column) -> Column:
-    """Aggregate: what the differences between groups' means add to their summed squared deviations."""
-    total = F.sum(size * mean)
-    spread = F.when(F.min(mean) < F.max(mean), F.sum(size * mean * mean) - total * total / F.sum(size))
-    return F.greatest(spread, F.lit(0.0))
+    """An aggregate: the squared deviations that come from groups having different means."""
+    spread = F.sum(size * mean**2) - F.sum(size * mean) ** 2 / F.sum(size)
+    return F.greatest(F.when(F.min(mean) < F.max(mean), spread), F.lit(0.0))
 
 
 def merge_cells(cells: DataFrame, *keys: str) -> DataFrame:

@@ -68,12 +68,13 @@ def source_influence(
     rows = F.col("row_count")
     busiest_first = F.struct((-rows).alias("rank"), "source", "row_count", "z_sum")
     top, total = F.min(busiest_first), F.sum(rows)
+    others_mean = F.try_divide(F.sum("z_sum") - top["z_sum"], total - top["row_count"])
     return cells.groupBy("session").agg(
         F.count("*").alias("source_count"),
         top["source"].alias("top_source"),
         (top["row_count"] / total).alias("top_share"),
         (F.sum(rows**2) / total**2).alias("concentration"),
-        F.try_divide(F.sum("z_sum") - top["z_sum"], total - top["row_count"]).alias("mean_without_top"),
+        others_mean.alias("mean_without_top"),
         F.avg(F.col("z_sum") / rows).alias("balanced_mean"),
     )
 

@@ -42,15 +42,16 @@ class KeywordGate:
 
 def keyword_hits(raw: DataFrame, gate: KeywordGate) -> DataFrame:
     """Per keyword, the gated articles it admits: at all, alone, and only from inside words."""
+    is_sole = (F.size("found") == 1).alias("is_sole")
     hits = (
         raw.where(gate.applies())
         .select(keywords_in(F.col("text"), gate.keywords).alias("found"))
         # The outer explode keeps Spark from running the search again in an inferred filter.
-        .select(F.size("found").alias("found"), F.explode_outer("found").alias("keyword", "starts_word"))
+        .select(is_sole, F.explode_outer("found").alias("keyword", "starts_word"))
         .groupBy("keyword")
         .agg(
             F.count("*").alias("hit_count"),
-            F.count_if(F.col("found") == 1).alias("sole_count"),
+            F.count_if("is_sole").alias("sole_count"),
             F.count_if(~F.col("starts_word")).alias("inside_count"),
         )
     )

@@ -56,12 +56,13 @@ def huber_centres(rows: DataFrame, key: str, value: str, limit: float = HUBER_LI
     def clipped_pull(not_above: Column, below: Column) -> Column:
         return limit * (F.col("total_entering") - not_above - below)
 
+    near_pull = F.col("running_near_sum") - (entered - left) * knot
     # Next to a stretch without near values the pull is a whole multiple of the limit, so a flat
     # zero is recognised exactly.
     pull_at_knot = (
         F.when(entered == left, clipped_pull(entered, left))
         .when(entered_before == left_before, clipped_pull(entered_before, left_before))
-        .otherwise(clipped_pull(entered, left) + F.col("running_near_sum") - (entered - left) * knot)
+        .otherwise(clipped_pull(entered, left) + near_pull)
     )
     below_root, above_root = F.when(pull > 0, knot), F.when(pull < 0, knot)
     at_root = F.when(pull == 0, knot)

@@ -25,10 +25,11 @@ def sample_ids(rows: DataFrame, counts: DataFrame, size: int, seed: int) -> Data
     shortlist = size + margin + math.sqrt(margin**2 + 2 * margin * size)
     limits = counts.withColumn("highest_draw", shortlist / F.col("count"))
     draw = F.xxhash64("raw_id", F.lit(seed)) / 2.0**64 + 0.5
+    lowest_first = Window.partitionBy("subset").orderBy(draw, "raw_id")
     return (
         join_lookup(rows, limits, "subset", weight="count")
         .where(draw <= F.col("highest_draw"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("subset").orderBy(draw, "raw_id")))
+        .withColumn("rank", F.row_number().over(lowest_first))
         .where(F.col("rank") <= size)
         .select("raw_id")
     )

@@ -59,7 +59,9 @@ def running_totals(rows: DataFrame, key: str, order: str, values: Sequence[str])
     sized ranges, each range is summed alone, and a key that spans ranges is corrected by its sums
     in the others. Only a range's first and last key can do so, which bounds that broadcast.
     """
-    ranged = materialize(rows.repartitionByRange(key, order).withColumn("range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(key, order).withColumn("range", F.spark_partition_id())
+    )
 
     all_ranges = Window.partitionBy(key)
     earlier_ranges = all_ranges.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 
 
 class CountsInPassing:
-    """``rows`` is the watched DataFrame; once an action has run on it, ``result`` has the counts."""
+    """Once an action has run on ``rows``, ``result`` has the counts."""
 
     def __init__(self, rows: DataFrame, counts: Sequence[Column]) -> None:
         self._observation = Observation()

@@ -107,7 +107,8 @@ def load_is_pending(raw: ParquetTable) -> bool:
 
 def _can_resume(raw: ParquetTable, files: list[FeedFile]) -> bool:
     """Saved progress counts only if its rows are still stored and its files are unchanged."""
-    return load_is_pending(raw) and files_held(raw) <= {file.key for file in files} and raw.is_intact()
+    delivered = {file.key for file in files}
+    return load_is_pending(raw) and files_held(raw) <= delivered and raw.is_intact()
 
 
 def drop_orphan_scores(store: NewsStore) -> None:
@@ -123,7 +124,8 @@ def _log_summary(raw: DataFrame) -> int:
     """Log the rows, date range and years in total and per subset. Returns the total."""
     lines = subset_summary(raw, with_total=True).limit(1 + _SUBSETS_LOGGED).collect()
     for subset, *figures in lines:
-        log.info("%s: %d rows from %s to %s in %d years", "total" if subset is None else subset, *figures)
+        name = "total" if subset is None else subset
+        log.info("%s: %d rows from %s to %s in %d years", name, *figures)
     return lines[0].row_count if lines else 0
 
 

@@ -14,7 +14,7 @@ from session_signals.operators.ingest import accepted_articles, already_held, wi
 from session_signals.operators.relevance import KeywordGate
 from session_signals.operators.score_audits import score_links
 from session_signals.operators.skew import broadcast_if_small
-from session_signals.plans.ingest import numbered_articles
+from session_signals.plans.ingest import load_is_pending, numbered_articles
 from session_signals.plans.scoring import require_model, score_backlog
 from session_signals.sources.feeds import Feeds, list_feed_files, read_feed_files
 from session_signals.sources.files import Files
@@ -34,6 +34,12 @@ class MergeReport:
     commits: list[Commit]
 
 
+def _require_finished_load(store: NewsStore) -> None:
+    """In the middle of a reload, articles that are still to come would look missing."""
+    if load_is_pending(store.raw):
+        raise ValueError(f"{store.raw.root} is only partly loaded; finish the load first")
+
+
 def _articles_with_new_ids(store: NewsStore, feeds: Feeds, window: StudyWindow) -> DataFrame:
     files = list_feed_files(store.spark, feeds)
     numbers = store.file_numbers.single_use(files)
@@ -43,6 +49,7 @@ def _articles_with_new_ids(store: NewsStore, feeds: Feeds, window: StudyWindow)
 
 def merge_feeds(store: NewsStore, feeds: Feeds, window: StudyWindow = STUDY_WINDOW) -> MergeReport:
     """Insert the delivered articles that the raw table lacks, comparing them by content."""
+    _require_finished_load(store)
     spark = store.spark
     with Files(spark).temporary_folder(scratch_root(spark)) as work:
         _articles_with_new_ids(store, feeds, window).write.parquet(f"{work}/delivery")
@@ -63,7 +70,9 @@ def backfill_year(
 
     The scores go first: a stop in between then leaves articles to score again, but no orphans.
     """
-    reissued = _articles_with_new_ids(store, feeds, window).where(utc_year("event_time_utc") == year)
+    _require_finished_load(store)
+    delivered = _articles_with_new_ids(store, feeds, window)
+    reissued = delivered.where(utc_year("event_time_utc") == year)
     replaced_ids = store.raw.read(years=[year]).select("raw_id")
     store.keep_scores(store.scores.read().join(replaced_ids, "raw_id", "left_anti"))
     return store.raw.replace_years(reissued, [year])
@@ -75,6 +84,7 @@ def repair_scores(store: NewsStore, gate: KeywordGate, model: Model) -> DataFram
     One commit drops all scores but the sound ones. The rest is then an ordinary backlog, scored
     in resumable chunks, so a stop at any point loses no sound score.
     """
+    _require_finished_load(store)
     require_model(store.scores, model)
     raw = store.raw.read()
     action = (
@@ -105,6 +115,7 @@ def readmit_quarantined(store: NewsStore, window: StudyWindow = STUDY_WINDOW) ->
     These are rows with a junk trading date but a valid publication time, and rows that a window
     wider than the earlier one now covers.
     """
+    _require_finished_load(store)
     quarantined = store.quarantine.read()
     retimed = with_event_times(quarantined, window, by_date=F.col("reason") == "bad_date_trading")
     stored_ids = store.raw.read().select("raw_id")

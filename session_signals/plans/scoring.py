@@ -93,7 +93,11 @@ def score_backlog(
 
     already_scored = stored.count()
     report = ScoringReport(
-        len(commits) == chunk_count, already_scored, already_scored + waiting, commits, **status.result()
+        finished=len(commits) == chunk_count,
+        already_scored=already_scored,
+        total_when_done=already_scored + waiting,
+        commits=commits,
+        **status.result(),
     )
     log.info("%s", report)
     return report

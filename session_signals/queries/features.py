@@ -154,13 +154,15 @@ def repeat_free_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def stale_news_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's tone, apart for fresh articles and for texts that ran in an earlier one."""
     tables = Tables(spark, folder)
-    return article_features.fresh_and_stale_features(tables.raw(), tables.scores(), tables.calendar())
+    raw, scores = tables.raw(), tables.scores()
+    return article_features.fresh_and_stale_features(raw, scores, tables.calendar())
 
 
 def publication_time_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The features with backdated articles moved to the session in which they were published."""
     tables = Tables(spark, folder)
-    return article_features.publication_time_features(tables.raw(), tables.scores(), tables.calendar())
+    raw, scores = tables.raw(), tables.scores()
+    return article_features.publication_time_features(raw, scores, tables.calendar())
 
 
 def session_top_articles(spark: SparkSession, folder: str) -> DataFrame:

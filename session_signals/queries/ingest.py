@@ -40,8 +40,9 @@ def ingest_reload(spark: SparkSession, folder: str) -> DataFrame:
     store = tables.new_store(with_raw=True)
     before = store.raw.read().groupBy("subset").agg(F.count("*").alias("rows_before"))
     load_feeds(store, tables.feeds())
-    after = feed_audits.subset_summary(store.raw.read()).withColumnRenamed("row_count", "rows_after")
-    return before.join(after.drop("num_years"), "subset", "full").fillna(0)
+    summary = feed_audits.subset_summary(store.raw.read())
+    after = summary.drop("num_years").withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "subset", "full").fillna(0)
 
 
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,8 @@ def forecast_next_return(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     calendar = tables.calendar()
     returns = market.session_returns(tables.prices(), calendar)
-    observations = materialize(point_in_time_features(tables.scores(), calendar).join(returns, "session"))
+    features = point_in_time_features(tables.scores(), calendar)
+    observations = materialize(features.join(returns, "session"))
     csv_path = f"{scratch_folder(spark, 'forecast')}/coefficients.csv"
     coefficients = export_csv(forecast.fit_yearly_models(observations), csv_path, "year")
     predictions = forecast.predict_returns(observations, coefficients)

@@ -27,7 +27,7 @@ def source_influence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_sentiment_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's mean z with a standard error that allows for publishers repeating themselves."""
+    """Each session's mean z with a standard error that is clustered by publisher."""
     tables = Tables(spark, folder)
     return publishers.session_uncertainty(tables.scores(), tables.calendar())
 

@@ -36,4 +36,6 @@ def learn_relevance_gate(spark: SparkSession, folder: str) -> DataFrame:
     """A gate learned from human verdicts before 2023, beside the keywords on later articles."""
     tables = Tables(spark, folder)
     model_path = scratch_folder(spark, "relevance-model")
-    return text_models.learn_relevance_gate(tables.articles(), tables.verdicts(), tables.gate(), model_path)
+    return text_models.learn_relevance_gate(
+        tables.articles(), tables.verdicts(), tables.gate(), model_path
+    )

@@ -27,7 +27,7 @@ def score_news(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_news_transformer(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``score_news`` with the pretrained transformer, which the executors must be able to load."""
+    """Like ``score_news`` with the pretrained transformer, which the executors must have."""
     return _added_scores(Tables(spark, folder), transformer_model())
 
 
@@ -53,7 +53,8 @@ def rescore_with_new_model(spark: SparkSession, folder: str) -> DataFrame:
 def classify_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The base model's label, confidence and signed score for every stored article."""
     tables = Tables(spark, folder)
-    return scoring.classify(tables.raw().select("raw_id", "text"), tables.model().load()).drop("text")
+    texts = tables.raw().select("raw_id", "text")
+    return scoring.classify(texts, tables.model().load()).drop("text")
 
 
 def unscored_articles(spark: SparkSession, folder: str) -> DataFrame:

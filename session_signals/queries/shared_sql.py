@@ -118,7 +118,8 @@ def resolved(feeds: str) -> str:
         ), chosen AS (
             SELECT *, coalesce(CASE WHEN trading_type = 'VARCHAR' THEN trading_date <> ''
                 ELSE trading_date NOT IN ('false', '[]', '{{}}')
-                    AND TRY_CAST(trading_date AS DOUBLE) IS DISTINCT FROM 0 END, false) AS by_trading,
+                    AND TRY_CAST(trading_date AS DOUBLE) IS DISTINCT FROM 0
+                END, false) AS by_trading,
                 if(by_trading, if(trading_type = 'VARCHAR', trading_date, NULL), date) AS time_text
             FROM trading
         )

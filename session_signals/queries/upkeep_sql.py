@@ -1,4 +1,4 @@
-"""DuckDB statements for the results of ``queries.upkeep``. New ids are open, so they are left out."""
+"""DuckDB statements for the results of ``queries.upkeep``, without the new ids."""
 
 from session_signals.queries.shared_sql import (
     ARTICLES,

@@ -15,7 +15,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Under ``spark-submit``, leave ``master`` to the submit command."""
     builder = SparkSession.builder.appName("session-signals")
     builder = builder.config(map={**SETTINGS, **(settings or {})})

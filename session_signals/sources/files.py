@@ -97,17 +97,33 @@ class JsonLog:
     def __init__(self, files: Files, folder: str) -> None:
         self._files = files
         self._folder = folder
-        self._records: list[dict] = []
+        self._length = 0
+        self._cache: dict[int, dict] = {}
+
+    def catch_up(self) -> None:
+        """Find the end of the log, in a number of steps that is logarithmic in its length."""
+        step = 1
+        while step:
+            if self._files.exists(self._file(self._length + step - 1)):
+                self._length += step
+                step *= 2
+            else:
+                step //= 2
+
+    def newest_first(self) -> Iterator[dict]:
+        """The records as of now. Only those that the caller gets to are read."""
+        self.catch_up()
+        return map(self._record, reversed(range(self._length)))
 
-    def _next_file(self) -> str:
-        return f"{self._folder}/{len(self._records):08d}.json"
+    def append(self, record: dict) -> None:
+        """Add a record. Fails if another writer has added one since this one last caught up."""
+        self._files.create_text(self._file(self._length), json.dumps(record))
+        self._length += 1
 
-    def records(self) -> list[dict]:
-        while self._files.exists(self._next_file()):
-            self._records.append(json.loads(self._files.read_text(self._next_file())))
-        return list(self._records)
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:08d}.json"
 
-    def append(self, record: dict) -> None:
-        """Add a record. Fails if another writer has added one since ``records`` was last called."""
-        self._files.create_text(self._next_file(), json.dumps(record))
-        self._records.append(record)
+    def _record(self, number: int) -> dict:
+        if number not in self._cache:
+            self._cache[number] = json.loads(self._files.read_text(self._file(number)))
+        return self._cache[number]

@@ -18,7 +18,7 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A DataFrame of a few Python rows. Going through Arrow keeps Python workers out of its plan."""
+    """A DataFrame of a few Python rows. Arrow keeps Python workers out of its plan."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     if not records:
         return empty_frame(spark, schema)

@@ -36,7 +36,7 @@ class Commit:
 
 
 class ParquetTable:
-    """A table under ``root``, laid out by the UTC year of the column ``year_of`` if one is named."""
+    """A table under ``root``, laid out by the UTC year of column ``year_of`` if given."""
 
     def __init__(
         self, spark: SparkSession, root: str, schema: StructType, year_of: str | None = None
@@ -51,9 +51,12 @@ class ParquetTable:
 
     def commits(self) -> list[Commit]:
         """The writes that make up the table, oldest first. Empty if it does not exist yet."""
-        commits = [Commit(**record) for record in self._log.records()]
-        start = max((n for n, commit in enumerate(commits) if commit.replaces_all), default=0)
-        return commits[start:]
+        commits = []
+        for record in self._log.newest_first():
+            commits.append(Commit(**record))
+            if commits[-1].replaces_all:
+                break
+        return commits[::-1]
 
     def noted(self, name: str) -> list:
         """The values that the current commits noted under this name, oldest first."""
@@ -157,7 +160,7 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, note: dict, **replaces: object) -> Commit:
         # Catching up first makes the commit fail if another writer gets in during the write.
-        self._log.records()
+        self._log.catch_up()
         folder = uuid4().hex
         location = f"{self.data_folder}/{folder}"
         rows = rows.select(*self.schema.names)

@@ -26,7 +26,7 @@ _AMPLE_ROOM = 2**24
 def with_raw_ids(delivered: DataFrame, numbers: Mapping[FeedFile, int]) -> DataFrame:
     """Add ``raw_id`` to delivered rows, given the numbers of their files."""
     if len(numbers) > MAX_FILES_PER_WRITE:
-        raise ValueError(f"one write takes at most {MAX_FILES_PER_WRITE:,} files; use smaller chunks")
+        raise ValueError(f"one write takes at most {MAX_FILES_PER_WRITE:,} files")
     numbered_files = local_frame(
         delivered.sparkSession,
         [(file.file_path, number) for file, number in numbers.items()],
@@ -70,7 +70,7 @@ class FileNumbers:
         """Each file's permanent number. New ones are saved before any row can use them."""
         known = {
             key: record["first"] + offset
-            for record in self._log.records()
+            for record in self._log.newest_first()
             for offset, key in enumerate(record["keys"])
         }
         new_keys = [file.key for file in files if file.key not in known]
@@ -83,9 +83,8 @@ class FileNumbers:
         return dict(zip(files, self._take(len(files), keys=[])))
 
     def _take(self, count: int, keys: list[str]) -> range:
-        records = self._log.records()
-        if records:
-            free = range(records[-1]["next"], records[-1]["end"])
+        if latest := next(self._log.newest_first(), None):
+            free = range(latest["next"], latest["end"])
         else:
             free = free_file_numbers(self._inherited_ids())
         if count > len(free):

@@ -34,9 +34,8 @@ def store_batch(delivered: DataFrame, store: NewsStore, window: StudyWindow) ->
         articles = numbered_articles(delivered, store.file_numbers.of(new_files), window)
         store.raw.append(articles, files=[file.key for file in new_files])
     keys = {file.key for file in files}
-    return store.raw.read_commits(
-        [commit for commit in store.raw.commits() if not keys.isdisjoint(commit.note.get("files", ()))]
-    )
+    commits = (c for c in store.raw.commits() if keys.intersection(c.note.get("files", ())))
+    return store.raw.read_commits(list(commits))
 
 
 def score_batch(articles: DataFrame, scores: ParquetTable, gate: KeywordGate, model: Model) -> None:
@@ -66,7 +65,11 @@ def ingest_stream(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the raw table current from ``stream_feeds``."""
-    return start_stream(delivered, store.raw, lambda batch, _: store_batch(batch, store, window), interval)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        store_batch(batch, store, window)
+
+    return start_stream(delivered, store.raw, handle, interval)
 
 
 def score_stream(
@@ -77,5 +80,8 @@ def score_stream(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the score table current from a stream of stored articles."""
-    needed = articles.select(*ARTICLE_COLUMNS)
-    return start_stream(needed, scores, lambda batch, _: score_batch(batch, scores, gate, model), interval)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        score_batch(batch, scores, gate, model)
+
+    return start_stream(articles.select(*ARTICLE_COLUMNS), scores, handle, interval)

@@ -18,7 +18,7 @@ from session_signals.streaming.runner import is_replay, start_stream
 
 
 def _absorb(new_runs: DataFrame, runs: ParquetTable, gap: timedelta, batch_id: int) -> None:
-    """Join a batch's runs with the stored ones. Stored runs never cross the turn of a year."""
+    """Join a batch's runs with the stored runs that start in the same year."""
     same_year = utc_year("first_time")
     if batch_id == 0:
         runs.replace(join_runs(new_runs, gap, same_year), batch=batch_id)
@@ -29,10 +29,13 @@ def _absorb(new_runs: DataFrame, runs: ParquetTable, gap: timedelta, batch_id: i
 
 
 def _bursts(runs: DataFrame, gap: timedelta, min_articles: int) -> DataFrame:
-    """A stored run that is too short matters only if it may continue in another year."""
-    candidates = runs.withColumns(
-        {"reach_back": F.col("first_time") - 2 * gap, "reach_on": F.col("last_time") + gap}
-    ).where((F.col("news_count") >= min_articles) | (utc_year("reach_back") != utc_year("reach_on")))
+    """A stored run that is too short matters only if it may continue in another year.
+
+    The old year's last slot can reach one gap into the new year, and link across one more.
+    """
+    reach = {"reach_back": F.col("first_time") - 2 * gap, "reach_on": F.col("last_time") + gap}
+    may_continue = utc_year("reach_back") != utc_year("reach_on")
+    candidates = runs.withColumns(reach).where((F.col("news_count") >= min_articles) | may_continue)
     return bursts_among(join_runs(candidates, gap), min_articles)
 
 

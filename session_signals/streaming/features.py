@@ -68,10 +68,10 @@ def follow_scores(cells: ParquetTable, scores: ParquetTable, calendar: TradingCa
     commits = scores.commits()
     folders = [commit.folder for commit in commits]
     reached = cells.noted("scores_up_to")
-    if reached[-1:] == folders[-1:]:
+    if not folders or reached[-1:] == folders[-1:]:
         return
     if reached and reached[-1] in folders and len(reached) < _MAX_CELL_COMMITS:
         write, due = cells.append, commits[folders.index(reached[-1]) + 1 :]
     else:
         write, due = cells.replace, commits
-    write(session_cells(scores.read_commits(due), calendar), scores_up_to=folders[-1] if folders else None)
+    write(session_cells(scores.read_commits(due), calendar), scores_up_to=folders[-1])

@@ -26,7 +26,10 @@ LIVE_MOOD = schema(window_start=TIMESTAMP, subset=STRING, news_count=LONG, score
 def _keep_current(
     aggregates: DataFrame, table: ParquetTable, keys: Sequence[str], interval: str | None
 ) -> StreamingQuery:
-    return start_stream(aggregates, table, lambda rows, _: table.upsert(rows, keys), interval, "update")
+    def upsert(changed: DataFrame, _: int) -> None:
+        table.upsert(changed, keys)
+
+    return start_stream(aggregates, table, upsert, interval, "update")
 
 
 def coverage_stream(
@@ -41,12 +44,16 @@ def coverage_stream(
         accepted_articles(with_event_times(delivered, window))
         .withColumn("is_relevant", gate.passes())
         .groupBy(utc_date("event_time_utc").alias("day"), "subset")
-        .agg(F.count("*").alias("accepted_count"), F.count_if("is_relevant").alias("relevant_count"))
+        .agg(
+            F.count("*").alias("accepted_count"), F.count_if("is_relevant").alias("relevant_count")
+        )
     )
     return _keep_current(counts, table, ["day", "subset"], interval)
 
 
-def baseline_stream(scores: DataFrame, table: ParquetTable, interval: str | None = None) -> StreamingQuery:
+def baseline_stream(
+    scores: DataFrame, table: ParquetTable, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``LIVE_BASELINES``: every source's count, mean and deviation of its usable scores."""
     baselines = (
         timed(scores)

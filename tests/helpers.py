@@ -79,7 +79,10 @@ class CountingModel:
             if poison in texts:
                 raise RuntimeError("made-up failure")
             seen.add(len(texts))
-            labels = ["POS" if "gains" in text else "neg" if "losses" in text else "other" for text in texts]
+            labels = [
+                "POS" if "gains" in text else "neg" if "losses" in text else "other"
+                for text in texts
+            ]
             return labels, [0.5 + len(text) % 50 / 100 for text in texts]
 
         def load():
@@ -103,7 +106,10 @@ def crash_before_commit(table, after=0):
             raise RuntimeError("made-up crash")
         return commit(record)
 
-    with mock.patch.object(table, "_commit", failing), pytest.raises(Exception, match="made-up crash"):
+    with (
+        mock.patch.object(table, "_commit", failing),
+        pytest.raises(Exception, match="made-up crash"),
+    ):
         yield
 
 
@@ -114,7 +120,9 @@ def _plain(value):
 
 
 def _tuples(table):
-    return [tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in table.columns))]
+    return [
+        tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in table.columns))
+    ]
 
 
 def rows_of(frame, *columns):
@@ -161,7 +169,7 @@ def _column_kinds(table):
 
 
 def assert_matches_sql(frame, sql, folder):
-    """Compares names, types and rows. If the statement has no ``raw_id``, ids need only be unique."""
+    """Compares names, types and rows. Ids that the statement leaves out need only be unique."""
     actual, expected = frame.toArrow(), run_sql(sql, folder)
     if "raw_id" in actual.column_names and "raw_id" not in expected.column_names:
         ids = actual["raw_id"]

@@ -19,15 +19,17 @@ SOURCES = ["Hot Wire"] * 4 + ["hot wire", " Padded ", "Étoile", "Zed", "\U0001f
 
 WORDS = [
     "gains", "LOSSES", "steady", "Stock", "crispy", "banking", "the Fed", "the Fed.", "S&P", "s.p.",
-    "super", "window", "ceo", "2024", "garden", "show", "recipe", "naïve", "STOCK", "İPO",
-    "\U0001f4c9", "a​b", "1bond", "x-bond",
+    "super", "window", "ceo", "2024", "garden", "show", "recipe", "naïve", "STOC\N{KELVIN SIGN}",
+    "İPO", "\U0001f4c9", "a\N{ZERO WIDTH SPACE}b", "1bond", "x-bond",
 ]
-SEPARATORS = [" "] * 6 + ["\t\n", "\xa0", "\x1c", "  ", "　", "\x85"]
+TOKENS = ["[CLS]", "gains", "losses", "steady", "stock", "stoc", "2024", "na", "s"]
+SEPARATORS = [" "] * 6 + ["\t\n", "\xa0", "\x1c", "\u2028 ", "\u3000", "\x85"]
 
 INSTANTS = [
     "2009-12-31T20:59:59", "2009-12-31T23:59:59", "2010-01-01T00:00:00", "2012-10-29T14:00:00",
-    "2019-12-31T23:45:00", "2020-01-01T00:00:00", "2020-01-01T00:30:00", "2020-12-31T23:59:59.999999",
-    "2021-12-31T20:59:59.999999", "2021-12-31T21:00:00", "2023-01-01T00:00:00", "2024-03-08T20:30:00",
+    "2019-12-31T23:45:00", "2020-01-01T00:00:00", "2020-01-01T00:30:00",
+    "2020-12-31T23:59:59.999999", "2021-12-31T20:59:59.999999", "2021-12-31T21:00:00",
+    "2023-01-01T00:00:00", "2024-03-08T20:30:00",
     "2024-03-11T20:00:00", "2024-11-03T05:30:00", "2024-11-29T17:59:59", "2024-11-29T18:00:00",
     "2024-12-31T23:59:59", "2025-12-31T21:00:00", "2025-12-31T23:59:59", "2025-12-31T23:59:59.5",
     "1969-12-27T23:59:59.5", "2031-07-05T12:00:00",
@@ -44,11 +46,13 @@ METADATA = [
     None, "", "{}", "{bad", "[1]", "null", "7", "{'dataset': 'd'}", '{"dataset": "d"} trailing',
     '{"dataset": "d"}{"dataset": "e"}', '{"dataset": "d", "stocks": ["AB"', '[{"dataset": "d"}]',
     '{"publisher": "A", "publisher": "B", "outlet": "C"}', '{"publisher": "A", "publisher": null}',
-    '{"publisher": NaN, "dataset": "\\u00a0d\\t", "weight": -Infinity}', '{"Publisher": "A", "": 1}',
+    '{"publisher": NaN, "dataset": "\\u00a0d\\t", "weight": -Infinity}',
+    '{"Publisher": "A", "": 1}',
     '{"publisher": {"x": 1, "x": 2}, "outlet": "C", "crawl": {"source": "inner"}}',
     '{"publisher": 7, "publication": "7", "source": ["A"]}', '{"dataset": 5, "stocks": "AB"}',
     '{"date_trading": NaN}', '{"date_trading": 20240102}', '{"date_trading": 0.0}',
-    '{"date_trading": [ ]}', '{"date_trading": " "}', '{"date_trading": "0"}', '{"date_trading": true}',
+    '{"date_trading": [ ]}', '{"date_trading": " "}', '{"date_trading": "0"}',
+    '{"date_trading": true}',
     '{"stocks": [" ab ", "AB", 7, null, "", ["CD"], {"x": 1, "x": 2}, NaN, "cd"]}',
 ]
 
@@ -94,14 +98,17 @@ class OddRows:
     def raw_row(self, raw_id):
         when, text, metadata = self.feed_row()
         instant = self.instant() if self.random.random() < 0.95 else None
-        return raw_id, instant, when, text, metadata, self.random.choice(SOURCES), self.random.choice(SUBSETS)
+        source, subset = self.random.choice(SOURCES), self.random.choice(SUBSETS)
+        return raw_id, instant, when, text, metadata, source, subset
 
     def score_row(self, raw_row):
         if self.random.random() < 0.1:
             raw_row = self.raw_row(raw_row[0])
         raw_id, instant, _, _, _, source, subset = raw_row
         label = self.random.choice(["positive", "NEG", "neutral", "neg_pos", "LABEL_0", "", None])
-        score = self.random.choice([None, NAN, 0.0, -0.0, 1.0, -1.0] + [self.random.uniform(-1, 1)] * 9)
+        score = self.random.choice(
+            [None, NAN, 0.0, -0.0, 1.0, -1.0] + [self.random.uniform(-1, 1)] * 9
+        )
         if source == "Zed":
             score = 0.1
         if source == "7":
@@ -119,18 +126,31 @@ def write_odd_tables(folder, articles=700, seed=1):
     calendar = TradingCalendar.nyse(2008, 2026)
     days = [date(2009, 12, 20) + timedelta(days=n) for n in range(5880)]
     tables = {
-        **{name: (schemas.FEED, [odd.feed_row() for _ in range(articles // 2)]) for name in FEED_TABLES},
+        **{
+            name: (schemas.FEED, [odd.feed_row() for _ in range(articles // 2)])
+            for name in FEED_TABLES
+        },
         "news_raw": (schemas.RAW, raw),
-        "news_scored": (schemas.SCORES, [odd.score_row(row) for row in raw + orphans if rng.random() < 0.75]),
+        "news_scored": (
+            schemas.SCORES,
+            [odd.score_row(row) for row in raw + orphans if rng.random() < 0.75],
+        ),
         "reviewed_labels": (
             schemas.VERDICTS,
             [
-                (row[0], rng.choice([None, "positive", "negative", "neutral"]), rng.choice([None, True, False]))
+                (
+                    row[0],
+                    rng.choice([None, "positive", "negative", "neutral"]),
+                    rng.choice([None, True, False]),
+                )
                 for row in raw + orphans
                 if rng.random() < 0.6
             ],
         ),
-        "gate_keywords": (schemas.KEYWORDS, [(word,) for word in (*FINANCE_KEYWORDS, "naï", "c++", "(")]),
+        "gate_keywords": (
+            schemas.KEYWORDS,
+            [(word,) for word in (*FINANCE_KEYWORDS, "naï", "c++", "(")],
+        ),
         "exchange_closures": (
             schemas.CLOSURES,
             [(day, True, "holiday") for day in (*calendar.holidays, date(2019, 12, 21))]
@@ -141,7 +161,7 @@ def write_odd_tables(folder, articles=700, seed=1):
             [
                 (model, token, *(float(rng.randint(-3, 3)) for _ in range(3)))
                 for model in ("base", "candidate")
-                for token in ("[CLS]", "gains", "losses", "steady", "stock", "stoc", "2024", "na", "s")
+                for token in TOKENS
             ],
         ),
         "index_prices": (

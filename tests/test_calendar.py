@@ -20,7 +20,8 @@ def test_holiday_rules_agree_with_the_closures_table(spark, data_dir):
 def test_sessions_per_year(spark):
     sessions = rows_of(NYSE.sessions(spark, date(2010, 1, 1), date(2025, 12, 31)))
     unusual = {2012: 250, 2017: 251, 2018: 251, 2020: 253, 2022: 251, 2023: 250, 2025: 250}
-    assert Counter(day.year for (day,) in sessions) == dict.fromkeys(range(2010, 2026), 252) | unusual
+    expected = dict.fromkeys(range(2010, 2026), 252) | unusual
+    assert Counter(day.year for (day,) in sessions) == expected
 
 
 def test_session_of_an_instant(spark, far_zone):

@@ -54,7 +54,9 @@ def test_the_stages_one_by_one(run, store, folder, feeds, weights, caplog):
         assert report in caplog.text
 
 
-def test_running_the_same_delivery_again_changes_nothing(run, adopted, store, folder, feeds, weights):
+def test_running_the_same_delivery_again_changes_nothing(
+    run, adopted, store, folder, feeds, weights
+):
     for _ in range(2):
         run("run", "--append", *feeds, weights)
     assert_same_rows(exported_features(store), sql_rows(UPDATE_DAILY_SENTIMENT, folder))
@@ -62,7 +64,9 @@ def test_running_the_same_delivery_again_changes_nothing(run, adopted, store, fo
 
 def test_streaming(run, store, folder, weights):
     run("stream", f"--feed=all={folder}/feed_*.parquet", "--files-per-batch=2", weights)
-    assert_same_rows(rows_of(store.live_features.read()), sql_rows(FEEDS_TO_DAILY_SENTIMENT, folder))
+    assert_same_rows(
+        rows_of(store.live_features.read()), sql_rows(FEEDS_TO_DAILY_SENTIMENT, folder)
+    )
 
 
 def test_upkeep_commands(run, adopted, store, feeds, weights, capsys):

@@ -33,15 +33,19 @@ def folder(request, data_dir):
 
 def test_score_quantiles(spark, folder):
     scores = defaultdict(list)
-    usable = "SELECT source, sentiment_score FROM news_scored WHERE NOT isnan(sentiment_score) ORDER BY 2"
+    usable = "SELECT source, sentiment_score AS x FROM news_scored WHERE NOT isnan(x) ORDER BY x"
     for source, score in sql_rows(usable, folder):
         scores[source].append(score)
     estimates = rows_of(approx_score_quantiles(spark, folder))
-    assert {row[0]: row[1] for row in estimates} == {source: len(own) for source, own in scores.items()}
+    assert {row[0]: row[1] for row in estimates} == {
+        source: len(own) for source, own in scores.items()
+    }
     for source, count, *quantiles in estimates:
         assert quantiles == sorted(quantiles)
         for percent, estimate in zip((5, 25, 50, 75, 95), quantiles, strict=True):
-            low, high = (scores[source][math.ceil(count * (percent + d) / 100) - 1] for d in (-1, 1))
+            low, high = (
+                scores[source][math.ceil(count * (percent + d) / 100) - 1] for d in (-1, 1)
+            )
             assert low <= estimate <= high
 
 
@@ -55,7 +59,10 @@ def test_distinct_sources(spark, far_zone, folder):
 
 
 def test_a_later_delivery_extends_the_source_sketches(spark):
-    deliveries = [[raw_row(1, "", source="A"), raw_row(2, "", source="")], [raw_row(3, "", source="A")]]
+    deliveries = [
+        [raw_row(1, "", source="A"), raw_row(2, "", source="")],
+        [raw_row(3, "", source="A")],
+    ]
     first, second = (sketches.source_sketches(raw_frame(spark, rows)) for rows in deliveries)
     assert sorted(rows_of(sketches.distinct_sources(first.union(second)))) == [
         ("forum", period, 3, 2) for period in ("2024", "2024-01", "all")
@@ -76,7 +83,9 @@ def check_frequent_terms(estimates, exact):
 
 
 def test_frequent_terms(spark, folder):
-    check_frequent_terms(rows_of(approx_frequent_terms(spark, folder)), sql_rows(EXACT_TERM_COUNTS, folder))
+    check_frequent_terms(
+        rows_of(approx_frequent_terms(spark, folder)), sql_rows(EXACT_TERM_COUNTS, folder)
+    )
 
 
 def test_frequent_terms_when_the_words_outnumber_the_counters(spark):
@@ -91,6 +100,13 @@ def test_frequent_terms_when_the_words_outnumber_the_counters(spark):
     check_frequent_terms(rows_of(sketches.frequent_terms(raw, scores)), exact)
 
 
+def test_frequent_terms_are_counted_exactly_if_no_sketch_is_fine_enough(spark, odd_tables):
+    tables = Tables(spark, odd_tables)
+    found = rows_of(sketches.frequent_terms(tables.raw(), tables.scores(), max_error=1e-9))
+    exact = sql_rows(EXACT_TERM_COUNTS, odd_tables)
+    assert sorted(found) == sorted(row for row in exact if row[3] / row[2] >= 0.02)
+
+
 def test_backlog_preview(spark, folder):
     exact = {row[0]: row[1:] for row in sql_rows(EXACT_BACKLOG_TONE, folder)}
     estimates = rows_of(estimate_backlog_labels(spark, folder))
@@ -104,7 +120,9 @@ def test_backlog_preview(spark, folder):
 
 def test_only_the_sample_is_classified(spark, odd_tables):
     tables, counting = Tables(spark, odd_tables), CountingModel(spark)
-    preview = backlog_preview(tables.raw(), tables.scores(), KeywordGate(), counting.model.load(), 5)
+    preview = backlog_preview(
+        tables.raw(), tables.scores(), KeywordGate(), counting.model.load(), 5
+    )
     sampled = [count for count, _ in rows_of(preview, "sample_count", "score_mean")]
     assert set(sampled) == {5} and counting.texts == sum(sampled)
 
@@ -112,6 +130,10 @@ def test_only_the_sample_is_classified(spark, odd_tables):
 def test_the_sample_is_even_and_independent_of_partitioning(spark):
     rows = spark.range(50_000).select(F.col("id").alias("raw_id"), F.lit("forum").alias("subset"))
     counts = rows.groupBy("subset").count()
-    first, second = (sorted(rows_of(sample_ids(rows.repartition(n), counts, 2000, 0))) for n in (1, 7))
+    first, second = (
+        sorted(rows_of(sample_ids(rows.repartition(n), counts, 2000, 0))) for n in (1, 7)
+    )
     assert first == second and len(set(first)) == 2000
-    assert all(330 < hits < 470 for hits in Counter(raw_id // 10_000 for (raw_id,) in first).values())
+    assert all(
+        330 < hits < 470 for hits in Counter(raw_id // 10_000 for (raw_id,) in first).values()
+    )

@@ -52,7 +52,9 @@ def test_a_tiny_spread_beside_a_large_mean_survives(spark):
     values = [0.9 + step * 1e-7 for step in (0, 1, 3, 8)]
     rows = [score_row(n, value, f"2024-01-0{2 + n // 2}T15:00") for n, value in enumerate(values)]
     z = [(value - statistics.mean(values)) / statistics.stdev(values) for value in values]
-    features = rows_of(daily_features(score_frame(spark, rows), NYSE), "session", "sent_std", "sent_sum")
+    features = rows_of(
+        daily_features(score_frame(spark, rows), NYSE), "session", "sent_std", "sent_sum"
+    )
     assert_same_rows(
         features,
         [
@@ -84,7 +86,9 @@ def test_export_replaces_one_sorted_file_and_leaves_its_neighbours(spark, tmp_pa
 
 def test_export_needs_a_timed_score(spark, tmp_path):
     with pytest.raises(ValueError, match="no score has an event time"):
-        export_features(score_frame(spark, [score_row(1, 0.5, None)]), NYSE, str(tmp_path / "f.csv"))
+        export_features(
+            score_frame(spark, [score_row(1, 0.5, None)]), NYSE, str(tmp_path / "f.csv")
+        )
 
 
 def test_merging_features_again_changes_nothing(spark, tmp_path):
@@ -93,7 +97,9 @@ def test_merging_features_again_changes_nothing(spark, tmp_path):
     first_edition = [(1, HALF_ROOT), (1, -HALF_ROOT), (None, None), (None, None)]
     for _ in range(2):
         merge_features(daily_features(score_frame(spark, SCORES), NYSE), published)
-        assert_same_rows(rows_of(published.read()), [a + b for a, b in zip(FEATURES, first_edition)])
+        assert_same_rows(
+            rows_of(published.read()), [a + b for a, b in zip(FEATURES, first_edition)]
+        )
 
 
 def test_weeks_are_unbroken_and_unlisted_subsets_extend_them(spark):
@@ -113,7 +119,10 @@ def test_weeks_are_unbroken_and_unlisted_subsets_extend_them(spark):
     ]
     bars = rows_of(coverage.stacked_weeks(daily), "week_end", "bottom", "top", "subset")
     assert len(bars) == 10
-    assert sorted(bars)[:2] == [(date(2024, 1, 7), 0, 2, headlines), (date(2024, 1, 7), 2, 6, forum)]
+    assert sorted(bars)[:2] == [
+        (date(2024, 1, 7), 0, 2, headlines),
+        (date(2024, 1, 7), 2, 6, forum),
+    ]
 
 
 @pytest.mark.parametrize("query", [subset_summary, daily_coverage])

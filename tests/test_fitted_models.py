@@ -9,6 +9,7 @@ import pytest
 
 from session_signals import schemas
 from session_signals.models.calibration import calibrated_scores, fit_calibration
+from session_signals.models.text_models import fit_text_model, with_probabilities
 from session_signals.models.topics import NO_TOPIC, with_topics
 from session_signals.operators.robust import HUBER_LIMIT, huber_centres
 from session_signals.queries.features import robust_daily_sentiment, topic_daily_sentiment
@@ -54,7 +55,9 @@ def huber_by_bisection(values):
 
 
 def test_robust_features(spark, folder):
-    sessions = sql_rows(f"SELECT session, list(z) FROM {Z_SCORES} WHERE {IN_WINDOW} GROUP BY 1", folder)
+    sessions = sql_rows(
+        f"SELECT session, list(z) FROM {Z_SCORES} WHERE {IN_WINDOW} GROUP BY 1", folder
+    )
     assert_same_rows(
         rows_of(robust_daily_sentiment(spark, folder)),
         [(session, len(z), sum(z) / len(z), huber_by_bisection(z)) for session, z in sessions],
@@ -67,12 +70,18 @@ def test_huber_centres_on_flat_stretches_and_touching_knots(spark, as_if_large):
     groups = [rng.choices(spots, k=rng.randint(1, 8)) for _ in range(300)] + [[-5.0, 9.0] * 200]
     rows = [(key, value) for key, values in enumerate(groups) for value in values]
     centres = huber_centres(local_frame(spark, rows, schema(key=LONG, x=DOUBLE)), "key", "x")
-    assert_same_rows(rows_of(centres, "key", "centre"), list(enumerate(map(huber_by_bisection, groups))))
+    assert_same_rows(
+        rows_of(centres, "key", "centre"), list(enumerate(map(huber_by_bisection, groups)))
+    )
 
 
 def test_effects_solve_the_normal_equations(spark, folder):
-    rows = sql_rows(f"SELECT source, session::VARCHAR, score FROM {Z_SCORES} WHERE score NOT NULL", folder)
-    counts = Counter(key for source, session, _ in rows for key in (("source", source), ("session", session)))
+    rows = sql_rows(
+        f"SELECT source, session::VARCHAR, score FROM {Z_SCORES} WHERE score NOT NULL", folder
+    )
+    counts = Counter(
+        key for source, session, _ in rows for key in (("source", source), ("session", session))
+    )
     position = {key: n for n, key in enumerate(counts)}
     system, target = 10 * np.eye(len(counts)), np.zeros(len(counts))
     mean = sum(score for *_, score in rows) / max(len(rows), 1)
@@ -109,14 +118,21 @@ def test_calibration(spark, folder):
     mapping = pool_adjacent_violators(outcomes)
     assert_same_rows(
         rows_of(calibrate_confidence(spark, folder)),
-        [(raw_id, score and float(np.sign(score) * np.interp(abs(score), *mapping))) for raw_id, score, _ in rows],
+        [
+            (raw_id, score and float(np.sign(score) * np.interp(abs(score), *mapping)))
+            for raw_id, score, _ in rows
+        ],
     )
 
 
 def test_calibration_without_verdicts_keeps_the_scores(spark):
-    scores = score_frame(spark, [score_row(n, score) for n, score in enumerate([0.3, -1.0, 0.0, NAN, None])])
+    scores = score_frame(
+        spark, [score_row(n, score) for n, score in enumerate([0.3, -1.0, 0.0, NAN, None])]
+    )
     mapping = fit_calibration(scores, empty_frame(spark, schemas.VERDICTS))
-    assert_same_rows(rows_of(calibrated_scores(scores, mapping)), list(enumerate([0.3, -1.0, 0.0, None, None])))
+    assert_same_rows(
+        rows_of(calibrated_scores(scores, mapping)), list(enumerate([0.3, -1.0, 0.0, None, None]))
+    )
 
 
 def test_forecast(spark, folder):
@@ -131,7 +147,11 @@ def test_forecast(spark, folder):
         if len(training) >= 10:
             design = np.vstack([[x for x, _ in training], np.eye(4)[1:]])
             weights = np.linalg.lstsq(design, [y for _, y in training] + [0, 0, 0])[0]
-            expected += [(day, len(training), float(weights @ x), y) for day, x, y in rows if day.year == year]
+            expected += [
+                (day, len(training), float(weights @ x), y)
+                for day, x, y in rows
+                if day.year == year
+            ]
     assert_same_rows(rows_of(forecast_next_return(spark, folder)), expected)
 
 
@@ -141,7 +161,8 @@ def test_the_distilled_classifier_beats_the_commonest_label(spark, data_dir, cap
         rows = rows_of(distil_classifier(spark, folder))
     labelled = [(teacher, predicted) for _, teacher, predicted, _ in rows if teacher]
     commonest = max(Counter(teacher for teacher, _ in labelled).values())
-    assert sum(teacher == predicted for teacher, predicted in labelled) > commonest + 0.15 * len(labelled)
+    agreeing = sum(teacher == predicted for teacher, predicted in labelled)
+    assert agreeing > commonest + 0.15 * len(labelled)
     assert f"of {len(labelled)} later articles" in caplog.text
 
 
@@ -150,35 +171,62 @@ def test_the_distilled_classifier_labels_every_later_article(spark, odd_tables):
     teachers = f"(SELECT raw_id, {LABEL_CLASS} AS label FROM news_scored)"
     expected = f"SELECT raw_id, label FROM {RAW} LEFT JOIN {teachers} USING (raw_id) WHERE {LATER}"
     assert_same_rows([row[:2] for row in rows], sql_rows(expected, odd_tables))
-    assert all(label in ("positive", "negative", "neutral") and 0.33 < sure <= 1 for *_, label, sure in rows)
+    assert all(
+        label in ("positive", "negative", "neutral") and 0.33 < sure <= 1
+        for *_, label, sure in rows
+    )
 
 
 def test_the_learned_gate_beats_the_keywords(spark, data_dir):
-    judged = rows_of(learn_relevance_gate(spark, f"{data_dir}/sf0.01").dropna())
+    judged = learn_relevance_gate(spark, f"{data_dir}/sf0.01").dropna().collect()
 
     def f1(column):
-        return 2 * sum(row[column] and row[4] for row in judged) / sum(row[column] + row[4] for row in judged)
+        hits = sum(row[column] and row.is_finance for row in judged)
+        return 2 * hits / sum(row[column] + row.is_finance for row in judged)
 
-    assert f1(2) >= max(0.6, f1(3))
+    assert f1("learned_keep") >= max(0.6, f1("keyword_keep"))
 
 
 def test_the_learned_gate_judges_every_later_newspaper_article(spark, odd_tables):
     rows = rows_of(learn_relevance_gate(spark, odd_tables))
     expected = f"""SELECT raw_id, raw_id IN (SELECT raw_id FROM {RELEVANT}), is_finance
-        FROM {RAW} LEFT JOIN reviewed_labels USING (raw_id) WHERE {LATER} AND subset = {NEWSPAPER}"""
+        FROM {RAW} LEFT JOIN reviewed_labels USING (raw_id)
+        WHERE {LATER} AND subset = {NEWSPAPER}"""
     assert_same_rows([(row[0], *row[3:]) for row in rows], sql_rows(expected, odd_tables))
     assert all(0 <= chance <= 1 and keep == (chance >= 0.5) for _, chance, keep, *_ in rows)
 
 
+def test_a_text_model_without_examples_is_undecided(spark, tmp_path):
+    fit_text_model(empty_frame(spark, schema(text=STRING, label=LONG)), 2, str(tmp_path / "model"))
+    articles = local_frame(spark, [("anything",), (None,)], schema(text=STRING))
+    judged = with_probabilities(articles, str(tmp_path / "model"))
+    assert rows_of(judged, "probabilities") == [([0.5, 0.5],)] * 2
+
+
 def test_topics_separate_made_up_themes(spark):
     rng = random.Random(0)
-    themes = {"oil": "crude barrel refinery tanker drilling", "food": "recipe oven saffron pastry lentil"}
+    themes = {
+        "oil": "crude barrel refinery tanker drilling",
+        "food": "recipe oven saffron pastry lentil",
+    }
     sizes = {"oil": 90, "food": 50}
-    rows = [(name, " ".join(rng.sample(words.split(), 4))) for name, words in themes.items() for _ in range(sizes[name])]
+    rows = [
+        (name, " ".join(rng.sample(words.split(), 4)))
+        for name, words in themes.items()
+        for _ in range(sizes[name])
+    ]
     rows += [("none", None), ("none", "the 42"), ("none", "unheard")]
-    topics = rows_of(with_topics(local_frame(spark, rows, schema(theme=STRING, text=STRING)), topic_count=2))
-    assert Counter(row[:2] for row in topics) == {("oil", 0): 90, ("food", 1): 50, ("none", NO_TOPIC): 3}
-    assert all(set(terms.split()) == set(themes.get(theme, "").split()) for theme, _, terms in topics)
+    topics = rows_of(
+        with_topics(local_frame(spark, rows, schema(theme=STRING, text=STRING)), topic_count=2)
+    )
+    assert Counter(row[:2] for row in topics) == {
+        ("oil", 0): 90,
+        ("food", 1): 50,
+        ("none", NO_TOPIC): 3,
+    }
+    assert all(
+        set(terms.split()) == set(themes.get(theme, "").split()) for theme, _, terms in topics
+    )
 
 
 def test_topic_features_add_up_to_the_daily_features(spark, folder):

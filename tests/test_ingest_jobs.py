@@ -9,7 +9,12 @@ from session_signals import schemas
 from session_signals.config import StudyWindow
 from session_signals.operators.relevance import KeywordGate
 from session_signals.plans.ingest import LoadReport, load_feeds, load_is_pending, quarantine_feeds
-from session_signals.plans.maintenance import backfill_year, compact_store, merge_feeds, readmit_quarantined
+from session_signals.plans.maintenance import (
+    backfill_year,
+    compact_store,
+    merge_feeds,
+    readmit_quarantined,
+)
 from session_signals.plans.scoring import score_backlog
 from session_signals.schemas import LONG, STRING, schema
 from session_signals.sources.store import NewsStore
@@ -30,8 +35,14 @@ TEXTS = ["a", "b", "c", "twin", "twin"]
 def feed_dir(tmp_path):
     folder = tmp_path / "feed"
     skipped = [feed_row("no time", date="junk"), feed_row("too old", date="2001-01-01")]
-    write_parquet(folder / "1.parquet", [feed_row("twin"), feed_row("twin"), *skipped], schemas.FEED)
-    write_parquet(folder / "2 [100%] é.parquet", [feed_row("a", date="2020-05-04"), feed_row("b")], schemas.FEED)
+    write_parquet(
+        folder / "1.parquet", [feed_row("twin"), feed_row("twin"), *skipped], schemas.FEED
+    )
+    write_parquet(
+        folder / "2 [100%] é.parquet",
+        [feed_row("a", date="2020-05-04"), feed_row("b")],
+        schemas.FEED,
+    )
     write_parquet(folder / "day=3" / "3.parquet", [feed_row("c")], schemas.FEED)
     return folder
 
@@ -53,7 +64,12 @@ def texts(store):
 
 def test_a_load_accounts_for_every_row(store, feeds):
     assert load_feeds(store, feeds) == LoadReport(
-        finished=True, rows_stored=5, rows_read=7, rows_inserted=5, skipped_invalid=1, skipped_outside=1
+        finished=True,
+        rows_stored=5,
+        rows_read=7,
+        rows_inserted=5,
+        skipped_invalid=1,
+        skipped_outside=1,
     )
     assert texts(store) == TEXTS
 
@@ -66,7 +82,9 @@ def test_a_file_without_a_column_reads_it_as_empty(store, tmp_path):
 
 
 @pytest.mark.parametrize("commits_before_crash", [0, 1, 2])
-def test_a_crash_between_rows_and_progress_loses_and_doubles_nothing(spark, store, feeds, commits_before_crash):
+def test_a_crash_between_rows_and_progress_loses_and_doubles_nothing(
+    spark, store, feeds, commits_before_crash
+):
     with crash_before_commit(store.raw, after=commits_before_crash):
         load_feeds(store, feeds, files_per_chunk=1)
     committed = stored(store)
@@ -112,7 +130,8 @@ def test_a_reload_keeps_ids_and_scores_of_unchanged_files_only(spark, store, fee
     score_backlog(store.raw.read(), store.scores, KeywordGate(), counting.model)
 
     assert unchanged.items() <= stored(store).items()
-    assert sorted(raw_id for (raw_id,) in rows_of(store.scores.read(), "raw_id")) == sorted(stored(store))
+    scored_ids = [raw_id for (raw_id,) in rows_of(store.scores.read(), "raw_id")]
+    assert sorted(scored_ids) == sorted(stored(store))
     assert counting.texts == 5 + 2
 
 
@@ -135,8 +154,12 @@ def test_an_empty_feed_folder_does_not_wipe_the_table(store, feeds, tmp_path):
 @pytest.mark.parametrize("taken", [[0, 1, 2**32], [-(2**63), 0, 2**63 - 1]])
 def test_new_ids_avoid_those_of_adopted_tables(store, feeds, tmp_path, taken):
     store.adopt(
-        raw=write_parquet(tmp_path / "raw.parquet", [raw_row(n, "old") for n in taken[:-1]], schemas.RAW),
-        scores=write_parquet(tmp_path / "scores.parquet", [score_row(taken[-1], 0.5)], schemas.SCORES),
+        raw=write_parquet(
+            tmp_path / "raw.parquet", [raw_row(n, "old") for n in taken[:-1]], schemas.RAW
+        ),
+        scores=write_parquet(
+            tmp_path / "scores.parquet", [score_row(taken[-1], 0.5)], schemas.SCORES
+        ),
     )
     load_feeds(store, feeds, append=True)
     new_ids = {raw_id for raw_id, text in stored(store).items() if text != "old"}
@@ -151,7 +174,9 @@ def test_quarantine_adds_no_second_copy(store, feeds):
 
 
 def test_quarantined_rows_are_readmitted_once(store, feeds, feed_dir):
-    write_parquet(feed_dir / "4.parquet", [feed_row("pending", date_trading="pending")], schemas.FEED)
+    write_parquet(
+        feed_dir / "4.parquet", [feed_row("pending", date_trading="pending")], schemas.FEED
+    )
     load_feeds(store, feeds)
     quarantine_feeds(store, feeds)
     readmit_quarantined(store)
@@ -170,7 +195,11 @@ def test_compaction_keeps_rows_and_progress_in_fewer_files(store, feeds):
 
 def test_a_merge_inserts_only_surplus_copies(store, feeds, tmp_path):
     load_feeds(store, feeds)
-    rows = [feed_row(" twin\n")] * 3 + [feed_row("c"), feed_row("c", publisher="Other"), feed_row("d")]
+    rows = [feed_row(" twin\n")] * 3 + [
+        feed_row("c"),
+        feed_row("c", publisher="Other"),
+        feed_row("d"),
+    ]
     redelivery = {"forum": write_parquet(tmp_path / "again.parquet", rows, schemas.FEED)}
 
     first, second = merge_feeds(store, redelivery), merge_feeds(store, redelivery)
@@ -179,12 +208,21 @@ def test_a_merge_inserts_only_surplus_copies(store, feeds, tmp_path):
     assert texts(store) == sorted([*TEXTS, "twin", "c", "d"])
 
 
+def test_a_partly_loaded_table_is_not_merged_into(store, feeds):
+    load_feeds(store, feeds, files_per_chunk=1, max_chunks=1)
+    with pytest.raises(ValueError, match="finish the load first"):
+        merge_feeds(store, feeds)
+
+
 def test_a_backfill_touches_one_year_and_can_be_repeated(spark, store, feeds, tmp_path):
     load_feeds(store, feeds)
     score_backlog(store.raw.read(), store.scores, KeywordGate(), CountingModel(spark).model)
     other_years = {raw_id: text for raw_id, text in stored(store).items() if text != "a"}
     other_files = set(store.raw.read(years=[2024]).inputFiles())
-    rows = [feed_row("reissued", date="2020-12-31T23:59:59Z"), feed_row("ignored", date="2021-01-01")]
+    rows = [
+        feed_row("reissued", date="2020-12-31T23:59:59Z"),
+        feed_row("ignored", date="2021-01-01"),
+    ]
     reissue = {"forum": write_parquet(tmp_path / "2020.parquet", rows, schemas.FEED)}
 
     for _ in range(2):

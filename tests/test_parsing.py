@@ -93,7 +93,9 @@ def sources_by_python(document):
     except (TypeError, ValueError):
         members = {}
     members = members if isinstance(members, dict) else {}
-    names = {key: members[key].strip() for key in SOURCE_MEMBERS if isinstance(members.get(key), str)}
+    names = {
+        key: members[key].strip() for key in SOURCE_MEMBERS if isinstance(members.get(key), str)
+    }
     key = next((key for key, name in names.items() if name), "none")
     return names.get(key, "unknown"), key, names.get("dataset") or "unknown"
 
@@ -110,7 +112,8 @@ def test_sources_of_odd_metadata(spark):
         ' {"\\u0070ublisher":"A"}\n': ("A", "publisher", "unknown"),
     } | dict.fromkeys(
         [
-            None, "", "null", "[1]", "{bad", "{'dataset':'d'}", '{"dataset":5}', '{"Publisher":"A"}',
+            None, "", "null", "[1]", "{bad", "{'dataset':'d'}", '{"dataset":5}',
+            '{"Publisher":"A"}',
             '{"inner":{"publisher":"A"}}', '[{"dataset":"d"}]', '{"dataset":"d"} x',
             '{"dataset":"d"},{}', '{"dataset":"d"}]}', '{"dataset":"d",}', '{"dataset":"d"',
             '{"source":[tru],"dataset":"d"}', '{"dataset":"tab\there"}',
@@ -122,7 +125,8 @@ def test_sources_of_odd_metadata(spark):
 
 
 _VALUES = st.recursive(
-    st.sampled_from([None, True, 0, 7, 1.5, math.nan, -math.inf]) | st.text(' \t\xa0Aé7"\\{}', max_size=4),
+    st.sampled_from([None, True, 0, 7, 1.5, math.nan, -math.inf])
+    | st.text(' \t\xa0Aé7"\\{}', max_size=4),
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.just("source"), inner),
     max_leaves=3,
 )
@@ -130,7 +134,9 @@ _VALUES = st.recursive(
 
 @st.composite
 def damaged_documents(draw):
-    pairs = draw(st.lists(st.tuples(st.sampled_from([*SOURCE_MEMBERS, "other"]), _VALUES), max_size=5))
+    pairs = draw(
+        st.lists(st.tuples(st.sampled_from([*SOURCE_MEMBERS, "other"]), _VALUES), max_size=5)
+    )
     text = "{" + ", ".join(f'"{name}": {json.dumps(value)}' for name, value in pairs) + "}"
     cut = draw(st.integers(0, len(text)))
     insertion = draw(st.text('{}[],:"\\ x', max_size=1))
@@ -140,7 +146,9 @@ def damaged_documents(draw):
 @settings(max_examples=25, deadline=None, database=None, derandomize=True)
 @given(documents=st.lists(damaged_documents(), min_size=20, max_size=40))
 def test_metadata_is_read_like_python_reads_json(spark, documents):
-    assert sources_by_spark(spark, documents) == {text: sources_by_python(text) for text in documents}
+    assert sources_by_spark(spark, documents) == {
+        text: sources_by_python(text) for text in documents
+    }
 
 
 def test_text_cleaning(spark):

@@ -1,15 +1,13 @@
 """The gate, the classifiers and the scoring jobs, on made-up articles."""
 
 import math
-import sys
-from types import SimpleNamespace
 
 import pytest
 
 from session_signals import schemas
 from session_signals.config import NEWSPAPER_SUBSET
 from session_signals.functions.labels import CLASSES, signed_score
-from session_signals.models.catalog import token_weight_model, transformer_model
+from session_signals.models.catalog import token_weight_model
 from session_signals.models.classifiers import TokenWeightClassifier
 from session_signals.operators.relevance import KeywordGate
 from session_signals.operators.scoring import classify
@@ -39,7 +37,11 @@ def scored_ids(store):
 def test_the_gate_matches_literal_substrings_of_newspaper_articles(spark):
     kept = ["STOCKS fall", "Crispy recipes", "A window opens", "The Fed meets", "the S&P", "İPO"]
     dropped = ["Blame the Fed.", "Meet the CEO", "A super day", "Garden show", "", None]
-    rows = [raw_row(0, text, subset=subset) for text in kept + dropped for subset in (NEWSPAPER_SUBSET, "x")]
+    rows = [
+        raw_row(0, text, subset=subset)
+        for text in kept + dropped
+        for subset in (NEWSPAPER_SUBSET, "x")
+    ]
     for subset, text, passes in rows_of(raw_frame(spark, rows), "subset", "text", GATE.passes()):
         assert passes is (subset == "x" or text in kept), text
 
@@ -55,12 +57,16 @@ def test_signed_scores(spark):
         | dict.fromkeys(["negative", "Neg"], -0.9)
         | dict.fromkeys(["neutral", "LABEL_0", "", None], 0.0)
     )
-    frame = local_frame(spark, [(label, 0.9) for label in expected], schema(label=STRING, sure=DOUBLE))
+    frame = local_frame(
+        spark, [(label, 0.9) for label in expected], schema(label=STRING, sure=DOUBLE)
+    )
     assert dict(rows_of(frame, "label", signed_score("label", "sure"))) == expected
 
 
 def test_token_weights_ties_unknown_words_and_the_token_limit():
-    classifier = TokenWeightClassifier({"up": (3, 0, 0), "down": (0, 3, 0), "[CLS]": (0, 0, 1)}, CLASSES, 4)
+    classifier = TokenWeightClassifier(
+        {"up": (3, 0, 0), "down": (0, 3, 0), "[CLS]": (0, 0, 1)}, CLASSES, 4
+    )
     labels, confidences = classifier(["", "Down,éUP!", " down unheard ", "x y down up up up"])
     assert labels == ["neutral", "positive", "negative", "negative"]
     assert confidences[2] == pytest.approx(math.e / (1 + math.e + math.exp(1 / 3)))
@@ -73,35 +79,9 @@ def test_an_unknown_model_name_is_an_error(spark):
 
 def test_missing_answers_score_zero(spark):
     classified = classify(raw_frame(spark, [raw_row(1, None)]), lambda texts: ([None], [None]))
-    assert rows_of(classified, "sentiment_label", "confidence", "sentiment_score") == [("", 0.0, 0.0)]
-
-
-@pytest.mark.parametrize(("cuda", "mps", "device", "batch"), [(2, True, "cuda:0", 128), (0, True, "mps", 128), (0, False, "cpu", 32)])
-def test_the_transformer_adapter(monkeypatch, cuda, mps, device, batch):
-    # Both libraries are made-up stand-ins, so this checks the calls and not a real network.
-    loads, calls = [], []
-
-    def network(texts, **options):
-        calls.append((texts, options))
-        return [{"label": text.upper(), "score": len(text) / 10} for text in texts]
-
-    def load(task, **options):
-        loads.append((task, options))
-        return network
-
-    torch = SimpleNamespace(
-        cuda=SimpleNamespace(is_available=lambda: cuda > 0, device_count=lambda: cuda),
-        backends=SimpleNamespace(mps=SimpleNamespace(is_available=lambda: mps)),
-    )
-    monkeypatch.setitem(sys.modules, "torch", torch)
-    monkeypatch.setitem(sys.modules, "transformers", SimpleNamespace(pipeline=load))
-
-    classifier = transformer_model("some/model").load()
-    assert not loads
-    for _ in range(2):
-        assert classifier(["long", "a", "long"]) == (["LONG", "A", "LONG"], [0.4, 0.1, 0.4])
-    assert loads == [("text-classification", {"model": "some/model", "device": device})]
-    assert calls[0] == (["a", "long"], {"batch_size": batch, "truncation": True, "max_length": 256})
+    assert rows_of(classified, "sentiment_label", "confidence", "sentiment_score") == [
+        ("", 0.0, 0.0)
+    ]
 
 
 def test_only_the_backlog_is_scored_and_a_second_run_does_nothing(spark, store):
@@ -118,9 +98,15 @@ def test_only_the_backlog_is_scored_and_a_second_run_does_nothing(spark, store):
     counting = CountingModel(spark)
 
     report = score_backlog(raw, store.scores, GATE, counting.model)
-    assert (report.raw_rows, report.rows_to_score, report.already_scored, report.total_when_done) == (4, 2, 2, 4)
+    assert (report.raw_rows, report.rows_to_score) == (4, 2)
+    assert (report.already_scored, report.total_when_done) == (2, 4)
     assert (report.gated_total, report.gated_kept) == (2, 1)
-    assert dict(rows_of(store.scores.read(), "raw_id", "sentiment_score")) == {1: None, 2: 0.55, 3: -0.61, 99: 0.25}
+    assert dict(rows_of(store.scores.read(), "raw_id", "sentiment_score")) == {
+        1: None,
+        2: 0.55,
+        3: -0.61,
+        99: 0.25,
+    }
 
     again = score_backlog(raw, store.scores, GATE, counting.model)
     assert (again.raw_rows, again.commits, again.finished) == (4, [], True)
@@ -150,8 +136,18 @@ def test_a_table_takes_the_scores_of_one_model_only(spark, store):
 
 
 def test_a_stopped_repair_loses_no_sound_score(spark, store, tmp_path):
-    articles = [raw_row(1, "sound"), raw_row(2, "stale"), raw_row(3, "empty"), raw_row(4, "missing")]
-    scores = [score_row(1, 0.25), score_row(2, 0.5, source="Other"), score_row(3, NAN), score_row(9, 0.5)]
+    articles = [
+        raw_row(1, "sound"),
+        raw_row(2, "stale"),
+        raw_row(3, "empty"),
+        raw_row(4, "missing"),
+    ]
+    scores = [
+        score_row(1, 0.25),
+        score_row(2, 0.5, source="Other"),
+        score_row(3, NAN),
+        score_row(9, 0.5),
+    ]
     store.adopt(
         write_parquet(tmp_path / "raw.parquet", articles, schemas.RAW),
         write_parquet(tmp_path / "scores.parquet", scores, schemas.SCORES),

@@ -21,7 +21,9 @@ def largest_partition_share(frame):
 def test_join_lookup_keeps_every_row_and_spreads_the_hot_key(spark, as_if_large):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 100)
     rows = spark.range(4000, numPartitions=8).withColumn("key", key)
-    lookup = rows.where("key < 90").groupBy("key").agg(F.count("*").alias("n"), (-F.col("key")).alias("value"))
+    lookup = rows.where("key < 90").groupBy("key").agg(
+        F.count("*").alias("n"), (-F.col("key")).alias("value")
+    )
     joined = join_lookup(rows, lookup, "key", weight="n", hot_keys=3)
     assert sorted(rows_of(joined, "id", "value")) == [
         (n, 0 if n % 2 == 0 else -(n % 100) if n % 100 < 90 else None) for n in range(4000)
@@ -31,7 +33,10 @@ def test_join_lookup_keeps_every_row_and_spreads_the_hot_key(spark, as_if_large)
 
 def test_running_totals_match_a_plain_sum(spark, as_if_large):
     rng = random.Random(0)
-    values = {key: [rng.randint(-5, 9) for _ in range(size)] for key, size in enumerate([3, 900, 1, 40, 300])}
+    values = {
+        key: [rng.randint(-5, 9) for _ in range(size)]
+        for key, size in enumerate([3, 900, 1, 40, 300])
+    }
     rows = [(key, step, value) for key, own in values.items() for step, value in enumerate(own)]
     rng.shuffle(rows)
     frame = local_frame(spark, rows, schema(key=LONG, step=LONG, value=LONG))
@@ -48,10 +53,16 @@ def test_components_of_chains_hubs_and_cycles(spark, as_if_large, batch_size):
     names = [f"n{number:03d}" for number in range(150)]
     random.Random(0).shuffle(names)
     chain, hub, ring = names[:70], names[70:140], names[140:]
-    links = [*zip(chain, chain[1:]), *((hub[0], leaf) for leaf in hub[1:]), *zip(ring, ring[1:] + ring[:1])]
+    links = [
+        *zip(chain, chain[1:]),
+        *((hub[0], leaf) for leaf in hub[1:]),
+        *zip(ring, ring[1:] + ring[:1]),
+    ]
     edges = [(max(link), min(link)) for link in links * 2]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_size)}):
-        found = rows_of(connected_components(local_frame(spark, edges, schema(child=STRING, parent=STRING))))
+        found = rows_of(
+            connected_components(local_frame(spark, edges, schema(child=STRING, parent=STRING)))
+        )
     assert sorted(found) == sorted(
         (name, min(group)) for group in (chain, hub, ring) for name in group if name != min(group)
     )

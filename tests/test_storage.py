@@ -51,7 +51,9 @@ def test_an_upsert_rewrites_only_the_years_it_touches(table, far_zone):
     assert old_files <= set(table.read().inputFiles())
 
     needed = {Path(file).name for file in table.read().inputFiles()}
-    unused = {file.name for folder in table.unused_folders() for file in Path(folder).rglob("*.parquet")}
+    unused = {
+        file.name for folder in table.unused_folders() for file in Path(folder).rglob("*.parquet")
+    }
     assert unused and unused.isdisjoint(needed)
 
 
@@ -69,7 +71,14 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     first.append({"by": "first"})
     with pytest.raises(Exception, match="already exists"):
         second.append({"by": "second"})
-    assert second.records() == [{"by": "first"}]
+    assert list(second.newest_first()) == [{"by": "first"}]
+
+
+def test_a_reopened_log_finds_its_end(spark, tmp_path):
+    for number in range(12):
+        log = JsonLog(Files(spark), str(tmp_path))
+        assert [record["n"] for record in log.newest_first()] == list(range(number))[::-1]
+        log.append({"n": number})
 
 
 def test_an_export_never_replaces_a_filled_folder(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from functools import partial
 from itertools import count
 
 import pytest
@@ -72,7 +73,7 @@ def scores(spark, tmp_path):
 
 @pytest.fixture
 def output(spark, tmp_path):
-    return lambda schema, year_of=None: ParquetTable(spark, str(tmp_path / "output"), schema, year_of)
+    return partial(ParquetTable, spark, str(tmp_path / "output"))
 
 
 def test_ingest_takes_every_file_once_however_old_and_whoever_loaded_it(store, feed):
@@ -92,12 +93,21 @@ def test_ingest_takes_every_file_once_however_old_and_whoever_loaded_it(store, f
 def test_scoring_skips_scored_irrelevant_and_redelivered_articles(spark, store, articles):
     store.scores.append(score_frame(spark, [score_row(1, 0.25)]))
     counting = CountingModel(spark)
-    articles.land(raw_row(1, "old"), raw_row(2, "gains"), raw_row(2, "gains"), raw_row(3, "x", subset=NEWSPAPER_SUBSET))
+    articles.land(
+        raw_row(1, "old"),
+        raw_row(2, "gains"),
+        raw_row(2, "gains"),
+        raw_row(3, "x", subset=NEWSPAPER_SUBSET),
+    )
     score_stream(articles.stream(), store.scores, GATE, counting.model).awaitTermination()
     articles.land(raw_row(2, "gains"), raw_row(4, "losses", time=None))
     score_stream(articles.stream(), store.scores, GATE, counting.model).awaitTermination()
 
-    assert sorted(rows_of(store.scores.read(), "raw_id", "sentiment_score")) == [(1, 0.25), (2, 0.55), (4, -0.56)]
+    assert sorted(rows_of(store.scores.read(), "raw_id", "sentiment_score")) == [
+        (1, 0.25),
+        (2, 0.55),
+        (4, -0.56),
+    ]
     assert counting.texts == 2
 
 
@@ -115,11 +125,18 @@ def test_the_whole_flow_survives_a_crash_at_every_step(spark, store, feed, crash
     run()
 
     assert store.raw.read().count() == store.scores.read().count() == 5
-    assert_same_rows(rows_of(store.live_features.read()), rows_of(daily_features(store.scores.read(), NYSE)))
+    assert_same_rows(
+        rows_of(store.live_features.read()), rows_of(daily_features(store.scores.read(), NYSE))
+    )
 
 
 def test_late_scores_revise_past_sessions(spark, scores, output):
-    rows = [score_row(1, 0.8), score_row(2, 0.1, "2024-01-03"), score_row(3, -0.9, "2011-01-03"), score_row(4, NAN)]
+    rows = [
+        score_row(1, 0.8),
+        score_row(2, 0.1, "2024-01-03"),
+        score_row(3, -0.9, "2011-01-03"),
+        score_row(4, NAN),
+    ]
     published = output(schemas.FEATURES)
     for arrived in (2, 4):
         scores.land(*rows[arrived - 2 : arrived])
@@ -140,11 +157,17 @@ def test_coverage_keeps_its_counts_across_a_crash(feed, output):
 
 def test_baselines_never_forget_a_source(scores, output):
     table = output(monitors.LIVE_BASELINES)
-    for rows in ([score_row(1, 0.5), score_row(2, 0.1, source="Once")], [score_row(3, NAN)], [score_row(4, -0.5, "2010-01-01")]):
+    for rows in (
+        [score_row(1, 0.5), score_row(2, 0.1, source="Once")],
+        [score_row(3, NAN)],
+        [score_row(4, -0.5, "2010-01-01")],
+    ):
         scores.land(*rows)
         monitors.baseline_stream(scores.stream(), table).awaitTermination()
     latest = utc("2024-01-02T15:00")
-    assert_same_rows(rows_of(table.read()), [("Once", 1, 0.1, None, latest), ("Wire", 2, 0.0, 0.5**0.5, latest)])
+    assert_same_rows(
+        rows_of(table.read()), [("Once", 1, 0.1, None, latest), ("Wire", 2, 0.0, 0.5**0.5, latest)]
+    )
 
 
 def test_a_late_score_corrects_its_four_windows(scores, output):
@@ -189,7 +212,9 @@ def test_a_late_score_joins_two_runs_across_the_turn_of_a_year(scores, output):
     times = ["2019-12-31T23:10", "2019-12-31T23:30", "2019-12-31T23:30", "2020-01-01T00:30"]
     scores.land(*[score_row(n, None, time) for n, time in enumerate(times)])
     assert run() == [("Wire", utc(times[0]), utc(times[1]), 3, None)]
-    scores.land(score_row(5, 0.5, "2020-01-01T00:00"), score_row(6, 1.0, "2020-01-01T01:00:00.000001"))
+    scores.land(
+        score_row(5, 0.5, "2020-01-01T00:00"), score_row(6, 1.0, "2020-01-01T01:00:00.000001")
+    )
     with crash_before_commit(published):
         run()
     assert run() == [("Wire", utc(times[0]), utc(times[3]), 5, 0.5)]
