@@ -28,7 +28,7 @@ from session_signals.plans.maintenance import (
     readmit_quarantined,
     repair_scores,
 )
-from session_signals.plans.scoring import score_backlog
+from session_signals.plans.scoring import score_store
 from session_signals.session import build_session
 from session_signals.sources.feeds import Feeds, stream_feeds
 from session_signals.sources.store import NewsStore
@@ -52,7 +52,7 @@ class Commands:
 
     def score(self) -> None:
         """Score the relevant articles that have no score yet."""
-        score_backlog(self._store.raw.read(), self._store.scores, self._gate(), self._model())
+        score_store(self._store, self._gate(), self._model())
 
     def features(self) -> None:
         """Export the sentiment features per trading session as CSV."""

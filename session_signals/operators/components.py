@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from session_signals.operators.skew import join_lookup
-from session_signals.sources.scratch import materialize
+from session_signals.sources.scratch import saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One edge from every node to its component's smallest node, which itself has no row."""
-    edges = materialize(_flatten_batches(edges.distinct()).distinct())
+    edges = saved(_flatten_batches(edges.distinct()).distinct())
     while not _is_flat(edges):
-        edges = _small_star(materialize(_large_star(edges)))
-        edges = materialize(_flatten_batches(edges).distinct())
+        edges = _small_star(saved(_large_star(edges)))
+        edges = saved(_flatten_batches(edges).distinct())
     return edges
 
 

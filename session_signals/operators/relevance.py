@@ -1,5 +1,7 @@
 """The keyword gate that decides which articles are about finance, and reports for tuning it."""
 
+import hashlib
+import json
 from dataclasses import dataclass
 from typing import Self
 
@@ -28,6 +30,12 @@ class KeywordGate:
         rows = collect_bounded(keywords.select("keyword"), MAX_KEYWORDS, "gate keywords")
         return cls(tuple(sorted({row.keyword for row in rows})))
 
+    @property
+    def digest(self) -> str:
+        """Equal for gates that keep the same articles by the same keywords."""
+        definition = json.dumps([self.subset, sorted(self.keywords)])
+        return hashlib.blake2b(definition.encode(), digest_size=12).hexdigest()
+
     def applies(self) -> Column:
         return F.col("subset") == self.subset
 

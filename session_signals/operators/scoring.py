@@ -53,6 +53,15 @@ def unscored(raw: DataFrame, scores: DataFrame) -> DataFrame:
     return raw.join(scores.select("raw_id"), "raw_id", "left_anti")
 
 
+def scores_near(articles: DataFrame, scores: DataFrame) -> DataFrame:
+    """The scores within the articles' range of ids, which are all that can belong to them.
+
+    New files get the highest ids, so for new articles Parquet statistics skip nearly all scores.
+    """
+    lowest, highest = articles.agg(F.min("raw_id"), F.max("raw_id")).first()
+    return scores.where(F.col("raw_id").between(lowest, highest))
+
+
 def scoring_status(raw: DataFrame, scores: DataFrame, gate: KeywordGate) -> DataFrame:
     """Per article: ``is_gated``, ``is_relevant`` and ``is_waiting`` for a score.
 

@@ -14,7 +14,7 @@ from session_signals.operators.features import daily_features
 from session_signals.operators.normalization import timed
 from session_signals.operators.relevance import KeywordGate
 from session_signals.plans.ingest import load_feeds
-from session_signals.plans.scoring import score_backlog
+from session_signals.plans.scoring import score_store
 from session_signals.sources.exports import export_csv
 from session_signals.sources.feeds import Feeds
 from session_signals.sources.parquet_table import ParquetTable
@@ -69,5 +69,5 @@ def run_all_stages(
 ) -> DataFrame:
     """Load, score and export. Each stage reads only stored tables, so each can also run alone."""
     load_feeds(store, feeds, append, window)
-    score_backlog(store.raw.read(), store.scores, gate, model)
+    score_store(store, gate, model)
     return export_features(store.scores.read(), calendar, store.features_csv, window)

@@ -102,7 +102,7 @@ def load_feeds(
 
 def load_is_pending(raw: ParquetTable) -> bool:
     """Whether a full load has committed some of its chunks but not the last."""
-    return raw.noted("load_pending")[-1:] == [True]
+    return bool(raw.last_noted("load_pending"))
 
 
 def _can_resume(raw: ParquetTable, files: list[FeedFile]) -> bool:

@@ -2,7 +2,8 @@
 
 import logging
 import math
-from collections.abc import Iterator
+import time
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -16,6 +17,7 @@ from session_signals.operators.scoring import (
     ARTICLE_COLUMNS,
     backlog_counts,
     score_rows,
+    scores_near,
     scoring_status,
     unscored,
 )
@@ -24,6 +26,7 @@ from session_signals.plans.counts import CountsInPassing
 from session_signals.sources.files import Files
 from session_signals.sources.parquet_table import Commit, ParquetTable
 from session_signals.sources.scratch import materialize, scratch_root
+from session_signals.sources.store import NewsStore
 
 log = logging.getLogger(__name__)
 
@@ -45,22 +48,39 @@ class ScoringReport:
     gated_kept: int = 0
 
 
-def append_scores(articles: DataFrame, scores: ParquetTable, model: Model) -> Commit:
+def append_scores(
+    articles: DataFrame, scores: ParquetTable, model: Model, **note: object
+) -> Commit:
     """Classify the articles and commit their scores, unless the table holds another model's."""
     require_model(scores, model)
     rows = score_rows(articles, model.load()).withColumn("model", F.lit(model.name))
-    return scores.append(rows, model=model.name)
+    return scores.append(rows, model=model.name, **note)
 
 
 def require_model(scores: ParquetTable, model: Model) -> None:
     """Refuse to mix models: their scores are on different scales."""
-    others = set(scores.noted("model")) - {model.name}
+    others = set(scores.noted("model")) - {model.name, None}
     if others:
         raise ValueError(
             f"{scores.root} holds scores of model {others.pop()}; use a new table for {model.name}"
         )
 
 
+def score_store(store: NewsStore, gate: KeywordGate, model: Model) -> ScoringReport:
+    """``score_backlog`` for a store, at a cost that follows what is new and not what is stored.
+
+    A finished run notes how far into the raw table it has looked, and the next one starts there.
+    After a reload, a change of gate or a deletion of scores, all articles are examined again.
+    """
+    mark = f"raw_examined_by_{gate.digest}"
+    due = store.raw.commits_after(store.scores.last_noted(mark))
+    if due is None:
+        due = store.raw.commits()
+    final_note = {mark: due[-1].folder} if due else {}
+    articles = store.raw.read_commits(due)
+    return score_backlog(articles, store.scores, gate, model, final_note=final_note)
+
+
 def score_backlog(
     raw: DataFrame,
     scores: ParquetTable,
@@ -68,16 +88,19 @@ def score_backlog(
     model: Model,
     min_chunks: int = 1,
     max_chunks: int | None = None,
+    final_note: Mapping[str, object] | None = None,
 ) -> ScoringReport:
     """Append a score for every relevant article that has none.
 
-    Scores are committed in chunks of a few minutes' work for the whole cluster. The score table
-    is the only progress there is, so after a stop, or after ``max_chunks``, the same call goes on
-    with what is left. With nothing left, it loads no model and writes nothing.
+    Scores are committed in chunks of a few minutes' work for the whole cluster, the last one with
+    ``final_note``. The scores themselves are the progress, so after a stop, or after
+    ``max_chunks``, the same call goes on with what is left. With nothing left, it loads no model
+    and writes nothing.
     """
     require_model(scores, model)
     stored = scores.read()
-    status = CountsInPassing(scoring_status(raw, stored, gate), backlog_counts())
+    nearby = scores_near(raw, stored) if scores.commits() else stored
+    status = CountsInPassing(scoring_status(raw, nearby, gate), backlog_counts())
     waiting_ids = materialize(status.rows.where("is_waiting").select("raw_id"))
     waiting = waiting_ids.count()
 
@@ -85,11 +108,15 @@ def score_backlog(
     chunk_count = min(waiting, max(min_chunks, math.ceil(waiting / (tasks * model.rows_per_task))))
     commits = []
     if waiting:
-        backlog = _backlog_articles(raw, stored, gate, waiting_ids)
+        backlog = _backlog_articles(raw, nearby, gate, waiting_ids)
         with _chunks(backlog, waiting, chunk_count) as chunks:
-            for chunk in chunks[:max_chunks]:
-                commits.append(append_scores(chunk.repartition(tasks, "raw_id"), scores, model))
-                log.info("committed chunk %d of %d", len(commits), chunk_count)
+            started = time.monotonic()
+            for done, chunk in enumerate(chunks[:max_chunks], start=1):
+                note = final_note if final_note and done == chunk_count else {}
+                balanced = chunk.repartition(tasks, "raw_id")
+                commits.append(append_scores(balanced, scores, model, **note))
+                minutes_left = (time.monotonic() - started) / done * (chunk_count - done) / 60
+                log.info("committed chunk %d of %d, %.0f min left", done, chunk_count, minutes_left)
 
     already_scored = stored.count()
     report = ScoringReport(

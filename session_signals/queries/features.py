@@ -12,7 +12,7 @@ from session_signals.operators.normalization import with_z_scores
 from session_signals.operators.robust import robust_features
 from session_signals.plans.features import export_features
 from session_signals.queries.tables import Tables
-from session_signals.sources.scratch import scratch_folder
+from session_signals.sources.scratch import saved, scratch_folder
 
 LAST_TRAINING_SESSION = date(2021, 12, 31)
 
@@ -71,12 +71,11 @@ def point_in_time_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def frozen_baseline_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Save baselines fitted up to 2021, and build all sessions' features from the saved table."""
     tables = Tables(spark, folder)
-    scores, calendar, path = tables.scores(), tables.calendar(), scratch_folder(spark, "baselines")
-    baselines = features.training_baselines(scores, calendar, LAST_TRAINING_SESSION)
-    baselines.write.parquet(path)
-    saved = spark.read.schema(baselines.schema).parquet(path)
+    scores, calendar = tables.scores(), tables.calendar()
+    fitted = features.training_baselines(scores, calendar, LAST_TRAINING_SESSION)
+    baselines = saved(fitted, "baselines")
     split = F.when(F.col("session") <= LAST_TRAINING_SESSION, "train").otherwise("test")
-    return features.frozen_baseline_features(scores, saved, calendar).select(
+    return features.frozen_baseline_features(scores, baselines, calendar).select(
         "session", split.alias("split"), "news_count", "sent_mean", "sent_std", "sent_sum"
     )
 

@@ -12,7 +12,7 @@ from session_signals.operators.score_audits import broken_links
 from session_signals.plans import maintenance
 from session_signals.plans.features import REVISED_FEATURES, merge_features, run_all_stages
 from session_signals.plans.ingest import load_feeds
-from session_signals.plans.scoring import score_backlog
+from session_signals.plans.scoring import score_store
 from session_signals.queries.tables import Tables
 from session_signals.sources.parquet_table import ParquetTable
 from session_signals.sources.scratch import scratch_folder
@@ -54,7 +54,7 @@ def reload_keeping_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     def run(number: int, *feed_names: str) -> DataFrame:
         load_feeds(store, tables.feeds(*feed_names))
-        report = score_backlog(store.raw.read(), store.scores, gate, model)
+        report = score_store(store, gate, model)
         return store.scores.read_commits(report.commits).select(
             "raw_id", "sentiment_label", "sentiment_score", F.lit(number).alias("scored_in")
         )

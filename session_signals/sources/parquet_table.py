@@ -9,6 +9,7 @@ folders stay on disk for readers that are still running; ``unused_folders`` list
 import posixpath
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,17 +59,27 @@ class ParquetTable:
                 break
         return commits[::-1]
 
+    def commits_after(self, folder: str | None) -> list[Commit] | None:
+        """The commits since the one that wrote ``folder``. None if the table does not have it."""
+        commits = self.commits()
+        folders = [commit.folder for commit in commits]
+        return commits[folders.index(folder) + 1 :] if folder in folders else None
+
     def noted(self, name: str) -> list:
         """The values that the current commits noted under this name, oldest first."""
         return [commit.note[name] for commit in self.commits() if name in commit.note]
 
+    def last_noted(self, name: str) -> Any:
+        """The latest of those values, or None."""
+        return next(reversed(self.noted(name)), None)
+
     def is_intact(self) -> bool:
         """Whether all folders with current rows are still there."""
-        return all(self._files.exists(folder) for folder, _ in self._parts())
+        return all(self._files.exists(folder) for folder, _ in self._parts(self.commits()))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, safe to remove while no job is running."""
-        used = {folder for folder, _ in self._parts()}
+        used = {folder for folder, _ in self._parts(self.commits())}
         partly_used = {posixpath.dirname(folder) for folder in used}
 
         def unused_under(parent: str) -> Iterator[str]:
@@ -82,17 +93,19 @@ class ParquetTable:
 
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The rows as of now, or those of some years. Later writes do not change the result."""
-        parts = list(self._parts(years))
+        return self.read_commits(self.commits(), years)
+
+    def read_commits(
+        self, commits: Sequence[Commit], years: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows that these commits wrote and did not replace among themselves."""
+        parts = list(self._parts(commits, years))
         rows = self._scan([folder for folder, condition in parts if condition is None])
         for folder, condition in parts:
             if condition is not None:
                 rows = rows.unionByName(self._scan([folder]).where(condition))
         return rows
 
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that these commits wrote."""
-        return self._scan([self._location(commit) for commit in commits])
-
     def years_in(self, rows: DataFrame) -> list[int]:
         """The years of this table that the rows would be written to."""
         return [row[0] for row in rows.select(self._year()).distinct().collect()]
@@ -129,10 +142,12 @@ class ParquetTable:
         finally:
             changes.unpersist()
 
-    def _parts(self, years: Collection[int] | None = None) -> Iterator[tuple[str, Column | None]]:
+    def _parts(
+        self, commits: Sequence[Commit], years: Collection[int] | None = None
+    ) -> Iterator[tuple[str, Column | None]]:
         """The folders to read. Adopted data is not laid out by year, so it may need a filter."""
         replaced = set()
-        for commit in reversed(self.commits()):
+        for commit in reversed(commits):
             location = self._location(commit)
             if years is None and not replaced:
                 yield location, None

@@ -29,3 +29,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive executors."""
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def saved(rows: DataFrame, purpose: str = "table") -> DataFrame:
+    """The rows as read back from a new Parquet table in the shared folder.
+
+    Loops need this instead of ``materialize``. A checkpoint inherits its plan's size estimate,
+    which every join multiplies, until after a dozen passes planning drowns in that number.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

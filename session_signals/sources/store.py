@@ -8,6 +8,7 @@ from session_signals import schemas
 from session_signals.sources.files import Files, JsonLog
 from session_signals.sources.parquet_table import ParquetTable
 from session_signals.sources.raw_ids import FileNumbers
+from session_signals.sources.scans import stream_folder
 
 
 class NewsStore:
@@ -38,10 +39,14 @@ class NewsStore:
             self.scores.adopt(scores)
         return self
 
+    def stream_articles(self, files_per_batch: int) -> DataFrame:
+        """The articles as they are written. A reload or compaction sends the same ids again."""
+        Files(self.spark).make_folder(self.raw.data_folder)
+        return stream_folder(self.spark, self.raw.data_folder, self.raw.schema, files_per_batch)
+
     def keep_scores(self, rows: DataFrame) -> None:
         """Reduce the score table to these of its rows, in one step. It stays tied to its model."""
-        models = self.scores.noted("model")
-        self.scores.replace(rows, **({"model": models[-1]} if models else {}))
+        self.scores.replace(rows, model=self.scores.last_noted("model"))
 
     def _ids(self) -> DataFrame:
         return self.raw.read().select("raw_id").union(self.scores.read().select("raw_id"))

@@ -1,13 +1,12 @@
 """Storing and scoring articles as they arrive, each exactly once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from session_signals.config import STUDY_WINDOW, StudyWindow
 from session_signals.models.catalog import Model
 from session_signals.operators.relevance import KeywordGate
-from session_signals.operators.scoring import ARTICLE_COLUMNS, unscored
+from session_signals.operators.scoring import ARTICLE_COLUMNS, scores_near, unscored
 from session_signals.plans.ingest import files_held, numbered_articles
 from session_signals.plans.scoring import append_scores
 from session_signals.sources.feeds import files_of
@@ -39,15 +38,8 @@ def store_batch(delivered: DataFrame, store: NewsStore, window: StudyWindow) ->
 
 
 def score_batch(articles: DataFrame, scores: ParquetTable, gate: KeywordGate, model: Model) -> None:
-    """Append scores for the batch's relevant articles that have none.
-
-    Only stored ids within the batch's own range are compared. New files get the highest ids, so
-    Parquet statistics skip nearly all of the score table.
-    """
-    lowest, highest = articles.agg(F.min("raw_id"), F.max("raw_id")).first()
-    if lowest is None:
-        return
-    nearby_scores = scores.read().where(F.col("raw_id").between(lowest, highest))
+    """Append scores for the batch's relevant articles that have none."""
+    nearby_scores = scores_near(articles, scores.read())
     tasks = articles.sparkSession.sparkContext.defaultParallelism
     relevant = articles.select(*ARTICLE_COLUMNS).where(gate.passes()).repartition(tasks, "raw_id")
     waiting = unscored(relevant.dropDuplicates(["raw_id"]), nearby_scores).persist()
@@ -79,7 +71,7 @@ def score_stream(
     model: Model,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the score table current from a stream of stored articles."""
+    """Keep the score table current from a stream such as ``NewsStore.stream_articles``."""
 
     def handle(batch: DataFrame, _: int) -> None:
         score_batch(batch, scores, gate, model)

@@ -65,13 +65,8 @@ def follow_scores(cells: ParquetTable, scores: ParquetTable, calendar: TradingCa
     Usually that appends the cells of the new commits. The cells are rebuilt if scores have been
     deleted since, and now and then to merge the pieces that the appends leave.
     """
-    commits = scores.commits()
-    folders = [commit.folder for commit in commits]
-    reached = cells.noted("scores_up_to")
-    if not folders or reached[-1:] == folders[-1:]:
-        return
-    if reached and reached[-1] in folders and len(reached) < _MAX_CELL_COMMITS:
-        write, due = cells.append, commits[folders.index(reached[-1]) + 1 :]
-    else:
-        write, due = cells.replace, commits
-    write(session_cells(scores.read_commits(due), calendar), scores_up_to=folders[-1])
+    write, due = cells.append, scores.commits_after(cells.last_noted("scores_up_to"))
+    if due is None or len(cells.commits()) >= _MAX_CELL_COMMITS:
+        write, due = cells.replace, scores.commits()
+    if due:
+        write(session_cells(scores.read_commits(due), calendar), scores_up_to=due[-1].folder)

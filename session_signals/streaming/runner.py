@@ -39,4 +39,4 @@ def is_replay(state: ParquetTable, batch_id: int) -> bool:
 
     Batch 0 never is: it starts the state afresh, as it must if the checkpoint has been reset.
     """
-    return batch_id > 0 and state.noted("batch")[-1:] == [batch_id]
+    return batch_id > 0 and state.last_noted("batch") == batch_id

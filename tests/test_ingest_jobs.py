@@ -15,7 +15,7 @@ from session_signals.plans.maintenance import (
     merge_feeds,
     readmit_quarantined,
 )
-from session_signals.plans.scoring import score_backlog
+from session_signals.plans.scoring import score_store
 from session_signals.schemas import LONG, STRING, schema
 from session_signals.sources.store import NewsStore
 from tests.helpers import (
@@ -121,13 +121,13 @@ def test_a_load_finishes_if_its_remaining_files_were_withdrawn(store, feeds, fee
 def test_a_reload_keeps_ids_and_scores_of_unchanged_files_only(spark, store, feeds, feed_dir):
     counting = CountingModel(spark)
     load_feeds(store, feeds)
-    score_backlog(store.raw.read(), store.scores, KeywordGate(), counting.model)
+    score_store(store, KeywordGate(), counting.model)
     unchanged = {raw_id: text for raw_id, text in stored(store).items() if text != "twin"}
 
     write_parquet(feed_dir / "0.parquet", [feed_row("new")], schemas.FEED)
     write_parquet(feed_dir / "1.parquet", [feed_row("reissued")], schemas.FEED)
     assert load_feeds(store, feeds).rows_stored == 5
-    score_backlog(store.raw.read(), store.scores, KeywordGate(), counting.model)
+    score_store(store, KeywordGate(), counting.model)
 
     assert unchanged.items() <= stored(store).items()
     scored_ids = [raw_id for (raw_id,) in rows_of(store.scores.read(), "raw_id")]
@@ -216,7 +216,7 @@ def test_a_partly_loaded_table_is_not_merged_into(store, feeds):
 
 def test_a_backfill_touches_one_year_and_can_be_repeated(spark, store, feeds, tmp_path):
     load_feeds(store, feeds)
-    score_backlog(store.raw.read(), store.scores, KeywordGate(), CountingModel(spark).model)
+    score_store(store, KeywordGate(), CountingModel(spark).model)
     other_years = {raw_id: text for raw_id, text in stored(store).items() if text != "a"}
     other_files = set(store.raw.read(years=[2024]).inputFiles())
     rows = [

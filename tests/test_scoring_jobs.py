@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from session_signals import schemas
 from session_signals.config import NEWSPAPER_SUBSET
@@ -12,7 +13,7 @@ from session_signals.models.classifiers import TokenWeightClassifier
 from session_signals.operators.relevance import KeywordGate
 from session_signals.operators.scoring import classify
 from session_signals.plans.maintenance import repair_scores
-from session_signals.plans.scoring import score_backlog
+from session_signals.plans.scoring import score_backlog, score_store
 from session_signals.schemas import DOUBLE, STRING, schema
 from session_signals.sources.lookups import empty_frame, local_frame
 from tests.helpers import (
@@ -126,6 +127,24 @@ def test_a_crash_costs_one_chunk_at_most(spark, store, as_if_large):
     assert counting.texts == 60 - committed
 
 
+def test_a_routine_run_examines_only_what_may_have_changed(spark, store):
+    def add(*rows):
+        store.raw.append(raw_frame(spark, rows).withColumn("feed", F.lit("any")))
+
+    def examined(gate=GATE):
+        return score_store(store, gate, CountingModel(spark).model).raw_rows
+
+    add(raw_row(1, "a"), raw_row(2, "garden show", subset=NEWSPAPER_SUBSET))
+    assert (examined(), examined()) == (2, 0)
+    add(raw_row(3, "b"))
+    with crash_before_commit(store.scores):
+        examined()
+    assert (examined(), scored_ids(store)) == (1, [1, 3])
+    store.keep_scores(store.scores.read().where("raw_id = 3"))
+    assert (examined(), scored_ids(store)) == (3, [1, 3])
+    assert (examined(KeywordGate(("garden",))), scored_ids(store)) == (3, [1, 2, 3])
+
+
 def test_a_table_takes_the_scores_of_one_model_only(spark, store):
     raw = raw_frame(spark, [raw_row(1, "a"), raw_row(2, "b")])
     score_backlog(raw, store.scores, GATE, CountingModel(spark, "first").model)

@@ -1,6 +1,7 @@
 """The skew-proof building blocks give plain results and really spread a hot key."""
 
 import random
+import re
 from itertools import accumulate
 
 import pytest
@@ -49,7 +50,7 @@ def test_running_totals_match_a_plain_sum(spark, as_if_large):
 
 
 @pytest.mark.parametrize("batch_size", [1, 10_000])
-def test_components_of_chains_hubs_and_cycles(spark, as_if_large, batch_size):
+def test_components_of_chains_hubs_and_cycles(spark, as_if_large, capsys, batch_size):
     names = [f"n{number:03d}" for number in range(150)]
     random.Random(0).shuffle(names)
     chain, hub, ring = names[:70], names[70:140], names[140:]
@@ -60,9 +61,10 @@ def test_components_of_chains_hubs_and_cycles(spark, as_if_large, batch_size):
     ]
     edges = [(max(link), min(link)) for link in links * 2]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_size)}):
-        found = rows_of(
-            connected_components(local_frame(spark, edges, schema(child=STRING, parent=STRING)))
-        )
-    assert sorted(found) == sorted(
+        found = connected_components(local_frame(spark, edges, schema(child=STRING, parent=STRING)))
+    # The size estimate must stay real; if it compounded over the passes, long chains would hang.
+    found.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (Ki)?B", capsys.readouterr().out)
+    assert sorted(rows_of(found)) == sorted(
         (name, min(group)) for group in (chain, hub, ring) for name in group if name != min(group)
     )

@@ -111,6 +111,16 @@ def test_scoring_skips_scored_irrelevant_and_redelivered_articles(spark, store,
     assert counting.texts == 2
 
 
+def test_scoring_follows_the_store_through_a_reload(spark, store, feed):
+    counting = CountingModel(spark)
+    for text in ("gains", "losses"):
+        feed.land(feed_row(text))
+        load_feeds(store, {"forum": str(feed.folder)})
+        articles = store.stream_articles(files_per_batch=10)
+        score_stream(articles, store.scores, GATE, counting.model).awaitTermination()
+    assert store.scores.read().count() == counting.texts == 2
+
+
 @pytest.mark.parametrize("crashing", ["raw", "scores", "session_cells", "live_features"])
 def test_the_whole_flow_survives_a_crash_at_every_step(spark, store, feed, crashing):
     def run():
