@@ -18,6 +18,9 @@ class StudyWindow:
         if self.first_day > self.last_day:
             raise ValueError(f"the window starts on {self.first_day}, after {self.last_day}")
 
+    def __str__(self) -> str:
+        return f"{self.first_day}/{self.last_day}"
+
     @property
     def first_instant(self) -> datetime:
         return datetime.combine(self.first_day, time.min, UTC)

@@ -71,6 +71,7 @@ def ticker_shocks(
     ``surprise`` is the difference of the two means in standard errors, given that z has unit
     variance. Rows with fewer than ``min_articles`` in the ``lookback`` sessions are left out.
     """
+    # The study window bounds both the broadcast and the rows that one ticker can have.
     sessions = calendar.sessions(per_ticker.sparkSession, window.first_day, window.last_day)
     positions = sessions.withColumn("position", F.row_number().over(Window.orderBy("session")))
     preceding = Window.partitionBy("ticker").orderBy("position").rangeBetween(-lookback, -1)

@@ -90,6 +90,7 @@ def source_return_correlation(
         F.covar_samp("score_mean", "later_return") / (tone_std * return_std),
     )
     return (
+        # One row per session of the window and lead.
         tones.join(F.broadcast(returns), "session")
         .groupBy("source", "lead_sessions")
         .agg(F.count("*").alias("pair_count"), correlation.alias("correlation"))

@@ -71,7 +71,7 @@ def load_feeds(
     if not files and not append:
         raise FileNotFoundError(f"the feeds {dict(feeds)} have no files to replace the table with")
     numbers = store.file_numbers.of(files)
-    starts_over = not (append or _can_resume(store.raw, files))
+    starts_over = not (append or _can_resume(store.raw, files, window))
     if starts_over and store.raw.commits():
         log.info("the raw table has rows but no load to resume, so they are replaced")
     held = set() if starts_over else files_held(store.raw)
@@ -88,6 +88,7 @@ def load_feeds(
         write(
             with_raw_ids(accepted_articles(timed.rows), {file: numbers[file] for file in chunk}),
             files=[file.key for file in chunk],
+            window=str(window),
             load_pending=not append and position < len(chunks),
         )
         counts.update(timed.result())
@@ -105,10 +106,14 @@ def load_is_pending(raw: ParquetTable) -> bool:
     return bool(raw.last_noted("load_pending"))
 
 
-def _can_resume(raw: ParquetTable, files: list[FeedFile]) -> bool:
-    """Saved progress counts only if its rows are still stored and its files are unchanged."""
-    delivered = {file.key for file in files}
-    return load_is_pending(raw) and files_held(raw) <= delivered and raw.is_intact()
+def _can_resume(raw: ParquetTable, files: list[FeedFile], window: StudyWindow) -> bool:
+    """Saved progress counts only if its rows are still stored and would be the same today."""
+    return (
+        load_is_pending(raw)
+        and raw.last_noted("window") == str(window)
+        and files_held(raw) <= {file.key for file in files}
+        and raw.is_intact()
+    )
 
 
 def drop_orphan_scores(store: NewsStore) -> None:

@@ -125,7 +125,7 @@ def readmit_quarantined(store: NewsStore, window: StudyWindow = STUDY_WINDOW) ->
 def compact_store(store: NewsStore, year: int) -> None:
     """Rewrite one year's articles and the scores, which frequent appends leave in small files.
 
-    Rows are ordered by id, so that Parquet statistics narrow a search for ids down to few files.
+    Each file gets a range of ids, so that Parquet statistics narrow a search down to few files.
     """
     store.raw.replace_years(store.raw.read(years=[year]).repartitionByRange("raw_id"), [year])
     store.keep_scores(store.scores.read().orderBy("raw_id"))

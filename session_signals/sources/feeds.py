@@ -97,6 +97,7 @@ def files_of(delivered: DataFrame) -> list[FeedFile]:
 
 
 def _checked(listing: DataFrame) -> list[FeedFile]:
+    """Collects one row per file, which is no more than Spark holds to plan any scan of them."""
     files = sorted(FeedFile(*row) for row in listing.collect())
     if len({file.file_path for file in files}) < len(files):
         raise ValueError("the feeds overlap: a file may belong to one feed only")

@@ -111,6 +111,12 @@ def test_a_load_starts_over_if_a_committed_file_has_changed(store, feeds, feed_d
     assert texts(store) == ["a", "b", "c", "reissued"]
 
 
+def test_a_load_starts_over_if_the_window_has_changed(store, feeds):
+    load_feeds(store, feeds, files_per_chunk=1, max_chunks=1)
+    load_feeds(store, feeds, window=StudyWindow(date(2000, 1, 1), date(2025, 12, 31)))
+    assert texts(store) == sorted([*TEXTS, "too old"])
+
+
 def test_a_load_finishes_if_its_remaining_files_were_withdrawn(store, feeds, feed_dir):
     load_feeds(store, feeds, files_per_chunk=2, max_chunks=1)
     (feed_dir / "day=3" / "3.parquet").unlink()
