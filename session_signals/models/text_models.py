@@ -81,7 +81,7 @@ def learn_relevance_gate(
     model_path: str,
     holdout_start: datetime = HOLDOUT_START,
 ) -> DataFrame:
-    """Learn ``is_finance`` from earlier verdicts, and judge the gated subset's later articles."""
+    """Learn ``is_finance`` from earlier verdicts, and sort the gated subset's later articles."""
     verdicts = verdicts.select("raw_id", "is_finance").dropna()
     is_earlier = F.col("event_time_utc") < holdout_start
     label = F.col("is_finance").cast("long").alias("label")

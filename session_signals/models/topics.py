@@ -58,7 +58,7 @@ def _heaviest_terms(centre: np.ndarray, words: list[str]) -> str:
 def with_topics(articles: DataFrame, topic_count: int = 12, seed: int = 0) -> DataFrame:
     """Replace ``text`` by a ``topic`` number and the ``topic_terms`` that describe it.
 
-    Topics are k-means clusters of unit-length TF-IDF vectors, which suits texts as short as a
+    Topics are spherical k-means clusters of TF-IDF vectors, which suits texts as short as a
     headline better than a mixture of topics per text. Topic 0 is the largest. An article without
     any word of the vocabulary gets ``NO_TOPIC``.
     """
@@ -75,7 +75,8 @@ def with_topics(articles: DataFrame, topic_count: int = 12, seed: int = 0) -> Da
     vectors = materialize(_unit_tf_idf(worded, vocabulary))
     has_words = F.size(F.unwrap_udt("features")["values"]) > 0
 
-    model = KMeans(k=topic_count, seed=seed, maxIter=_MAX_ITERATIONS).fit(vectors.where(has_words))
+    k_means = KMeans(k=topic_count, seed=seed, maxIter=_MAX_ITERATIONS, distanceMeasure="cosine")
+    model = k_means.fit(vectors.where(has_words))
     terms = [_heaviest_terms(centre, list(vocabulary)) for centre in model.clusterCenters()]
     by_size = np.argsort(np.argsort(-np.array(model.summary.clusterSizes), kind="stable"))
     clustered = model.transform(vectors.where(has_words)).select(
