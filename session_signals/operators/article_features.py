@@ -33,11 +33,7 @@ def session_z_scores(
     scores: DataFrame, calendar: TradingCalendar, window: StudyWindow = STUDY_WINDOW
 ) -> DataFrame:
     """The scores of the window's sessions, with ``session`` and ``sent_z``."""
-    return (
-        with_z_scores(scores)
-        .withColumn("session", evaluated_once(calendar.session()))
-        .where(window.holds("session"))
-    )
+    return assign_sessions(with_z_scores(scores), calendar).where(window.holds("session"))
 
 
 def ticker_features(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from session_signals.config import STUDY_WINDOW, SUBSET_LABELS, StudyWindow
 from session_signals.functions.calendar import TradingCalendar
+from session_signals.functions.evaluation import evaluated_once
 from session_signals.functions.labels import usable_score
 from session_signals.functions.times import MICROS_PER_DAY
 from session_signals.operators.normalization import (
@@ -40,7 +41,7 @@ def assign_sessions(rows: DataFrame, calendar: TradingCalendar) -> DataFrame:
     return (
         timed(rows)
         .withColumn("cutoff_day", calendar.cutoff_day("event_time_utc"))
-        .withColumn("session", calendar.session_from(F.col("cutoff_day")))
+        .withColumn("session", evaluated_once(calendar.session_from(F.col("cutoff_day"))))
     )
 
 

@@ -3,9 +3,10 @@
 import logging
 import math
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,7 +112,7 @@ def score_backlog(
         backlog = _backlog_articles(raw, nearby, gate, waiting_ids)
         with _chunks(backlog, waiting, chunk_count) as chunks:
             started = time.monotonic()
-            for done, chunk in enumerate(chunks[:max_chunks], start=1):
+            for done, chunk in enumerate(islice(chunks, max_chunks), start=1):
                 note = final_note if final_note and done == chunk_count else {}
                 balanced = chunk.repartition(tasks, "raw_id")
                 commits.append(append_scores(balanced, scores, model, **note))
@@ -141,7 +142,7 @@ def _backlog_articles(
 
 
 @contextmanager
-def _chunks(rows: DataFrame, row_count: int, chunk_count: int) -> Iterator[list[DataFrame]]:
+def _chunks(rows: DataFrame, row_count: int, chunk_count: int) -> Iterator[Iterable[DataFrame]]:
     """The rows in parts. They are set aside first, so that no part scans the raw table again."""
     if chunk_count == 1:
         yield [rows]
@@ -153,4 +154,4 @@ def _chunks(rows: DataFrame, row_count: int, chunk_count: int) -> Iterator[list[
         rows.write.option("maxRecordsPerFile", row_count // chunk_count).parquet(folder)
         parts = [f"{folder}/{name}" for name in files.names(folder)]
         reader = spark.read.schema(rows.schema)
-        yield [reader.parquet(*parts[start::chunk_count]) for start in range(chunk_count)]
+        yield (reader.parquet(*parts[start::chunk_count]) for start in range(chunk_count))

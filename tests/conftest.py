@@ -2,18 +2,21 @@ import os
 
 import pytest
 
-from session_signals.operators.skew import BROADCAST_LIMIT_SETTING
 from session_signals.session import build_session
 from session_signals.sources.store import NewsStore
-from tests.helpers import settings
+from tests.helpers import AS_IF_LARGE, FAR_ZONE, settings
 from tests.odd_tables import write_odd_tables
 
+TEST_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    )
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -23,6 +26,11 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample_tables(data_dir):
+    return f"{data_dir}/sf0.01"
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
@@ -34,23 +42,17 @@ def empty_tables(tmp_path_factory):
 
 
 @pytest.fixture
-def far_zone(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
-        yield
+def store(spark, tmp_path):
+    return NewsStore(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture
-def store(spark, tmp_path):
-    return NewsStore(spark, str(tmp_path / "store"))
+def far_zone(spark):
+    with settings(spark, FAR_ZONE):
+        yield
 
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small inputs take the paths of large ones: many partitions and no broadcast by size."""
-    large = {
-        BROADCAST_LIMIT_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -15,11 +15,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from session_signals import schemas
 from session_signals.models.catalog import Model
+from session_signals.operators.skew import BROADCAST_LIMIT_SETTING
 from session_signals.sources.lookups import local_frame
 
 TOLERANCE = 1e-7
 NAN = float("nan")
 
+# Makes small inputs take the paths of large ones: many partitions and no broadcast by size.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+FAR_ZONE = {"spark.sql.session.timeZone": "Pacific/Apia"}
+
 
 def utc(text):
     return text and datetime.fromisoformat(text).replace(tzinfo=UTC)

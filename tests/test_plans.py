@@ -6,7 +6,7 @@ import pytest
 
 from session_signals.operators.features import daily_features
 from session_signals.operators.ingest import accepted_articles, with_event_times
-from session_signals.queries import coverage, features, relevance, scoring, upkeep
+from session_signals.queries import coverage, features, market, relevance, scoring, upkeep
 from session_signals.queries.tables import Tables
 from tests.helpers import settings
 
@@ -47,6 +47,13 @@ def test_daily_features_need_one_narrow_scan_and_no_join(spark, odd_tables, expl
     assert "Join" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "query", [features.subset_daily_sentiment, market.source_return_correlation]
+)
+def test_no_filter_holds_copies_of_the_session_expression(spark, odd_tables, explain, query):
+    assert "from_utc_timestamp" not in "".join(steps(explain(query(spark, odd_tables)), "Filter"))
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from session_signals.queries import (
@@ -20,7 +22,7 @@ from session_signals.queries import (
     upkeep,
     upkeep_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, FAR_ZONE, assert_matches_sql, settings
 
 MODULES = [
     (ingest, ingest_sql),
@@ -52,24 +54,28 @@ NEED_SCORES = {
     upkeep.update_daily_sentiment,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
 
-@each_query
-def test_on_sample_tables(spark, data_dir, query):
-    folder = f"{data_dir}/sf0.01"
-    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+@pytest.fixture(scope="module", params=["sample_tables", "odd_tables", "empty_tables"])
+def outcomes(request, spark):
+    """Checks the selected queries side by side, because one small query leaves most cores idle."""
+    tables = request.param
+    folder = request.getfixturevalue(tables)
 
+    def check(query):
+        if tables == "empty_tables" and query in NEED_SCORES:
+            with pytest.raises(ValueError, match="no score has an event time"):
+                query(spark, folder)
+        else:
+            assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
-@each_query
-def test_on_odd_tables(spark, odd_tables, as_if_large, far_zone, query):
-    assert_matches_sql(query(spark, odd_tables), STATEMENTS[query], odd_tables)
+    items = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in items)
+    selected = [case["query"] for case in cases if case["outcomes"] == tables]
+    conditions = AS_IF_LARGE | FAR_ZONE if tables == "odd_tables" else {}
+    with settings(spark, conditions), ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(check, query) for query in selected}
 
 
-@each_query
-def test_on_empty_tables(spark, empty_tables, query):
-    if query in NEED_SCORES:
-        with pytest.raises(ValueError, match="no score has an event time"):
-            query(spark, empty_tables)
-    else:
-        assert_matches_sql(query(spark, empty_tables), STATEMENTS[query], empty_tables)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(outcomes, query):
+    outcomes[query].result()
