@@ -7,6 +7,8 @@ Arrow also does the lower-casing, which maps each character to exactly one.
 
 import string
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched
 
 import ahocorasick
 import pyarrow as pa
@@ -16,6 +18,9 @@ from pyspark.sql import functions as F
 
 _WORD_CHARACTERS = string.ascii_lowercase + string.digits
 
+# With many more, the automaton outgrows its memory budget and runs hundreds of times slower.
+_KEYWORDS_PER_PATTERN = 250
+
 
 def contains_any(text: Column, keywords: Sequence[str], at_word_start: bool = False) -> Column:
     """Whether the text contains a keyword, ignoring the text's case. False for null text.
@@ -26,11 +31,14 @@ def contains_any(text: Column, keywords: Sequence[str], at_word_start: bool = Fa
         return F.lit(False)
     literals = ("".join(rf"\x{{{ord(char):x}}}" for char in keyword) for keyword in keywords)
     start = f"(?:^|[^{_WORD_CHARACTERS}])" if at_word_start else ""
-    pattern = f"{start}(?:{'|'.join(literals)})"
+    groups = batched(literals, _KEYWORDS_PER_PATTERN)
+    patterns = [f"{start}(?:{'|'.join(group)})" for group in groups]
 
     @F.arrow_udf("boolean")
     def has_keyword(texts: pa.Array) -> pa.Array:
-        return pc.match_substring_regex(pc.utf8_lower(texts), pattern).fill_null(False)
+        lowered = pc.utf8_lower(texts)
+        matches = (pc.match_substring_regex(lowered, pattern) for pattern in patterns)
+        return reduce(pc.or_, matches).fill_null(False)
 
     return has_keyword(text)
 

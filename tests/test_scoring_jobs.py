@@ -52,6 +52,13 @@ def test_a_gate_without_keywords_drops_the_whole_gated_subset(spark):
     assert rows_of(raw.where(KeywordGate(()).passes()), "raw_id") == [(2,)]
 
 
+def test_every_keyword_of_a_long_list_counts(spark):
+    gate = KeywordGate(tuple(f"<{number}>" for number in range(1000)))
+    rows = [raw_row(n, f"a <{n}> b", subset=NEWSPAPER_SUBSET) for n in range(1100)]
+    kept = rows_of(raw_frame(spark, rows).where(gate.passes()), "raw_id")
+    assert sorted(kept) == [(n,) for n in range(1000)]
+
+
 def test_signed_scores(spark):
     expected = (
         dict.fromkeys(["positive", "POS", "neg_pos"], 0.9)
