@@ -4,7 +4,7 @@ This is the alternating large-star and small-star method of Kiveris et al., "Con
 in MapReduce and Beyond" (2014), whose passes grow with the logarithm of a chain's length. Before
 each pass, every task flattens the batches of edges that it holds anyway, which saves most passes.
 
-An edge points from ``child`` to the smaller ``parent``. Nodes are strings.
+An edge points from ``child`` to the smaller ``parent``. Nodes are strings or integers.
 """
 
 from collections.abc import Iterator
@@ -50,7 +50,7 @@ def _flatten_batches(edges: DataFrame) -> DataFrame:
 
     # Sorting makes a retried task form the same batches, and so the same edges, as the lost one.
     in_order = edges.select("child", "parent").sortWithinPartitions("parent", "child")
-    return in_order.mapInArrow(flatten, "child string, parent string")
+    return in_order.mapInArrow(flatten, in_order.schema)
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
