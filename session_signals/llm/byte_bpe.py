@@ -121,7 +121,7 @@ class _Codec:
         ids = lists.flatten().fill_null(-1).to_numpy()
         tokens = self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
 
 def _codec(ranks_path: str) -> _Codec:
