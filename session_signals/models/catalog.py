@@ -38,7 +38,9 @@ class Model:
     rows_per_task: int = _NETWORK_ROWS_PER_TASK
 
 
-def token_weight_model(weights: DataFrame, name: str, max_tokens: int = MAX_TOKENS) -> Model:
+def token_weight_model(
+    weights: DataFrame, name: str, max_tokens: int = MAX_TOKENS, batch_size: int | None = None
+) -> Model:
     """The model that a table of per-token class weights holds under this name."""
 
     @cache
@@ -47,16 +49,21 @@ def token_weight_model(weights: DataFrame, name: str, max_tokens: int = MAX_TOKE
         rows = collect_bounded(own, MAX_VOCABULARY, f"tokens in model {name}")
         if not rows:
             raise ValueError(f"the weights table has no model named {name}")
-        return TokenWeightClassifier({row[0]: row[1:] for row in rows}, CLASSES, max_tokens)
+        by_token = {row[0]: row[1:] for row in rows}
+        return TokenWeightClassifier(by_token, CLASSES, max_tokens, batch_size)
 
     return Model(name, load, _LINEAR_ROWS_PER_TASK)
 
 
-def transformer_model(name: str = FINANCIAL_TRANSFORMER, max_tokens: int = MAX_TOKENS) -> Model:
+def transformer_model(
+    name: str = FINANCIAL_TRANSFORMER, max_tokens: int = MAX_TOKENS, batch_size: int | None = None
+) -> Model:
     """A pretrained transformer, by hub name or by a folder that all executors can read."""
-    return Model(name, lambda: TransformerClassifier(name, max_tokens))
+    return Model(name, lambda: TransformerClassifier(name, max_tokens, batch_size))
 
 
-def onnx_model(folder: str, name: str, max_tokens: int = MAX_TOKENS) -> Model:
+def onnx_model(
+    folder: str, name: str, max_tokens: int = MAX_TOKENS, batch_size: int | None = None
+) -> Model:
     """A transformer exported to ONNX, in a folder that all executors can read."""
-    return Model(name, lambda: OnnxClassifier(folder, max_tokens))
+    return Model(name, lambda: OnnxClassifier(folder, max_tokens, batch_size))

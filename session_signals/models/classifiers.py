@@ -1,7 +1,7 @@
 """The classifiers that run inside Spark tasks. Each maps texts to labels and confidences.
 
-The two transformer runtimes load their network on a task's first batch, so only the executors
-need the runtime's packages and the model's files.
+The two transformer runtimes load their network once per Python worker, on its first batch, so only
+the executors need the runtime's packages and the model's files.
 """
 
 import json
@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 
+from session_signals.workers import per_process
+
 # The classes travel inside the task, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -61,8 +63,13 @@ class TokenWeightClassifier:
     """
 
     def __init__(
-        self, weights: Mapping[str, Sequence[float]], classes: Sequence[str], max_tokens: int
+        self,
+        weights: Mapping[str, Sequence[float]],
+        classes: Sequence[str],
+        max_tokens: int,
+        batch_size: int | None = None,
     ) -> None:
+        self._batch_size = batch_size
         self._classes = tuple(classes)
         self._max_tokens = max_tokens
         self._vocabulary = pa.array(list(weights), pa.large_string())
@@ -70,6 +77,11 @@ class TokenWeightClassifier:
         self._weights = np.array([*weights.values(), [0.0] * len(classes)])
 
     def __call__(self, texts: list[str]) -> Answers:
+        if self._batch_size is None:
+            return self._predict(texts)
+        return _in_batches(lambda batch: zip(*self._predict(batch)), texts, self._batch_size)
+
+    def _predict(self, texts: list[str]) -> Answers:
         spaced = [(b"[CLS] " + text.encode().translate(_TO_TOKENS)).rstrip() for text in texts]
         all_tokens = pc.ascii_split_whitespace(pa.array(spaced, pa.large_string()))
         tokens = pc.list_slice(all_tokens, 0, self._max_tokens)
@@ -82,8 +94,9 @@ class TokenWeightClassifier:
 class TransformerClassifier:
     """A pretrained network run by ``transformers`` and ``torch``, by hub name or folder."""
 
-    def __init__(self, model: str, max_tokens: int) -> None:
+    def __init__(self, model: str, max_tokens: int, batch_size: int | None = None) -> None:
         self._model = model
+        self._batch_size = batch_size
         self._max_tokens = max_tokens
 
     @cached_property
@@ -98,7 +111,9 @@ class TransformerClassifier:
     def _network(self):
         import transformers
 
-        return transformers.pipeline("text-classification", model=self._model, device=self._device)
+        options = {"model": self._model, "device": self._device}
+        key = "transformers pipeline", self._model, self._device
+        return per_process(key, lambda: transformers.pipeline("text-classification", **options))
 
     def _predict(self, texts: list[str]) -> Iterable[tuple[str, float]]:
         answers = self._network(
@@ -108,7 +123,7 @@ class TransformerClassifier:
 
     def __call__(self, texts: list[str]) -> Answers:
         size = CPU_BATCH if self._device == "cpu" else ACCELERATOR_BATCH
-        return _in_batches(self._predict, texts, size)
+        return _in_batches(self._predict, texts, self._batch_size or size)
 
 
 class OnnxClassifier:
@@ -116,8 +131,9 @@ class OnnxClassifier:
 
     _CUDA = "CUDAExecutionProvider"
 
-    def __init__(self, folder: str, max_tokens: int) -> None:
+    def __init__(self, folder: str, max_tokens: int, batch_size: int | None = None) -> None:
         self._folder = folder
+        self._batch_size = batch_size
         self._max_tokens = max_tokens
 
     @cached_property
@@ -136,6 +152,9 @@ class OnnxClassifier:
 
     @cached_property
     def _network(self):
+        return per_process(("onnx session", self._folder, _assigned_gpu()), self._load_network)
+
+    def _load_network(self):
         import onnxruntime
 
         task, options = TaskContext.get(), onnxruntime.SessionOptions()
@@ -158,4 +177,4 @@ class OnnxClassifier:
 
     def __call__(self, texts: list[str]) -> Answers:
         size = ACCELERATOR_BATCH if self._CUDA in self._network.get_providers() else CPU_BATCH
-        return _in_batches(self._predict, texts, size)
+        return _in_batches(self._predict, texts, self._batch_size or size)

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from session_signals.models.catalog import onnx_model, transformer_model
@@ -127,3 +128,9 @@ def test_the_torch_runtime_loads_once_and_batches(monkeypatch, gpus, mps, device
     assert classifier(texts) == ([text.upper() for text in texts], list(map(len, texts)))
     assert loads == [("text-classification", {"model": "some/model", "device": device})]
     assert calls == [{"batch_size": n, "truncation": True, "max_length": 256} for n in batch_sizes]
+
+
+def test_the_tasks_of_a_worker_share_one_network(exported_model):
+    shipped = cloudpickle.dumps(exported_model.load())
+    first, second = cloudpickle.loads(shipped), cloudpickle.loads(shipped)
+    assert first is not second and first._network is second._network
