@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from session_signals import schemas
-from session_signals.config import STUDY_WINDOW, StudyWindow
+from session_signals.config import CLEANING, MAX_TOKENS, STUDY_WINDOW, Cleaning, StudyWindow
 from session_signals.functions.calendar import TradingCalendar
 from session_signals.models.catalog import (
     FINANCIAL_TRANSFORMER,
@@ -46,9 +46,8 @@ class Commands:
     def ingest(self) -> None:
         """Load feeds into the raw table, or go on with an interrupted load."""
         options = self._options
-        load_feeds(
-            self._store, self._feeds(), options.append, self._window(), options.files_per_chunk
-        )
+        chunk_size = options.files_per_chunk, options.rows_per_chunk
+        load_feeds(self._store, self._feeds(), options.append, *self._rules(), *chunk_size)
 
     def score(self) -> None:
         """Score the relevant articles that have no score yet."""
@@ -67,12 +66,12 @@ class Commands:
     def run(self) -> None:
         """Ingest, score and export the features."""
         settings = (self._gate(), self._model(), self._calendar())
-        run_all_stages(self._store, self._feeds(), *settings, self._options.append, self._window())
+        run_all_stages(self._store, self._feeds(), *settings, self._options.append, *self._rules())
 
     def stream(self) -> None:
         """Follow the feed folders and keep articles, scores and features current."""
         delivered = stream_feeds(self._spark, self._feeds(), self._options.files_per_batch)
-        settings = (self._gate(), self._model(), self._calendar(), self._window())
+        settings = (self._gate(), self._model(), self._calendar(), *self._rules())
         feeds_to_features_stream(
             delivered, self._store, *settings, self._options.interval
         ).awaitTermination()
@@ -83,22 +82,24 @@ class Commands:
 
     def readmit(self) -> None:
         """Load quarantined rows by their publication time, or under a wider window."""
-        readmit_quarantined(self._store, self._window())
+        readmit_quarantined(self._store, *self._rules())
 
     def merge(self) -> None:
         """Insert only those articles of an overlapping delivery that the raw table lacks."""
-        merge_feeds(self._store, self._feeds(), self._window())
+        merge_feeds(self._store, self._feeds(), *self._rules())
 
     def backfill(self) -> None:
         """Replace one year's articles by a reissued delivery and drop their old scores."""
-        backfill_year(self._store, self._feeds(), self._options.year, self._window())
+        if self._options.year is None:
+            raise SystemExit("a backfill needs --year")
+        backfill_year(self._store, self._feeds(), self._options.year, *self._rules())
 
     def repair(self) -> None:
         """Delete orphaned scores, rescore broken ones and add the missing ones."""
         repair_scores(self._store, self._gate(), self._model())
 
     def compact(self) -> None:
-        """Rewrite one year's articles and the score table into fewer files."""
+        """Rewrite all articles and scores, or one year's, into few files ordered by time."""
         compact_store(self._store, self._options.year)
 
     def adopt(self) -> None:
@@ -123,24 +124,26 @@ class Commands:
     def _window(self) -> StudyWindow:
         return StudyWindow(self._options.first_day, self._options.last_day)
 
+    def _rules(self) -> tuple[StudyWindow, Cleaning]:
+        return self._window(), Cleaning(self._options.max_text_chars, self._options.publisher_keys)
+
     def _gate(self) -> KeywordGate:
         if path := self._options.keywords:
             return KeywordGate.from_keywords(self._read(path, schemas.KEYWORDS))
         return KeywordGate()
 
     def _calendar(self) -> TradingCalendar:
-        if path := self._options.closures:
-            return TradingCalendar.from_closures(self._read(path, schemas.CLOSURES))
-        window = self._window()
-        return TradingCalendar.nyse(window.first_day.year - 1, window.last_day.year + 1)
+        path = self._options.closures
+        closures = self._read(path, schemas.CLOSURES) if path else None
+        return TradingCalendar.for_window(self._window(), closures)
 
     def _model(self) -> Model:
-        name = self._options.model
+        name, limits = self._options.model, (self._options.max_tokens, self._options.batch_size)
         if path := self._options.weights:
-            return token_weight_model(self._read(path, schemas.WEIGHTS), name or "base")
+            return token_weight_model(self._read(path, schemas.WEIGHTS), name or "base", *limits)
         if folder := self._options.onnx:
-            return onnx_model(folder, name or FINANCIAL_TRANSFORMER)
-        return transformer_model(name or FINANCIAL_TRANSFORMER)
+            return onnx_model(folder, name or FINANCIAL_TRANSFORMER, *limits)
+        return transformer_model(name or FINANCIAL_TRANSFORMER, *limits)
 
 
 def _named_path(text: str) -> tuple[str, str]:
@@ -150,6 +153,12 @@ def _named_path(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError(f"expected a positive number, got {text}")
+    return int(text)
+
+
 _OPTIONS = {
     "--store": {"required": True, "help": "folder of the store, on any file system Spark reaches"},
     "--master": {"help": "Spark master; leave it out under spark-submit"},
@@ -171,14 +180,31 @@ _OPTIONS = {
         "help": "default: %(default)s",
     },
     "--append": {"action": "store_true", "help": "add to the raw table instead of replacing it"},
-    "--files-per-chunk": {"type": int, "default": FILES_PER_CHUNK, "help": "files per commit"},
+    "--files-per-chunk": {"type": _positive, "default": FILES_PER_CHUNK, "help": "per commit"},
+    "--rows-per-chunk": {"type": _positive, "help": "per commit; default: 500,000 for each core"},
+    "--max-text-chars": {
+        "type": _positive,
+        "default": CLEANING.max_text_chars,
+        "help": "where cleaned texts are cut; default: %(default)s",
+    },
+    "--publisher-keys": {
+        "type": lambda text: tuple(text.split(",")),
+        "default": ",".join(CLEANING.publisher_members),
+        "help": "metadata members that name the publisher, in order; default: %(default)s",
+    },
+    "--max-tokens": {
+        "type": _positive,
+        "default": MAX_TOKENS,
+        "help": "tokens of a text that the model reads; default: %(default)s",
+    },
+    "--batch-size": {"type": _positive, "help": "texts per model call; default: by the device"},
     "--keywords": {"help": "Parquet table of gate keywords; default: the built-in list"},
     "--closures": {"help": "Parquet table of exchange closures; default: the NYSE's holiday rules"},
     "--weights": {"help": "Parquet table of token weights; default: use a pretrained transformer"},
     "--onnx": {"help": "folder with an ONNX export of the transformer, to run without torch"},
     "--model": {"help": "model in the weights table, or the transformer's hub name or folder"},
     "--output": {"help": "CSV file to replace; default: a file in the store"},
-    "--year": {"required": True, "type": int, "help": "a UTC year"},
+    "--year": {"type": int, "help": "a UTC year"},
     "--files-per-batch": {"type": int, "default": 1_000, "help": "files per feed and batch"},
     "--interval": {"help": "such as '1 minute'; default: work off what has landed, then stop"},
     "--raw": {"help": "existing table of articles"},
@@ -186,18 +212,19 @@ _OPTIONS = {
 }
 
 _WINDOW = ("--first-day", "--last-day")
-_DELIVERY = ("--feed", *_WINDOW)
-_SCORING = ("--keywords", "--weights", "--onnx", "--model")
+_RULES = (*_WINDOW, "--max-text-chars", "--publisher-keys")
+_DELIVERY = ("--feed", *_RULES)
+_SCORING = ("--keywords", "--weights", "--onnx", "--model", "--max-tokens", "--batch-size")
 
 _COMMAND_OPTIONS: dict[Callable[[Commands], None], tuple[str, ...]] = {
-    Commands.ingest: (*_DELIVERY, "--append", "--files-per-chunk"),
+    Commands.ingest: (*_DELIVERY, "--append", "--files-per-chunk", "--rows-per-chunk"),
     Commands.score: _SCORING,
     Commands.features: (*_WINDOW, "--closures", "--output"),
     Commands.coverage: ("--keywords", "--output"),
     Commands.run: (*_DELIVERY, "--append", *_SCORING, "--closures"),
     Commands.stream: (*_DELIVERY, *_SCORING, "--closures", "--files-per-batch", "--interval"),
-    Commands.quarantine: _DELIVERY,
-    Commands.readmit: _WINDOW,
+    Commands.quarantine: ("--feed", *_WINDOW),
+    Commands.readmit: _RULES,
     Commands.merge: _DELIVERY,
     Commands.backfill: (*_DELIVERY, "--year"),
     Commands.repair: _SCORING,

@@ -61,6 +61,26 @@ PUBLISHER_MEMBERS = (
 MAX_TEXT_CHARS = 4_000
 MAX_TOKENS = 256
 
+
+@dataclass(frozen=True)
+class Cleaning:
+    """How an accepted feed row becomes an article: its text cap, and who names its publisher."""
+
+    max_text_chars: int = MAX_TEXT_CHARS
+    publisher_members: tuple[str, ...] = PUBLISHER_MEMBERS
+
+    def __post_init__(self) -> None:
+        if self.max_text_chars < 1:
+            raise ValueError("the text cap must be positive")
+
+    @property
+    def source_members(self) -> tuple[str, ...]:
+        """The publisher members, and after them the feed's own name."""
+        return (*self.publisher_members, "dataset")
+
+
+CLEANING = Cleaning()
+
 # Literal substrings that make a newspaper article relevant. A trailing space is part of the term.
 FINANCE_KEYWORDS = (
     "stock", "market", "s&p", "s.p.", "spy", "nasdaq", "dow jones", "nyse", "wall street",

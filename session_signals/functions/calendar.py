@@ -9,7 +9,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from session_signals.functions.holidays import nyse_early_closes, nyse_holidays
+from session_signals.config import StudyWindow
+from session_signals.functions.holidays import FIRST_KNOWN_YEAR, nyse_early_closes, nyse_holidays
 from session_signals.functions.times import SECONDS_PER_DAY, epoch_day
 from session_signals.sources.lookups import collect_bounded
 
@@ -66,6 +67,23 @@ class TradingCalendar:
             early_closes=frozenset(day for year in years for day in nyse_early_closes(year)),
         )
 
+    @classmethod
+    def for_window(cls, window: StudyWindow, closures: DataFrame | None = None) -> Self:
+        """The calendar of the supplied closures, else the NYSE's. It must know the whole window.
+
+        A table is taken to know the years from its first closure to its last.
+        """
+        first, last = window.first_day.year, window.last_day.year
+        if closures is None:
+            if first < FIRST_KNOWN_YEAR:
+                raise ValueError(f"closures before {FIRST_KNOWN_YEAR} are unknown; supply a table")
+            return cls.nyse(first - 1, last + 1)
+        calendar = cls.from_closures(closures)
+        years = [day.year for day in calendar.holidays | calendar.early_closes]
+        if not years or first < min(years) or last > max(years):
+            raise ValueError(f"the table of closures does not cover the window {window}")
+        return calendar
+
     def step(self, day: date, sessions: int) -> date:
         """The session that many sessions after ``day``, or before it if negative."""
         direction = timedelta(days=1 if sessions > 0 else -1)

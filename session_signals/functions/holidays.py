@@ -5,7 +5,9 @@ from datetime import date, timedelta
 from dateutil.easter import easter
 from dateutil.relativedelta import FR, MO, SA, SU, TH, relativedelta
 
-# Closures that no rule predicts, from 2007 on: national days of mourning and a hurricane.
+FIRST_KNOWN_YEAR = 2007
+
+# Closures that no rule predicts, from that year on: national days of mourning and a hurricane.
 UNSCHEDULED_CLOSURES = (
     date(2007, 1, 2),
     date(2012, 10, 29),

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 CLASSES = ("positive", "negative", "neutral")
 
 
-def _by_tone(label: str, positive: object, negative: object, other: object) -> Column:
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _by_tone(label: Column | str, positive: object, negative: object, other: object) -> Column:
     """Models spell their labels differently, so a label is read by what it contains."""
-    spelling = F.col(label)
+    spelling = _column(label)
     return (
         F.when(spelling.rlike("(?i)pos"), positive)
         .when(spelling.rlike("(?i)neg"), negative)
@@ -16,7 +20,7 @@ def _by_tone(label: str, positive: object, negative: object, other: object) -> C
     )
 
 
-def label_class(label: str) -> Column:
+def label_class(label: Column | str) -> Column:
     """positive, negative or neutral. Null and unrecognised labels are neutral."""
     return _by_tone(label, *CLASSES)
 
@@ -26,9 +30,9 @@ def label_sign(label: str) -> Column:
     return _by_tone(label, 1, -1, 0)
 
 
-def signed_score(label: str, confidence: str) -> Column:
+def signed_score(label: Column | str, confidence: Column | str) -> Column:
     """The confidence for a positive label, its negation for a negative one, else 0."""
-    return _by_tone(label, F.col(confidence), -F.col(confidence), 0.0)
+    return _by_tone(label, _column(confidence), -_column(confidence), 0.0)
 
 
 def usable_score() -> Column:

@@ -4,21 +4,23 @@ Members are parsed as variants because their JSON type matters: ``{"publisher":
 publisher, but ``{"publisher": "7"}`` does.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, VariantType
 
-from session_signals.config import PUBLISHER_MEMBERS
+from session_signals.config import CLEANING
 from session_signals.functions.evaluation import evaluated_once
 from session_signals.functions.text import stripped
 from session_signals.schemas import STRING, schema
 
-SOURCE_MEMBERS = (*PUBLISHER_MEMBERS, "dataset")
+SOURCE_MEMBERS = CLEANING.source_members
 UNKNOWN = "unknown"
 
-_END_MARK = "end_of_document"
+# A random name, so that no input can bring its own end mark.
+_END_MARK = f"end_{secrets.token_hex(8)}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 _EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
@@ -28,8 +30,11 @@ def with_metadata(rows: DataFrame, members: Sequence[str] | None = None) -> Data
 
     It is null unless ``extra_fields`` is exactly one JSON object. Bare NaN and Infinity are
     allowed. Of repeated members the struct holds the last, and the map holds all, in order.
+
+    This turns ``spark.sql.variant.allowDuplicateKeys`` on in the session and leaves it on, because
+    Spark reads it only when the query runs. Without it, one repeated name in a nested object would
+    make the whole record unreadable.
     """
-    # Without this, one repeated name in a nested object would make the whole record unreadable.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if members is None:
         shape = MapType(STRING, VariantType())
@@ -38,7 +43,8 @@ def with_metadata(rows: DataFrame, members: Sequence[str] | None = None) -> Data
     envelope_shape = schema(values=ArrayType(shape), corrupt=STRING)
     envelope = F.from_json(_enveloped(F.col("extra_fields")), envelope_shape, _STRICT_JSON)
     document, end = (F.get("metadata.values", position) for position in (0, 1))
-    is_whole = F.col("metadata.corrupt").isNull() & end[_END_MARK].isNotNull()
+    is_closed = (F.size("metadata.values") == 2) & end[_END_MARK].isNotNull()
+    is_whole = F.col("metadata.corrupt").isNull() & is_closed
     parsed = rows.withColumn("metadata", evaluated_once(envelope))
     return parsed.withColumn("metadata", F.when(is_whole, document))
 
@@ -59,7 +65,7 @@ def _enveloped(document: Column) -> Column:
 
 def member(name: str) -> Column:
     """A member of the struct that ``with_metadata`` added, null if absent."""
-    return F.col(f"metadata.{name}")
+    return F.col("metadata")[name]
 
 
 def json_string(value: Column) -> Column:
@@ -89,21 +95,21 @@ def names_in(members: Sequence[str]) -> Column:
     return F.transform(strings, lambda name: F.when(name != "", name))
 
 
-def with_sources(described: DataFrame) -> DataFrame:
-    """Add ``source``, ``source_key`` and ``subset`` to rows with the ``SOURCE_MEMBERS``.
+def with_sources(described: DataFrame, members: Sequence[str] = SOURCE_MEMBERS) -> DataFrame:
+    """Add ``source``, ``source_key`` and ``subset`` to rows whose metadata has these members.
 
     The source is the first name among those members, and its key is the member that gave it. The
     subset is the feed that the metadata names, whichever file the article came in.
     """
     source = F.get(F.array_compact("names"), 0)
-    key = F.get(F.lit(list(SOURCE_MEMBERS)), (F.array_position("names", source) - 1).cast("int"))
-    subset = F.get("names", SOURCE_MEMBERS.index("dataset"))
+    key = F.get(F.lit(list(members)), (F.array_position("names", source) - 1).cast("int"))
+    subset = F.get("names", members.index("dataset"))
     resolved = {
         "source": F.coalesce(source, F.lit(UNKNOWN)),
         "source_key": F.coalesce(key, F.lit("none")),
         "subset": F.coalesce(subset, F.lit(UNKNOWN)),
     }
-    named = described.withColumn("names", names_in(SOURCE_MEMBERS))
+    named = described.withColumn("names", names_in(members))
     return named.withColumns(resolved).drop("names")
 
 

@@ -2,11 +2,9 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from session_signals.functions.labels import usable_score
-from session_signals.operators.normalization import timed
 from session_signals.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 
 _SPAN = schema(source=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP, news_count=LONG)
@@ -14,37 +12,16 @@ RUNS = schema(_SPAN, score_count=LONG, score_sum=DOUBLE)
 BURSTS = schema(_SPAN, score_mean=DOUBLE)
 
 
-def _micros(gap: timedelta) -> int:
+def micros(gap: timedelta) -> int:
     return gap // timedelta(microseconds=1)
 
 
-def slot_runs(scores: DataFrame, gap: timedelta) -> DataFrame:
-    """One run per source and time slot as wide as the gap, whose rows always belong together.
-
-    This is a plain aggregate, and it leaves a source no more runs than its history has slots.
-    """
-    micros = F.unix_micros("event_time_utc")
-    slot = micros - F.pmod(micros, F.lit(_micros(gap)))
-    return (
-        timed(scores)
-        .groupBy("source", slot)
-        .agg(
-            F.min("event_time_utc").alias("first_time"),
-            F.max("event_time_utc").alias("last_time"),
-            F.count("*").alias("news_count"),
-            F.count(usable_score()).alias("score_count"),
-            F.sum(usable_score()).alias("score_sum"),
-        )
-        .select(*RUNS.names)
-    )
-
-
-def join_runs(runs: DataFrame, gap: timedelta, *within: Column) -> DataFrame:
-    """Join a source's runs that overlap or lie at most ``gap`` apart, and agree in ``within``."""
-    in_order = Window.partitionBy("source", *within).orderBy(F.unix_micros("first_time"))
+def join_runs(runs: DataFrame, gap: timedelta) -> DataFrame:
+    """Join a source's runs that overlap or lie at most ``gap`` apart."""
+    in_order = Window.partitionBy("source").orderBy(F.unix_micros("first_time"))
     earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
     reached = F.max(F.unix_micros("last_time")).over(earlier)
-    opens_run = reached.isNull() | (F.unix_micros("first_time") - reached > _micros(gap))
+    opens_run = reached.isNull() | (F.unix_micros("first_time") - reached > micros(gap))
     return (
         runs.withColumn("opening", F.when(opens_run, F.col("first_time")))
         .withColumn("opening", F.max("opening").over(in_order))

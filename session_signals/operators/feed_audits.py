@@ -119,13 +119,30 @@ def _years_covered() -> Column:
     return F.count_distinct(F.year(utc_date("event_time_utc"))).alias("num_years")
 
 
-def subset_summary(raw: DataFrame, with_total: bool = False) -> DataFrame:
-    """Articles, first and last date and years with articles per subset, in subset order.
+def subset_summary(raw: DataFrame) -> DataFrame:
+    """Articles, first and last date and years with articles per subset, in subset order."""
+    return raw.groupBy("subset").agg(*_extent(), _years_covered()).orderBy("subset")
 
-    ``with_total`` puts a row with a null subset first, unless the table is empty.
-    """
-    groups = raw.rollup("subset") if with_total else raw.groupBy("subset")
-    return groups.agg(*_extent(), _years_covered()).orderBy("subset")
+
+def _merged_extent() -> list[Column]:
+    return [
+        F.sum("row_count").alias("row_count"),
+        F.min("earliest_date").alias("earliest_date"),
+        F.max("latest_date").alias("latest_date"),
+    ]
+
+
+def year_counts(raw: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Articles and date range per subset and UTC year, added to an earlier result of this."""
+    day = utc_date("event_time_utc")
+    rows = earlier.union(raw.select("subset", F.year(day), F.lit(1), day, day))
+    return rows.groupBy("subset", "event_year").agg(*_merged_extent())
+
+
+def summary_of_years(counts: DataFrame) -> DataFrame:
+    """``subset_summary`` from ``year_counts``, after a first row of totals with a null subset."""
+    years = F.size(F.collect_set("event_year")).cast("long").alias("num_years")
+    return counts.rollup("subset").agg(*_merged_extent(), years).orderBy("subset")
 
 
 def corpus_summary(raw: DataFrame) -> DataFrame:

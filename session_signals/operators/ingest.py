@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from session_signals.config import STUDY_WINDOW, StudyWindow
+from session_signals.config import CLEANING, STUDY_WINDOW, Cleaning, StudyWindow
 from session_signals.functions import metadata
 from session_signals.functions.evaluation import evaluated_once
 from session_signals.functions.text import normalize_text
@@ -19,7 +19,10 @@ _MANY_COPIES = 10_000
 
 
 def with_event_times(
-    delivered: DataFrame, window: StudyWindow = STUDY_WINDOW, by_date: Column | None = None
+    delivered: DataFrame,
+    window: StudyWindow = STUDY_WINDOW,
+    cleaning: Cleaning = CLEANING,
+    by_date: Column | None = None,
 ) -> DataFrame:
     """Add ``metadata``, ``time_field``, ``event_time_utc`` and ``status`` to feed rows.
 
@@ -42,7 +45,7 @@ def with_event_times(
         .otherwise(OUTSIDE_WINDOW)
     )
     return (
-        metadata.with_metadata(delivered, ("date_trading", *metadata.SOURCE_MEMBERS))
+        metadata.with_metadata(delivered, ("date_trading", *cleaning.source_members))
         .withColumn("time_field", time_field)
         .withColumn("time_text", time_text)
         .withColumn("event_time_utc", evaluated_once(parse_time(F.col("time_text"))))
@@ -62,10 +65,12 @@ def status_counts() -> list[Column]:
     ]
 
 
-def accepted_articles(timed: DataFrame) -> DataFrame:
+def accepted_articles(timed: DataFrame, cleaning: Cleaning = CLEANING) -> DataFrame:
     """The accepted rows of ``with_event_times``, with the raw table's columns. Repeats all stay."""
-    accepted = metadata.with_sources(timed.where(F.col("status") == ACCEPTED)).drop("metadata")
-    return accepted.withColumns({"date_utc": F.col("date"), "text": normalize_text(F.col("text"))})
+    accepted = timed.where(F.col("status") == ACCEPTED)
+    named = metadata.with_sources(accepted, cleaning.source_members).drop("metadata")
+    text = normalize_text(F.col("text"), cleaning.max_text_chars)
+    return named.withColumns({"date_utc": F.col("date"), "text": text})
 
 
 def rejected_rows(delivered: DataFrame, window: StudyWindow = STUDY_WINDOW) -> DataFrame:

@@ -1,8 +1,10 @@
 """Finding the articles that need a score, and running a classifier over them."""
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,25 @@ from session_signals import schemas
 from session_signals.functions.labels import signed_score
 from session_signals.operators.relevance import KeywordGate
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Maps a batch of texts to their top labels and the confidence in each. It must be picklable.
 Classifier = Callable[[list[str]], tuple[Sequence[str], Sequence[float]]]
 
 ARTICLE_COLUMNS = ("raw_id", "event_time_utc", "source", "subset", "text")
+PREDICTION = "struct<sentiment_label:string,confidence:double>"
+
+
+def predictions(classifier: Classifier, texts: list[str]) -> pa.StructArray:
+    """The classifier's answers as ``PREDICTION`` structs, for use inside a task."""
+    labels, confidences = classifier(texts) if texts else ([], [])
+    return pa.StructArray.from_arrays(
+        [
+            pa.array(labels, pa.string()).fill_null(""),
+            pa.array(confidences, pa.float64()).fill_null(0.0),
+        ],
+        names=["sentiment_label", "confidence"],
+    )
 
 
 def classify(articles: DataFrame, classifier: Classifier) -> DataFrame:
@@ -23,18 +40,10 @@ def classify(articles: DataFrame, classifier: Classifier) -> DataFrame:
     missing label as empty and a missing confidence as 0.
     """
 
-    @F.arrow_udf("struct<sentiment_label:string,confidence:double>")
+    @F.arrow_udf(PREDICTION)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            strings = texts.fill_null("").to_numpy(zero_copy_only=False).tolist()
-            labels, confidences = classifier(strings)
-            yield pa.StructArray.from_arrays(
-                [
-                    pa.array(labels, pa.string()).fill_null(""),
-                    pa.array(confidences, pa.float64()).fill_null(0.0),
-                ],
-                names=["sentiment_label", "confidence"],
-            )
+            yield predictions(classifier, texts.fill_null("").to_numpy(False).tolist())
 
     return (
         articles.withColumn("prediction", predict("text"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from session_signals.sources.scratch import materialize
@@ -13,14 +13,17 @@ HOT_KEYS = 10_000
 
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 24
+_WORD_BITS = 6
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure materialized rows of flat columns against the broadcast limit."""
+    """Measure materialized rows against the broadcast limit."""
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     variable = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    # A nested value is taken to be as large as its JSON text.
+    variable += [F.to_json(name) for name, kind in rows.dtypes if kind.endswith(">")]
     row_bytes = sum(
-        (F.coalesce(F.octet_length(name), F.lit(0)) for name in variable),
+        (F.coalesce(F.octet_length(value), F.lit(0)) for value in variable),
         F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)),
     )
     return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= int(limit)
@@ -52,6 +55,46 @@ def join_lookup(
     return hot_rows.unionByName(other_rows).drop(weight)
 
 
+def join_by_id(wide: DataFrame, narrow: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Inner-join wide rows to materialized narrow ones that are unique in ``raw_id``.
+
+    If the narrow side is too large to broadcast, a bitmap of its ids first drops the wide rows that
+    cannot match. The rest is shuffled once and never sorted. With ``partitions``, the result is
+    spread evenly over that many by the same shuffle.
+    """
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(partitions, "raw_id") if partitions else rows
+
+    if fits_broadcast(narrow):
+        return dealt(wide.join(F.broadcast(narrow), "raw_id"))
+    return dealt(_near_ids(wide, narrow)).join(dealt(narrow).hint("shuffle_hash"), "raw_id")
+
+
+def _near_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Filter by the finest bitmap of the wanted ids that measures small enough to broadcast.
+
+    A bit stands for one id at first, and at each further level for 64 times as many.
+    """
+
+    def position(value: Column) -> Column:
+        return value.bitwiseAND(2**_WORD_BITS - 1).cast("int")
+
+    level = wanted.select(F.col("raw_id").alias("word"))
+    for shift in range(0, 64 - _WORD_BITS, _WORD_BITS):
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), position(F.col("word")))
+        word = F.shiftright("word", _WORD_BITS).alias("word")
+        level = materialize(level.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+        if fits_broadcast(level):
+            run = F.shiftright("raw_id", shift)
+            is_set = F.getbit(level["bits"], position(run)) == 1
+            matches = (F.shiftright(run, _WORD_BITS) == level["word"]) & is_set
+            return rows.join(F.broadcast(level), matches, "left_semi")
+        if level.count() <= 1:
+            break
+    return rows
+
+
 def running_totals(rows: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
     """Add ``running_<value>`` and ``total_<value>`` per key, for rows unique in key and order.
 

@@ -11,7 +11,12 @@ class CountsInPassing:
 
     def __init__(self, rows: DataFrame, counts: Sequence[Column]) -> None:
         self._observation = Observation()
+        self._plain, self._counts = rows, counts
         self.rows = rows.observe(self._observation, *counts)
 
     def result(self) -> Counter:
         return Counter(self._observation.get)
+
+    def recount(self) -> Counter:
+        """The counts by a pass of their own. Spark forgets those made before an empty shuffle."""
+        return Counter(self._plain.agg(*self._counts).first().asDict())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from session_signals import schemas
-from session_signals.config import STUDY_WINDOW, StudyWindow
+from session_signals.config import CLEANING, STUDY_WINDOW, Cleaning, StudyWindow
 from session_signals.functions.calendar import TradingCalendar
 from session_signals.models.catalog import Model
 from session_signals.operators.coverage import daily_counts, stacked_weeks
@@ -66,8 +66,9 @@ def run_all_stages(
     calendar: TradingCalendar,
     append: bool = False,
     window: StudyWindow = STUDY_WINDOW,
+    cleaning: Cleaning = CLEANING,
 ) -> DataFrame:
     """Load, score and export. Each stage reads only stored tables, so each can also run alone."""
-    load_feeds(store, feeds, append, window)
+    load_feeds(store, feeds, append, window, cleaning)
     score_store(store, gate, model)
     return export_features(store.scores.read(), calendar, store.features_csv, window)

@@ -2,14 +2,15 @@
 
 import logging
 from collections import Counter
-from collections.abc import Mapping
-from dataclasses import dataclass
-from itertools import batched, chain
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from session_signals.config import STUDY_WINDOW, StudyWindow
-from session_signals.operators.feed_audits import subset_summary
+from session_signals.config import CLEANING, STUDY_WINDOW, Cleaning, StudyWindow
+from session_signals.operators.feed_audits import summary_of_years, year_counts
 from session_signals.operators.ingest import (
     accepted_articles,
     rejected_rows,
@@ -17,21 +18,35 @@ from session_signals.operators.ingest import (
     with_event_times,
 )
 from session_signals.plans.counts import CountsInPassing
-from session_signals.sources.feeds import FeedFile, Feeds, list_feed_files, read_feed_files
-from session_signals.sources.parquet_table import ParquetTable
+from session_signals.plans.progress import Progress, Stretch
+from session_signals.schemas import LONG, STRING, schema
+from session_signals.sources.feeds import (
+    FeedFile,
+    Feeds,
+    FileVersion,
+    list_feed_files,
+    read_feed_files,
+)
+from session_signals.sources.lookups import local_frame
+from session_signals.sources.parquet_table import Commit, ParquetTable
 from session_signals.sources.raw_ids import with_raw_ids
 from session_signals.sources.store import NewsStore
 
 log = logging.getLogger(__name__)
 
 FILES_PER_CHUNK = 10_000
+ROWS_PER_CORE = 500_000
 
-_SUBSETS_LOGGED = 100
+# With fewer rows per core than this, a task's share of a year would make a tiny file.
+_FEW_ROWS_PER_CORE = 100_000
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one call read and wrote, and the size of the raw table afterwards."""
+    """What one call read and wrote, and the raw table that readers see afterwards.
+
+    ``summary`` has its rows, date range and years in total and for every subset.
+    """
 
     finished: bool
     rows_stored: int
@@ -39,18 +54,7 @@ class LoadReport:
     rows_inserted: int = 0
     skipped_invalid: int = 0
     skipped_outside: int = 0
-
-
-def files_held(table: ParquetTable) -> set[str]:
-    """The keys of the feed files whose rows the table holds."""
-    return set(chain.from_iterable(table.noted("files")))
-
-
-def numbered_articles(
-    delivered: DataFrame, numbers: Mapping[FeedFile, int], window: StudyWindow = STUDY_WINDOW
-) -> DataFrame:
-    """The accepted rows of a delivery as articles with a ``raw_id``."""
-    return with_raw_ids(accepted_articles(with_event_times(delivered, window)), numbers)
+    summary: DataFrame | None = field(default=None, compare=False, repr=False)
 
 
 def load_feeds(
@@ -58,87 +62,178 @@ def load_feeds(
     feeds: Feeds,
     append: bool = False,
     window: StudyWindow = STUDY_WINDOW,
+    cleaning: Cleaning = CLEANING,
     files_per_chunk: int = FILES_PER_CHUNK,
+    rows_per_chunk: int | None = None,
     max_chunks: int | None = None,
 ) -> LoadReport:
     """Make the raw table hold the feeds' accepted rows, or with ``append`` add them to it.
 
-    Files are loaded in chunks, and each chunk's rows are committed together with the list of its
-    files. After a stop, or after ``max_chunks``, the same call goes on with the remaining files.
-    Appending skips the files that the table holds, so a delivery is never appended twice.
+    The feeds are loaded in chunks of ``rows_per_chunk``, by default ``ROWS_PER_CORE`` for each core
+    of the cluster, and each chunk is committed together with its progress. After a stop, or after
+    ``max_chunks``, the same call goes on from there, even inside a file. Readers see the old table
+    until a full load's last commit. Appending skips what the table holds, so a delivery is never
+    appended twice, also if it has been copied or moved since.
     """
     files = list_feed_files(store.spark, feeds)
     if not files and not append:
         raise FileNotFoundError(f"the feeds {dict(feeds)} have no files to replace the table with")
-    numbers = store.file_numbers.of(files)
-    starts_over = not (append or _can_resume(store.raw, files, window))
-    if starts_over and store.raw.commits():
-        log.info("the raw table has rows but no load to resume, so they are replaced")
-    held = set() if starts_over else files_held(store.raw)
-    chunks = list(batched((file for file in files if file.key not in held), files_per_chunk))
-    if not chunks and not append:
-        # The files that a pending load still lacked were withdrawn; an empty chunk closes it.
-        chunks = [()]
-
-    counts = Counter()
-    for position, chunk in enumerate(chunks[:max_chunks], start=1):
-        delivered = read_feed_files(store.spark, chunk)
-        timed = CountsInPassing(with_event_times(delivered, window), status_counts())
-        write = store.raw.replace if starts_over and position == 1 else store.raw.append
-        write(
-            with_raw_ids(accepted_articles(timed.rows), {file: numbers[file] for file in chunk}),
-            files=[file.key for file in chunk],
-            window=str(window),
-            load_pending=not append and position < len(chunks),
-        )
-        counts.update(timed.result())
-
-    finished = max_chunks is None or len(chunks) <= max_chunks
+    load = _Load(store, files, append, window, cleaning)
+    finished = load.run(files_per_chunk, rows_per_chunk, max_chunks)
     if finished and not append:
+        store.files.withdraw_all_but(files)
         drop_orphan_scores(store)
-    report = LoadReport(finished, _log_summary(store.raw.read()), **counts)
+    summary = raw_summary(store)
+    report = LoadReport(finished, _log_summary(summary), **load.counts, summary=summary)
     log.info("%s", report)
     return report
 
 
-def load_is_pending(raw: ParquetTable) -> bool:
-    """Whether a full load has committed some of its chunks but not the last."""
-    return bool(raw.last_noted("load_pending"))
+def append_files(
+    store: NewsStore, files: Sequence[FeedFile], window: StudyWindow, cleaning: Cleaning
+) -> None:
+    """Append what the raw table lacks of these files, without a report."""
+    _Load(store, files, True, window, cleaning).run(FILES_PER_CHUNK, None, None)
 
 
-def _can_resume(raw: ParquetTable, files: list[FeedFile], window: StudyWindow) -> bool:
-    """Saved progress counts only if its rows are still stored and would be the same today."""
-    return (
-        load_is_pending(raw)
-        and raw.last_noted("window") == str(window)
-        and files_held(raw) <= {file.key for file in files}
-        and raw.is_intact()
-    )
+def load_is_pending(raw: ParquetTable) -> bool:
+    """Whether a full load has staged some of its chunks but not committed the last."""
+    return bool(raw.staged())
+
+
+def require_finished_load(store: NewsStore) -> None:
+    """Any other write to the raw table would abandon the chunks that a full load has staged."""
+    if load_is_pending(store.raw):
+        raise ValueError(f"{store.raw.root} is being reloaded; finish the load first")
+
+
+class _Load:
+    """One sitting of a load."""
+
+    def __init__(
+        self,
+        store: NewsStore,
+        files: Sequence[FeedFile],
+        append: bool,
+        window: StudyWindow,
+        cleaning: Cleaning,
+    ) -> None:
+        if append:
+            require_finished_load(store)
+        self._store, self._append, self._window, self._cleaning = store, append, window, cleaning
+        self._rules = f"{window} {cleaning}"
+        self._cores = store.spark.sparkContext.defaultParallelism
+        self._versions = store.files.versions(files)
+        self._commits = store.raw.commits() if append else self._resumable()
+        self._progress = Progress.of(self._commits)
+        self.counts = Counter()
+
+    def run(self, files_per_chunk: int, rows_per_chunk: int | None, max_chunks: int | None) -> bool:
+        """Commit chunk after chunk, and return whether the load is finished."""
+        raw = self._store.raw
+        if rows_per_chunk is None:
+            rows_per_chunk = ROWS_PER_CORE * self._cores
+        chunks = self._progress.chunks_left(self._versions, files_per_chunk, rows_per_chunk)
+        if not chunks and not self._append:
+            # The files that a pending load still lacked were withdrawn; an empty chunk closes it.
+            chunks = [[]]
+        is_resumed = self._commits and not self._append
+        earlier = raw.read_commits(self._commits).count() if is_resumed else 0
+        if not self._commits and raw.last_folder():
+            log.info("the raw table has rows but no load to resume, so they will be replaced")
+
+        for position, chunk in enumerate(chunks[:max_chunks], start=1):
+            self._commit(chunk, is_last=position == len(chunks))
+            stored = earlier + self.counts["rows_inserted"]
+            log.info("chunk %d of %d: this load has stored %d rows", position, len(chunks), stored)
+        return max_chunks is None or len(chunks) <= max_chunks
+
+    def _resumable(self) -> list[Commit]:
+        """Staged chunks count only if their rows are still there and would be the same today."""
+        staged = self._store.raw.staged()
+        progress = Progress.of(staged)
+        is_valid = (
+            all(commit.note["rules"] == self._rules for commit in staged)
+            and progress.files | progress.begun.keys() <= {v.key for v in self._versions}
+            and self._store.raw.is_intact(staged)
+        )
+        return staged if is_valid else []
+
+    def _commit(self, chunk: Sequence[Stretch], is_last: bool) -> None:
+        raw, versions = self._store.raw, [stretch.version for stretch in chunk]
+        timed = with_event_times(self._rows_of(chunk), self._window, self._cleaning)
+        timed = CountsInPassing(self._without_backfilled_years(timed, versions), status_counts())
+        articles = accepted_articles(timed.rows, self._cleaning)
+        articles = with_raw_ids(articles, self._store.files.numbers(versions))
+        if sum(stop - start for _, start, stop in chunk) < _FEW_ROWS_PER_CORE * self._cores:
+            articles = articles.withColumn("year", raw.year()).hint("rebalance", "year")
+
+        note = Progress.after(chunk).note() | {"rules": self._rules}
+        if self._append:
+            commit = raw.append(articles, **note)
+        else:
+            commit = raw.replace_in_steps(articles, first=not self._commits, last=is_last, **note)
+        self._commits.append(commit)
+        self.counts.update(timed.result() if commit.years else timed.recount())
+
+    def _rows_of(self, chunk: Sequence[Stretch]) -> DataFrame:
+        rows = read_feed_files(self._store.spark, [stretch.version.file for stretch in chunk])
+        for version, start, stop in chunk:
+            if stop - start < version.rows:
+                is_inside = F.col("row_index").between(start, stop - 1)
+                rows = rows.where((F.col("file_path") != version.file.file_path) | is_inside)
+        return rows
+
+    def _without_backfilled_years(
+        self, timed: DataFrame, versions: Sequence[FileVersion]
+    ) -> DataFrame:
+        paths = {version.key: version.file.file_path for version in versions}
+        taken = [(paths[key], year) for key, year in self._progress.years if key in paths]
+        if not taken:
+            return timed
+        years = local_frame(self._store.spark, taken, schema(file_path=STRING, year=LONG))
+        dated = timed.withColumn("year", self._store.raw.year())
+        return dated.join(F.broadcast(years), years.columns, "left_anti")
 
 
 def drop_orphan_scores(store: NewsStore) -> None:
     """Delete the scores whose article a reload has removed. All other scores keep their link."""
-    if not store.scores.commits():
-        return
-    scores, ids = store.scores.read(), store.raw.read().select("raw_id")
-    if not scores.join(ids, "raw_id", "left_anti").isEmpty():
-        store.keep_scores(scores.join(ids, "raw_id", "left_semi"))
+    if store.scores.last_folder():
+        scored, stored = (table.read().select("raw_id") for table in (store.scores, store.raw))
+        store.drop_scores(scored.join(stored, "raw_id", "left_anti"))
+
 
+def raw_summary(store: NewsStore) -> DataFrame:
+    """The raw table's rows, date range and years, in total and for every subset.
 
-def _log_summary(raw: DataFrame) -> int:
-    """Log the rows, date range and years in total and per subset. Returns the total."""
-    lines = subset_summary(raw, with_total=True).limit(1 + _SUBSETS_LOGGED).collect()
-    for subset, *figures in lines:
+    It comes from the store's counts per subset and year, for which only new commits are read.
+    """
+    counts = store.year_counts
+    due, earlier = store.raw.commits_after(counts.last_noted("raw_up_to")), counts.read()
+    if due is None:
+        due, earlier = store.raw.commits(), earlier.limit(0)
+    if due:
+        replaced = [year for commit in due for year in commit.replaces_years]
+        kept = earlier.where(~counts.year().isin(replaced))
+        counts.replace(year_counts(store.raw.read_commits(due), kept), raw_up_to=due[-1].folder)
+    return summary_of_years(counts.read())
+
+
+def _log_summary(summary: DataFrame) -> int:
+    """Log every line of the summary, and return the total of rows."""
+    total = 0
+    for subset, rows, *extent in summary.toLocalIterator():
+        total = rows if subset is None else total
         name = "total" if subset is None else subset
-        log.info("%s: %d rows from %s to %s in %d years", name, *figures)
-    return lines[0].row_count if lines else 0
+        log.info("%s: %d rows from %s to %s in %d years", name, rows, *extent)
+    return total
 
 
 def quarantine_feeds(store: NewsStore, feeds: Feeds, window: StudyWindow = STUDY_WINDOW) -> None:
     """Keep the rows that a load skips, with their reason. Each file is examined only once."""
-    examined = files_held(store.quarantine)
-    files = [file for file in list_feed_files(store.spark, feeds) if file.key not in examined]
-    for chunk in batched(files, FILES_PER_CHUNK):
-        rejected = rejected_rows(read_feed_files(store.spark, chunk), window)
-        numbered = with_raw_ids(rejected, store.file_numbers.of(chunk))
-        store.quarantine.append(numbered, files=[file.key for file in chunk])
+    examined = Progress.of(store.quarantine.commits()).files
+    versions = store.files.versions(list_feed_files(store.spark, feeds))
+    for chunk in batched((v for v in versions if v.key not in examined), FILES_PER_CHUNK):
+        delivered = read_feed_files(store.spark, [version.file for version in chunk])
+        numbered = with_raw_ids(rejected_rows(delivered, window), store.files.numbers(chunk))
+        store.quarantine.append(numbered, **Progress({version.key for version in chunk}).note())

@@ -1,81 +1,115 @@
 """Jobs that correct a filled store: redeliveries, rejected rows, broken scores, small files."""
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from session_signals import schemas
-from session_signals.config import STUDY_WINDOW, StudyWindow
-from session_signals.functions.times import utc_year
+from session_signals.config import CLEANING, STUDY_WINDOW, Cleaning, StudyWindow
 from session_signals.models.catalog import Model
 from session_signals.operators.ingest import accepted_articles, already_held, with_event_times
 from session_signals.operators.relevance import KeywordGate
 from session_signals.operators.score_audits import score_links
 from session_signals.operators.skew import broadcast_if_small
-from session_signals.plans.ingest import load_is_pending, numbered_articles
+from session_signals.plans.ingest import FILES_PER_CHUNK, require_finished_load
+from session_signals.plans.progress import Progress
 from session_signals.plans.scoring import require_model, score_backlog
-from session_signals.sources.feeds import Feeds, list_feed_files, read_feed_files
+from session_signals.sources.feeds import Feeds, FileVersion, list_feed_files, read_feed_files
 from session_signals.sources.files import Files
-from session_signals.sources.parquet_table import Commit
+from session_signals.sources.lookups import empty_frame
+from session_signals.sources.parquet_table import Commit, ParquetTable
+from session_signals.sources.raw_ids import with_raw_ids
 from session_signals.sources.scratch import materialize, scratch_root
 from session_signals.sources.store import NewsStore
 
 log = logging.getLogger(__name__)
 
+ARTICLES_PER_FILE = 500_000
+SCORES_PER_FILE = 10_000_000
+
 
 @dataclass(frozen=True)
 class MergeReport:
-    """``commits`` is empty if the store held everything already."""
+    """``commits`` is empty if the store held all the files and their articles already."""
 
     rows_inserted: int
     rows_already_held: int
     commits: list[Commit]
 
 
-def _require_finished_load(store: NewsStore) -> None:
-    """In the middle of a reload, articles that are still to come would look missing."""
-    if load_is_pending(store.raw):
-        raise ValueError(f"{store.raw.root} is only partly loaded; finish the load first")
-
-
-def _articles_with_new_ids(store: NewsStore, feeds: Feeds, window: StudyWindow) -> DataFrame:
-    files = list_feed_files(store.spark, feeds)
-    numbers = store.file_numbers.single_use(files)
-    articles = numbered_articles(read_feed_files(store.spark, files), numbers, window)
-    return articles.select(*store.raw.schema.names)
-
-
-def merge_feeds(store: NewsStore, feeds: Feeds, window: StudyWindow = STUDY_WINDOW) -> MergeReport:
-    """Insert the delivered articles that the raw table lacks, comparing them by content."""
-    _require_finished_load(store)
-    spark = store.spark
-    with Files(spark).temporary_folder(scratch_root(spark)) as work:
-        _articles_with_new_ids(store, feeds, window).write.parquet(f"{work}/delivery")
-        delivered = spark.read.schema(store.raw.schema).parquet(f"{work}/delivery")
+@contextmanager
+def _articles_with_new_ids(
+    store: NewsStore,
+    versions: Sequence[FileVersion],
+    window: StudyWindow,
+    cleaning: Cleaning,
+    year: int | None = None,
+) -> Iterator[DataFrame]:
+    """The files' articles, or those of one year, set aside chunk by chunk."""
+    spark, shape = store.spark, store.raw.schema
+    with Files(spark).temporary_folder(scratch_root(spark)) as folder:
+        for chunk in batched(versions, FILES_PER_CHUNK):
+            delivered = read_feed_files(spark, [version.file for version in chunk])
+            articles = accepted_articles(with_event_times(delivered, window, cleaning), cleaning)
+            if year is not None:
+                articles = articles.where(store.raw.year() == year)
+            numbered = with_raw_ids(articles, store.files.single_use(chunk))
+            numbered.select(*shape.names).write.mode("append").parquet(folder)
+        yield spark.read.schema(shape).parquet(folder) if versions else empty_frame(spark, shape)
+
+
+def merge_feeds(
+    store: NewsStore,
+    feeds: Feeds,
+    window: StudyWindow = STUDY_WINDOW,
+    cleaning: Cleaning = CLEANING,
+) -> MergeReport:
+    """Insert the delivered articles that the raw table lacks, comparing them by content.
+
+    The files count as loaded from then on, so appending them later adds nothing.
+    """
+    require_finished_load(store)
+    versions = store.files.versions(list_feed_files(store.spark, feeds))
+    new_keys = {version.key for version in versions} - Progress.of(store.raw.commits()).files
+    with _articles_with_new_ids(store, versions, window, cleaning) as delivered:
         held_ids = materialize(already_held(delivered, store.raw.read()))
         held = held_ids.count()
         inserted = delivered.count() - held
         missing = delivered.join(broadcast_if_small(held_ids), "raw_id", "left_anti")
-        commits = [store.raw.append(missing)] if inserted else []
+        note = Progress(files=new_keys).note()
+        commits = [store.raw.append(missing, **note)] if inserted or new_keys else []
     log.info("inserted %d rows; %d were held already", inserted, held)
     return MergeReport(inserted, held, commits)
 
 
 def backfill_year(
-    store: NewsStore, feeds: Feeds, year: int, window: StudyWindow = STUDY_WINDOW
+    store: NewsStore,
+    feeds: Feeds,
+    year: int,
+    window: StudyWindow = STUDY_WINDOW,
+    cleaning: Cleaning = CLEANING,
 ) -> Commit:
     """Replace the articles of one UTC year by the delivery's, and delete their old scores.
 
     The scores go first: a stop in between then leaves articles to score again, but no orphans.
+    Appending the same files later adds only their other years.
     """
-    _require_finished_load(store)
-    delivered = _articles_with_new_ids(store, feeds, window)
-    reissued = delivered.where(utc_year("event_time_utc") == year)
-    replaced_ids = store.raw.read(years=[year]).select("raw_id")
-    store.keep_scores(store.scores.read().join(replaced_ids, "raw_id", "left_anti"))
-    return store.raw.replace_years(reissued, [year])
+    require_finished_load(store)
+    versions = store.files.versions(list_feed_files(store.spark, feeds))
+    if not versions:
+        raise FileNotFoundError(f"the feeds {dict(feeds)} have no files to replace {year} with")
+    note = Progress(years={(version.key, year) for version in versions}).note()
+    with (
+        _articles_with_new_ids(store, versions, window, cleaning, year) as reissued,
+        store.keeping_examined_mark(),
+    ):
+        store.drop_scores(store.raw.read(years=[year]).select("raw_id"))
+        return store.raw.replace_years(reissued, [year], **note)
 
 
 def repair_scores(store: NewsStore, gate: KeywordGate, model: Model) -> DataFrame:
@@ -84,7 +118,7 @@ def repair_scores(store: NewsStore, gate: KeywordGate, model: Model) -> DataFram
     One commit drops all scores but the sound ones. The rest is then an ordinary backlog, scored
     in resumable chunks, so a stop at any point loses no sound score.
     """
-    _require_finished_load(store)
+    require_finished_load(store)
     require_model(store.scores, model)
     raw = store.raw.read()
     action = (
@@ -109,23 +143,44 @@ def repair_scores(store: NewsStore, gate: KeywordGate, model: Model) -> DataFram
     return plan.select("raw_id", "action")
 
 
-def readmit_quarantined(store: NewsStore, window: StudyWindow = STUDY_WINDOW) -> Commit:
+def readmit_quarantined(
+    store: NewsStore, window: StudyWindow = STUDY_WINDOW, cleaning: Cleaning = CLEANING
+) -> Commit:
     """Load the quarantined rows that are acceptable after all, unless they are stored already.
 
     These are rows with a junk trading date but a valid publication time, and rows that a window
-    wider than the earlier one now covers.
+    wider than the earlier one now covers. Rows of files since corrected or withdrawn stay out.
     """
-    _require_finished_load(store)
-    quarantined = store.quarantine.read()
-    retimed = with_event_times(quarantined, window, by_date=F.col("reason") == "bad_date_trading")
-    stored_ids = store.raw.read().select("raw_id")
-    return store.raw.append(accepted_articles(retimed).join(stored_ids, "raw_id", "left_anti"))
+    require_finished_load(store)
+    quarantined = store.files.of_current_files(store.quarantine.read())
+    by_date = F.col("reason") == "bad_date_trading"
+    articles = accepted_articles(with_event_times(quarantined, window, cleaning, by_date), cleaning)
+    return store.raw.append(articles.join(store.raw.read().select("raw_id"), "raw_id", "left_anti"))
 
 
-def compact_store(store: NewsStore, year: int) -> None:
-    """Rewrite one year's articles and the scores, which frequent appends leave in small files.
+def compact_store(store: NewsStore, year: int | None = None) -> list[str]:
+    """Rewrite all articles and scores, or one year's, into few files with separate time ranges.
 
-    Each file gets a range of ids, so that Parquet statistics narrow a search down to few files.
+    Each table switches in one commit, and ingest and scoring keep their progress. Replaced folders
+    that this very store object wrote are removed. Those of earlier runs are returned instead, to be
+    removed once no reader needs them.
     """
-    store.raw.replace_years(store.raw.read(years=[year]).repartitionByRange("raw_id"), [year])
-    store.keep_scores(store.scores.read().orderBy("raw_id"))
+    require_finished_load(store)
+    with store.keeping_examined_mark(same_articles=True):
+        progress = Progress.of(store.raw.commits() if year is None else [])
+        _compact(store.raw, year, ARTICLES_PER_FILE, **progress.note())
+        _compact(store.scores, year, SCORES_PER_FILE, model=store.scores.last_noted("model"))
+    return store.raw.discard_own_unused() + store.scores.discard_own_unused()
+
+
+def _compact(table: ParquetTable, year: int | None, rows_per_file: int, **note: object) -> None:
+    """The id splits an instant that has more rows than fit a file."""
+    if table.last_folder() is None:
+        return
+    rows = table.read(None if year is None else [year])
+    ranged = rows.repartitionByRange(1 + rows.count() // rows_per_file, "event_time_utc", "raw_id")
+    in_order = ranged.sortWithinPartitions(table.year(), "event_time_utc")
+    if year is None:
+        table.replace(in_order, **note)
+    else:
+        table.replace_years(in_order, [year], **note)

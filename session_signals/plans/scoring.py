@@ -3,10 +3,10 @@
 import logging
 import math
 import time
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from itertools import islice
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,8 @@ from session_signals.operators.scoring import (
     score_rows,
     scores_near,
     scoring_status,
-    unscored,
 )
-from session_signals.operators.skew import fits_broadcast
+from session_signals.operators.skew import join_by_id
 from session_signals.plans.counts import CountsInPassing
 from session_signals.sources.files import Files
 from session_signals.sources.parquet_table import Commit, ParquetTable
@@ -49,21 +48,19 @@ class ScoringReport:
     gated_kept: int = 0
 
 
-def append_scores(
-    articles: DataFrame, scores: ParquetTable, model: Model, **note: object
-) -> Commit:
+def append_scores(articles: DataFrame, scores: ParquetTable, model: Model) -> Commit:
     """Classify the articles and commit their scores, unless the table holds another model's."""
     require_model(scores, model)
     rows = score_rows(articles, model.load()).withColumn("model", F.lit(model.name))
-    return scores.append(rows, model=model.name, **note)
+    return scores.append(rows, model=model.name)
 
 
 def require_model(scores: ParquetTable, model: Model) -> None:
     """Refuse to mix models: their scores are on different scales."""
-    others = set(scores.noted("model")) - {model.name, None}
-    if others:
+    held = scores.last_noted("model")
+    if held not in (None, model.name):
         raise ValueError(
-            f"{scores.root} holds scores of model {others.pop()}; use a new table for {model.name}"
+            f"{scores.root} holds scores of model {held}; use a new table for {model.name}"
         )
 
 
@@ -73,13 +70,11 @@ def score_store(store: NewsStore, gate: KeywordGate, model: Model) -> ScoringRep
     A finished run notes how far into the raw table it has looked, and the next one starts there.
     After a reload, a change of gate or a deletion of scores, all articles are examined again.
     """
-    mark = f"raw_examined_by_{gate.digest}"
-    due = store.raw.commits_after(store.scores.last_noted(mark))
-    if due is None:
-        due = store.raw.commits()
-    final_note = {mark: due[-1].folder} if due else {}
-    articles = store.raw.read_commits(due)
-    return score_backlog(articles, store.scores, gate, model, final_note=final_note)
+    due = store.unexamined(gate.digest)
+    report = score_backlog(store.raw.read_commits(due), store.scores, gate, model)
+    if due:
+        store.mark_examined(gate.digest, due[-1].folder)
+    return report
 
 
 def score_backlog(
@@ -89,69 +84,58 @@ def score_backlog(
     model: Model,
     min_chunks: int = 1,
     max_chunks: int | None = None,
-    final_note: Mapping[str, object] | None = None,
+    ids_may_repeat: bool = False,
 ) -> ScoringReport:
-    """Append a score for every relevant article that has none.
+    """Append a score for every relevant article that has none, after reporting how many those are.
 
-    Scores are committed in chunks of a few minutes' work for the whole cluster, the last one with
-    ``final_note``. The scores themselves are the progress, so after a stop, or after
-    ``max_chunks``, the same call goes on with what is left. With nothing left, it loads no model
-    and writes nothing.
+    The gate runs once, and only the waiting articles' text is shuffled, once. Scores are committed
+    in chunks of a few minutes' work for the whole cluster. The scores themselves are the progress,
+    so after a stop, or after ``max_chunks``, the same call goes on with what is left. With nothing
+    left, it loads no model and writes nothing.
     """
     require_model(scores, model)
-    stored = scores.read()
-    nearby = scores_near(raw, stored) if scores.commits() else stored
+    stored, has_scores = scores.read(), scores.last_folder() is not None
+    nearby = scores_near(raw, stored) if has_scores else stored
     status = CountsInPassing(scoring_status(raw, nearby, gate), backlog_counts())
     waiting_ids = materialize(status.rows.where("is_waiting").select("raw_id"))
-    waiting = waiting_ids.count()
-
-    tasks = raw.sparkSession.sparkContext.defaultParallelism
-    chunk_count = min(waiting, max(min_chunks, math.ceil(waiting / (tasks * model.rows_per_task))))
-    commits = []
-    if waiting:
-        backlog = _backlog_articles(raw, nearby, gate, waiting_ids)
-        with _chunks(backlog, waiting, chunk_count) as chunks:
-            started = time.monotonic()
-            for done, chunk in enumerate(islice(chunks, max_chunks), start=1):
-                note = final_note if final_note and done == chunk_count else {}
-                balanced = chunk.repartition(tasks, "raw_id")
-                commits.append(append_scores(balanced, scores, model, **note))
-                minutes_left = (time.monotonic() - started) / done * (chunk_count - done) / 60
-                log.info("committed chunk %d of %d, %.0f min left", done, chunk_count, minutes_left)
-
-    already_scored = stored.count()
-    report = ScoringReport(
-        finished=len(commits) == chunk_count,
-        already_scored=already_scored,
-        total_when_done=already_scored + waiting,
-        commits=commits,
-        **status.result(),
+    if ids_may_repeat:
+        waiting_ids = materialize(waiting_ids.distinct())
+    waiting, already_scored = waiting_ids.count(), stored.count() if has_scores else 0
+    report = ScoringReport(True, already_scored, already_scored + waiting, [], **status.result())
+    log.info(
+        "backlog: raw_rows=%(raw_rows)d rows_to_score=%(rows_to_score)d "
+        "already_scored=%(already_scored)d total_when_done=%(total_when_done)d; "
+        "the gate leaves %(gated_kept)d of %(gated_total)d gated articles to score",
+        vars(report),
     )
-    log.info("%s", report)
-    return report
-
+    if not waiting:
+        return report
 
-def _backlog_articles(
-    raw: DataFrame, stored: DataFrame, gate: KeywordGate, waiting_ids: DataFrame
-) -> DataFrame:
-    """A routine run's few ids pick their texts out of the scan; a large backlog is joined."""
-    articles = raw.select(*ARTICLE_COLUMNS)
-    if fits_broadcast(waiting_ids):
-        return articles.join(F.broadcast(waiting_ids), "raw_id", "left_semi")
-    return unscored(articles.where(gate.passes()), stored)
+    tasks = raw.sparkSession.sparkContext.defaultParallelism
+    chunk_count = max(min_chunks, math.ceil(waiting / (tasks * model.rows_per_task)))
+    backlog = join_by_id(raw.select(*ARTICLE_COLUMNS), waiting_ids, chunk_count * tasks)
+    if ids_may_repeat:
+        backlog = backlog.dropDuplicates(["raw_id"])
+    with _chunks(backlog, chunk_count) as chunks:
+        started = time.monotonic()
+        for done, read_chunk in enumerate(chunks[:max_chunks], start=1):
+            report.commits.append(append_scores(read_chunk(), scores, model))
+            minutes_left = (time.monotonic() - started) / done * (len(chunks) - done) / 60
+            log.info("committed chunk %d of %d, %.0f min left", done, len(chunks), minutes_left)
+    return replace(report, finished=len(report.commits) == len(chunks))
 
 
 @contextmanager
-def _chunks(rows: DataFrame, row_count: int, chunk_count: int) -> Iterator[Iterable[DataFrame]]:
-    """The rows in parts. They are set aside first, so that no part scans the raw table again."""
+def _chunks(rows: DataFrame, chunk_count: int) -> Iterator[list[Callable[[], DataFrame]]]:
+    """A reader for each part of the rows, whose partitions are set aside as one file per task."""
     if chunk_count == 1:
-        yield [rows]
+        yield [lambda: rows]
         return
     spark = rows.sparkSession
     files = Files(spark)
-    with files.temporary_folder(scratch_root(spark)) as work:
-        folder = f"{work}/backlog"
-        rows.write.option("maxRecordsPerFile", row_count // chunk_count).parquet(folder)
+    with files.temporary_folder(scratch_root(spark)) as folder:
+        rows.write.parquet(folder)
         parts = [f"{folder}/{name}" for name in files.names(folder)]
-        reader = spark.read.schema(rows.schema)
-        yield (reader.parquet(*parts[start::chunk_count]) for start in range(chunk_count))
+        read = spark.read.schema(rows.schema).parquet
+        starts = range(min(chunk_count, len(parts)))
+        yield [partial(read, *parts[start::chunk_count]) for start in starts]

@@ -52,6 +52,10 @@ RAW = schema(
 # The store also records which feed delivered each article. Adopted rows have none.
 STORED_RAW = schema(RAW, feed=STRING)
 
+YEAR_COUNTS = schema(
+    subset=STRING, event_year=LONG, row_count=LONG, earliest_date=DATE, latest_date=DATE
+)
+
 SCORES = schema(
     raw_id=LONG,
     event_time_utc=TIMESTAMP,

@@ -1,6 +1,8 @@
 """Reading delivered feeds. ``feeds`` maps each feed's name to a Parquet file, folder or glob."""
 
 import hashlib
+import json
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from session_signals import schemas
 from session_signals.schemas import LONG, STRING
-from session_signals.sources.files import literal_path
+from session_signals.sources.files import Files, literal_path
 from session_signals.sources.lookups import empty_frame
 from session_signals.sources.scans import stream_folder
 
@@ -24,17 +26,35 @@ _DELIVERED_ROWS = schemas.schema(
 
 
 class FeedFile(NamedTuple):
-    """One delivered file. A file that is written again, even under the same name, is a new one."""
+    """One delivered file as it is listed. ``name`` is its path within its feed."""
 
     feed: str
+    name: str
     file_path: str
     file_size: int
     file_time: int
 
     @property
-    def key(self) -> str:
-        identity = f"{self.file_path}\n{self.file_size}\n{self.file_time}"
-        return hashlib.blake2b(identity.encode(), digest_size=12).hexdigest()
+    def place(self) -> str:
+        """The same for all versions of the file, wherever its feed has moved to."""
+        return _digest(self.feed, self.name)
+
+    @property
+    def stamp(self) -> str:
+        """Changes whenever the content may have changed."""
+        return _digest(*self)
+
+
+class FileVersion(NamedTuple):
+    """A file with its content read. ``key`` survives touching, copying and moving the feed."""
+
+    file: FeedFile
+    key: str
+    rows: int
+
+
+def _digest(*parts: object) -> str:
+    return hashlib.blake2b(json.dumps(parts).encode(), digest_size=12).hexdigest()
 
 
 def _file_columns(feed: str) -> list[Column]:
@@ -76,29 +96,62 @@ def read_feed_files(spark: SparkSession, files: Iterable[FeedFile]) -> DataFrame
 
 def stream_feeds(spark: SparkSession, feeds: Feeds, files_per_batch: int) -> DataFrame:
     """Like ``read_feeds``, as a stream of the files that land in the feed folders."""
-    return _delivered_rows(
-        {
-            feed: stream_folder(spark, folder, schemas.FEED, files_per_batch)
-            for feed, folder in feeds.items()
-        }
-    )
+    scans = {
+        feed: stream_folder(spark, folder, schemas.FEED, files_per_batch)
+        for feed, folder in feeds.items()
+    }
+    return _with_feed_depth(_delivered_rows(scans), feeds)
 
 
 def list_feed_files(spark: SparkSession, feeds: Feeds) -> list[FeedFile]:
     """The delivered files, in a stable order. No file is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listings = (reader.load(path).select(*_file_columns(feed)) for feed, path in feeds.items())
-    return _checked(reduce(DataFrame.unionByName, listings))
+    return _checked(_with_feed_depth(reduce(DataFrame.unionByName, listings), feeds))
 
 
 def files_of(delivered: DataFrame) -> list[FeedFile]:
-    """The files that a batch of delivered rows came from."""
-    return _checked(delivered.select(*FeedFile._fields).distinct())
+    """The files that a batch of ``stream_feeds`` came from."""
+    return _checked(delivered.drop(*schemas.FEED.names, "row_index").distinct())
+
+
+def read_versions(spark: SparkSession, files: Sequence[FeedFile]) -> list[FileVersion]:
+    """Count and fingerprint the files' rows on the executors, a huge file in many tasks."""
+    if not files:
+        return []
+    # Spark's hashes skip nulls, so the lengths tell which column a value stood in.
+    content = ["row_index", *schemas.FEED.names, *map(F.octet_length, schemas.FEED.names)]
+    sums = (
+        read_feed_files(spark, files)
+        .groupBy("file_path")
+        .agg(F.count("*"), F.bit_xor(F.xxhash64(*content)), F.bit_xor(F.hash(*content)))
+    )
+    found = defaultdict(lambda: [0], {path: figures for path, *figures in sums.collect()})
+    return [
+        FileVersion(file, _digest(file.place, found[file.file_path]), found[file.file_path][0])
+        for file in files
+    ]
+
+
+def _path_parts(path: str) -> list[str]:
+    return re.sub(r"^[\w+.-]+:(//[^/]*)?", "", path).strip("/").split("/")
+
+
+def _with_feed_depth(rows: DataFrame, feeds: Feeds) -> DataFrame:
+    """Add how many leading parts of a file's path only say where its feed lies."""
+    files, depths = Files(rows.sparkSession), []
+    for feed, path in feeds.items():
+        fixed = re.sub(r"/[^/]*[*?\[{].*", "", files.absolute(path))
+        depths += [F.lit(feed), F.lit(len(_path_parts(fixed)))]
+    return rows.withColumn("feed_depth", F.create_map(*depths)[F.col("feed")])
 
 
 def _checked(listing: DataFrame) -> list[FeedFile]:
     """Collects one row per file, which is no more than Spark holds to plan any scan of them."""
-    files = sorted(FeedFile(*row) for row in listing.collect())
+    files = []
+    for feed, path, size, time, depth in listing.collect():
+        parts = _path_parts(path)
+        files.append(FeedFile(feed, "/".join(parts[depth:] or parts[-1:]), path, size, time))
     if len({file.file_path for file in files}) < len(files):
         raise ValueError("the feeds overlap: a file may belong to one feed only")
-    return files
+    return sorted(files)

@@ -15,12 +15,13 @@ def literal_path(path: str) -> str:
 
 
 class Files:
-    """Hadoop's file system API. It deletes nothing except the temporary folders it hands out."""
+    """Hadoop's file system API. It deletes no folder but those that it has named itself."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._hadoop_class("Path")
+        self._own_folders: set[str] = set()
 
     def _hadoop_class(self, name: str):
         return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
@@ -79,16 +80,28 @@ class Files:
         system, location = self._locate(folder)
         system.mkdirs(location)
 
+    def new_folder(self, parent: str, prefix: str = "") -> str:
+        """A path under ``parent`` that has never been used."""
+        folder = f"{parent}/{prefix}{uuid4().hex}"
+        self._own_folders.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> bool:
+        """Remove the folder if this very object named it, and say whether it did."""
+        if folder not in self._own_folders:
+            return False
+        self._own_folders.remove(folder)
+        system, location = self._locate(folder)
+        return system.delete(location, True)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A new folder under ``parent`` that is removed again when the block ends."""
-        folder = f"{parent}/_work-{uuid4().hex}"
-        system, location = self._locate(folder)
-        system.mkdirs(location)
+        folder = self.new_folder(parent, "_work-")
         try:
             yield folder
         finally:
-            system.delete(location, True)
+            self.discard(folder)
 
 
 class JsonLog:
@@ -96,7 +109,7 @@ class JsonLog:
 
     def __init__(self, files: Files, folder: str) -> None:
         self._files = files
-        self._folder = folder
+        self.folder = folder
         self._length = 0
         self._cache: dict[int, dict] = {}
 
@@ -115,13 +128,20 @@ class JsonLog:
         self.catch_up()
         return map(self._record, reversed(range(self._length)))
 
+    def since(self, number: int) -> list[dict]:
+        """The records as of now from this one on, oldest first."""
+        self.catch_up()
+        return list(map(self._record, range(number, self._length)))
+
     def append(self, record: dict) -> None:
         """Add a record. Fails if another writer has added one since this one last caught up."""
-        self._files.create_text(self._file(self._length), json.dumps(record))
+        text = json.dumps(record)
+        self._files.create_text(self._file(self._length), text)
+        self._cache[self._length] = json.loads(text)
         self._length += 1
 
     def _file(self, number: int) -> str:
-        return f"{self._folder}/{number:08d}.json"
+        return f"{self.folder}/{number:08d}.json"
 
     def _record(self, number: int) -> dict:
         if number not in self._cache:

@@ -4,13 +4,17 @@ Spark's own append and overwrite modes change a folder file by file. Here every
 new folder under ``data/`` and counts only once a small record under ``_commits/`` names it. The
 record also carries the job's progress, so rows and progress are saved in one step. Replaced
 folders stay on disk for readers that are still running; ``unused_folders`` lists them.
+
+A job that needs several writes for one change stages all but the last. Staged writes are saved like
+any other, but readers see them only once that last write continues them.
 """
 
 import posixpath
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import takewhile
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,36 +38,63 @@ class Commit:
     adopted: bool = False
     replaces_all: bool = False
     replaces_years: Sequence[int] = ()
+    staged: bool = False
+    continues: bool = False
 
 
 class ParquetTable:
-    """A table under ``root``, laid out by the UTC year of column ``year_of`` if given."""
+    """A table under ``root`` that can be changed by the UTC year of column ``year_of``, if given.
+
+    Without ``year_folders`` a write makes fewer files, and replaced years are filtered out of them.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, year_of: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        year_of: str | None = None,
+        year_folders: bool = True,
     ) -> None:
         self.spark = spark
         self.root = root
         self.schema = schema
         self.data_folder = f"{root}/data"
         self._year_of = year_of
+        self._year_folders = year_folders and year_of is not None
         self._files = Files(spark)
         self._log = JsonLog(self._files, f"{root}/_commits")
 
     def commits(self) -> list[Commit]:
         """The writes that make up the table, oldest first. Empty if it does not exist yet."""
+        return list(self._current())[::-1]
+
+    def staged(self) -> list[Commit]:
+        """The writes of an unfinished change, oldest first. Any other write abandons them."""
         commits = []
-        for record in self._log.newest_first():
-            commits.append(Commit(**record))
-            if commits[-1].replaces_all:
+        for commit in takewhile(lambda commit: commit.staged, self._newest_first()):
+            commits.append(commit)
+            if not commit.continues:
                 break
         return commits[::-1]
 
+    def last_folder(self) -> str | None:
+        """The table's present state, as ``commits_after`` takes it."""
+        return next((commit.folder for commit in self._current()), None)
+
+    def stream_commits(self) -> DataFrame:
+        """A stream with one row per commit record, which wakes the jobs that follow the table."""
+        self._files.make_folder(self._log.folder)
+        return self.spark.readStream.text(literal_path(self._log.folder), pathGlobFilter="*.json")
+
     def commits_after(self, folder: str | None) -> list[Commit] | None:
         """The commits since the one that wrote ``folder``. None if the table does not have it."""
-        commits = self.commits()
-        folders = [commit.folder for commit in commits]
-        return commits[folders.index(folder) + 1 :] if folder in folders else None
+        later = []
+        for commit in self._current():
+            if commit.folder == folder:
+                return later[::-1]
+            later.append(commit)
+        return None
 
     def noted(self, name: str) -> list:
         """The values that the current commits noted under this name, oldest first."""
@@ -71,15 +102,16 @@ class ParquetTable:
 
     def last_noted(self, name: str) -> Any:
         """The latest of those values, or None."""
-        return next(reversed(self.noted(name)), None)
+        return next((commit.note[name] for commit in self._current() if name in commit.note), None)
 
-    def is_intact(self) -> bool:
-        """Whether all folders with current rows are still there."""
-        return all(self._files.exists(folder) for folder, _ in self._parts(self.commits()))
+    def is_intact(self, commits: Sequence[Commit]) -> bool:
+        """Whether the folders of these commits are all still there."""
+        return all(self._files.exists(folder) for folder, _ in self._parts(commits))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, safe to remove while no job is running."""
         used = {folder for folder, _ in self._parts(self.commits())}
+        used |= set(map(self._location, self.staged()))
         partly_used = {posixpath.dirname(folder) for folder in used}
 
         def unused_under(parent: str) -> Iterator[str]:
@@ -91,6 +123,10 @@ class ParquetTable:
 
         return list(unused_under(self.data_folder)) if self._files.exists(self.data_folder) else []
 
+    def discard_own_unused(self) -> list[str]:
+        """Remove the unused folders that this very object wrote, and return all other ones."""
+        return [folder for folder in self.unused_folders() if not self._files.discard(folder)]
+
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The rows as of now, or those of some years. Later writes do not change the result."""
         return self.read_commits(self.commits(), years)
@@ -99,16 +135,23 @@ class ParquetTable:
         self, commits: Sequence[Commit], years: Collection[int] | None = None
     ) -> DataFrame:
         """The rows that these commits wrote and did not replace among themselves."""
-        parts = list(self._parts(commits, years))
-        rows = self._scan([folder for folder, condition in parts if condition is None])
-        for folder, condition in parts:
-            if condition is not None:
-                rows = rows.unionByName(self._scan([folder]).where(condition))
+        folders = defaultdict(list)
+        for folder, replaced in self._parts(commits, years):
+            folders[replaced].append(folder)
+        rows = self._scan(folders.pop(None, []))
+        for replaced, mixed in folders.items():
+            wanted = F.lit(True) if years is None else self.year().isin(*years)
+            rows = rows.unionByName(self._scan(mixed).where(wanted & ~self.year().isin(*replaced)))
         return rows
 
+    def year(self) -> Column:
+        """The year of this table that a row belongs to."""
+        year = F.year if self.schema[self._year_of].dataType == DATE else utc_year
+        return F.coalesce(year(self._year_of), F.lit(UNTIMED_YEAR))
+
     def years_in(self, rows: DataFrame) -> list[int]:
         """The years of this table that the rows would be written to."""
-        return [row[0] for row in rows.select(self._year()).distinct().collect()]
+        return [row[0] for row in rows.select(self.year()).distinct().collect()]
 
     def adopt(self, path: str) -> Commit:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
@@ -124,6 +167,10 @@ class ParquetTable:
     def replace(self, rows: DataFrame, **note: object) -> Commit:
         return self._write(rows, note, replaces_all=True)
 
+    def replace_in_steps(self, rows: DataFrame, first: bool, last: bool, **note: object) -> Commit:
+        """One of several writes that replace the table together when the last one is made."""
+        return self._write(rows, note, replaces_all=first, continues=not first, staged=not last)
+
     def replace_years(self, rows: DataFrame, years: Collection[int], **note: object) -> Commit:
         """Swap the stored rows of these years for ``rows``. Other years are not rewritten."""
         if self._year_of is None:
@@ -142,28 +189,36 @@ class ParquetTable:
         finally:
             changes.unpersist()
 
+    def _newest_first(self) -> Iterator[Commit]:
+        return (Commit(**record) for record in self._log.newest_first())
+
+    def _current(self) -> Iterator[Commit]:
+        """The writes that make up the table, newest first and read only as far as needed."""
+        is_continued = False
+        for commit in self._newest_first():
+            if is_continued or not commit.staged:
+                yield commit
+                if commit.replaces_all:
+                    return
+                is_continued = commit.continues
+
     def _parts(
         self, commits: Sequence[Commit], years: Collection[int] | None = None
-    ) -> Iterator[tuple[str, Column | None]]:
-        """The folders to read. Adopted data is not laid out by year, so it may need a filter."""
+    ) -> Iterator[tuple[str, frozenset[int] | None]]:
+        """The folders to read, each with its replaced years if it has to be filtered by year."""
         replaced = set()
         for commit in reversed(commits):
             location = self._location(commit)
             if years is None and not replaced:
                 yield location, None
-            elif commit.adopted:
-                wanted = F.lit(True) if years is None else self._year().isin(*years)
-                yield location, wanted & ~self._year().isin(*replaced)
+            elif commit.adopted or not self._year_folders:
+                yield location, frozenset(replaced)
             else:
                 for year in commit.years:
                     if year not in replaced and (years is None or year in years):
                         yield f"{location}/year={year}", None
             replaced.update(commit.replaces_years)
 
-    def _year(self) -> Column:
-        year = F.year if self.schema[self._year_of].dataType == DATE else utc_year
-        return F.coalesce(year(self._year_of), F.lit(UNTIMED_YEAR))
-
     def _location(self, commit: Commit) -> str:
         return commit.folder if commit.adopted else f"{self.data_folder}/{commit.folder}"
 
@@ -173,19 +228,18 @@ class ParquetTable:
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, note: dict, **replaces: object) -> Commit:
+    def _write(self, rows: DataFrame, note: dict, **effect: object) -> Commit:
         # Catching up first makes the commit fail if another writer gets in during the write.
         self._log.catch_up()
-        folder = uuid4().hex
-        location = f"{self.data_folder}/{folder}"
+        location = self._files.new_folder(self.data_folder)
         rows = rows.select(*self.schema.names)
         years = []
-        if self._year_of:
-            rows.withColumn("year", self._year()).write.partitionBy("year").parquet(location)
+        if self._year_folders:
+            rows.withColumn("year", self.year()).write.partitionBy("year").parquet(location)
             years = [int(name.removeprefix("year=")) for name in self._files.names(location)]
         else:
             rows.write.parquet(location)
-        return self._commit(Commit(folder, note, years, **replaces))
+        return self._commit(Commit(posixpath.basename(location), note, years, **effect))
 
     def _commit(self, commit: Commit) -> Commit:
         self._log.append(asdict(commit))

@@ -7,29 +7,29 @@ that: among a hundred billion articles, hundreds would collide.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from session_signals.schemas import LONG, STRING, schema
-from session_signals.sources.feeds import FeedFile
+from session_signals.sources.feeds import FeedFile, FileVersion, read_versions
 from session_signals.sources.files import JsonLog
 from session_signals.sources.lookups import local_frame
 
 ROW_BITS = 32
-MAX_FILES_PER_WRITE = 200_000
+# Jobs take their files in chunks of at most this many, which bounds the broadcast of the numbers.
+MAX_FILES_PER_CHUNK = 200_000
 
 _FILE_NUMBERS = range(-(2**31), 2**31)
 _AMPLE_ROOM = 2**24
 
 
-def with_raw_ids(delivered: DataFrame, numbers: Mapping[FeedFile, int]) -> DataFrame:
-    """Add ``raw_id`` to delivered rows, given the numbers of their files."""
-    if len(numbers) > MAX_FILES_PER_WRITE:
-        raise ValueError(f"one write takes at most {MAX_FILES_PER_WRITE:,} files")
+def with_raw_ids(delivered: DataFrame, numbers: Mapping[FileVersion, int]) -> DataFrame:
+    """Add ``raw_id`` to the delivered rows of one chunk, given the numbers of its files."""
     numbered_files = local_frame(
         delivered.sparkSession,
-        [(file.file_path, number) for file, number in numbers.items()],
+        [(version.file.file_path, number) for version, number in numbers.items()],
         schema(file_path=STRING, file_number=LONG),
     )
     raw_id = F.when(
@@ -56,40 +56,81 @@ def free_file_numbers(taken_ids: DataFrame) -> range:
     return gaps[-1] if len(gaps[-1]) >= _AMPLE_ROOM else max(gaps, key=len)
 
 
-class FileNumbers:
-    """The durable record of which feed file has which number. No number is given out twice.
+class FileRegister:
+    """The durable record of the feed files that the store has seen, and of their numbers.
 
-    ``inherited_ids`` supplies the ids that the store held before its first numbered file.
+    No number is given out twice. ``inherited_ids`` supplies the ids that the store held before its
+    first numbered file. Each record of the log is read once, so a call costs what is new.
     """
 
-    def __init__(self, log: JsonLog, inherited_ids: Callable[[], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, log: JsonLog, inherited_ids: Callable[[], DataFrame]
+    ) -> None:
+        self._spark = spark
         self._log = log
         self._inherited_ids = inherited_ids
-
-    def of(self, files: Sequence[FeedFile]) -> dict[FeedFile, int]:
-        """Each file's permanent number. New ones are saved before any row can use them."""
-        known = {
-            key: record["first"] + offset
-            for record in self._log.newest_first()
-            for offset, key in enumerate(record["keys"])
-        }
-        new_keys = [file.key for file in files if file.key not in known]
-        if new_keys:
-            known.update(zip(new_keys, self._take(len(new_keys), new_keys)))
-        return {file: known[file.key] for file in files}
-
-    def single_use(self, files: Sequence[FeedFile]) -> dict[FeedFile, int]:
+        self._records_read = 0
+        self._free: range | None = None
+        self._by_stamp: dict[str, tuple[str, int]] = {}
+        self._current: dict[str, str] = {}
+        self._numbers: dict[str, int] = {}
+
+    def versions(self, files: Sequence[FeedFile]) -> list[FileVersion]:
+        """Identify the files by content, reading only those whose path, size or time is new.
+
+        A new version gets its permanent number here, before any row can use it.
+        """
+        self._catch_up()
+        unread = [file for file in files if file.stamp not in self._by_stamp]
+        read = {version.file: version for version in read_versions(self._spark, unread)}
+        versions = [read.get(f) or FileVersion(f, *self._by_stamp[f.stamp]) for f in files]
+        seen = [
+            (file.stamp, file.place, key, rows)
+            for file, key, rows in versions
+            if file in read or self._current.get(file.place) != key
+        ]
+        if seen:
+            keys = [version.key for version in versions if version.key not in self._numbers]
+            self._take(len(keys), keys=keys, seen=seen)
+        return versions
+
+    def numbers(self, versions: Sequence[FileVersion]) -> dict[FileVersion, int]:
+        return {version: self._numbers[version.key] for version in versions}
+
+    def single_use(self, versions: Sequence[FileVersion]) -> dict[FileVersion, int]:
         """Fresh numbers, for a job that stores only some rows of the files."""
-        return dict(zip(files, self._take(len(files), keys=[])))
-
-    def _take(self, count: int, keys: list[str]) -> range:
-        if latest := next(self._log.newest_first(), None):
-            free = range(latest["next"], latest["end"])
-        else:
-            free = free_file_numbers(self._inherited_ids())
-        if count > len(free):
+        return dict(zip(versions, self._take(len(versions))))
+
+    def withdraw_all_but(self, files: Sequence[FeedFile]) -> None:
+        """Note that the feeds now consist of these files alone."""
+        self._catch_up()
+        if gone := self._current.keys() - {file.place for file in files}:
+            self._take(0, withdrawn=sorted(gone))
+
+    def of_current_files(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``raw_id`` is not from a withdrawn file or a superseded version."""
+        self._catch_up()
+        stale = [(self._numbers[key],) for key in self._numbers.keys() - self._current.values()]
+        numbers = local_frame(self._spark, stale, schema(stale=LONG))
+        return rows.join(numbers, F.shiftright("raw_id", ROW_BITS) == F.col("stale"), "left_anti")
+
+    def _catch_up(self) -> None:
+        for record in self._log.since(self._records_read):
+            self._records_read += 1
+            self._free = range(record["next"], record["end"])
+            self._numbers.update(zip(record.get("keys", ()), count(record["first"])))
+            for stamp, place, key, rows in record.get("seen", ()):
+                self._by_stamp[stamp] = key, rows
+                self._current[place] = key
+            for place in record.get("withdrawn", ()):
+                del self._current[place]
+
+    def _take(self, amount: int, **news: Sequence) -> range:
+        self._catch_up()
+        free = free_file_numbers(self._inherited_ids()) if self._free is None else self._free
+        if amount > len(free):
             raise OverflowError("the store has no unused range of raw ids left")
-        self._log.append(
-            {"first": free.start, "next": free.start + count, "end": free.stop, "keys": keys}
-        )
-        return free[:count]
+        taken = {"first": free.start, "next": free.start + amount, "end": free.stop}
+        self._log.append(taken | news)
+        self._catch_up()
+        return free[:amount]

@@ -1,14 +1,16 @@
 """The folder in which the jobs keep articles, scores and published features."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from session_signals import schemas
 from session_signals.sources.files import Files, JsonLog
-from session_signals.sources.parquet_table import ParquetTable
-from session_signals.sources.raw_ids import FileNumbers
-from session_signals.sources.scans import stream_folder
+from session_signals.sources.parquet_table import Commit, ParquetTable
+from session_signals.sources.raw_ids import FileRegister
+from session_signals.sources.scratch import materialize
 
 
 class NewsStore:
@@ -18,20 +20,28 @@ class NewsStore:
         self.spark = spark
         self.root = root
         self.raw = ParquetTable(spark, f"{root}/news_raw", schemas.STORED_RAW, "event_time_utc")
-        self.scores = ParquetTable(spark, f"{root}/news_scored", schemas.SCORES)
+        self.scores = ParquetTable(
+            spark, f"{root}/news_scored", schemas.SCORES, "event_time_utc", year_folders=False
+        )
+        self.year_counts = ParquetTable(
+            spark, f"{root}/year_counts", schemas.YEAR_COUNTS, "earliest_date", year_folders=False
+        )
         self.quarantine = ParquetTable(spark, f"{root}/quarantine", schemas.QUARANTINE)
         self.live_features = ParquetTable(spark, f"{root}/live_features", schemas.FEATURES)
         self.session_cells = ParquetTable(spark, f"{root}/session_cells", schemas.SESSION_CELLS)
         self.features_csv = f"{root}/daily_sentiment.csv"
         self.coverage_csv = f"{root}/weekly_coverage.csv"
-        self.file_numbers = FileNumbers(JsonLog(Files(spark), f"{root}/file_numbers"), self._ids)
+        files = Files(spark)
+        self.files = FileRegister(spark, JsonLog(files, f"{root}/file_numbers"), self._ids)
+        # The marks lie inside the score table, so that they cannot outlive it.
+        self._marks = JsonLog(files, f"{self.scores.root}/_examined")
 
     def tables(self) -> list[ParquetTable]:
-        return [self.raw, self.scores, self.quarantine, self.live_features, self.session_cells]
+        return [table for table in vars(self).values() if isinstance(table, ParquetTable)]
 
     def adopt(self, raw: str | None = None, scores: str | None = None) -> Self:
         """Start a new store from existing Parquet tables, without copying or changing them."""
-        if self.raw.commits() or self.scores.commits():
+        if self.raw.commits() or self.raw.staged() or self.scores.commits():
             raise ValueError(f"{self.root} is in use; only a new store can adopt tables")
         if raw:
             self.raw.adopt(raw)
@@ -39,14 +49,48 @@ class NewsStore:
             self.scores.adopt(scores)
         return self
 
-    def stream_articles(self, files_per_batch: int) -> DataFrame:
-        """The articles as they are written. A reload or compaction sends the same ids again."""
-        Files(self.spark).make_folder(self.raw.data_folder)
-        return stream_folder(self.spark, self.raw.data_folder, self.raw.schema, files_per_batch)
-
     def keep_scores(self, rows: DataFrame) -> None:
         """Reduce the score table to these of its rows, in one step. It stays tied to its model."""
         self.scores.replace(rows, model=self.scores.last_noted("model"))
 
+    def drop_scores(self, ids: DataFrame) -> None:
+        """Delete the scores with these ids in one step, rewriting only the years that hold any."""
+        doomed = self.scores.read().join(ids, "raw_id", "left_semi")
+        doomed = materialize(doomed.select("raw_id", "event_time_utc"))
+        if years := self.scores.years_in(doomed):
+            others = self.scores.read(years).join(doomed, "raw_id", "left_anti")
+            self.scores.replace_years(others, years, model=self.scores.last_noted("model"))
+
+    def unexamined(self, gate: str) -> list[Commit]:
+        """The raw commits that no finished scoring run with this gate's digest has looked at."""
+        mark = self._mark()
+        due = self.raw.commits_after(mark["raw"]) if mark and mark["gate"] == gate else None
+        return self.raw.commits() if due is None else due
+
+    def mark_examined(self, gate: str, raw_folder: str) -> None:
+        """Note that every relevant article up to this raw commit has a score now."""
+        self._marks.catch_up()
+        self._marks.append({"gate": gate, "raw": raw_folder, "scores": self.scores.last_folder()})
+
+    @contextmanager
+    def keeping_examined_mark(self, same_articles: bool = False) -> Iterator[None]:
+        """Renew the mark after a job that, once finished, has cost no stored article its score.
+
+        With ``same_articles`` the job only rewrites articles, which then need no new look either.
+        """
+        mark, before = self._mark(), self.raw.last_folder()
+        yield
+        if mark:
+            moves_on = same_articles and mark["raw"] == before
+            self.mark_examined(mark["gate"], self.raw.last_folder() if moves_on else mark["raw"])
+
+    def _mark(self) -> dict | None:
+        """The latest mark, unless scores may have been deleted since it was made."""
+        mark = next(self._marks.newest_first(), None)
+        if mark is None or mark["scores"] is None:
+            return mark
+        later = self.scores.commits_after(mark["scores"])
+        return None if later is None or any(commit.replaces_years for commit in later) else mark
+
     def _ids(self) -> DataFrame:
         return self.raw.read().select("raw_id").union(self.scores.read().select("raw_id"))

@@ -3,65 +3,50 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from session_signals.config import STUDY_WINDOW, StudyWindow
+from session_signals.config import CLEANING, STUDY_WINDOW, Cleaning, StudyWindow
 from session_signals.models.catalog import Model
 from session_signals.operators.relevance import KeywordGate
-from session_signals.operators.scoring import ARTICLE_COLUMNS, scores_near, unscored
-from session_signals.plans.ingest import files_held, numbered_articles
-from session_signals.plans.scoring import append_scores
+from session_signals.operators.scoring import ARTICLE_COLUMNS
+from session_signals.plans.ingest import append_files
+from session_signals.plans.scoring import score_backlog, score_store
 from session_signals.sources.feeds import files_of
-from session_signals.sources.lookups import local_frame
 from session_signals.sources.parquet_table import ParquetTable
 from session_signals.sources.store import NewsStore
 from session_signals.streaming.runner import start_stream
 
 
-def store_batch(delivered: DataFrame, store: NewsStore, window: StudyWindow) -> DataFrame:
-    """Append the batch's files that the raw table lacks, and return its articles as stored.
-
-    The table itself records which files it holds, so a replayed batch adds nothing, and neither
-    does a file that a batch load has taken already.
-    """
-    files = files_of(delivered)
-    held = files_held(store.raw)
-    new_files = [file for file in files if file.key not in held]
-    if new_files:
-        if len(new_files) < len(files):
-            paths = [(file.file_path,) for file in new_files]
-            new_paths = local_frame(store.spark, paths, delivered.select("file_path").schema)
-            delivered = delivered.join(new_paths, "file_path", "left_semi")
-        articles = numbered_articles(delivered, store.file_numbers.of(new_files), window)
-        store.raw.append(articles, files=[file.key for file in new_files])
-    keys = {file.key for file in files}
-    commits = (c for c in store.raw.commits() if keys.intersection(c.note.get("files", ())))
-    return store.raw.read_commits(list(commits))
-
-
-def score_batch(articles: DataFrame, scores: ParquetTable, gate: KeywordGate, model: Model) -> None:
-    """Append scores for the batch's relevant articles that have none."""
-    nearby_scores = scores_near(articles, scores.read())
-    tasks = articles.sparkSession.sparkContext.defaultParallelism
-    relevant = articles.select(*ARTICLE_COLUMNS).where(gate.passes()).repartition(tasks, "raw_id")
-    waiting = unscored(relevant.dropDuplicates(["raw_id"]), nearby_scores).persist()
-    try:
-        if waiting.count():
-            append_scores(waiting, scores, model)
-    finally:
-        waiting.unpersist()
-
-
 def ingest_stream(
     delivered: DataFrame,
     store: NewsStore,
     window: StudyWindow = STUDY_WINDOW,
+    cleaning: Cleaning = CLEANING,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the raw table current from ``stream_feeds``."""
+    """Keep the raw table current from ``stream_feeds``.
+
+    The table itself records which files it holds, so a replayed batch adds nothing, and neither
+    does a file that another job has taken already.
+    """
 
     def handle(batch: DataFrame, _: int) -> None:
-        store_batch(batch, store, window)
+        append_files(store, files_of(batch), window, cleaning)
+
+    return start_stream("ingest", delivered, store.raw, handle, interval)
+
+
+def score_store_stream(
+    store: NewsStore, gate: KeywordGate, model: Model, interval: str | None = None
+) -> StreamingQuery:
+    """Score the store's new articles after each commit to its raw table, whoever makes it.
+
+    The stream follows commit records and not data files, so it never sees an unfinished write or
+    replaced rows.
+    """
+
+    def handle(_batch: DataFrame, _batch_id: int) -> None:
+        score_store(store, gate, model)
 
-    return start_stream(delivered, store.raw, handle, interval)
+    return start_stream("store", store.raw.stream_commits(), store.scores, handle, interval)
 
 
 def score_stream(
@@ -71,9 +56,9 @@ def score_stream(
     model: Model,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the score table current from a stream such as ``NewsStore.stream_articles``."""
+    """Keep a score table current from any stream of articles, which may send one several times."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        score_batch(batch, scores, gate, model)
+        score_backlog(batch, scores, gate, model, ids_may_repeat=True)
 
-    return start_stream(articles.select(*ARTICLE_COLUMNS), scores, handle, interval)
+    return start_stream("articles", articles.select(*ARTICLE_COLUMNS), scores, handle, interval)

@@ -1,53 +1,57 @@
 """Matching the article stream with the score stream to show what still waits for a score.
 
-A score may come any time before or after its article. A stream-stream join could then never
-forget a row, so the state is a table instead: it keeps an id only while that is unmatched, and
-folds matched ones into one row per subset and month.
+A score may come any time before or after its article, so a stream-stream join could never forget a
+row. Here Spark's keyed state holds an id only while it is unmatched. A batch touches just the runs
+of ids that it has rows for, and reports by how much the counts change.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from session_signals.functions.times import utc_date
 from session_signals.operators.normalization import timed
 from session_signals.operators.relevance import KeywordGate
 from session_signals.schemas import DATE, LONG, STRING, schema
 from session_signals.sources.parquet_table import ParquetTable
-from session_signals.streaming.runner import is_replay, start_stream
+from session_signals.streaming.runner import publish_changes
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LIVE_BACKLOG = schema(
     subset=STRING, month_start=DATE, relevant_count=LONG, scored_count=LONG, waiting_count=LONG
 )
 
-# A lone article has articles = 1, a lone score has scores = 1, and a folded row has no raw_id.
-_MATCHES = schema(raw_id=LONG, subset=STRING, month_start=DATE, articles=LONG, scores=LONG)
+# A key stands for 4,096 consecutive ids, which bounds its state. A null subset marks a score.
+_ID_BITS_PER_KEY = 12
+_UNMATCHED = "raw_id array<long>, subset array<string>, month array<int>"
+_CHANGES = "subset string, month int, relevant_count long, scored_count long"
+_EVENT = ["raw_id", "subset", "month"]
 
 
-def _fold_matches(rows: DataFrame) -> DataFrame:
-    """Pair up articles and scores by id, and merge the pairs into their month's row."""
-    totals = [F.sum("articles").alias("articles"), F.sum("scores").alias("scores")]
-    by_id = (
-        rows.where(F.col("raw_id").isNotNull())
-        .groupBy("raw_id")
-        .agg(*[F.max(name).alias(name) for name in ("subset", "month_start", "articles", "scores")])
-    )
-    unmatched_id = F.when(F.col("articles") != F.col("scores"), F.col("raw_id"))
-    return (
-        by_id.withColumn("raw_id", unmatched_id)
-        .unionByName(rows.where(F.col("raw_id").isNull()))
-        .groupBy("raw_id", "subset", "month_start")
-        .agg(*totals)
-    )
+def _match(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pair a key's new and unmatched rows, keep what is still alone, and count the changes."""
+    events = [batch[_EVENT].assign(relevant_count=1) for batch in batches]
+    if state.exists:
+        events.append(pd.DataFrame(dict(zip(_EVENT, state.get))).assign(relevant_count=0))
+    events = pd.concat(events, ignore_index=True)
+    is_score = events.subset.isna()
+    scored, stored = events.raw_id[is_score], events.raw_id[~is_score]
+    is_matched = events.raw_id.isin(scored) & events.raw_id.isin(stored)
 
-
-def _monthly_backlog(matches: DataFrame) -> DataFrame:
-    return (
-        matches.where(F.col("articles") > 0)
-        .groupBy("subset", "month_start")
-        .agg(F.sum("articles").alias("relevant_count"), F.sum("scores").alias("scored_count"))
-        .withColumn("waiting_count", F.col("relevant_count") - F.col("scored_count"))
-    )
+    if is_matched.all():
+        state.remove()
+    else:
+        state.update(tuple(events[name][~is_matched].tolist() for name in _EVENT))
+    articles = events.assign(scored_count=is_matched)[~is_score].drop(columns="raw_id")
+    if len(articles):
+        yield articles.groupby(["subset", "month"], as_index=False).sum()
 
 
 def backlog_stream(
@@ -57,23 +61,29 @@ def backlog_stream(
     gate: KeywordGate,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``LIVE_BACKLOG``: relevant, scored and waiting articles per subset and UTC month."""
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    article_events = timed(articles).where(gate.passes()).select(
-        "raw_id",
-        "subset",
-        F.trunc(utc_date("event_time_utc"), "month").alias("month_start"),
-        one.alias("articles"),
-        zero.alias("scores"),
+    """Keep ``LIVE_BACKLOG``: relevant, scored and waiting articles per subset and UTC month.
+
+    Each stream must send an id at most once.
+    """
+    month = F.unix_date(F.trunc(utc_date("event_time_utc"), "month")).alias("month")
+    changes = (
+        timed(articles)
+        .where(gate.passes())
+        .select("raw_id", "subset", month)
+        .union(scores.select("raw_id", F.lit(None), F.lit(0)))
+        .withColumn("key", F.shiftright("raw_id", _ID_BITS_PER_KEY))
+        .groupBy("key")
+        .applyInPandasWithState(_match, _CHANGES, _UNMATCHED, "update", "NoTimeout")
     )
-    score_events = scores.select("raw_id", zero.alias("articles"), one.alias("scores"))
-    matches = ParquetTable(published.spark, f"{published.root}/_matches", _MATCHES)
 
-    def handle(events: DataFrame, batch_id: int) -> None:
-        if not is_replay(matches, batch_id):
-            known = events.unionByName(matches.read()) if batch_id else events
-            matches.replace(_fold_matches(known), batch=batch_id)
-        published.replace(_monthly_backlog(matches.read()))
+    def add_up(batch: DataFrame, so_far: DataFrame, batch_id: int) -> None:
+        totals = (
+            batch.withColumn("month_start", F.date_from_unix_date("month"))
+            .unionByName(so_far, allowMissingColumns=True)
+            .groupBy("subset", "month_start")
+            .agg(*[F.sum(name).alias(name) for name in ("relevant_count", "scored_count")])
+            .withColumn("waiting_count", F.col("relevant_count") - F.col("scored_count"))
+        )
+        published.replace(totals, batch=batch_id)
 
-    events = article_events.unionByName(score_events, allowMissingColumns=True)
-    return start_stream(events, published, handle, interval)
+    return publish_changes("backlog", changes, published, add_up, interval)

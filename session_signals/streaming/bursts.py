@@ -1,42 +1,43 @@
 """Detecting breaking stories as bursts of articles from one publisher.
 
 A late score can extend any earlier run or join two, so every run is kept, however short. Spark's
-session windows would hold all of a busy source's runs in one state partition. Here they are kept
-in a table by year, and a batch rewrites only the years that it has scores for.
+keyed state holds them by source and period, which spreads a busy source and bounds each key. A
+batch appends a new version of just the periods whose bursts it has changed, and ``current_bursts``
+reads the latest versions.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import ArrayType
 
-from session_signals.functions.times import utc_year
-from session_signals.operators.bursts import RUNS, bursts_among, join_runs, slot_runs
+from session_signals.functions.labels import usable_score
+from session_signals.operators.bursts import bursts_among, join_runs, micros
+from session_signals.operators.normalization import timed
+from session_signals.schemas import BOOLEAN, DOUBLE, LONG, STRING, schema
 from session_signals.sources.parquet_table import ParquetTable
-from session_signals.streaming.runner import is_replay, start_stream
+from session_signals.streaming.runner import publish_changes
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _absorb(new_runs: DataFrame, runs: ParquetTable, gap: timedelta, batch_id: int) -> None:
-    """Join a batch's runs with the stored runs that start in the same year."""
-    same_year = utc_year("first_time")
-    if batch_id == 0:
-        runs.replace(join_runs(new_runs, gap, same_year), batch=batch_id)
-        return
-    years = runs.years_in(new_runs)
-    joined = join_runs(new_runs.unionByName(runs.read(years)), gap, same_year)
-    runs.replace_years(joined, years, batch=batch_id)
+# Times are in microseconds. A run at the edge of its period may go on in the next or the last.
+_RUN = schema(first_time=LONG, last_time=LONG, news_count=LONG, score_count=LONG, score_sum=DOUBLE)
+_PERIODS = schema(source=STRING, period=LONG, runs=ArrayType(schema(_RUN, at_edge=BOOLEAN)))
+BURST_CHANGES = schema(_PERIODS, version=LONG)
 
+# A period is this many gaps long, so it holds no more runs than that.
+_GAPS_PER_PERIOD = 4096
+_MAX_COMMITS = 200
 
-def _bursts(runs: DataFrame, gap: timedelta, min_articles: int) -> DataFrame:
-    """A stored run that is too short matters only if it may continue in another year.
-
-    The old year's last slot can reach one gap into the new year, and link across one more.
-    """
-    reach = {"reach_back": F.col("first_time") - 2 * gap, "reach_on": F.col("last_time") + gap}
-    may_continue = utc_year("reach_back") != utc_year("reach_on")
-    candidates = runs.withColumns(reach).where((F.col("news_count") >= min_articles) | may_continue)
-    return bursts_among(join_runs(candidates, gap), min_articles)
+Run = tuple[int, int, int, int, float]
 
 
 def burst_stream(
@@ -46,13 +47,78 @@ def burst_stream(
     min_articles: int = 3,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``BURSTS``: runs of ``min_articles`` or more, each at most ``gap`` after the last."""
-    runs = ParquetTable(published.spark, f"{published.root}/_runs", RUNS, year_of="first_time")
+    """Keep ``BURST_CHANGES``: runs of ``min_articles`` or more, at most ``gap`` between two."""
+    width = micros(gap)
+    length = width * _GAPS_PER_PERIOD
+
+    def notable(runs: list[Run], period: int) -> list[tuple]:
+        marked = ((*r, r[0] - width < period or r[1] + width >= period + length) for r in runs)
+        return [run for run in marked if run[2] >= min_articles or run[-1]]
+
+    def absorb(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        before = list(map(tuple, state.get[0])) if state.exists else []
+        columns = ([batch[name].tolist() for name in _RUN.names] for batch in batches)
+        after = _joined([*before, *(run for part in columns for run in zip(*part))], width)
+        state.update((after,))
+        source, period = key[0], int(key[1])
+        if notable(after, period) != notable(before, period):
+            runs = [dict(zip([*_RUN.names, "at_edge"], run)) for run in notable(after, period)]
+            yield pd.DataFrame([(source, period, runs)], columns=_PERIODS.names)
+
+    def publish(batch: DataFrame, so_far: DataFrame, batch_id: int) -> None:
+        versions = batch.withColumn("version", F.lit(batch_id).cast("long"))
+        note = {"batch": batch_id, "gap": width, "min_articles": min_articles}
+        if batch_id and len(published.commits()) < _MAX_COMMITS:
+            published.append(versions, **note)
+        else:
+            published.replace(_latest(so_far.unionByName(versions)), **note)
+
+    time = F.unix_micros("event_time_utc")
+    changes = (
+        timed(scores)
+        .select("source", time.alias("time"), usable_score().alias("score"))
+        .withColumn("slot", F.col("time") - F.pmod("time", F.lit(width)))
+        .mapInArrow(_slot_runs, schema(_RUN, source=STRING))
+        .withColumn("period", F.col("first_time") - F.pmod("first_time", F.lit(length)))
+        .groupBy("source", "period")
+        .applyInPandasWithState(
+            absorb, _PERIODS, schema(runs=ArrayType(_RUN)), "update", "NoTimeout"
+        )
+    )
+    return publish_changes("bursts", changes, published, publish, interval)
+
+
+def current_bursts(published: ParquetTable) -> DataFrame:
+    """The ``BURSTS`` as of now. Only the two runs at each period's edges need to be joined."""
+    gap = timedelta(microseconds=published.last_noted("gap") or 0)
+    times = {name: F.timestamp_micros(name) for name in ("first_time", "last_time")}
+    runs = _latest(published.read()).select("source", F.inline("runs")).withColumns(times)
+    inner = runs.where(~F.col("at_edge")).drop("at_edge")
+    whole = inner.unionByName(join_runs(runs.where("at_edge"), gap))
+    return bursts_among(whole, published.last_noted("min_articles") or 0)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    newest = F.max_by("runs", "version").alias("runs"), F.max("version").alias("version")
+    return versions.groupBy("source", "period").agg(*newest)
+
+
+def _slot_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the rows of each gap-wide slot before the shuffle, so that no burst is a hot key."""
+    parts = [("time", "min"), ("time", "max"), ("time", "count"), ("score", "count")]
+    for batch in batches:
+        slots = pa.table(batch).group_by(["source", "slot"], use_threads=False)
+        slots = slots.aggregate([*parts, ("score", "sum")])
+        columns = [slots["_".join(part)] for part in parts]
+        columns += [slots["score_sum"].fill_null(0), slots["source"]]
+        yield from pa.table(columns, [*_RUN.names, "source"]).to_batches()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not is_replay(runs, batch_id):
-            _absorb(slot_runs(batch, gap), runs, gap, batch_id)
-        published.replace(_bursts(runs.read(), gap, min_articles))
 
-    needed = scores.select("source", "event_time_utc", "sentiment_score")
-    return start_stream(needed, published, handle, interval)
+def _joined(runs: list[Run], gap: int) -> list[Run]:
+    joined = []
+    for first, last, *sums in sorted(runs):
+        if joined and first - joined[-1][1] <= gap:
+            first, reached, *earlier = joined.pop()
+            last, sums = max(last, reached), [a + b for a, b in zip(earlier, sums)]
+        joined.append((first, last, *sums))
+    return joined

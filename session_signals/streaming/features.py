@@ -1,25 +1,45 @@
 """Keeping the published session features current.
 
 A new score moves its source's baseline and with it past sessions. Both jobs therefore keep the
-moments per source and session, and derive all features from those after every batch, without
-reading old scores again.
+moments per source and session, and never read old scores again.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from session_signals.config import STUDY_WINDOW, StudyWindow
+from session_signals.config import CLEANING, STUDY_WINDOW, Cleaning, StudyWindow
 from session_signals.functions.calendar import TradingCalendar
+from session_signals.functions.labels import usable_score
 from session_signals.models.catalog import Model
-from session_signals.operators.features import features_from_cells, session_cells
+from session_signals.operators.features import assign_sessions, features_from_cells, session_cells
+from session_signals.operators.normalization import merge_cells
 from session_signals.operators.relevance import KeywordGate
+from session_signals.plans.ingest import append_files
+from session_signals.plans.scoring import score_store
+from session_signals.sources.feeds import files_of
 from session_signals.sources.parquet_table import ParquetTable
 from session_signals.sources.store import NewsStore
-from session_signals.streaming.articles import score_batch, store_batch
-from session_signals.streaming.runner import start_stream
+from session_signals.streaming.runner import publish_changes, start_stream
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_CELL_COMMITS = 200
 
+# A source's cells are a matrix with these rows and one column per session.
+_CELL = ("day", "rows", "scored", "mean", "variance", "least", "most")
+_SUMS = "day int, news_count long, sent_sum double, squares double"
+# Sums that have been corrected many times are off by about this much, so less spread is none.
+_NOISE = 1e-13
+
 
 def feature_stream(
     scores: DataFrame,
@@ -28,12 +48,85 @@ def feature_stream(
     window: StudyWindow = STUDY_WINDOW,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish the daily features of a stream of scores. The moments live in Spark's state store."""
+    """Publish the daily features of a stream of scores.
 
-    def publish(cells: DataFrame, _: int) -> None:
-        published.replace(features_from_cells(cells, window))
+    Spark's keyed state holds each source's moments, which the calendar bounds. A batch works out by
+    how much its own sources change each session's sums, and no other source is read.
+    """
 
-    return start_stream(session_cells(scores, calendar), published, publish, interval, "complete")
+    def add_up(changes: DataFrame, so_far: DataFrame, batch_id: int) -> None:
+        count, total = F.col("news_count"), F.col("sent_sum")
+        squares = F.col("sent_std") ** 2 * (count - 1) + total**2 / count
+        variance = F.try_divide(F.col("squares") - total**2 / count, count - 1)
+        features = (
+            changes.withColumn("session", F.date_from_unix_date("day"))
+            .where(window.holds("session"))
+            .unionByName(so_far.withColumn("squares", squares), allowMissingColumns=True)
+            .groupBy("session")
+            .agg(*[F.sum(name).alias(name) for name in ("news_count", "sent_sum", "squares")])
+            .withColumn("sent_mean", total / count)
+            .withColumn("sent_std", F.when(variance > _NOISE, F.sqrt(variance)).otherwise(0.0))
+        )
+        published.replace(features, batch=batch_id)
+
+    changes = (
+        assign_sessions(scores, calendar)
+        .select("source", F.unix_date("session").alias("day"), usable_score().alias("score"))
+        .mapInArrow(_batch_cells, ", ".join(["source string", *(f"{n} double" for n in _CELL)]))
+        .groupBy("source")
+        .applyInPandasWithState(_revise_source, _SUMS, "cells binary", "update", "NoTimeout")
+    )
+    return publish_changes("features", changes, published, add_up, interval)
+
+
+def _batch_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shrink the rows to cells before the shuffle, so that a busy source is no hot key."""
+    moments = [("score", kind) for kind in ("count", "mean", "variance", "min", "max")]
+    for batch in batches:
+        cells = pa.table(batch).group_by(["source", "day"], use_threads=False)
+        cells = cells.aggregate([("day", "count"), *moments])
+        names = ["day", "day_count", *map("_".join, moments)]
+        columns = [cells["source"], *(cells[name].cast("double").fill_null(0) for name in names)]
+        yield from pa.table(columns, ["source", *_CELL]).to_batches()
+
+
+def _revise_source(
+    _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Merge new cells into a source's state, and give the change of its sums in each session."""
+    before = after = np.frombuffer(state.get[0] if state.exists else b"").reshape(len(_CELL), -1)
+    for batch in batches:
+        after = _merged(np.hstack([after, batch[list(_CELL)].to_numpy().T]))
+    state.update((after.tobytes(),))
+    change = _z_sums(after)
+    change[:, after[0].searchsorted(before[0])] -= _z_sums(before)
+    counts = {"day": after[0].astype(np.int32), "news_count": change[0].astype(np.int64)}
+    yield pd.DataFrame(counts | {"sent_sum": change[1], "squares": change[2]})
+
+
+def _merged(cells: np.ndarray) -> np.ndarray:
+    """One cell per day, in order."""
+    day, rows, scored, mean, variance, least, most = cells
+    days, which = np.unique(day, return_inverse=True)
+    count = np.bincount(which, scored)
+    pooled = np.bincount(which, scored * mean) / np.maximum(count, 1)
+    m2 = np.bincount(which, scored * (variance + (mean - pooled[which]) ** 2))
+    lowest, highest = np.full(len(days), np.inf), np.full(len(days), -np.inf)
+    np.minimum.at(lowest, which[scored > 0], least[scored > 0])
+    np.maximum.at(highest, which[scored > 0], most[scored > 0])
+    spread = m2 / np.maximum(count, 1)
+    return np.array([days, np.bincount(which, rows), count, pooled, spread, lowest, highest])
+
+
+def _z_sums(cells: np.ndarray) -> np.ndarray:
+    """Per cell: its rows, and the sums of z and of z squared under the cells' common baseline."""
+    _, rows, scored, mean, variance, least, most = cells
+    if not scored.any() or least.min() == most.max():
+        return np.array([rows, 0 * rows, 0 * rows])
+    offset = mean - np.average(mean, weights=scored)
+    squares = scored * (variance + offset**2)
+    deviation = np.sqrt(squares.sum() / (scored.sum() - 1)) or np.inf
+    return np.array([rows, scored * offset / deviation, squares / deviation**2])
 
 
 def feeds_to_features_stream(
@@ -43,30 +136,39 @@ def feeds_to_features_stream(
     model: Model,
     calendar: TradingCalendar,
     window: StudyWindow = STUDY_WINDOW,
+    cleaning: Cleaning = CLEANING,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Store and score every batch of ``stream_feeds``, and refresh the store's live features.
 
-    Each step finds out from its own table what is left to do, so a batch that stopped between two
-    steps is completed on restart and nothing is done twice.
+    Each step finds out from the store what is left to do. So a batch that stopped between two steps
+    is completed on restart, nothing is done twice, and what other jobs have stored is scored too.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        score_batch(store_batch(batch, store, window), store.scores, gate, model)
+        append_files(store, files_of(batch), window, cleaning)
+        score_store(store, gate, model)
         follow_scores(store.session_cells, store.scores, calendar)
         store.live_features.replace(features_from_cells(store.session_cells.read(), window))
 
-    return start_stream(delivered, store.raw, handle, interval)
+    return start_stream("whole_flow", delivered, store.raw, handle, interval)
 
 
 def follow_scores(cells: ParquetTable, scores: ParquetTable, calendar: TradingCalendar) -> None:
     """Bring a table of session cells up to date with the score table.
 
-    Usually that appends the cells of the new commits. The cells are rebuilt if scores have been
-    deleted since, and now and then to merge the pieces that the appends leave.
+    That appends the cells of the new commits, and now and then merges the pieces that the appends
+    leave. Only after scores have been deleted are the cells built from all scores again.
     """
-    write, due = cells.append, scores.commits_after(cells.last_noted("scores_up_to"))
-    if due is None or len(cells.commits()) >= _MAX_CELL_COMMITS:
-        write, due = cells.replace, scores.commits()
-    if due:
-        write(session_cells(scores.read_commits(due), calendar), scores_up_to=due[-1].folder)
+    due = scores.commits_after(cells.last_noted("scores_up_to"))
+    starts_over = due is None or any(commit.replaces_years for commit in due)
+    due = scores.commits() if starts_over else due
+    if not due:
+        return
+    new, note = session_cells(scores.read_commits(due), calendar), {"scores_up_to": due[-1].folder}
+    if starts_over:
+        cells.replace(new, **note)
+    elif len(cells.commits()) < _MAX_CELL_COMMITS:
+        cells.append(new, **note)
+    else:
+        cells.replace(merge_cells(cells.read().unionByName(new), "session"), **note)

@@ -29,7 +29,7 @@ def _keep_current(
     def upsert(changed: DataFrame, _: int) -> None:
         table.upsert(changed, keys)
 
-    return start_stream(aggregates, table, upsert, interval, "update")
+    return start_stream("monitor", aggregates, table, upsert, interval, "update")
 
 
 def coverage_stream(

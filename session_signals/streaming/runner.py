@@ -14,6 +14,7 @@ from session_signals.sources.parquet_table import ParquetTable
 
 
 def start_stream(
+    job: str,
     rows: DataFrame,
     output: ParquetTable,
     handle: Callable[[DataFrame, int], object],
@@ -23,11 +24,12 @@ def start_stream(
     """Pass every batch to ``handle``, which must cope with getting the last one again.
 
     The checkpoint lies inside the output table, so progress cannot outlive the rows it stands for.
+    Each ``job`` that writes the table has its own.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output.root}/_stream")
+        .option("checkpointLocation", f"{output.root}/_streams/{job}")
         .foreachBatch(handle)
         .trigger(**trigger)
         .start()
@@ -40,3 +42,28 @@ def is_replay(state: ParquetTable, batch_id: int) -> bool:
     Batch 0 never is: it starts the state afresh, as it must if the checkpoint has been reset.
     """
     return batch_id > 0 and state.last_noted("batch") == batch_id
+
+
+def publish_changes(
+    job: str,
+    changes: DataFrame,
+    output: ParquetTable,
+    apply: Callable[[DataFrame, DataFrame, int], object],
+    interval: str | None,
+) -> StreamingQuery:
+    """Call ``apply`` exactly once with each batch's changes, the output so far and the batch's id.
+
+    It must write the output once and note that id as ``batch``. A batch without changes is skipped.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            # Spark saves a batch's state only if all of it is read, also when it is replayed.
+            is_due = batch.count() or batch_id == 0
+            if is_due and not is_replay(output, batch_id):
+                apply(batch, output.read() if batch_id else output.read_commits([]), batch_id)
+        finally:
+            batch.unpersist()
+
+    return start_stream(job, changes, output, handle, interval, "update")

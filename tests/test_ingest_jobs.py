@@ -1,13 +1,19 @@
 """Loading, resuming, reloading, merging and backfilling, on made-up feed files."""
 
+import logging
+import os
 import shutil
 from datetime import date
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from session_signals import schemas
-from session_signals.config import StudyWindow
+from session_signals.config import Cleaning, StudyWindow
+from session_signals.operators.feed_audits import subset_summary
 from session_signals.operators.relevance import KeywordGate
+from session_signals.plans import ingest, maintenance
 from session_signals.plans.ingest import LoadReport, load_feeds, load_is_pending, quarantine_feeds
 from session_signals.plans.maintenance import (
     backfill_year,
@@ -87,7 +93,8 @@ def test_a_crash_between_rows_and_progress_loses_and_doubles_nothing(
 ):
     with crash_before_commit(store.raw, after=commits_before_crash):
         load_feeds(store, feeds, files_per_chunk=1)
-    committed = stored(store)
+    committed = dict(rows_of(store.raw.read_commits(store.raw.staged()), "raw_id", "text"))
+    assert len(committed) == 2 * commits_before_crash
 
     reopened = NewsStore(spark, store.root)
     report = load_feeds(reopened, feeds, files_per_chunk=2)
@@ -237,3 +244,142 @@ def test_a_backfill_touches_one_year_and_can_be_repeated(spark, store, feeds, tm
     assert other_years.items() <= stored(store).items()
     assert other_files <= set(store.raw.read().inputFiles())
     assert {raw_id for (raw_id,) in rows_of(store.scores.read(), "raw_id")} == other_years.keys()
+
+
+def test_a_stopped_reload_leaves_the_old_edition_readable(store, feeds, feed_dir):
+    load_feeds(store, feeds)
+    write_parquet(feed_dir / "0.parquet", [feed_row("new")], schemas.FEED)
+    load_feeds(store, feeds, files_per_chunk=1, max_chunks=2)
+    assert texts(store) == TEXTS and store.raw.unused_folders() == []
+    load_feeds(store, feeds)
+    assert texts(store) == sorted([*TEXTS, "new"])
+
+
+@pytest.mark.parametrize("append", [False, True])
+def test_a_load_resumes_inside_a_file(spark, store, tmp_path, caplog, append):
+    rows = [feed_row(f"{n:02d}") for n in range(25)]
+    huge = {"forum": write_parquet(tmp_path / "huge.parquet", rows, schemas.FEED)}
+    with crash_before_commit(store.raw, after=1):
+        load_feeds(store, huge, append, rows_per_chunk=10)
+    with caplog.at_level(logging.INFO, "session_signals"):
+        report = load_feeds(NewsStore(spark, store.root), huge, append, rows_per_chunk=10)
+    assert report.rows_read == 15 and texts(store) == [text for _, text, _ in rows]
+    assert [store.raw.read_commits([c]).count() for c in store.raw.commits()] == [10, 10, 5]
+    assert f"chunk 1 of 2: this load has stored {10 if append else 20} rows" in caplog.text
+
+
+def test_one_large_file_gives_several_commits_by_default(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_CORE", 1)
+    rows = [feed_row("same")] * 2 * spark.sparkContext.defaultParallelism
+    load_feeds(store, {"forum": write_parquet(tmp_path / "huge.parquet", rows, schemas.FEED)})
+    assert len(store.raw.commits()) == 2 and len(stored(store)) == len(rows)
+
+
+def test_touched_and_moved_feeds_keep_their_ids_and_scores(spark, store, feeds, feed_dir, tmp_path):
+    counting = CountingModel(spark)
+    load_feeds(store, feeds)
+    score_store(store, KeywordGate(), counting.model)
+    before = stored(store)
+
+    os.utime(feed_dir / "1.parquet", (1e9, 1e9))
+    assert load_feeds(store, feeds, append=True).rows_read == 0
+    copy = shutil.copytree(feed_dir, tmp_path / "far" / "away", copy_function=shutil.copyfile)
+    load_feeds(store, {"forum": f"{copy}/*"})
+    score_store(store, KeywordGate(), counting.model)
+    assert stored(store) == before and counting.texts == store.scores.read().count() == len(TEXTS)
+
+
+def test_equal_files_under_different_names_both_count(store, feeds, feed_dir):
+    shutil.copytree(feed_dir / "day=3", feed_dir / "day=4")
+    load_feeds(store, feeds)
+    assert texts(store) == sorted([*TEXTS, "c"])
+
+
+def test_appending_a_merged_or_backfilled_delivery_doubles_nothing(
+    store, feeds, feed_dir, monkeypatch
+):
+    monkeypatch.setattr(maintenance, "FILES_PER_CHUNK", 2)
+    backfill_year(store, feeds, 2020)
+    assert texts(store) == ["a"]
+    load_feeds(store, feeds, append=True)
+    write_parquet(feed_dir / "again.parquet", [feed_row("b")], schemas.FEED)
+    assert merge_feeds(store, {"forum": f"{feed_dir}/again*"}).rows_inserted == 0
+    assert load_feeds(store, feeds, append=True).rows_read == 0
+    assert texts(store) == TEXTS
+
+
+def test_rows_of_corrected_and_withdrawn_files_are_not_readmitted(store, feeds, feed_dir):
+    for name in ("corrected", "withdrawn"):
+        write_parquet(feed_dir / name, [feed_row(name, date_trading="junk")], schemas.FEED)
+    quarantine_feeds(store, feeds)
+    write_parquet(feed_dir / "corrected", [feed_row("corrected")], schemas.FEED)
+    (feed_dir / "withdrawn").unlink()
+    load_feeds(store, feeds)
+    readmit_quarantined(store)
+    assert texts(store) == sorted([*TEXTS, "corrected"])
+
+
+def test_a_backfill_from_an_empty_folder_does_not_wipe_the_year(store, feeds, tmp_path):
+    load_feeds(store, feeds)
+    (tmp_path / "nothing").mkdir()
+    with pytest.raises(FileNotFoundError):
+        backfill_year(store, {"forum": str(tmp_path / "nothing")}, 2020)
+    assert texts(store) == TEXTS
+
+
+def test_a_backfill_rewrites_no_other_score_and_keeps_the_summary_right(spark, store, feeds):
+    model = CountingModel(spark).model
+    load_feeds(store, feeds)
+    score_store(store, KeywordGate(), model)
+    backfill_year(store, feeds, 2020)
+    assert store.scores.read().count() == 4
+    assert store.scores.read_commits(store.scores.commits()[-1:]).isEmpty()
+    assert score_store(store, KeywordGate(), model).raw_rows == 1
+    summary = load_feeds(store, feeds, append=True).summary
+    assert rows_of(summary)[1:] == rows_of(subset_summary(store.raw.read()))
+
+
+def test_every_subset_is_reported_and_an_empty_append_reads_no_article(store, tmp_path, caplog):
+    rows = [feed_row("text", dataset=f"subset {n:03d}") for n in range(121)]
+    many = {"forum": write_parquet(tmp_path / "many.parquet", rows, schemas.FEED)}
+    load_feeds(store, many)
+    with (
+        caplog.at_level(logging.INFO, "session_signals"),
+        mock.patch.object(store.raw, "_scan", side_effect=AssertionError),
+    ):
+        report = load_feeds(store, many, append=True)
+    assert (report.rows_stored, report.summary.count()) == (121, 122)
+    assert "subset 120: 1 rows from 2024-01-02 to 2024-01-02 in 1 years" in caplog.text
+
+
+def test_a_small_delivery_makes_one_file_per_year(store, feeds):
+    load_feeds(store, feeds)
+    assert len(store.raw.read().inputFiles()) == 2
+
+
+def test_the_text_cap_and_the_publisher_members_are_settings(store, tmp_path):
+    rows = [feed_row("abcdef", **{"site.name": "Blog"})]
+    feeds = {"forum": write_parquet(tmp_path / "one.parquet", rows, schemas.FEED)}
+    load_feeds(store, feeds, cleaning=Cleaning(3, ("site.name", "publisher")))
+    assert rows_of(store.raw.read(), "text", "source", "subset") == [("abc", "Blog", "forum")]
+
+
+def test_compaction_repeats_no_work_and_removes_only_this_run_s_folders(spark, store, feeds):
+    model = CountingModel(spark).model
+    load_feeds(store, feeds, append=True, files_per_chunk=2, max_chunks=1)
+    reopened = NewsStore(spark, store.root)
+    load_feeds(reopened, feeds, append=True)
+    score_store(reopened, KeywordGate(), model)
+    earlier, own = (Path(store.raw.data_folder, c.folder) for c in store.raw.commits())
+    rows, scores = stored(store), sorted(rows_of(store.scores.read()))
+
+    assert compact_store(reopened) == [str(earlier)]
+    assert earlier.exists() and not own.exists()
+    assert (stored(store), sorted(rows_of(store.scores.read()))) == (rows, scores)
+    assert load_feeds(store, feeds, append=True).rows_read == 0
+    assert score_store(store, KeywordGate(), model).raw_rows == 0
+
+
+def test_a_chunk_without_any_accepted_row_is_counted(store, tmp_path):
+    path = write_parquet(tmp_path / "junk.parquet", [feed_row("x", date="junk")], schemas.FEED)
+    assert load_feeds(store, {"forum": path}) == LoadReport(True, 0, 1, 0, skipped_invalid=1)

@@ -1,6 +1,9 @@
 """The gate, the classifiers and the scoring jobs, on made-up articles."""
 
+import logging
 import math
+import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -186,3 +189,29 @@ def test_a_stopped_repair_loses_no_sound_score(spark, store, tmp_path):
     repair_scores(store, GATE, counting.model)
     assert scored_ids(store) == [1, 2, 3, 4] and counting.texts == 3
     assert {action for _, action in rows_of(repair_scores(store, GATE, counting.model))} == {"kept"}
+
+
+def test_a_large_backlog_is_reported_first_gated_once_and_shuffled_once(
+    spark, store, tmp_path, as_if_large, capsys, caplog
+):
+    rows = [raw_row(n, "bank gains", subset=NEWSPAPER_SUBSET) for n in range(20)]
+    store.adopt(write_parquet(tmp_path / "raw.parquet", rows, schemas.RAW))
+
+    def explain(scores, **_):
+        assert "rows_to_score=20" in caplog.text
+        scores.explain("formatted")
+
+    with (
+        caplog.at_level(logging.INFO, "session_signals"),
+        mock.patch.object(store.scores, "append", explain),
+    ):
+        score_backlog(store.raw.read(), store.scores, GATE, CountingModel(spark).model)
+    steps = re.findall(r"^\(\d+\) (\w+).*?\n(.*?)\n\n", capsys.readouterr().out, re.M | re.S)
+    with_text = [name for name, details in steps if "text#" in details]
+    assert [with_text.count(name) for name in ("Exchange", "ArrowEvalPython", "Sort")] == [1, 1, 0]
+
+
+def test_the_batch_size_changes_no_answer():
+    weights, texts = {"up": (3, 0, 0), "down": (0, 3, 0)}, ["up", "down x", "", "up", "down"]
+    whole, cut = (TokenWeightClassifier(weights, CLASSES, 9, size)(texts) for size in (None, 2))
+    assert whole == cut

@@ -7,8 +7,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from session_signals.operators import skew
 from session_signals.operators.components import connected_components
-from session_signals.operators.skew import join_lookup, running_totals
+from session_signals.operators.skew import (
+    BROADCAST_LIMIT_SETTING,
+    join_by_id,
+    join_lookup,
+    running_totals,
+)
 from session_signals.schemas import LONG, STRING, schema
 from session_signals.sources.lookups import local_frame
 from tests.helpers import rows_of, settings
@@ -68,3 +74,12 @@ def test_components_of_chains_hubs_and_cycles(spark, as_if_large, capsys, batch_
     assert sorted(rows_of(found)) == sorted(
         (name, min(group)) for group in (chain, hub, ring) for name in group if name != min(group)
     )
+
+
+@pytest.mark.parametrize(("limit", "rows_shuffled"), [(1_000, 200), (100, 640), (0, 10_000)])
+def test_a_bitmap_of_the_wanted_ids_thins_out_the_wide_side(spark, limit, rows_shuffled):
+    wide = spark.range(-5_000, 5_000).toDF("raw_id")
+    wanted = spark.range(-300, 300, 3).toDF("raw_id")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        assert skew._near_ids(wide, wanted).count() == rows_shuffled
+        assert sorted(rows_of(join_by_id(wide, wanted))) == rows_of(wanted)

@@ -1,26 +1,27 @@
 """The streaming jobs across restarts, crashes and late rows, on made-up files."""
 
 import os
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 
 from session_signals import schemas
 from session_signals.config import NEWSPAPER_SUBSET
 from session_signals.functions.calendar import TradingCalendar
-from session_signals.operators.bursts import BURSTS
 from session_signals.operators.features import daily_features
 from session_signals.operators.relevance import KeywordGate
 from session_signals.plans.ingest import load_feeds
+from session_signals.plans.maintenance import backfill_year
 from session_signals.sources.feeds import stream_feeds
 from session_signals.sources.parquet_table import ParquetTable
 from session_signals.sources.scans import stream_folder
-from session_signals.streaming import monitors
-from session_signals.streaming.articles import ingest_stream, score_stream
+from session_signals.streaming import bursts, features, monitors
+from session_signals.streaming.articles import ingest_stream, score_store_stream, score_stream
 from session_signals.streaming.backlog import LIVE_BACKLOG, backlog_stream
-from session_signals.streaming.bursts import burst_stream
+from session_signals.streaming.bursts import BURST_CHANGES, burst_stream, current_bursts
 from session_signals.streaming.features import feature_stream, feeds_to_features_stream
 from tests.helpers import (
     NAN,
@@ -116,8 +117,7 @@ def test_scoring_follows_the_store_through_a_reload(spark, store, feed):
     for text in ("gains", "losses"):
         feed.land(feed_row(text))
         load_feeds(store, {"forum": str(feed.folder)})
-        articles = store.stream_articles(files_per_batch=10)
-        score_stream(articles, store.scores, GATE, counting.model).awaitTermination()
+        score_store_stream(store, GATE, counting.model).awaitTermination()
     assert store.scores.read().count() == counting.texts == 2
 
 
@@ -213,11 +213,11 @@ def test_scores_match_their_articles_in_either_order(articles, scores, output):
 
 
 def test_a_late_score_joins_two_runs_across_the_turn_of_a_year(scores, output):
-    published = output(BURSTS)
+    published = output(BURST_CHANGES)
 
     def run():
         burst_stream(scores.stream(), published).awaitTermination()
-        return rows_of(published.read())
+        return rows_of(current_bursts(published))
 
     times = ["2019-12-31T23:10", "2019-12-31T23:30", "2019-12-31T23:30", "2020-01-01T00:30"]
     scores.land(*[score_row(n, None, time) for n, time in enumerate(times)])
@@ -228,3 +228,82 @@ def test_a_late_score_joins_two_runs_across_the_turn_of_a_year(scores, output):
     with crash_before_commit(published):
         run()
     assert run() == [("Wire", utc(times[0]), utc(times[3]), 5, 0.5)]
+
+
+def test_a_crashed_backfill_causes_no_orphan_score(spark, store, feed):
+    feeds = {"forum": str(feed.folder)}
+    feed.land(feed_row("gains"))
+    load_feeds(store, feeds)
+    with crash_before_commit(store.raw):
+        backfill_year(store, feeds, 2024)
+    backfill_year(store, feeds, 2024)
+    score_store_stream(store, GATE, CountingModel(spark).model).awaitTermination()
+    assert rows_of(store.scores.read(), "raw_id") == rows_of(store.raw.read(), "raw_id")
+
+
+def test_the_whole_flow_takes_over_from_the_ingest_stream(spark, store, feed, monkeypatch):
+    monkeypatch.setattr(features, "_MAX_CELL_COMMITS", 1)
+    for rows in ([feed_row("gains"), feed_row("losses", date="2024-01-03")], [feed_row("flat")]):
+        feed.land(*rows)
+        ingest_stream(feed.stream(), store).awaitTermination()
+        model = CountingModel(spark).model
+        feeds_to_features_stream(feed.stream(), store, GATE, model, NYSE).awaitTermination()
+    assert store.raw.read().count() == store.scores.read().count() == 3
+    assert store.session_cells.read().count() == 2
+    assert_same_rows(
+        rows_of(store.live_features.read()), rows_of(daily_features(store.scores.read(), NYSE))
+    )
+
+
+def state_rows(query):
+    """The keys that the finished stream holds, and those that its last batch wrote."""
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    return state.numRowsTotal, state.numRowsUpdated
+
+
+def test_one_more_score_touches_one_key_of_the_features(spark, scores, output):
+    rows = [score_row(n, n % 7 / 7, f"2024-01-0{2 + n % 3}", f"S{n % 50}") for n in range(301)]
+    published = output(schemas.FEATURES)
+    for batch, keys in ((rows[:-1], (50, 50)), (rows[-1:], (50, 1))):
+        scores.land(*batch)
+        assert state_rows(feature_stream(scores.stream(), published, NYSE)) == keys
+    expected = daily_features(score_frame(spark, rows), NYSE)
+    assert_same_rows(rows_of(published.read()), rows_of(expected))
+
+
+def test_the_backlog_forgets_matched_ids_and_counts_a_replayed_batch_once(articles, scores, output):
+    published = output(LIVE_BACKLOG)
+
+    def run():
+        return state_rows(backlog_stream(articles.stream(), scores.stream(), published, GATE))
+
+    articles.land(*[raw_row(n << 32, "text") for n in range(40)])
+    assert run() == (40, 40)
+    scores.land(score_row(0, 0.5))
+    assert run() == (39, 0)
+    # As if the stream had stopped after publishing its last batch but before noting that.
+    for record in Path(published.root, "_streams/backlog/commits").glob("*1*"):
+        record.unlink()
+    assert run() == (39, 0)
+    assert rows_of(published.read()) == [("forum", date(2024, 1, 1), 40, 1, 39)]
+
+
+def test_one_more_score_publishes_one_period_of_bursts(scores, output, monkeypatch):
+    monkeypatch.setattr(bursts, "_MAX_COMMITS", 2)
+    published = output(BURST_CHANGES)
+    scores.land(*[score_row(0, 0.5, f"{year}-06-01") for year in range(2010, 2025)] * 3)
+    assert state_rows(burst_stream(scores.stream(), published)) == (15, 15)
+    for count, rows_written in ((4, 1), (5, 15)):
+        scores.land(score_row(0, 0.5, "2010-06-01"))
+        assert state_rows(burst_stream(scores.stream(), published)) == (15, 1)
+        assert published.read_commits(published.commits()[-1:]).count() == rows_written
+        assert sorted(rows_of(current_bursts(published), "news_count")) == [(3,)] * 14 + [(count,)]
+
+
+def test_a_burst_may_span_whole_periods(scores, output):
+    published = output(BURST_CHANGES)
+    times = [utc("2020-01-01") + timedelta(minutes=30 * step) for step in range(10_000)]
+    scores.land(*[(n, time, "Wire", "forum", "", 0.5) for n, time in enumerate(times)])
+    burst_stream(scores.stream(), published).awaitTermination()
+    assert rows_of(current_bursts(published)) == [("Wire", times[0], times[-1], 10_000, 0.5)]
