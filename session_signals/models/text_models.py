@@ -12,23 +12,28 @@ from pyspark.sql import functions as F
 
 from session_signals.functions.labels import CLASSES, label_class
 from session_signals.operators.relevance import KeywordGate, gate_outcomes
+from session_signals.operators.skew import join_by_id
 from session_signals.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 HOLDOUT_START = datetime(2023, 1, 1, tzinfo=UTC)
+MAX_ITERATIONS = 20
 
 _HASHED_WORDS = 2**16
 _L2_PENALTY = 0.002
-_MAX_ITERATIONS = 20
 
 
-def fit_text_model(examples: DataFrame, class_count: int, model_path: str) -> None:
+def fit_text_model(
+    examples: DataFrame, class_count: int, model_path: str, max_iterations: int = MAX_ITERATIONS
+) -> bool:
     """Fit a logistic regression on the words of ``text`` against ``label``, and save it.
 
     Labels count from 0. Words are hashed, so no vocabulary is gathered. They are not rescaled,
     so that the penalty holds rare words back the most. Add-one smoothing, in the form of an empty
     text per class, keeps the fit defined when a class has no example.
+
+    Returns, and logs, whether the fit converged within ``max_iterations``.
     """
     featurizer = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
@@ -38,9 +43,14 @@ def fit_text_model(examples: DataFrame, class_count: int, model_path: str) -> No
     smoothed = examples.unionByName(smoothing, allowMissingColumns=True).fillna({"text": ""})
     vectors = materialize(PipelineModel(featurizer).transform(smoothed).select("features", "label"))
     regression = LogisticRegression(
-        regParam=_L2_PENALTY, maxIter=_MAX_ITERATIONS, standardization=False
+        regParam=_L2_PENALTY, maxIter=max_iterations, standardization=False
     )
-    PipelineModel([*featurizer, regression.fit(vectors)]).save(model_path)
+    fitted = regression.fit(vectors)
+    PipelineModel([*featurizer, fitted]).save(model_path)
+    used = fitted.summary.totalIterations
+    outcome = "converged" if used < max_iterations else "stopped without converging"
+    log.info("the text model %s after %d iterations", outcome, used)
+    return used < max_iterations
 
 
 def with_probabilities(articles: DataFrame, model_path: str) -> DataFrame:
@@ -50,15 +60,23 @@ def with_probabilities(articles: DataFrame, model_path: str) -> DataFrame:
     return predicted.select(*articles.columns, probabilities)
 
 
+def _labelled_texts(raw: DataFrame, labels: DataFrame) -> DataFrame:
+    return join_by_id(raw.select("raw_id", "text"), materialize(labels)).drop("raw_id")
+
+
 def distil_classifier(
-    raw: DataFrame, scores: DataFrame, model_path: str, holdout_start: datetime = HOLDOUT_START
+    raw: DataFrame,
+    scores: DataFrame,
+    model_path: str,
+    holdout_start: datetime = HOLDOUT_START,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn the stored labels of earlier articles, and label the later ones by the saved model."""
     teacher = scores.select("raw_id", label_class("sentiment_label").alias("teacher_label"))
     is_earlier, classes = F.col("event_time_utc") < holdout_start, F.lit(list(CLASSES))
     label = (F.array_position(classes, F.col("teacher_label")) - 1).alias("label")
-    examples = raw.where(is_earlier).join(teacher, "raw_id").select("text", label)
-    fit_text_model(examples, len(CLASSES), model_path)
+    examples = _labelled_texts(raw.where(is_earlier), teacher.select("raw_id", label))
+    fit_text_model(examples, len(CLASSES), model_path, max_iterations)
 
     confidence = F.array_max("probabilities")
     predicted = F.element_at(classes, F.array_position("probabilities", confidence).cast("int"))
@@ -80,13 +98,14 @@ def learn_relevance_gate(
     gate: KeywordGate,
     model_path: str,
     holdout_start: datetime = HOLDOUT_START,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn ``is_finance`` from earlier verdicts, and sort the gated subset's later articles."""
     verdicts = verdicts.select("raw_id", "is_finance").dropna()
     is_earlier = F.col("event_time_utc") < holdout_start
     label = F.col("is_finance").cast("long").alias("label")
-    examples = raw.where(is_earlier).join(verdicts, "raw_id").select("text", label)
-    fit_text_model(examples, 2, model_path)
+    examples = _labelled_texts(raw.where(is_earlier), verdicts.select("raw_id", label))
+    fit_text_model(examples, 2, model_path, max_iterations)
 
     probability = F.col("probabilities")[1]
     decisions = materialize(

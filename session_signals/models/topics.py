@@ -1,90 +1,97 @@
 """Discovering what the scored articles are about, and the session features per topic."""
 
-import numpy as np
-from pyspark.ml import PipelineModel
+import logging
+
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-)
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from session_signals.config import STUDY_WINDOW, StudyWindow
 from session_signals.functions.calendar import TradingCalendar
-from session_signals.functions.text import distinct_words
 from session_signals.operators.article_features import session_z_scores
 from session_signals.operators.normalization import z_features
+from session_signals.operators.skew import join_by_id
 from session_signals.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 NO_TOPIC = -1
+MAX_ITERATIONS = 15
 
-_VOCABULARY_SIZE = 50_000
-_MIN_ARTICLES_PER_WORD = 5
+_HASHED_WORDS = 2**16
 _TERMS_PER_TOPIC = 6
-_MAX_ITERATIONS = 15
 
 
-def _vocabulary(articles: DataFrame) -> dict[str, int]:
-    """The commonest words with their article counts, in a reproducible order."""
-    counts = articles.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") >= _MIN_ARTICLES_PER_WORD).orderBy(F.desc("count"), "word")
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    commonest = common.limit(_VOCABULARY_SIZE).collect()
-    return {word: count for word, count in commonest if word not in stop_words}
+def _words(text: str) -> Column:
+    """The distinct lower-cased runs of letters, in any script, that are no English stop words."""
+    runs = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.array_except(runs, F.lit(StopWordsRemover.loadDefaultStopWords("english")))
 
 
-def _unit_tf_idf(articles: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
-    """Replace ``words`` by ``features``: rarer words weigh more, and each vector has length 1."""
-    rarity = np.log1p(max(vocabulary.values()) / np.array(list(vocabulary.values())))
+def _unit_tf_idf(articles: DataFrame) -> DataFrame:
+    """Add ``features``: all ``words`` hashed, rarer ones weighing more, at length 1."""
     steps = [
-        CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "present"),
-        ElementwiseProduct(
-            scalingVec=Vectors.dense(rarity), inputCol="present", outputCol="weighted"
-        ),
+        HashingTF(inputCol="words", outputCol="present", numFeatures=_HASHED_WORDS, binary=True),
+        IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
-    return PipelineModel(steps).transform(articles).drop("words", "present", "weighted")
-
-
-def _heaviest_terms(centre: np.ndarray, words: list[str]) -> str:
-    heaviest = np.argsort(-centre, kind="stable")[:_TERMS_PER_TOPIC]
-    return " ".join(words[position] for position in heaviest if centre[position] > 0)
+    # One empty article keeps a word that all real ones have from weighing nothing.
+    empty = articles.sparkSession.range(1, numPartitions=1).select(F.array())
+    weighting = Pipeline(stages=steps).fit(articles.select("words").union(empty))
+    return weighting.transform(articles).drop("present", "weighted")
+
+
+def _topic_terms(clustered: DataFrame) -> dict[int, str]:
+    """Each cluster's words that are both common in it and rare outside it."""
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    ranking = Window.partitionBy("prediction").orderBy(F.desc("typicality"), "word")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    terms = (
+        clustered.select("prediction", F.explode("words").alias("word"))
+        .groupBy("prediction", "word")
+        .count()
+        .withColumn("typicality", F.col("count") * own_share)
+        .withColumn("rank", F.row_number().over(ranking))
+        .where(F.col("rank") <= _TERMS_PER_TOPIC)
+        .groupBy("prediction")
+        .agg(F.array_join(in_order, " "))
+    )
+    return dict(terms.collect())
 
 
-def with_topics(articles: DataFrame, topic_count: int = 12, seed: int = 0) -> DataFrame:
+def with_topics(
+    articles: DataFrame, topic_count: int = 12, seed: int = 0, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Replace ``text`` by a ``topic`` number and the ``topic_terms`` that describe it.
 
     Topics are spherical k-means clusters of TF-IDF vectors, which suits texts as short as a
-    headline better than a mixture of topics per text. Topic 0 is the largest. An article without
-    any word of the vocabulary gets ``NO_TOPIC``.
+    headline better than a mixture of topics per text. Words are hashed, so every word counts and no
+    vocabulary is gathered. Topic 0 is the largest. Only an article without words has ``NO_TOPIC``.
     """
     carried = articles.drop("text").columns
-    words = F.coalesce(distinct_words(F.col("text"), min_letters=3), F.array())
-    worded = materialize(articles.select(*carried, words.alias("words")))
-
-    def without_topic(rows: DataFrame) -> DataFrame:
-        return rows.select(*carried, F.lit(NO_TOPIC).alias("topic"), F.lit("").alias("topic_terms"))
-
-    vocabulary = _vocabulary(worded)
-    if not vocabulary:
-        return without_topic(worded)
-    vectors = materialize(_unit_tf_idf(worded, vocabulary))
-    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
-
-    k_means = KMeans(k=topic_count, seed=seed, maxIter=_MAX_ITERATIONS, distanceMeasure="cosine")
-    model = k_means.fit(vectors.where(has_words))
-    terms = [_heaviest_terms(centre, list(vocabulary)) for centre in model.clusterCenters()]
-    by_size = np.argsort(np.argsort(-np.array(model.summary.clusterSizes), kind="stable"))
-    clustered = model.transform(vectors.where(has_words)).select(
-        *carried,
-        F.lit(by_size.tolist())[F.col("prediction")].alias("topic"),
-        F.lit(terms)[F.col("prediction")].alias("topic_terms"),
+    worded = materialize(articles.select(*carried, _words("text").alias("words")))
+    has_words = F.size("words") > 0
+    wordless = worded.where(~has_words).select(
+        *carried, F.lit(NO_TOPIC).alias("topic"), F.lit("").alias("topic_terms")
     )
-    return clustered.unionByName(without_topic(vectors.where(~has_words)))
+    if worded.where(has_words).isEmpty():
+        return wordless
+
+    vectors = materialize(_unit_tf_idf(worded.where(has_words)))
+    k_means = KMeans(k=topic_count, seed=seed, maxIter=max_iterations, distanceMeasure="cosine")
+    model = k_means.fit(vectors)
+    used, sizes = model.summary.numIter, model.summary.clusterSizes
+    outcome = "converged" if used < max_iterations else "stopped without converging"
+    log.info("the topics %s after %d iterations", outcome, used)
+
+    clustered = model.transform(vectors)
+    terms, by_size = _topic_terms(clustered), sorted(range(len(sizes)), key=lambda n: -sizes[n])
+    topic = (F.array_position(F.lit(by_size), F.col("prediction")) - 1).cast("int")
+    names = F.lit([terms.get(cluster, "") for cluster in by_size])
+    named = clustered.select(*carried, topic.alias("topic"), names[topic].alias("topic_terms"))
+    return named.unionByName(wordless)
 
 
 def topic_features(
@@ -93,12 +100,13 @@ def topic_features(
     calendar: TradingCalendar,
     topic_count: int = 12,
     window: StudyWindow = STUDY_WINDOW,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The features per session and topic. Over the topics, they add up to the daily features."""
-    articles = (
-        session_z_scores(scores, calendar, window)
-        .join(raw.select("raw_id", "text"), "raw_id", "left")
-        .select("session", "sent_z", "text")
-    )
-    by_topic = with_topics(articles, topic_count).groupBy("session", "topic", "topic_terms")
-    return by_topic.agg(*z_features())
+    z_scores = session_z_scores(scores, calendar, window).select("raw_id", "session", "sent_z")
+    z_scores = materialize(z_scores)
+    orphans = z_scores.join(raw.select("raw_id"), "raw_id", "left_anti")
+    articles = join_by_id(raw.select("raw_id", "text"), z_scores)
+    articles = articles.unionByName(orphans, allowMissingColumns=True).drop("raw_id")
+    topics = with_topics(articles, topic_count, max_iterations=max_iterations)
+    return topics.groupBy("session", "topic", "topic_terms").agg(*z_features())

@@ -1,8 +1,10 @@
 """Summaries whose memory does not grow with the data, each with a stated error."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -11,19 +13,15 @@ from session_signals.functions.labels import label_class, usable_score
 from session_signals.functions.text import distinct_words
 from session_signals.functions.times import utc_date
 from session_signals.operators.normalization import timed
+from session_signals.operators.skew import join_by_id
 from session_signals.schemas import DATE, LONG, STRING, schema
-from session_signals.sources.lookups import local_frame
+from session_signals.sources.scratch import materialize
 
 SOURCE_SKETCHES = schema(subset=STRING, month_start=DATE, row_count=LONG, sources=BinaryType())
 
 # 2^14 registers give a HyperLogLog a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
 
-# A frequent-items sketch of m counters miscounts by at most this many times the stream length / m.
-_FREQUENT_ITEMS_ERROR = 3.5
-_MAX_COUNTERS = 1_000_000
-_SKETCH_MERGERS = 256
-
 
 def score_quantiles(
     scores: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95), rank_error: float = 0.002
@@ -71,42 +69,36 @@ def frequent_terms(
 ) -> DataFrame:
     """Per label, the words that at least ``min_share`` of its articles hold.
 
-    Counts are never too low, and too high by at most ``max_error`` of the label's articles. A
-    first pass over the text lengths bounds the words per article, which sizes the sketch.
+    This is lossy counting in one pass. Each batch of articles forgets the words that at most
+    ``max_error`` of them hold, so a count is never too high, and too low by at most that share of
+    the label's articles. Words within that error of ``min_share`` may be listed too.
     """
-    labels = scores.select("raw_id", label_class("sentiment_label").alias("label"))
-    most_words = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1) / 2
-    sizes = (
-        raw.select("raw_id", most_words.alias("words"))
-        .join(labels, "raw_id")
-        .groupBy("label")
-        .agg(F.count("*").alias("label_rows"), F.avg("words").alias("words"))
-        .collect()
-    )
-    words_per_article = max((size.words for size in sizes), default=1)
-    counters = math.ceil(_FREQUENT_ITEMS_ERROR * words_per_article / max_error)
 
-    words = raw.join(labels, "raw_id").select(
-        "label",
-        F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)).alias("merger"),
-        F.explode(distinct_words(F.col("text"))).alias("token"),
-    )
-    if counters > _MAX_COUNTERS:
-        counts = words.groupBy("label", "token").count()
-    else:
-        counts = (
-            words.groupBy("label", "merger")
-            .agg(F.expr(f"approx_top_k_accumulate(token, {counters})").alias("sketch"))
-            .groupBy("label")
-            .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
-            .select("label", F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters})")))
-            .withColumnRenamed("item", "token")
-        )
-    label_rows = local_frame(
-        raw.sparkSession, [size[:2] for size in sizes], schema(label=STRING, label_rows=LONG)
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for label in batch["label"].unique():
+                words = batch["words"].filter(pc.equal(batch["label"], label))
+                counts = words.flatten().value_counts()
+                kept = counts.filter(pc.greater(counts.field("counts"), max_error * len(words)))
+                # A null token counts the articles themselves.
+                kept = pa.concat_arrays([kept, pa.array([(None, len(words))], kept.type)])
+                columns = [pa.repeat(label, len(kept)), *kept.flatten()]
+                yield pa.record_batch(columns, ["label", "token", "count"])
+
+    labels = materialize(scores.select("raw_id", label_class("sentiment_label").alias("label")))
+    counts = materialize(
+        join_by_id(raw.select("raw_id", "text"), labels)
+        .select("label", distinct_words(F.col("text")).alias("words"))
+        .mapInArrow(count_batches, "label string, token string, count long")
+        .groupBy("label", "token")
+        .agg(F.sum("count").alias("count"))
     )
+    is_total = F.col("token").isNull()
+    # One row for each of the three labels.
+    totals = F.broadcast(counts.where(is_total).select("label", F.col("count").alias("label_rows")))
     return (
-        counts.join(F.broadcast(label_rows), "label")
-        .where(F.col("count") / F.col("label_rows") >= min_share)
+        counts.where(~is_total)
+        .join(totals, "label")
+        .where(F.col("count") / F.col("label_rows") >= min_share - max_error)
         .select("label", "token", "label_rows", F.col("count").alias("article_estimate"))
     )

@@ -88,7 +88,7 @@ def test_frequent_terms(spark, folder):
     )
 
 
-def test_frequent_terms_when_the_words_outnumber_the_counters(spark):
+def test_frequent_terms_among_very_many_rare_words(spark):
     def word(number):
         return str(number).translate(str.maketrans("0123456789", "abcdefghij"))
 
@@ -100,7 +100,7 @@ def test_frequent_terms_when_the_words_outnumber_the_counters(spark):
     check_frequent_terms(rows_of(sketches.frequent_terms(raw, scores)), exact)
 
 
-def test_frequent_terms_are_counted_exactly_if_no_sketch_is_fine_enough(spark, odd_tables):
+def test_frequent_terms_are_exact_if_no_error_is_allowed(spark, odd_tables):
     tables = Tables(spark, odd_tables)
     found = rows_of(sketches.frequent_terms(tables.raw(), tables.scores(), max_error=1e-9))
     exact = sql_rows(EXACT_TERM_COUNTS, odd_tables)

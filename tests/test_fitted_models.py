@@ -215,7 +215,7 @@ def test_topics_separate_made_up_themes(spark):
         for name, words in themes.items()
         for _ in range(sizes[name])
     ]
-    rows += [("none", None), ("none", "the 42"), ("none", "unheard")]
+    rows += [("none", None), ("none", "the 42"), ("none", "It is")]
     topics = rows_of(
         with_topics(local_frame(spark, rows, schema(theme=STRING, text=STRING)), topic_count=2)
     )
@@ -229,6 +229,15 @@ def test_topics_separate_made_up_themes(spark):
     )
 
 
+def test_every_article_with_a_word_gets_a_topic_however_rare_the_word(spark, caplog):
+    letters = str.maketrans("0123456789", "абвгдежзик")
+    rows = [(str(number).translate(letters),) for number in range(60_000)]
+    with caplog.at_level(logging.INFO, "session_signals"):
+        topics = with_topics(local_frame(spark, rows, schema(text=STRING)), 3, max_iterations=1)
+    assert topics.where(topics.topic != NO_TOPIC).count() == len(rows)
+    assert "stopped without converging after 1 iterations" in caplog.text
+
+
 def test_topic_features_add_up_to_the_daily_features(spark, folder):
     totals = topic_daily_sentiment(spark, folder).groupBy("session").sum("news_count", "sent_sum")
     expected = f"SELECT session, news_count, sent_sum FROM ({BUILD_DAILY_SENTIMENT})"
