@@ -114,17 +114,17 @@ def publication_time_features(
 ) -> DataFrame:
     """The features with no article counted for a session that closed before it was published.
 
-    A supplier's trading date can lie before publication. Such articles move to the session of
-    their publication time, where ``delayed_count`` counts them.
+    A supplier's trading date can lie before publication, and a session can close early. An article
+    is public from the later of its publication time and its score's time. If its session had really
+    closed by then, it moves to the next one that had not, where ``delayed_count`` counts it.
     """
-    backdated = (
-        raw.withColumn("published", evaluated_once(parse_time(F.col("date_utc"))))
-        .where(F.col("published") > F.col("event_time_utc"))
-        .select("raw_id", calendar.session("published").alias("first_allowed"))
-    )
+    published = raw.select("raw_id", parse_time(F.col("date_utc")).alias("published"))
+    first_allowed = calendar.session_from(calendar.actual_cutoff_day("public_from"))
     moved = (
         assign_sessions(scores, calendar)
-        .join(backdated, "raw_id", "left")
+        .join(published, "raw_id", "left")
+        .withColumn("public_from", F.greatest("published", "event_time_utc"))
+        .withColumn("first_allowed", evaluated_once(first_allowed))
         .withColumn("is_delayed", F.col("first_allowed") > F.col("session"))
         .withColumn("session", F.greatest("session", "first_allowed"))
     )

@@ -6,6 +6,7 @@ from session_signals.queries.shared_sql import (
     RELEVANT,
     SCORES,
     SESSIONS,
+    TICKERS,
     Z_FEATURES,
     Z_SCORES,
     classified,
@@ -13,7 +14,6 @@ from session_signals.queries.shared_sql import (
     daily_features,
     local_time,
     parsed_time,
-    with_members,
     with_session,
     with_z,
 )
@@ -115,16 +115,8 @@ WHERE {IN_WINDOW} GROUP BY grain, period_start
 """
 
 TICKER_DAILY_SENTIMENT = f"""
-WITH elements AS (
-    SELECT raw_id,
-        unnest(json_extract(contents[list_position(members, 'stocks')], '$[*]')) AS element
-    FROM {with_members("news_raw")} WHERE types[list_position(members, 'stocks')] = 'ARRAY'
-), mentions AS (
-    SELECT DISTINCT raw_id, upper(trim(json_extract_string(element, '$'), ' ')) AS ticker
-    FROM elements WHERE json_type(element) = 'VARCHAR'
-)
-SELECT ticker, session, {Z_FEATURES} FROM {Z_SCORES} JOIN mentions USING (raw_id)
-WHERE ticker <> '' AND {IN_WINDOW} GROUP BY ticker, session
+SELECT ticker, session, {Z_FEATURES} FROM {Z_SCORES} JOIN {TICKERS} USING (raw_id)
+WHERE {IN_WINDOW} GROUP BY ticker, session
 """
 
 TICKER_SENTIMENT_SHOCKS = f"""
@@ -166,13 +158,14 @@ WHERE {IN_WINDOW} GROUP BY session
 """
 
 PUBLICATION_TIME_SENTIMENT = f"""
-WITH backdated AS (
-    SELECT raw_id, {cutoff_day("published")} AS published_day
-    FROM (SELECT *, {parsed_time("date_utc")} AS published FROM {RAW})
-    WHERE published > event_time_utc
+WITH public AS (
+    SELECT z, session AS claimed, greatest(event_time_utc, published) AS since
+    FROM {Z_SCORES}
+    LEFT JOIN (SELECT raw_id, {parsed_time("date_utc")} AS published FROM {RAW}) USING (raw_id)
 ), moved AS (
-    SELECT z, session AS claimed, greatest(cutoff_day, published_day) AS day
-    FROM {Z_SCORES} LEFT JOIN backdated USING (raw_id)
+    SELECT z, claimed,
+        {cutoff_day("since", "if(NOT full_day, TIME '13:00:00', TIME '16:00:00')")} AS day
+    FROM public LEFT JOIN exchange_closures ON closure_date = {local_time("since")}::DATE
 )
 SELECT session, {Z_FEATURES}, count(*) FILTER (session > claimed) AS delayed_count
 FROM moved ASOF JOIN {SESSIONS} ON day <= session WHERE {IN_WINDOW} GROUP BY session

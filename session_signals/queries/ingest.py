@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from session_signals import schemas
 from session_signals.operators import feed_audits
@@ -12,8 +13,11 @@ from session_signals.plans.ingest import load_feeds, quarantine_feeds
 from session_signals.plans.maintenance import readmit_quarantined
 from session_signals.queries.tables import Tables
 from session_signals.sources.feeds import list_feed_files, read_feeds
+from session_signals.sources.lookups import local_frame
 from session_signals.sources.store import NewsStore
 
+ROWS_PER_CHUNK = 500_000
+
 
 def ingest_news(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feeds into an empty store, and return the raw table."""
@@ -34,6 +38,26 @@ def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
     return reopened.raw.read().select(*schemas.RAW.names)
 
 
+def ingest_by_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feeds by volume in two sittings, and show which commit stored each article."""
+    tables = Tables(spark, folder)
+    feeds, root = tables.feeds(), tables.new_store().root
+    a_quarter = math.ceil(read_feeds(spark, feeds).count() / 4)
+    rows_per_chunk = max(1, min(ROWS_PER_CHUNK, a_quarter))
+    load_feeds(NewsStore(spark, root), feeds, rows_per_chunk=rows_per_chunk, max_chunks=1)
+    reopened = NewsStore(spark, root)
+    load_feeds(reopened, feeds, rows_per_chunk=rows_per_chunk)
+
+    filled = [commit.folder for commit in reopened.raw.commits() if commit.years]
+    shape = schemas.schema(commit_number=IntegerType(), folder=schemas.STRING)
+    numbers = local_frame(spark, enumerate(filled, start=1), shape)
+    # A data file lies in its year's folder, and that in its commit's.
+    commit_folder = F.element_at(F.split(F.input_file_name(), "/"), -3)
+    stored = reopened.raw.read().withColumn("folder", commit_folder)
+    # One row per commit, all of which the table has just listed.
+    return stored.join(F.broadcast(numbers), "folder").select(*schemas.RAW.names, "commit_number")
+
+
 def ingest_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Reload a filled store from the feeds, and compare each subset before and after."""
     tables = Tables(spark, folder)

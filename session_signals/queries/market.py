@@ -1,18 +1,28 @@
 """The features beside index prices and returns."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from session_signals.models import forecast
+from session_signals.config import STUDY_WINDOW, StudyWindow
+from session_signals.models import forecast, lexicons
 from session_signals.operators import market
-from session_signals.operators.features import daily_features, point_in_time_features
+from session_signals.operators.backtest import backtest
+from session_signals.operators.features import (
+    assign_sessions,
+    daily_features,
+    point_in_time_features,
+)
 from session_signals.queries.tables import Tables
 from session_signals.sources.exports import export_csv
-from session_signals.sources.scratch import materialize, scratch_folder
+from session_signals.sources.scratch import materialize, saved, scratch_folder
 
 log = logging.getLogger(__name__)
 
+LEXICON_TRAINING = StudyWindow(STUDY_WINDOW.first_day, date(2021, 12, 31))
+LEXICON_TEST = StudyWindow(date(2022, 1, 1), STUDY_WINDOW.last_day)
+
 
 def agent_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Export every session's features, price and returns for a trading agent, and return them."""
@@ -42,3 +52,28 @@ def forecast_next_return(spark: SparkSession, folder: str) -> DataFrame:
     for errors in forecast.yearly_errors(predictions).collect():
         log.info("%d: %d sessions, RMSE %s, against %s for predicting no change", *errors)
     return predictions
+
+
+def backtest_sentiment_strategy(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade the index on look-ahead-free sentiment after costs, beside simply holding it."""
+    tables = Tables(spark, folder)
+    calendar = tables.calendar()
+    features = point_in_time_features(tables.scores(), calendar)
+    return backtest(market.agent_observations(features, tables.prices(), calendar))
+
+
+def learn_return_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """Save which words went with rising sessions up to 2021, and score later sessions by them."""
+    tables = Tables(spark, folder)
+    calendar = tables.calendar()
+    articles = assign_sessions(tables.relevant(), calendar)
+    returns = market.session_returns(tables.prices(), calendar, LEXICON_TRAINING)
+    lexicon = saved(lexicons.fit_return_lexicon(articles, returns), "return-lexicon")
+    return lexicons.lexicon_features(articles.where(LEXICON_TEST.holds("session")), lexicon)
+
+
+def infer_article_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Save which words name which company, and tag the articles that came without tickers."""
+    articles = lexicons.with_tickers(Tables(spark, folder).articles())
+    names = saved(lexicons.fit_company_words(articles), "company-words")
+    return lexicons.inferred_tickers(articles, names)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from session_signals.models import calibration, text_models
 from session_signals.models.catalog import Model, transformer_model
-from session_signals.operators import score_audits, scoring
+from session_signals.operators import explanations, score_audits, scoring
 from session_signals.operators.sampling import backlog_preview
 from session_signals.operators.sketches import frequent_terms
 from session_signals.plans.scoring import MODEL_SCORES, score_backlog
@@ -57,6 +57,20 @@ def classify_articles(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.classify(texts, tables.model().load()).drop("text")
 
 
+def score_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each relevant article's tone sentence by sentence, beside its score as a whole."""
+    tables = Tables(spark, folder)
+    relevant = tables.articles().where(tables.gate().passes())
+    return explanations.sentence_scores(relevant, tables.model().load())
+
+
+def word_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each word moves the base model's scores of the relevant articles."""
+    tables = Tables(spark, folder)
+    relevant = tables.articles().where(tables.gate().passes())
+    return explanations.word_influence(relevant, tables.model().load())
+
+
 def unscored_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The articles without a score; the next scoring run takes those marked ``is_relevant``."""
     tables = Tables(spark, folder)

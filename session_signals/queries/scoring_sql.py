@@ -30,6 +30,42 @@ CLASSIFY_ARTICLES = f"""
 SELECT raw_id, sentiment_label, confidence, sentiment_score FROM {classified("news_raw")}
 """
 
+_SENTENCES = f"""(
+    FROM (
+        SELECT raw_id, unnest(regexp_split_to_array(text, '[.!?] ')) AS text FROM {RELEVANT}
+    ) WHERE regexp_matches(text, '[A-Za-z0-9]')
+)"""
+
+SCORE_SENTENCES = f"""
+SELECT raw_id, count(part.text) AS sentence_count,
+    count(*) FILTER (part.sentiment_label = 'positive') AS positive_count,
+    count(*) FILTER (part.sentiment_label = 'negative') AS negative_count,
+    avg(part.sentiment_score) AS sentence_mean, any_value(whole.sentiment_score) AS article_score
+FROM {classified(RELEVANT)} AS whole LEFT JOIN {classified(_SENTENCES)} AS part USING (raw_id)
+GROUP BY raw_id
+"""
+
+_WITHOUT_ONE_WORD = f"""(
+    SELECT raw_id, removed,
+        array_to_string(list_filter(words, lambda word: word <> removed), ' ') AS text
+    FROM (
+        SELECT raw_id, words, unnest(list_distinct(words)) AS removed FROM (
+            SELECT raw_id, list_transform(
+                regexp_extract_all(text, '[A-Za-z0-9]+'), lambda run: lower(run))[:255] AS words
+            FROM {RELEVANT}
+        )
+    )
+)"""
+
+WORD_INFLUENCE = f"""
+SELECT removed AS token, count(*) AS article_count,
+    count(*) FILTER (whole.sentiment_label <> rest.sentiment_label) AS flip_count,
+    avg(whole.sentiment_score - rest.sentiment_score) AS mean_effect,
+    avg(abs(whole.sentiment_score - rest.sentiment_score)) AS mean_abs_effect
+FROM {classified(RELEVANT)} AS whole JOIN {classified(_WITHOUT_ONE_WORD)} AS rest USING (raw_id)
+GROUP BY removed
+"""
+
 UNSCORED_ARTICLES = f"""
 SELECT raw_id, event_time_utc, source, subset, text, {IS_RELEVANT} AS is_relevant
 FROM {RAW} WHERE {IS_UNSCORED}

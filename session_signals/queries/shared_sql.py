@@ -100,19 +100,35 @@ def with_members(rows: str) -> str:
     )"""
 
 
+TICKERS = f"""(
+    SELECT DISTINCT raw_id, upper(trim(json_extract_string(element, '$'), ' ')) AS ticker
+    FROM (
+        SELECT raw_id,
+            unnest(json_extract(contents[list_position(members, 'stocks')], '$[*]')) AS element
+        FROM {with_members("news_raw")} WHERE types[list_position(members, 'stocks')] = 'ARRAY'
+    )
+    WHERE json_type(element) = 'VARCHAR' AND ticker <> ''
+)"""
+
+WORDS = """(
+    SELECT DISTINCT raw_id, lower(unnest(regexp_extract_all(text, '[A-Za-z]+'))) AS word
+    FROM news_raw
+)"""
+
+
 def name_in(member: str) -> str:
     position = f"list_position(members, {member})"
     stripped = f"regexp_replace(contents[{position}], '^{SPACE}+|{SPACE}+$', '', 'g')"
     return f"CASE WHEN types[{position}] = 'VARCHAR' THEN nullif({stripped}, '') END"
 
 
-def resolved(feeds: str) -> str:
+def resolved(feeds: str, publisher_members: str = PUBLISHER_MEMBERS) -> str:
     """Feed rows with everything that a load works out about them."""
     return f"""(
         WITH trading AS (
             SELECT *, types[list_position(members, 'date_trading')] AS trading_type,
                 contents[list_position(members, 'date_trading')] AS trading_date,
-                list_filter(list_append({PUBLISHER_MEMBERS}, 'dataset'),
+                list_filter(list_append({publisher_members}, 'dataset'),
                     lambda member: {name_in("member")} IS NOT NULL)[1] AS named_by
             FROM {with_members(feeds)}
         ), chosen AS (
@@ -136,24 +152,25 @@ def resolved(feeds: str) -> str:
     )"""
 
 
-def accepted(feeds: str) -> str:
+def accepted(feeds: str, max_chars: int = 4000, publisher_members: str = PUBLISHER_MEMBERS) -> str:
     """The articles that a load stores, without ids."""
     return f"""(
-        SELECT event_time_utc, date AS date_utc, left(clean_text, 4000) AS text, extra_fields,
-            source, subset, feed
-        FROM {resolved(feeds)} WHERE status = 'accepted'
+        SELECT event_time_utc, date AS date_utc, left(clean_text, {max_chars}) AS text,
+            extra_fields, source, subset, feed
+        FROM {resolved(feeds, publisher_members)} WHERE status = 'accepted'
     )"""
 
 
 ARTICLES = accepted(FEEDS)
 
 
-def classified(articles: str, model: str = "base") -> str:
+def classified(articles: str, model: str = "base", max_tokens: int = 256) -> str:
     """The articles with ``sentiment_label``, ``confidence`` and ``sentiment_score``."""
     return f"""(
         WITH articles AS MATERIALIZED (SELECT * FROM {articles}), tokens AS (
             SELECT body, unnest(list_prepend('[CLS]', list_transform(
-                regexp_extract_all(body, '[A-Za-z0-9]+'), lambda run: lower(run)))[:256]) AS token
+                regexp_extract_all(body, '[A-Za-z0-9]+'), lambda run: lower(run)))[:{max_tokens}])
+                AS token
             FROM (SELECT DISTINCT coalesce(text, '') AS body FROM articles)
         ), logits AS (
             SELECT body, avg(coalesce(w_positive, 0)) AS up, avg(coalesce(w_negative, 0)) AS down,

@@ -61,11 +61,14 @@ class Tables:
     def gate(self) -> KeywordGate:
         return KeywordGate.from_keywords(self._read("gate_keywords", schemas.KEYWORDS))
 
+    def closures(self) -> DataFrame:
+        return self._read("exchange_closures", schemas.CLOSURES)
+
     def calendar(self) -> TradingCalendar:
-        return TradingCalendar.from_closures(self._read("exchange_closures", schemas.CLOSURES))
+        return TradingCalendar.from_closures(self.closures())
 
-    def model(self, name: str = "base") -> Model:
-        return token_weight_model(self._read("model_weights", schemas.WEIGHTS), name)
+    def model(self, name: str = "base", **limits: int) -> Model:
+        return token_weight_model(self._read("model_weights", schemas.WEIGHTS), name, **limits)
 
     def new_store(self, with_raw: bool = False, with_scores: bool = False) -> NewsStore:
         """A store in the shared scratch folder, empty or starting from this folder's tables."""

@@ -1,12 +1,13 @@
 """Whole runs over a store, and the jobs that keep a filled store right."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from session_signals import schemas
-from session_signals.functions.times import utc_year
+from session_signals.config import Cleaning, StudyWindow
+from session_signals.functions.calendar import TradingCalendar
 from session_signals.operators.features import daily_features
 from session_signals.operators.score_audits import broken_links
 from session_signals.plans import maintenance
@@ -20,6 +21,21 @@ from session_signals.sources.scratch import scratch_folder
 REISSUED_YEAR = 2020
 FIRST_EDITION = datetime(2025, 1, 1, tzinfo=UTC)
 
+LONG_WINDOW = StudyWindow(date(2008, 1, 1), date(2026, 3, 31))
+# Longer texts, and publishers told apart by their domain where the metadata has one.
+LONG_TEXTS_BY_DOMAIN = Cleaning(
+    max_text_chars=8_000,
+    publisher_members=(
+        "source_domain",
+        "source_norm",
+        "publisher",
+        "publication",
+        "source",
+        "outlet",
+        "news_outlet",
+    ),
+)
+
 _ARTICLE = ("raw_id", "event_time_utc", "text", "source", "subset")
 
 
@@ -30,6 +46,20 @@ def feeds_to_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return run_all_stages(store, tables.feeds(), tables.gate(), tables.model(), tables.calendar())
 
 
+def run_configured_study(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run from 2008 on, with longer texts and the candidate model on 512 tokens."""
+    tables = Tables(spark, folder)
+    return run_all_stages(
+        tables.new_store(),
+        tables.feeds(),
+        tables.gate(),
+        tables.model("candidate", max_tokens=512, batch_size=128),
+        TradingCalendar.for_window(LONG_WINDOW, tables.closures()),
+        window=LONG_WINDOW,
+        cleaning=LONG_TEXTS_BY_DOMAIN,
+    )
+
+
 def update_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The routine run: append the feeds to the filled store, score what is due, and export."""
     tables = Tables(spark, folder)
@@ -67,11 +97,11 @@ def backfill_year(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored articles of 2020 by the feeds', and return the whole raw table."""
     tables = Tables(spark, folder)
     store = tables.new_store(with_raw=True, with_scores=True)
-    maintenance.backfill_year(store, tables.feeds(), REISSUED_YEAR)
-    is_new = utc_year("event_time_utc").eqNullSafe(REISSUED_YEAR)
+    commit = maintenance.backfill_year(store, tables.feeds(), REISSUED_YEAR)
+    inserted = store.raw.read_commits([commit]).select("raw_id", F.lit(True).alias("is_new"))
     scored = store.scores.read().select("raw_id", F.lit(True).alias("has_score"))
-    articles = store.raw.read().select(*_ARTICLE, is_new.alias("is_new"))
-    return articles.join(scored, "raw_id", "left").fillna({"has_score": False})
+    articles = store.raw.read().select(*_ARTICLE)
+    return articles.join(inserted, "raw_id", "left").join(scored, "raw_id", "left").fillna(False)
 
 
 def score_link_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from session_signals.queries.shared_sql import (
     ARTICLES,
+    FEEDS,
     IS_RELEVANT,
     IS_UNSCORED,
     RAW,
     RELEVANT,
     SCORES,
+    accepted,
     classified,
     daily_features,
 )
@@ -30,6 +32,16 @@ _HAS_NO_SCORE = "(stored.sentiment_score IS NULL OR isnan(stored.sentiment_score
 
 FEEDS_TO_DAILY_SENTIMENT = daily_features(classified(_RELEVANT_DELIVERED))
 
+_BY_DOMAIN = """['source_domain', 'source_norm', 'publisher', 'publication', 'source', 'outlet',
+    'news_outlet']"""
+_LONG_STUDY = f"(FROM {accepted(FEEDS, 8000, _BY_DOMAIN)} WHERE {IS_RELEVANT})"
+
+RUN_CONFIGURED_STUDY = (
+    daily_features(classified(_LONG_STUDY, "candidate", 512))
+    .replace("2010-01-01", "2008-01-01")
+    .replace("2025-12-31", "2026-03-31")
+)
+
 UPDATE_DAILY_SENTIMENT = daily_features(_OLD_AND_NEW_SCORES)
 
 MERGED_ARTICLES_WITHOUT_IDS = f"""

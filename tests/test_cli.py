@@ -7,7 +7,11 @@ import pytest
 
 from session_signals.cli import main
 from session_signals.queries.tables import FEED_TABLES
-from session_signals.queries.upkeep_sql import FEEDS_TO_DAILY_SENTIMENT, UPDATE_DAILY_SENTIMENT
+from session_signals.queries.upkeep_sql import (
+    FEEDS_TO_DAILY_SENTIMENT,
+    RUN_CONFIGURED_STUDY,
+    UPDATE_DAILY_SENTIMENT,
+)
 from tests.helpers import assert_same_rows, rows_of, sql_rows
 
 
@@ -62,6 +66,28 @@ def test_running_the_same_delivery_again_changes_nothing(
     assert_same_rows(exported_features(store), sql_rows(UPDATE_DAILY_SENTIMENT, folder))
 
 
+def test_a_study_s_settings_reach_every_stage(run, store, folder, feeds, weights):
+    settings = [
+        "--first-day=2008-01-01",
+        "--last-day=2026-03-31",
+        "--max-text-chars=8000",
+        "--publisher-keys",
+        "source_domain,source_norm,publisher,publication,source,outlet,news_outlet",
+        "--model=candidate",
+        "--max-tokens=512",
+        "--batch-size=128",
+    ]
+    run("run", *feeds, weights, *settings)
+    assert_same_rows(exported_features(store), sql_rows(RUN_CONFIGURED_STUDY, folder))
+
+
+def test_a_window_with_unknown_closures_is_refused(run, store, folder, feeds, weights):
+    for closures in ([], [f"--closures={folder}/exchange_closures.parquet"]):
+        with pytest.raises(ValueError, match="closures"):
+            run("run", *feeds, weights, "--first-day=2001-01-01", *closures)
+    assert not store.raw.commits()
+
+
 def test_streaming(run, store, folder, weights):
     run("stream", f"--feed=all={folder}/feed_*.parquet", "--files-per-batch=2", weights)
     assert_same_rows(

@@ -51,6 +51,7 @@ STATEMENTS = {
 NEED_SCORES = {
     features.build_daily_sentiment,
     upkeep.feeds_to_daily_sentiment,
+    upkeep.run_configured_study,
     upkeep.update_daily_sentiment,
 }
 
