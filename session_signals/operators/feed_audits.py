@@ -140,9 +140,9 @@ def year_counts(raw: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def summary_of_years(counts: DataFrame) -> DataFrame:
-    """``subset_summary`` from ``year_counts``, after a first row of totals with a null subset."""
+    """``subset_summary`` from ``year_counts``, unordered, and the totals under a null subset."""
     years = F.size(F.collect_set("event_year")).cast("long").alias("num_years")
-    return counts.rollup("subset").agg(*_merged_extent(), years).orderBy("subset")
+    return counts.rollup("subset").agg(*_merged_extent(), years)
 
 
 def corpus_summary(raw: DataFrame) -> DataFrame:

@@ -84,7 +84,8 @@ def load_feeds(
         store.files.withdraw_all_but(files)
         drop_orphan_scores(store)
     summary = raw_summary(store)
-    report = LoadReport(finished, _log_summary(summary), **load.counts, summary=summary)
+    stored = _log_summary(summary_of_years(store.year_counts.read()))
+    report = LoadReport(finished, stored, **load.counts, summary=summary)
     log.info("%s", report)
     return report
 
@@ -222,7 +223,7 @@ def raw_summary(store: NewsStore) -> DataFrame:
 def _log_summary(summary: DataFrame) -> int:
     """Log every line of the summary, and return the total of rows."""
     total = 0
-    for subset, rows, *extent in summary.toLocalIterator():
+    for subset, rows, *extent in summary.sortWithinPartitions("subset").toLocalIterator():
         total = rows if subset is None else total
         name = "total" if subset is None else subset
         log.info("%s: %d rows from %s to %s in %d years", name, rows, *extent)

@@ -52,7 +52,8 @@ def _articles_with_new_ids(
 ) -> Iterator[DataFrame]:
     """The files' articles, or those of one year, set aside chunk by chunk."""
     spark, shape = store.spark, store.raw.schema
-    with Files(spark).temporary_folder(scratch_root(spark)) as folder:
+    with Files(spark).temporary_folder(scratch_root(spark)) as work:
+        folder = f"{work}/delivery"
         for chunk in batched(versions, FILES_PER_CHUNK):
             delivered = read_feed_files(spark, [version.file for version in chunk])
             articles = accepted_articles(with_event_times(delivered, window, cleaning), cleaning)

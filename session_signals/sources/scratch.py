@@ -2,10 +2,17 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from session_signals.sources.files import Files
+
+_TEMPORARY_ROOT: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder. Only a local session may do without the setting."""
@@ -22,7 +29,18 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
+    return f"{_TEMPORARY_ROOT.get() or scratch_root(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables ``saved`` in this block at its end. ``materialize`` what must last."""
+    with Files(spark).temporary_folder(scratch_root(spark)) as folder:
+        token = _TEMPORARY_ROOT.set(folder)
+        try:
+            yield
+        finally:
+            _TEMPORARY_ROOT.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

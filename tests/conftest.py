@@ -1,4 +1,5 @@
 import os
+import sys
 
 import pytest
 
@@ -9,7 +10,11 @@ from tests.odd_tables import write_odd_tables
 
 TEST_SETTINGS = {
     "spark.driver.memory": "4g",
+    # Without its native library, Hadoop starts a process for every local file that it writes.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"
+    + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""),
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 

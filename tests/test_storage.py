@@ -9,7 +9,13 @@ from session_signals.sources.exports import export_csv
 from session_signals.sources.files import Files, JsonLog
 from session_signals.sources.lookups import local_frame
 from session_signals.sources.parquet_table import ParquetTable
-from session_signals.sources.scratch import scratch_folder, scratch_root
+from session_signals.sources.scratch import (
+    materialize,
+    saved,
+    scratch_folder,
+    scratch_root,
+    temporary_scratch,
+)
 from tests.helpers import crash_before_commit, rows_of, settings, write_parquet
 
 COUNTS = schema(day=DATE, n=LONG)
@@ -97,6 +103,15 @@ def test_scratch_folders_lie_in_the_configured_folder(spark):
             assert scratch_folder(spark, "store").startswith("hdfs://shared/work/store-")
 
 
+def test_temporary_scratch_removes_only_what_was_saved_inside_it(spark):
+    before = saved(spark.range(2))
+    with temporary_scratch(spark):
+        inside = saved(before)
+        lasting = materialize(inside)
+    assert not Files(spark).exists(inside.inputFiles()[0])
+    assert before.count() == saved(lasting).count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
