@@ -96,16 +96,15 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return index.search(asking.select(F.col("doc_id").alias("query_id"), "text"), k=10)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece goes, with a checksum in place of its ids so that no token is shuffled."""
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' tokens in pieces of at most one sequence, each with a checksum of its ids."""
     pieces = packing.cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER), END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The plan that packs all documents into sequences of 2,048 tokens."""
-    return packing_plan(documents(spark, folder))
+    """The plan that packs all documents into sequences of 2,048 tokens. No id is shuffled."""
+    return packing.pack_pieces(checked_pieces(documents(spark, folder)).drop("ids"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from session_signals.llm import arrays
 from session_signals.llm.labels import labelled
 from session_signals.llm.texts import split_terms, whole_text
-from session_signals.sources.scratch import saved
+from session_signals.sources.scratch import saved, temporary_scratch
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
@@ -62,15 +62,11 @@ class ToxicityModel:
 
         return log_likelihoods(whole_text(text))
 
-    def margin(self, text: Column | str) -> Column:
-        """Toxic less ordinary log-likelihood per word, squashed to between -1 and 1."""
-        both = self.log_likelihoods(text)
-        return F.tanh((both["toxic"] - both["ordinary"]) / TOXIC_WEIGHT**0.5)
-
     def score(self, text: Column | str) -> Column:
         """The probability that the text is toxic. It is 0 for a null text or one without words."""
-        logit = self.margin(text) * self.slope + self.intercept
-        has_words = self.log_likelihoods(text)["toxic"] < 0
+        likelihoods = self.log_likelihoods(text)
+        logit = _margin(likelihoods) * self.slope + self.intercept
+        has_words = likelihoods["toxic"] < 0
         return F.when(has_words, 1 / (1 + F.exp(-logit))).otherwise(0.0)
 
 
@@ -92,15 +88,21 @@ def fit_toxicity(
     """
     examples = labelled(docs, labels, column).select("text", "label")
     pairs = examples.mapInArrow(_count_pairs, "pair long, ordinary long, toxic long")
-    pairs = saved(pairs.groupBy("pair").agg(*[F.sum(name).alias(name) for name in CLASSES]))
-    tables = docs.sparkSession.sparkContext.broadcast(_estimate(pairs, deviations, max_ngrams))
+    with temporary_scratch(docs.sparkSession):
+        pairs = saved(pairs.groupBy("pair").agg(*[F.sum(name).alias(name) for name in CLASSES]))
+        tables = docs.sparkSession.sparkContext.broadcast(_estimate(pairs, deviations, max_ngrams))
 
-    step = F.round(ToxicityModel(tables).margin("text") * _MARGIN_STEPS)
+    step = F.round(_margin(ToxicityModel(tables).log_likelihoods("text")) * _MARGIN_STEPS)
     histogram = examples.select(step.alias("step"), "label").groupBy("step", "label").count()
     steps, outcomes, weights = np.reshape(sorted(histogram.collect()), (-1, 3)).T
     return ToxicityModel(tables, *_fit_logistic(steps / _MARGIN_STEPS, outcomes, weights))
 
 
+def _margin(likelihoods: Column) -> Column:
+    """Toxic less ordinary log-likelihood per word, squashed to between -1 and 1."""
+    return F.tanh((likelihoods["toxic"] - likelihoods["ordinary"]) / TOXIC_WEIGHT**0.5)
+
+
 def _word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word with the one before it in the upper bits, which are 0 at a text's start."""
     hashes, counts = split_terms(texts)

@@ -6,7 +6,6 @@ import zlib
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from session_signals.llm import queries
 from session_signals.llm.labels import in_fold, labelled

@@ -79,7 +79,7 @@ def test_odd_columns_and_lengths(spark):
     odd = documents(spark, [(1, "a")]).withColumn("offset", F.lit("stale"))
     packed = pack_pieces(odd.withColumn("length", F.lit(None).cast("long")))
     assert rows_of(packed, "piece", "lot", "length", "offset") == [("extra", "extra", None, 0)]
-    assert queries.packing_plan(documents(spark, [])).isEmpty()
+    assert pack_pieces(queries.checked_pieces(documents(spark, []))).isEmpty()
     with pytest.raises(ValueError, match="does not fit"):
         first_fit([11], 10)
 
