@@ -1,4 +1,4 @@
-"""From raw documents to a packing plan: filter, deduplicate, pseudonymise and pack.
+"""From raw documents to packed tokens: filter, deduplicate, pseudonymise and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder whose
 labelled documents the classifiers learn from. All but the last return the columns they were given,
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from session_signals.llm import queries
 from session_signals.llm.near_duplicates import drop_near_duplicates
+from session_signals.llm.packing import pack_pieces
 from session_signals.llm.pseudonyms import pseudonymize_documents
 from session_signals.sources.scratch import saved
 
@@ -36,8 +37,11 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048. A null text is the end token alone."""
-    return queries.packing_plan(docs)
+    """Place every row's tokens in sequences of 2,048. A null text is the end token alone.
+
+    Each piece keeps its ids, so ``packing.build_sequences`` makes the trainer's rows from these.
+    """
+    return pack_pieces(queries.checked_pieces(docs))
 
 
 STAGES = [
