@@ -99,7 +99,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def checked_pieces(docs: DataFrame) -> DataFrame:
     """The documents' tokens in pieces of at most one sequence, each with a checksum of its ids."""
     pieces = packing.cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER), END_ID)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
