@@ -3,9 +3,9 @@
 The shard's documents are numbered so that like ones are neighbours, and are visited block by block.
 Short posting lists are read outright. A long list is known only by its greatest impact per block
 until a block holds a pivot: a document whose short-list score and block maxima together reach the
-query's threshold. Only then are the block's long lists read, for those queries alone. Every hit
-raises the threshold for the blocks that follow, and no document that could enter the top k is
-skipped.
+query's threshold. Only then are the block's long lists read, for those queries alone: first in
+single precision, rounded up, and exactly if a document still reaches the threshold. Every hit
+raises the threshold for the later blocks, and no document that could enter the top k is skipped.
 """
 
 from typing import NamedTuple
@@ -14,14 +14,16 @@ import numpy as np
 
 from session_signals.llm import arrays
 
-BLOCK_DOCUMENTS = 64
+BLOCK_DOCUMENTS = 128
 DECIMALS = 6
 
 _LONG_LISTS = 1024
-_LONG_LIST_SHARE = 1 / 40
-_POSTINGS_AT_ONCE = 2**16
+_LONG_LIST_SHARE = 1 / 25
+_POSTINGS_AT_ONCE = 2**15
 # A bound is compared with rounded scores, so it is given this much room.
 _ROUNDING = 10.0**-DECIMALS
+# More than single precision can lose in a sum over all long lists.
+_ROUNDED_UP = 1 + 2 * _LONG_LISTS * float(np.finfo(np.float32).eps)
 
 
 class Queries(NamedTuple):
@@ -81,7 +83,8 @@ class Shard:
         impacts: np.ndarray,
     ) -> None:
         self._doc_ids, self._terms = doc_ids, terms
-        self._documents, self._impacts = documents, impacts
+        self._documents = documents.astype(np.min_scalar_type(len(doc_ids)))
+        self._impacts = impacts
         self._list_starts = arrays.offsets_of(list_sizes)
 
         longest = np.argsort(-list_sizes, kind="stable")[:_LONG_LISTS]
@@ -95,7 +98,10 @@ class Shard:
         blocks, places = np.divmod(documents[postings], BLOCK_DOCUMENTS)
         self._blocks = np.zeros((-(-len(doc_ids) // BLOCK_DOCUMENTS), len(long), BLOCK_DOCUMENTS))
         self._blocks[blocks, arrays.owners_of(list_sizes[long]), places] = impacts[postings]
-        self._block_maxima = self._blocks.max(axis=2)
+        ceilings = (self._blocks * _ROUNDED_UP).astype(np.float32)
+        self._block_maxima = ceilings.max(axis=2)
+        self._present = list(map(np.flatnonzero, self._block_maxima))
+        self._ceilings = [block[rows] for block, rows in zip(ceilings, self._present)]
 
     def search(self, queries: Queries, top: TopK) -> int:
         """Offer this shard's hits, and return for how many queries and blocks it read the lists."""
@@ -108,15 +114,20 @@ class Shard:
         long_weights = np.zeros((len(queries.ids), self._blocks.shape[1]))
         long_weights[owners[is_long], rows[is_long]] = weights[is_long]
         partial = self._short_list_scores(len(queries.ids), owners, lists, weights)
-        bounds = partial.max(axis=2) + long_weights @ self._block_maxima.T
-
-        opened = 0
-        for block, impacts in enumerate(self._blocks):
-            pivoting = np.flatnonzero(bounds[:, block] > top.cutoffs())
-            if len(pivoting):
-                scores = long_weights[pivoting] @ impacts + partial[pivoting, block]
-                top.offer(pivoting, self._doc_ids[block * BLOCK_DOCUMENTS :], scores)
-                opened += len(pivoting)
+        rough_weights = long_weights.astype(np.float32)
+        bounds = partial.max(axis=2) + rough_weights @ self._block_maxima.T
+
+        opened, cutoffs = 0, top.cutoffs()
+        for block, (present, ceilings) in enumerate(zip(self._present, self._ceilings)):
+            pivoting = np.flatnonzero(bounds[:, block] > cutoffs)
+            opened += len(pivoting)
+            reach = partial[pivoting, block]
+            reach += rough_weights[pivoting].take(present, axis=1, mode="clip") @ ceilings
+            reaching = pivoting[reach.max(axis=1) > cutoffs[pivoting]]
+            if len(reaching):
+                scores = long_weights[reaching] @ self._blocks[block] + partial[reaching, block]
+                top.offer(reaching, self._doc_ids[block * BLOCK_DOCUMENTS :], scores)
+                cutoffs = top.cutoffs()
         return opened
 
     def _short_list_scores(
@@ -130,7 +141,11 @@ class Shard:
         rows, weights = owners[found] * width, weights[found]
         for part in arrays.slices(sizes, _POSTINGS_AT_ONCE):
             postings = arrays.ranges(starts[part], sizes[part])
-            cells = np.repeat(rows[part], sizes[part]) + self._documents[postings]
-            gains = np.repeat(weights[part], sizes[part]) * self._impacts[postings]
-            np.add.at(scores, cells, gains)
+            first = rows[part.start]
+            cells = np.repeat(rows[part] - first, sizes[part])
+            cells += self._documents.take(postings)
+            gains = np.repeat(weights[part], sizes[part])
+            gains *= self._impacts.take(postings)
+            sums = np.bincount(cells, gains)
+            scores[first : first + len(sums)] += sums
         return scores.reshape(queries, len(self._blocks), BLOCK_DOCUMENTS)

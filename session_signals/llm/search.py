@@ -21,7 +21,7 @@ from session_signals.llm.block_max import Queries, Shard, TopK
 from session_signals.llm.texts import ids_and_texts, split_terms
 from session_signals.sources.scratch import saved, scratch_folder
 
-_SHARD_BYTES = 8 * 2**20
+_SHARD_BYTES = 16 * 2**20
 _GROUP_QUERIES = 512
 _WAVE_GROWTH = 8
 
@@ -89,7 +89,7 @@ class SearchIndex:
 
 
 def build_index(
-    docs: DataFrame, folder: str | None = None, shard_documents: int = 4096
+    docs: DataFrame, folder: str | None = None, shard_documents: int = 8192
 ) -> SearchIndex:
     """Index the lower-cased runs of letters and digits, in a new folder or in scratch space.
 
