@@ -237,7 +237,8 @@ IBAN = Format(
     _write_iban,
 )
 _CARD_DIGITS = r"(?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})"
-CARD = Format("card", f"[2-6]{_CARD_DIGITS}", _read_card, _write_card)
+# Book numbers, and timestamps with their leading 1, are no cards even if their check digit fits.
+CARD = Format("card", rf"(?!97[89]\d{{10}}\b)[2-9]{_CARD_DIGITS}", _read_card, _write_card)
 SSN = Format("ssn", r"\d{3}-\d{2}-\d{4}", _read_ssn, _write_ssn)
 IPV4 = Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _read_ipv4, _write_ipv4)
 PHONE = Format(

@@ -133,12 +133,12 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         "page_id", whole_text("url").alias("url"), whole_text("html").alias("text")
     ).withColumn("payload_key", F.sha2("text", 256))
     originals = (
-        pages.where(F.octet_length("text") >= min_revisit_bytes)
-        .groupBy("payload_key")
+        pages.groupBy("payload_key")
         .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return join_lookup(pages, originals, "payload_key", "copies")
+    original = F.when(F.octet_length("text") >= min_revisit_bytes, F.col("original"))
+    return join_lookup(pages, originals, "payload_key", "copies").withColumn("original", original)
 
 
 def _page_record(page: dict, stamp: str) -> bytes:

@@ -31,7 +31,7 @@ VALUES = {
 DATE_LAYOUTS = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%b %d, %Y", "%d %B %Y"]
 
 LOOKALIKES = [
-    "4111111111111112",
+    "4111111111111112 9780000000008 1700000000004",
     "DE00370400440532013000",
     "666-12-3456 000-12-3456 123-00-4567",
     "256.1.1.1 1.2.3.4.5 01.2.3.4",
