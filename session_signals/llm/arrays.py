@@ -83,7 +83,9 @@ def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
     """Whole texts of about ``limit`` bytes at a time, which bounds the arrays made from them."""
-    return slices(pc.binary_length(texts).to_numpy(), limit)
+    sizes = pc.binary_length(texts).to_numpy()
+    # Some slack keeps a batch that is a little over a multiple of the limit from ending in a crumb.
+    return slices(sizes, limit + limit // 16)
 
 
 def text_blocks(

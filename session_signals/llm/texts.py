@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from session_signals.llm.arrays import GOLDEN, mix, offsets_of
@@ -14,6 +14,7 @@ from session_signals.llm.arrays import GOLDEN, mix, offsets_of
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = b" \t\n\v\f\r"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TO_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _SHORT_WORD_BYTES = 64
@@ -35,6 +36,15 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session send Python 8 MB at a time, unless the user has set a size.
+
+    Spark's default is 64 MB, and every task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def spaced(texts: pa.Array) -> bytes:
     """The texts laid end to end, each between two spaces, with all white space as spaces."""
     pieces = texts.cast(pa.large_binary()).to_pylist()
