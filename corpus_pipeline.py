@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder whose
 labelled documents the classifiers learn from. All but the last return the columns they were given,
-whatever their names and nulls, and an empty table gives an empty table.
+whatever their names and nulls, and an empty table gives an empty table. The stages that run Python
+lower the session's Arrow batch size, so that all of them together fit a small executor.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,23 +12,27 @@ from session_signals.llm import queries
 from session_signals.llm.near_duplicates import drop_near_duplicates
 from session_signals.llm.packing import pack_pieces
 from session_signals.llm.pseudonyms import pseudonymize_documents
+from session_signals.llm.texts import prefer_small_batches
 from session_signals.sources.scratch import saved
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, null and blank texts included."""
+    prefer_small_batches(spark)
     score = queries.quality_model(spark, sf_dir).score("text")
     return docs.where(score >= queries.DECISION_THRESHOLD)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the language models find toxic. Null and blank texts stay."""
+    prefer_small_batches(spark)
     score = queries.toxicity_model(spark, sf_dir).score("text")
     return docs.where(score < queries.DECISION_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its five-word shingles, once."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -41,6 +46,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Each piece keeps its ids, so ``packing.build_sequences`` makes the trainer's rows from these.
     """
+    prefer_small_batches(spark)
     return pack_pieces(queries.checked_pieces(docs))
 
 
