@@ -26,6 +26,7 @@ from session_signals.llm.texts import spaced, split_words, whole_text
 from session_signals.sources.scratch import materialize
 
 _CLASSES = 2
+_MODEL_PARTS = 64
 _CHARACTER_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -158,6 +159,7 @@ def _step(
 def _train_epoch(
     sample: DataFrame, start: np.ndarray, training: Training, epoch: int, repeats: int
 ) -> np.ndarray:
+    """The mean of the shards' models, which the executors work out part by part."""
     shared = sample.sparkSession.sparkContext.broadcast(start)
     rate = training.learning_rate * (1 - epoch / training.epochs)
 
@@ -170,10 +172,16 @@ def _train_epoch(
                 for position in random.permutation(len(examples)):
                     _step(weights, *examples[position], rate)
             seen += len(block)
-        if seen:
-            yield pa.record_batch({"weights": [weights.tobytes()], "seen": [seen]})
+        for part, rows in enumerate(np.array_split(weights, _MODEL_PARTS) if seen else []):
+            yield pa.record_batch({"part": [part], "weights": [rows.tobytes()], "seen": [seen]})
 
-    copies = sample.mapInArrow(train_shard, "weights binary, seen long").collect()
+    def average(copies: pa.Table) -> pa.Table:
+        weights = [np.frombuffer(copy, np.float32) for copy in copies["weights"].to_pylist()]
+        mean = np.average(weights, axis=0, weights=copies["seen"].to_numpy()).astype(np.float32)
+        return pa.table({"part": copies["part"][:1], "weights": [mean.tobytes()]})
+
+    copies = sample.mapInArrow(train_shard, "part long, weights binary, seen long")
+    parts = copies.groupBy("part").applyInArrow(average, "part long, weights binary").toArrow()
     shared.destroy()
-    total = sum(np.frombuffer(copy.weights, np.float32) * copy.seen for copy in copies)
-    return total.reshape(start.shape) / sum(copy.seen for copy in copies)
+    joined = b"".join(parts.sort_by("part")["weights"].to_pylist())
+    return np.frombuffer(joined, np.float32).reshape(start.shape)
