@@ -27,6 +27,7 @@ from session_signals.sources.scratch import materialize
 
 _CLASSES = 2
 _MODEL_PARTS = 64
+_CHARACTERS_AT_ONCE = 2**18
 _CHARACTER_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -113,24 +114,43 @@ def _features(texts: pa.Array, training: Training) -> Iterator[tuple[np.ndarray,
     adjacent = owners[1:] == owners[:-1]
     yield (np.diff(hashes)[adjacent] >> shift).view(np.int64), owners[1:][adjacent]
 
-    # The spaces around a word mark its ends, and no n-gram has a space inside.
     characters = np.frombuffer(spaced(texts).decode().encode("utf-32-le"), np.uint32)
-    owners = arrays.owners_of(pc.utf8_length(texts).to_numpy() + 2)
+    borders = arrays.offsets_of(pc.utf8_length(texts).to_numpy() + 2)
+    for start in range(0, len(characters), _CHARACTERS_AT_ONCE):
+        owners = arrays.owners_of(np.diff(borders.clip(start, start + _CHARACTERS_AT_ONCE)))
+        for grams, places in _subwords(characters[start:], len(owners), training.character_orders):
+            yield (grams >> 32 - training.bucket_bits).astype(np.int64), owners[places]
+
+
+def _subwords(
+    characters: np.ndarray, count: int, orders: tuple[int, ...]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per order, the hashes and places of the n-grams that begin in the first ``count`` characters.
+
+    The spaces around a word mark its ends, and no n-gram has a space inside.
+    """
+    longest = max(orders, default=0)
+    characters = characters[: count + longest]
     grams, whole = characters * _CHARACTER_MULTIPLIER, np.ones(len(characters), bool)
-    for order in range(2, max(training.character_orders, default=0) + 1):
+    for order in range(2, longest + 1):
         grams = (grams[:-1] ^ grams[:-1] >> 15 ^ characters[order - 1 :]) * _CHARACTER_MULTIPLIER
         whole = whole[:-1]
-        if order in training.character_orders:
-            places = np.flatnonzero(whole)
-            yield (grams[places] >> 32 - training.bucket_bits).astype(np.int64), owners[places]
+        if order in orders:
+            places = np.flatnonzero(whole[:count])
+            yield grams[places], places
         whole &= characters[order - 1 :] != ord(" ")
 
 
 def _examples(block: pa.RecordBatch, training: Training) -> list[tuple]:
     """Per text with features: its distinct buckets, their shares of the mean, and its label."""
-    bits = training.bucket_bits
-    keys = [owners << bits | buckets for buckets, owners in _features(block["text"], training)]
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    bits, features = training.bucket_bits, _features(block["text"], training)
+    if len(block) > 1:
+        keys = [owners << bits | buckets for buckets, owners in features]
+        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    else:
+        # A text that comes alone may be huge, so its features are counted as they come.
+        counts = sum(np.bincount(buckets, minlength=2**bits) for buckets, _ in features)
+        keys, counts = np.flatnonzero(counts), counts[counts > 0]
     borders = keys.searchsorted(np.arange(len(block) + 1) << bits)
     buckets, counts = keys & 2**bits - 1, counts.astype(np.float32)
     return [
