@@ -184,8 +184,11 @@ def _links(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFr
     candidates = candidates.withColumn("root", F.coalesce("root", "node"))
     family = F.xxhash64("leader", F.col("root") == F.col("leader"))
     candidates = _with_blocks(saved(candidates), family, "block", similarity)
-    cells = _open_cells(_tiles(members, candidates, similarity), similarity)
-    forests = settled.union(_verify(cells.withColumn("leads", F.lit(False)), texts, similarity))
+    candidates = saved(_with_bits(candidates))
+    calls = _calls(_tiles(members, candidates, similarity), similarity)
+    called = calls.join(candidates, "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    cells = called.select("cell", "node", F.lit(False).alias("leads"))
+    forests = settled.union(_verify(cells, texts, similarity))
     return forests.select(
         F.greatest("node", "root").alias("child"), F.least("node", "root").alias("parent")
     )
@@ -226,6 +229,14 @@ def _with_blocks(nodes: DataFrame, family: Column, name: str, similarity: Simila
     return join_lookup(nodes, large, "family", "count").withColumn(name, block).drop("blocks")
 
 
+def _with_bits(nodes: DataFrame) -> DataFrame:
+    """Give each node one ``bit`` in a 64-bit ``word`` of its block's bitmap."""
+    seat = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("seat") % 64)
+    word = F.xxhash64("block", F.floor(F.col("seat") / 64))
+    return nodes.withColumn("seat", seat).withColumns({"word": word, "bit": bit})
+
+
 def _tiles(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of unsettled buckets, dealt into tiles in which every open pair meets.
 
@@ -233,7 +244,8 @@ def _tiles(members: DataFrame, candidates: DataFrame, similarity: Similarity) ->
     over the rows, are only those outside its largest connected group, so a huge group of linked
     copies is never compared with itself.
     """
-    members = members.join(candidates.select("node", "root", "home", "block", "signature"), "node")
+    carried = "root", "home", "block", "word", "bit", "signature"
+    members = members.join(candidates.select("node", *carried), "node")
     grids = (
         members.groupBy("bucket", "root")
         .agg(F.count("*").alias("count"), F.min("home").alias("low"), F.max("home").alias("high"))
@@ -265,16 +277,21 @@ def _tiles(members: DataFrame, candidates: DataFrame, similarity: Similarity) ->
         .withColumn("tile", F.explode(own_tiles))
         .withColumn("left", is_outside & (F.floor(tile / columns) == own_row))
         .withColumn("right", tile % columns == own_column)
-        .select("bucket", "tile", "left", "right", "node", "root", "home", "block", "signature")
+        .select("bucket", "tile", "left", "right", *carried)
     )
 
 
-def _open_cells(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Call the nodes of each pair that may be linked to the ``cell`` of their two blocks."""
+def _calls(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Call the nodes of each pair that may be linked to the ``cell`` of their two blocks.
+
+    Similar nodes meet in many bands, so calls travel as ``bits`` of a ``word`` and are merged.
+    """
     least_agreement = similarity.least_agreement
 
-    def calls(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        node, root, home, block = (tile[n].to_numpy() for n in ("node", "root", "home", "block"))
+    def calls_in(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        root, home, block, word, bit = (
+            tile[name].to_numpy() for name in ("root", "home", "block", "word", "bit")
+        )
         left, right = (np.flatnonzero(tile[side]) for side in ("left", "right"))
         slots = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(-1, SLOTS)
         is_open = _agreement(slots[left], slots[right]) >= least_agreement
@@ -282,17 +299,25 @@ def _open_cells(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         if not is_open.any():
             return
         for own, other, pairs in ((left, right, is_open), (right, left, is_open.T)):
-            firsts = arrays.run_starts(block[other])
-            callers, partners = np.nonzero(np.logical_or.reduceat(pairs, firsts, axis=1))
-            yield block[own[callers]] + block[other[firsts[partners]]], node[own[callers]]
+            blocks, words = arrays.run_starts(block[other]), arrays.run_starts(word[own])
+            called = np.logical_or.reduceat(pairs, blocks, axis=1) * bit[own, None]
+            bits = np.bitwise_or.reduceat(called, words, axis=0)
+            rows, columns = np.nonzero(bits)
+            callers = own[words[rows]]
+            cells = block[callers] + block[other[blocks[columns]]]
+            yield pa.record_batch({"cell": cells, "word": word[callers], "bits": bits[bits != 0]})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in arrays.groups(batches, ["bucket", "tile"]):
-            for cells, nodes in calls(tile):
-                yield pa.record_batch({"cell": cells, "node": nodes})
+            yield from calls_in(tile)
 
-    in_order = tiles.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "block")
-    return in_order.mapInArrow(search, "cell long, node long").distinct()
+    return (
+        tiles.repartition("bucket", "tile")
+        .sortWithinPartitions("bucket", "tile", "block", "word")
+        .mapInArrow(search, "cell long, word long, bits long")
+        .groupBy("cell", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+    )
 
 
 def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
