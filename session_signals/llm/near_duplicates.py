@@ -25,7 +25,7 @@ from session_signals.llm.superminhash import SLOTS, band_buckets, shingle_sets,
 from session_signals.llm.texts import ids_and_texts, whole_text
 from session_signals.operators.components import connected_components
 from session_signals.operators.skew import broadcast_if_small, join_lookup
-from session_signals.sources.scratch import saved
+from session_signals.sources.scratch import materialize, saved, temporary_scratch
 
 _MISS_CHANCE = 1e-5
 _SAFE_DEVIATIONS = 5.5
@@ -110,9 +110,11 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     keyed = ids_and_texts(docs).withColumn("row_key", _row_key())
     sketches = _sketches(keyed, similarity)
     sketches = saved(sketches.withColumn("row", F.monotonically_increasing_id()))
+    # An empty set is linked with nothing, so each gets a key of its own and forms no hot key.
+    own_key = F.when(F.col("n_shingles") == 0, F.col("row").cast("string").cast("binary"))
+    sketches = sketches.withColumn("set_key", F.coalesce(own_key, "set_key"))
     copies = saved(
-        sketches.where(F.col("n_shingles") > 0)
-        .groupBy("set_key")
+        sketches.groupBy("set_key")
         .agg(F.min("row").alias("first_row"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
@@ -120,9 +122,11 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = rows.withColumn("node", F.coalesce("first_row", "row"))
     nodes = rows.where((F.col("row") == F.col("node")) & (F.col("n_shingles") > 0))
 
-    roots = connected_components(_links(nodes, keyed, similarity))
-    roots = roots.join(copies, F.col("child") == F.col("first_row"), "left")
-    roots = roots.select(F.col("child").alias("node"), "parent", "copies")
+    with temporary_scratch(docs.sparkSession):
+        roots = materialize(connected_components(_links(nodes, keyed, similarity)))
+    # Nodes with many copies are listed even without a parent, so that the join spreads them.
+    roots = roots.join(copies, F.col("child") == F.col("first_row"), "full")
+    roots = roots.select(F.coalesce("child", "first_row").alias("node"), "parent", "copies")
     rows = join_lookup(rows, roots, "node", "copies")
     root = F.coalesce("parent", "node").alias("root")
     rows = saved(rows.select("doc_id", "n_shingles", "row_key", root))
@@ -256,10 +260,13 @@ def _tiles(members: DataFrame, candidates: DataFrame, similarity: Similarity) ->
             (F.min("low") != F.max("high")).alias("spans_homes"),
         )
         .withColumn("outside", F.col("count") - F.col("largest.count"))
-        .where(F.col("spans_homes") & (F.col("outside") > 0))
+        .withColumn("is_open", F.col("spans_homes") & (F.col("outside") > 0))
+        # Large buckets are listed even if they are settled, so that the join spreads them.
+        .where(F.col("is_open") | (F.col("count") > similarity.block_texts))
         .select(
             "bucket",
             "count",
+            "is_open",
             F.col("largest.root").alias("largest"),
             F.ceil(F.col("outside") / similarity.block_texts).alias("rows"),
             F.ceil(F.col("count") / similarity.block_texts).alias("columns"),
@@ -273,7 +280,7 @@ def _tiles(members: DataFrame, candidates: DataFrame, similarity: Similarity) ->
     own_tiles = F.when(is_outside, F.array_union(down, across)).otherwise(down)
     return (
         join_lookup(members, grids, "bucket", "count")
-        .where(rows.isNotNull())
+        .where("is_open")
         .withColumn("tile", F.explode(own_tiles))
         .withColumn("left", is_outside & (F.floor(tile / columns) == own_row))
         .withColumn("right", tile % columns == own_column)
