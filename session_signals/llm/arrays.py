@@ -95,6 +95,13 @@ def text_blocks(
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow and the C allocator keep in reserve, since workers outlive tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -66,8 +66,7 @@ class WordMemo:
         per_word = self._ids.take(rows).take(coded.indices)
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
-        # Arrow would otherwise keep the memory of the memo's outgrown copies.
-        pa.default_memory_pool().release_unused()
+        arrays.release_memory()
         return pa.LargeListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
 
     def _learn(self, words: pa.Array) -> np.ndarray:
