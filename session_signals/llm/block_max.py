@@ -98,7 +98,8 @@ class Shard:
         blocks, places = np.divmod(documents[postings], BLOCK_DOCUMENTS)
         self._blocks = np.zeros((-(-len(doc_ids) // BLOCK_DOCUMENTS), len(long), BLOCK_DOCUMENTS))
         self._blocks[blocks, arrays.owners_of(list_sizes[long]), places] = impacts[postings]
-        ceilings = (self._blocks * _ROUNDED_UP).astype(np.float32)
+        ceilings = self._blocks.astype(np.float32)
+        ceilings *= _ROUNDED_UP
         self._block_maxima = ceilings.max(axis=2)
         self._present = list(map(np.flatnonzero, self._block_maxima))
         self._ceilings = [block[rows] for block, rows in zip(ceilings, self._present)]

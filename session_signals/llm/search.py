@@ -274,6 +274,8 @@ def _search_shards(
                 shard = _open_shard(row, bm25, mean_length)
                 for group, top in zip(groups, tops):
                     shard.search(group, top)
+                del shard
+        arrays.release_memory()
         for first, group, top in zip(firsts, groups, tops):
             queries, doc_ids, scores = top.hits()
             columns = [queries + first, group.ids[queries], doc_ids, scores]
