@@ -18,8 +18,9 @@ BLOCK_DOCUMENTS = 128
 DECIMALS = 6
 
 _LONG_LISTS = 1024
-_LONG_LIST_SHARE = 1 / 25
+_LONG_LIST_SHARE = 1 / 16
 _POSTINGS_AT_ONCE = 2**15
+_STRIP_POSTINGS = 4
 # A bound is compared with rounded scores, so it is given this much room.
 _ROUNDING = 10.0**-DECIMALS
 # More than single precision can lose in a sum over all long lists.
@@ -71,6 +72,46 @@ class TopK:
         return places[0], self.doc_ids[places], self.scores[places]
 
 
+class ShortLists:
+    """Posting lists padded to whole strips, as fetching a strip costs little more than a posting.
+
+    The padding has no impact, so it changes no score.
+    """
+
+    def __init__(
+        self, sizes: np.ndarray, documents: np.ndarray, impacts: np.ndarray, width: int
+    ) -> None:
+        self._width = width
+        self._strip_counts = -(-sizes // _STRIP_POSTINGS)
+        self._first_strips = arrays.offsets_of(self._strip_counts)
+        shape = self._first_strips[-1], _STRIP_POSTINGS
+        self._documents, self._impacts = np.zeros(shape, np.min_scalar_type(width)), np.zeros(shape)
+        places = arrays.ranges(self._first_strips[:-1] * _STRIP_POSTINGS, sizes)
+        self._documents.ravel()[places] = documents
+        self._impacts.ravel()[places] = impacts
+
+    def scores(
+        self, queries: int, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """Per query and document, the sum of the weighted lists. ``owners`` must be ascending."""
+        counts = self._strip_counts[lists]
+        found = np.flatnonzero(counts)
+        counts, firsts = counts[found], self._first_strips[lists[found]]
+        owners, weights, sizes = owners[found], weights[found], counts * _STRIP_POSTINGS
+        borders = owners.searchsorted(np.arange(queries + 1))
+
+        scores = np.empty((queries, self._width))
+        for rows in arrays.slices(np.diff(arrays.offsets_of(sizes)[borders]), _POSTINGS_AT_ONCE):
+            part = slice(borders[rows.start], borders[rows.stop])
+            strips = arrays.ranges(firsts[part], counts[part])
+            cells = np.repeat((owners[part] - rows.start) * self._width, sizes[part])
+            cells += self._documents.take(strips, axis=0, mode="clip").ravel()
+            gains = np.repeat(weights[part], sizes[part])
+            gains *= self._impacts.take(strips, axis=0, mode="clip").ravel()
+            scores[rows] = np.bincount(cells, gains, scores[rows].size).reshape(-1, self._width)
+        return scores
+
+
 class Shard:
     """Posting lists in term order, each a run of ``documents`` with their BM25 ``impacts``."""
 
@@ -83,26 +124,26 @@ class Shard:
         impacts: np.ndarray,
     ) -> None:
         self._doc_ids, self._terms = doc_ids, terms
-        self._documents = documents.astype(np.min_scalar_type(len(doc_ids)))
-        self._impacts = impacts
-        self._list_starts = arrays.offsets_of(list_sizes)
+        blocks = -(-len(doc_ids) // BLOCK_DOCUMENTS)
+        width = blocks * BLOCK_DOCUMENTS
 
         longest = np.argsort(-list_sizes, kind="stable")[:_LONG_LISTS]
-        long = longest[list_sizes[longest] > len(doc_ids) * _LONG_LIST_SHARE]
+        long = np.sort(longest[list_sizes[longest] > len(doc_ids) * _LONG_LIST_SHARE])
         # The last entry of both arrays stands for the terms that the shard does not have.
-        self._long_row = np.full(len(terms) + 1, -1)
-        self._long_row[long] = np.arange(len(long))
-        self._short_sizes = np.where(self._long_row < 0, np.append(list_sizes, 0), 0)
-
-        postings = arrays.ranges(self._list_starts[long], list_sizes[long])
-        blocks, places = np.divmod(documents[postings], BLOCK_DOCUMENTS)
-        self._blocks = np.zeros((-(-len(doc_ids) // BLOCK_DOCUMENTS), len(long), BLOCK_DOCUMENTS))
-        self._blocks[blocks, arrays.owners_of(list_sizes[long]), places] = impacts[postings]
-        ceilings = self._blocks.astype(np.float32)
+        self._long_column = np.full(len(terms) + 1, -1, np.int16)
+        self._long_column[long] = np.arange(len(long))
+        short_sizes = np.where(self._long_column < 0, np.append(list_sizes, 0), 0)
+
+        is_long = np.repeat(self._long_column[:-1] >= 0, list_sizes)
+        self._short_lists = ShortLists(short_sizes, documents[~is_long], impacts[~is_long], width)
+        self._long_lists = np.zeros((width, len(long)))
+        self._long_lists[documents[is_long], arrays.owners_of(list_sizes[long])] = impacts[is_long]
+
+        ceilings = self._long_lists.astype(np.float32).reshape(blocks, BLOCK_DOCUMENTS, len(long))
         ceilings *= _ROUNDED_UP
-        self._block_maxima = ceilings.max(axis=2)
+        self._block_maxima = ceilings.max(axis=1)
         self._present = list(map(np.flatnonzero, self._block_maxima))
-        self._ceilings = [block[rows] for block, rows in zip(ceilings, self._present)]
+        self._ceilings = [block.T[lists] for block, lists in zip(ceilings, self._present)]
 
     def search(self, queries: Queries, top: TopK) -> int:
         """Offer this shard's hits, and return for how many queries and blocks it read the lists."""
@@ -110,11 +151,12 @@ class Shard:
         owners = arrays.owners_of(queries.sizes)
         weights = queries.idf[queries.term_of] * queries.counts
 
-        rows = self._long_row[lists]
-        is_long = rows >= 0
-        long_weights = np.zeros((len(queries.ids), self._blocks.shape[1]))
-        long_weights[owners[is_long], rows[is_long]] = weights[is_long]
-        partial = self._short_list_scores(len(queries.ids), owners, lists, weights)
+        columns = self._long_column[lists]
+        long = np.flatnonzero(columns >= 0)
+        long_weights = np.zeros((len(queries.ids), self._long_lists.shape[1]))
+        long_weights[owners[long], columns[long]] = weights[long]
+        partial = self._short_lists.scores(len(queries.ids), owners, lists, weights)
+        partial = partial.reshape(len(queries.ids), len(self._ceilings), BLOCK_DOCUMENTS)
         rough_weights = long_weights.astype(np.float32)
         bounds = partial.max(axis=2) + rough_weights @ self._block_maxima.T
 
@@ -124,29 +166,13 @@ class Shard:
             opened += len(pivoting)
             reach = partial[pivoting, block]
             reach += rough_weights[pivoting].take(present, axis=1, mode="clip") @ ceilings
-            reaching = pivoting[reach.max(axis=1) > cutoffs[pivoting]]
-            if len(reaching):
-                scores = long_weights[reaching] @ self._blocks[block] + partial[reaching, block]
-                top.offer(reaching, self._doc_ids[block * BLOCK_DOCUMENTS :], scores)
+            reaches = reach.max(axis=1) > cutoffs[pivoting]
+            if reaches.any():
+                reaching = pivoting[reaches]
+                places = np.flatnonzero((reach[reaches] > cutoffs[reaching, None]).any(axis=0))
+                documents = block * BLOCK_DOCUMENTS + places
+                scores = long_weights[reaching] @ self._long_lists[documents].T
+                scores += partial[reaching, block][:, places]
+                top.offer(reaching, self._doc_ids[documents], scores)
                 cutoffs = top.cutoffs()
         return opened
-
-    def _short_list_scores(
-        self, queries: int, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray
-    ) -> np.ndarray:
-        width = len(self._blocks) * BLOCK_DOCUMENTS
-        scores = np.zeros(queries * width)
-        sizes = self._short_sizes[lists]
-        found = np.flatnonzero(sizes)
-        sizes, starts = sizes[found], self._list_starts[lists[found]]
-        rows, weights = owners[found] * width, weights[found]
-        for part in arrays.slices(sizes, _POSTINGS_AT_ONCE):
-            postings = arrays.ranges(starts[part], sizes[part])
-            first = rows[part.start]
-            cells = np.repeat(rows[part] - first, sizes[part])
-            cells += self._documents.take(postings)
-            gains = np.repeat(weights[part], sizes[part])
-            gains *= self._impacts.take(postings)
-            sums = np.bincount(cells, gains)
-            scores[first : first + len(sums)] += sums
-        return scores.reshape(queries, len(self._blocks), BLOCK_DOCUMENTS)

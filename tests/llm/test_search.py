@@ -84,6 +84,30 @@ def test_blocks_below_the_threshold_stay_closed():
     assert opened == 2 and [part.tolist() for part in top.hits()] == [[0], [size - 1], [6.0]]
 
 
+@pytest.mark.parametrize("shares", [(0.002, 0.05), (0.5, 1), (0.002, 1)])
+def test_a_shard_of_short_long_or_mixed_lists_equals_the_matrix_product(shares):
+    rng = np.random.default_rng(0)
+    size, known, k = 5 * BLOCK_DOCUMENTS + 7, 3_000, 3
+    impacts = rng.random((known, size))
+    impacts *= rng.random((known, size)) < np.geomspace(*shares, known)[:, None]
+    counts = rng.integers(1, 4, (40, known + 20))
+    counts *= rng.random(counts.shape) < rng.choice([0, 0.001, 0.1, 1], (40, 1))
+
+    ids, words = np.arange(size), np.arange(known + 20)
+    postings, entries = impacts.nonzero(), counts.nonzero()
+    shard = Shard(ids, words[:known], (impacts > 0).sum(axis=1), postings[1], impacts[postings])
+    asked = (counts > 0).sum(axis=1), entries[1], counts[entries], words, np.ones(len(words))
+    top = TopK(k, floors=np.zeros(len(counts)))
+    shard.search(Queries(np.arange(len(counts)), *asked), top)
+
+    scores = counts[:, :known] @ impacts
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    expected = [(query, n) for query, row in enumerate(best) for n in row if scores[query, n] > 0]
+    owners, doc_ids, found = top.hits()
+    assert list(zip(owners, doc_ids)) == expected
+    assert found == pytest.approx(scores[owners, doc_ids], abs=1e-6)
+
+
 def test_the_query_on_sample_tables(spark, sample_tables):
     texts = rows_of(queries.documents(spark, sample_tables), "doc_id", "text")
     expected = brute_force(texts, [row for row in texts if row[0] % 20 == 0], 10)
