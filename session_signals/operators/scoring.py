@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from session_signals import schemas
 from session_signals.functions.labels import signed_score
 from session_signals.operators.relevance import KeywordGate
+from session_signals.operators.skew import join_by_id
+from session_signals.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -58,8 +60,12 @@ def score_rows(articles: DataFrame, classifier: Classifier) -> DataFrame:
 
 
 def unscored(raw: DataFrame, scores: DataFrame) -> DataFrame:
-    """The articles whose ``raw_id`` has no score row, whatever that row would hold."""
-    return raw.join(scores.select("raw_id"), "raw_id", "left_anti")
+    """The articles whose ``raw_id`` has no score row, whatever that row would hold.
+
+    The ids are compared on their own, so scored articles are dropped before any text is shuffled.
+    """
+    waiting = raw.select("raw_id").join(scores.select("raw_id"), "raw_id", "left_anti").distinct()
+    return join_by_id(raw, materialize(waiting))
 
 
 def scores_near(articles: DataFrame, scores: DataFrame) -> DataFrame:

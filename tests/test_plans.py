@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from session_signals.operators.features import daily_features
 from session_signals.operators.ingest import accepted_articles, with_event_times
+from session_signals.operators.scoring import unscored
+from session_signals.operators.skew import BROADCAST_LIMIT_SETTING
 from session_signals.queries import coverage, features, market, relevance, scoring, upkeep
 from session_signals.queries.tables import Tables
 from tests.helpers import settings
@@ -78,3 +81,13 @@ def test_articles_are_not_shuffled_and_no_python_step_runs_twice(spark, odd_tabl
     calls = re.findall(r"\)#(\d+)", "".join(steps(plan, "ArrowEvalPython")))
     assert len(calls) == len(set(calls))
     assert "BatchEvalPython" not in plan
+
+
+def test_only_the_text_of_unscored_articles_is_shuffled(spark, explain):
+    raw = spark.range(1_000).select(F.col("id").alias("raw_id"), F.hex("id").alias("text"))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        waiting = unscored(raw, raw.where("raw_id % 10 > 0"))
+    plan = explain(waiting)
+    [bitmap_join] = steps(plan, "BroadcastHashJoin")
+    assert "LeftSemi" in bitmap_join and not steps(plan, "Sort")
+    assert sorted(waiting.collect()) == [(n, f"{n:X}") for n in range(0, 1_000, 10)]
