@@ -94,15 +94,17 @@ def already_held(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``raw_id`` of the first s delivered copies of each article that is stored s times.
 
     Articles are compared by a SHA-256 digest of date, text and metadata, so no text is shuffled.
-    For a small delivery, even the stored digests are dropped where they are read.
+    For a small delivery, a far cheaper 64-bit hash first drops the stored articles that cannot
+    match, and only the rest are digested.
     """
-    content = F.array("date_utc", F.coalesce("text", F.lit("")), "extra_fields")
-    digest = F.unhex(F.sha2(F.to_json(content), 256)).alias("digest")
-    copies = materialize(delivered.select(digest, "raw_id", F.lit(1).alias("copies")))
+    content = "date_utc", F.coalesce("text", F.lit("")), "extra_fields"
+    digest = F.unhex(F.sha2(F.to_json(F.array(*content)), 256)).alias("digest")
+    tag = F.xxhash64(*content)
+    tagged = materialize(delivered.select(digest, "raw_id", tag.alias("tag")))
+    if fits_broadcast(tags := tagged.select("tag")):
+        stored = stored.join(F.broadcast(tags.distinct()), tag == F.col("tag"), "left_semi")
+    copies = tagged.select("digest", "raw_id", F.lit(1).alias("copies"))
     stored_copies = stored.select(digest)
-    if fits_broadcast(copies):
-        delivered_digests = F.broadcast(copies.select("digest").distinct())
-        stored_copies = stored_copies.join(delivered_digests, "digest", "left_semi")
 
     is_stored = F.col("stored") > 0
     overlap = (

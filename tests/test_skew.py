@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from session_signals.operators import skew
 from session_signals.operators.components import connected_components
+from session_signals.operators.ingest import already_held
 from session_signals.operators.skew import (
     BROADCAST_LIMIT_SETTING,
     join_by_id,
@@ -83,3 +84,14 @@ def test_a_bitmap_of_the_wanted_ids_thins_out_the_wide_side(spark, limit, rows_s
     with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
         assert skew._near_ids(wide, wanted).count() == rows_shuffled
         assert sorted(rows_of(join_by_id(wide, wanted))) == rows_of(wanted)
+
+
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_articles_with_one_short_hash_are_still_told_apart(spark, limit):
+    shape = "raw_id long, date_utc string, text string, extra_fields string"
+    # The short hash skips nulls, so it is the same for the articles 1 and 11.
+    stored = [(1, None, "a", "b"), (2, "d", None, None), (3, "d", "other", None)]
+    delivered = [(11, "a", "b", None), (12, "d", "", None), (13, "d", "", None)]
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        held = already_held(*(spark.createDataFrame(rows, shape) for rows in (delivered, stored)))
+        assert rows_of(held) == [(12,)]
