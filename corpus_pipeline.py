@@ -26,8 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the language models find toxic. Null and blank texts stay."""
     prefer_small_batches(spark)
-    score = queries.toxicity_model(spark, sf_dir).score("text")
-    return docs.where(score < queries.DECISION_THRESHOLD)
+    return queries.toxicity_model(spark, sf_dir).drop_toxic(docs, queries.DECISION_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

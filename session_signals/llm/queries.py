@@ -79,8 +79,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how likely it is toxic, by a model that saw no label of the held-out third."""
-    score = toxicity_model(spark, folder).score("text")
-    return _verdicts(documents(spark, folder), score, in_fold(*TOXICITY_FOLD))
+    scores = toxicity_model(spark, folder).scores(documents(spark, folder))
+    return _verdicts(scores, F.col("score"), in_fold(*TOXICITY_FOLD))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

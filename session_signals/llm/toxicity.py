@@ -8,10 +8,14 @@ Two separate models would mostly disagree by accident, on the expressions that o
 to see. So at both orders a class keeps for itself only the counts that the other class's rate and
 chance cannot explain. All other counts go to a pool that both classes back off to. And since even
 a toxic text is mostly ordinary language, the toxic model is interpolated with the ordinary one.
+
+The pairs, words and contexts are Spark tables of any size. Their commonest entries are broadcast
+too, which settles most of a text where it is read. Its other pairs are joined to the tables.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,8 @@ from pyspark.sql import functions as F
 from session_signals.llm import arrays
 from session_signals.llm.labels import labelled
 from session_signals.llm.texts import split_terms, whole_text
-from session_signals.sources.scratch import saved, temporary_scratch
+from session_signals.operators.skew import broadcast_if_small, join_lookup
+from session_signals.sources.scratch import materialize, saved, scratch_folder, temporary_scratch
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
@@ -34,73 +39,148 @@ _PRIOR_COUNT = 0.25
 _MARGIN_STEPS = 1000
 # The deviations of the normal priors on the calibration's slope and intercept.
 _CALIBRATION_PRIORS = np.array([100.0, 10.0])
+# The most 64-bit cells in a bitmap. A crowded one only sends more pairs to the join.
+_BITMAP_CELLS = 2**21
+_CELL_BITS = 6
+
+# Each table's value columns, and what they are for a key that it does not have.
+_DEFAULTS = {
+    "pair": {f"count_{name}": 0.0 for name in CLASSES},
+    "context": {f"{value}_{name}": 1.0 for value in ("total", "backoff") for name in CLASSES},
+    "word": {f"chance_{name}": 0.0 for name in CLASSES},
+}
+_SUMS = "words long, ordinary double, toxic double, pending array<struct<pair:long, repeats:long>>"
+
+
+class HotEntries(NamedTuple):
+    """A table's commonest keys in order, their values, and a bitmap of all its other keys.
+
+    ``values`` has one row per value column, with the default as its last entry.
+    """
 
-Tables = dict[str, np.ndarray]
+    keys: np.ndarray
+    values: np.ndarray
+    others: np.ndarray
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two language models and their calibration, as ``fit_toxicity`` returns them."""
 
-    tables: Broadcast
+    tables: dict[str, DataFrame]
+    hot: Broadcast
+    even_chances: list[float]
     slope: float = 0.0
     intercept: float = 0.0
 
-    def log_likelihoods(self, text: Column | str) -> Column:
-        """A struct of the whole text's ``ordinary`` and ``toxic`` log-likelihood per word.
+    def log_likelihoods(self, docs: DataFrame) -> DataFrame:
+        """Per row: ``doc_id`` and the text's ``ordinary`` and ``toxic`` log-likelihood per word.
 
         Both are 0 for a null text and for one without words.
         """
-        tables = self.tables
-
-        @F.arrow_udf("ordinary double, toxic double")
-        def log_likelihoods(texts: pa.Array) -> pa.Array:
-            means = np.zeros((len(CLASSES), len(texts)))
-            for rows in arrays.text_slices(texts):
-                means[:, rows] = _mean_log_likelihoods(tables.value, texts[rows])
-            return pa.StructArray.from_arrays(list(means), CLASSES)
-
-        return log_likelihoods(whole_text(text))
-
-    def score(self, text: Column | str) -> Column:
-        """The probability that the text is toxic. It is 0 for a null text or one without words."""
-        likelihoods = self.log_likelihoods(text)
-        logit = _margin(likelihoods) * self.slope + self.intercept
-        has_words = likelihoods["toxic"] < 0
+        return self._means(docs, F.col("doc_id")).withColumnRenamed("tag", "doc_id")
+
+    def scores(self, docs: DataFrame) -> DataFrame:
+        """Per row: ``doc_id`` and as ``score`` the probability that the text is toxic.
+
+        It is 0 for a null text and for one without words.
+        """
+        return self.log_likelihoods(docs).select("doc_id", self._score().alias("score"))
+
+    def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """The rows that score under the threshold, with all their columns."""
+        # The id is part of the digest so that copies of one text do not meet in one task.
+        digest = F.unhex(F.sha2(F.concat_ws(" ", F.xxhash64("doc_id"), whole_text("text")), 256))
+        toxic = self._means(docs, digest).where(self._score() >= threshold).select("tag")
+        return docs.join(broadcast_if_small(toxic), digest == toxic["tag"], "left_anti")
+
+    def _score(self) -> Column:
+        logit = _margin() * self.slope + self.intercept
+        has_words = F.col("toxic") < 0
         return F.when(has_words, 1 / (1 + F.exp(-logit))).otherwise(0.0)
 
+    def _means(self, docs: DataFrame, tag: Column) -> DataFrame:
+        """Per row: its ``tag`` and each class's log-likelihood per word, materialized."""
+        hot, even_chances = self.hot, self.even_chances
+
+        def sum_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in arrays.text_blocks(batches):
+                sums = _hot_sums(hot.value, even_chances, block["text"])
+                yield pa.record_batch({"tag": block["tag"]} | sums)
+
+        texts = docs.select(tag.alias("tag"), whole_text("text").alias("text"))
+        begun = texts.mapInArrow(sum_hot, f"tag {dict(texts.dtypes)['tag']}, {_SUMS}")
+        words = F.greatest("words", F.lit(1))
+        means = [
+            ((F.col(name) + F.coalesce(f"joined_{name}", F.lit(0.0))) / words).alias(name)
+            for name in CLASSES
+        ]
+        with temporary_scratch(docs.sparkSession):
+            begun = saved(begun.withColumn("row", F.monotonically_increasing_id()))
+            joined = self._joined_sums(begun.select("row", F.inline("pending")))
+            return materialize(begun.join(joined, "row", "left").select("tag", *means))
+
+    def _joined_sums(self, pending: DataFrame) -> DataFrame:
+        """Per ``row``: the log-likelihoods of the pairs that the broadcast could not settle."""
+        rows = pending.join(self.tables["pair"].drop("weight"), "pair", "left")
+        for key, part in _pair_parts().items():
+            rows = join_lookup(rows.withColumn(key, part), self.tables[key], key, "weight")
+        value = {
+            column: F.coalesce(F.col(column).cast("double"), F.lit(default))
+            for defaults in _DEFAULTS.values()
+            for column, default in defaults.items()
+        }
+        chances = zip(CLASSES, _chances(value, self.even_chances))
+        sums = [F.sum(F.col("repeats") * F.log(p)).alias(f"joined_{name}") for name, p in chances]
+        return rows.groupBy("row").agg(*sums)
+
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     column: str = "toxic",
     deviations: float = 4.0,
-    max_ngrams: int = 4_000_000,
+    hot_ngrams: int = 1_500_000,
 ) -> ToxicityModel:
     """Count the word pairs of all labelled documents, each once per document, and calibrate.
 
     A class keeps the counts that lie more than ``deviations`` standard deviations above what the
     other class predicts, and twice as many for word pairs, which copied passages bring in bursts.
-    An n-gram with less than 1 / ``max_ngrams`` of its order's counts leaves its weight to the next
-    lower order, so no order has more entries than that whatever the corpus size.
+    An n-gram that is counted only once leaves its weight to the next lower order, since the
+    calibration would otherwise know every pair of its documents. All others stay in the model
+    whatever the corpus size. At most ``hot_ngrams`` entries of each table are broadcast, which
+    changes the time taken but no score.
 
     Without any labelled words every text scores 0. See ``labelled`` for odd labels.
     """
+    spark = docs.sparkSession
     examples = labelled(docs, labels, column).select("text", "label")
     pairs = examples.mapInArrow(_count_pairs, "pair long, ordinary long, toxic long")
-    with temporary_scratch(docs.sparkSession):
+    folder = scratch_folder(spark, "toxicity-model")
+    with temporary_scratch(spark):
         pairs = saved(pairs.groupBy("pair").agg(*[F.sum(name).alias(name) for name in CLASSES]))
-        tables = docs.sparkSession.sparkContext.broadcast(_estimate(pairs, deviations, max_ngrams))
+        tables, even_chances = _estimate(pairs, deviations)
+        tables = {key: _stored(rows, key, folder) for key, rows in tables.items()}
+    hot = {key: _hot_entries(rows, key, hot_ngrams) for key, rows in tables.items()}
+    model = ToxicityModel(tables, spark.sparkContext.broadcast(hot), even_chances)
 
-    step = F.round(_margin(ToxicityModel(tables).log_likelihoods("text")) * _MARGIN_STEPS)
-    histogram = examples.select(step.alias("step"), "label").groupBy("step", "label").count()
+    step = F.round(_margin() * _MARGIN_STEPS).alias("step")
+    histogram = model._means(examples, F.col("label")).groupBy(step, "tag").count()
     steps, outcomes, weights = np.reshape(sorted(histogram.collect()), (-1, 3)).T
-    return ToxicityModel(tables, *_fit_logistic(steps / _MARGIN_STEPS, outcomes, weights))
+    slope, intercept = _fit_logistic(steps / _MARGIN_STEPS, outcomes, weights)
+    return replace(model, slope=slope, intercept=intercept)
 
 
-def _margin(likelihoods: Column) -> Column:
+def _margin() -> Column:
     """Toxic less ordinary log-likelihood per word, squashed to between -1 and 1."""
-    return F.tanh((likelihoods["toxic"] - likelihoods["ordinary"]) / TOXIC_WEIGHT**0.5)
+    return F.tanh((F.col("toxic") - F.col("ordinary")) / TOXIC_WEIGHT**0.5)
+
+
+def _pair_parts() -> dict[str, Column]:
+    return {
+        "context": F.shiftrightunsigned("pair", _WORD_BITS),
+        "word": F.col("pair").bitwiseAND(2**_WORD_BITS - 1),
+    }
 
 
 def _word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,8 +201,8 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"pair": pairs, "ordinary": counts - toxic, "toxic": toxic})
 
 
-def _share_counts(counts: DataFrame, deviations: float, max_ngrams: int) -> DataFrame:
-    """Replace each class's count by the pooled count plus its own excess, and add ``listed``.
+def _share_counts(counts: DataFrame, deviations: float) -> DataFrame:
+    """Replace each class's count by the pooled count plus its own excess, and add ``weight``.
 
     The excess is scaled up as if the class were the whole corpus, so that both models have the
     same size and the same discount means the same in both.
@@ -138,14 +218,18 @@ def _share_counts(counts: DataFrame, deviations: float, max_ngrams: int) -> Data
     both = F.col("ordinary") + F.col("toxic")
     pooled = both - excess["ordinary"] - excess["toxic"]
     return counts.withColumns(
-        {"listed": both >= max(2, whole / max_ngrams)}
+        {"weight": both}
         | {name: pooled + excess[name] * (whole / totals[name]) for name in CLASSES}
     )
 
 
+def _is_repeated() -> Column:
+    return F.col("weight") > 1
+
+
 def _kept(name: str) -> Column:
     """What an n-gram keeps of its count. The rest is left to the next lower order."""
-    return F.when(F.col("listed"), F.col(name) - DISCOUNT).otherwise(0.0)
+    return F.when(_is_repeated(), F.col(name) - DISCOUNT).otherwise(0.0)
 
 
 def _masses() -> list[Column]:
@@ -153,52 +237,103 @@ def _masses() -> list[Column]:
     return totals + [F.sum(_kept(name)).alias(f"kept_{name}") for name in CLASSES]
 
 
-def _lookup(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and one row per value column, with a last entry of 0 for keys not found."""
-    keys, *values = rows.toArrow().sort_by(rows.columns[0]).columns
-    return keys.to_numpy(), np.array([np.append(column, 0) for column in values], np.float32)
-
-
-def _estimate(pairs: DataFrame, deviations: float, max_ngrams: int) -> Tables:
-    """The listed n-grams' discounted counts, and the totals that make them probabilities."""
-    word = F.col("pair").bitwiseAND(2**_WORD_BITS - 1).alias("word")
-    context = F.shiftrightunsigned("pair", _WORD_BITS).alias("context")
-    continuations = pairs.groupBy(word).agg(
+def _estimate(pairs: DataFrame, deviations: float) -> tuple[dict[str, DataFrame], list[float]]:
+    """The tables by their key, and the chance that each class adds to every word, known or not."""
+    pairs = pairs.withColumns(_pair_parts())
+    continuations = pairs.groupBy("word").agg(
         *[F.count_if(F.col(name) > 0).alias(name) for name in CLASSES]
     )
-    bigrams = _share_counts(pairs, 2 * deviations, max_ngrams)
-    unigrams = _share_counts(saved(continuations), deviations, max_ngrams)
-    kept = [_kept(name).alias(name) for name in CLASSES]
-
-    tables = {}
-    tables["pairs"], tables["pair_counts"] = _lookup(bigrams.where("listed").select("pair", *kept))
-    tables["words"], word_counts = _lookup(unigrams.where("listed").select("word", *kept))
-    contexts = bigrams.groupBy(context).agg(*_masses()).where(F.col("kept_toxic") > 0)
-    tables["contexts"], masses = _lookup(contexts)
-    tables["context_totals"] = masses[:2] + 1
-    left_over = tables["context_totals"] - masses[2:]
-    tables["backoff"] = np.maximum(left_over, 1) / tables["context_totals"]
-
-    # The lowest order spreads what the words leave evenly over the vocabulary and one unknown word.
-    *masses, vocabulary = [value or 0 for value in unigrams.agg(*_masses(), F.count("*")).first()]
-    totals, kept_totals = np.reshape(masses, (2, len(CLASSES), 1))
-    even_share = (totals + 1 - kept_totals) / (vocabulary + 1)
-    tables["word_chances"] = ((word_counts + even_share) / (totals + 1)).astype(np.float32)
-    return tables
-
-
-def _mean_log_likelihoods(tables: Tables, texts: pa.Array) -> np.ndarray:
-    pairs, counts = _word_pairs(texts)
-    pairs, which = np.unique(pairs, return_inverse=True)
-    pair = arrays.find(tables["pairs"], pairs)
-    word = arrays.find(tables["words"], pairs & 2**_WORD_BITS - 1)
-    context = arrays.find(tables["contexts"], pairs >> _WORD_BITS & 2**_WORD_BITS - 1)
-    chances = tables["pair_counts"][:, pair] / tables["context_totals"][:, context]
-    chances += tables["backoff"][:, context] * tables["word_chances"][:, word]
-    chances[1] = TOXIC_WEIGHT * chances[1] + (1 - TOXIC_WEIGHT) * chances[0]
-    owners = arrays.owners_of(counts)
-    sums = [np.bincount(owners, logs[which], len(texts)) for logs in np.log(chances, dtype=float)]
-    return sums / np.maximum(counts, 1)
+    bigrams = _share_counts(pairs, 2 * deviations)
+    unigrams = _share_counts(saved(continuations), deviations)
+    contexts = bigrams.groupBy("context").agg(*_masses(), F.sum("weight").alias("weight"))
+    masses = unigrams.agg(*_masses(), F.count("*").alias("vocabulary")).fillna(0).first()
+
+    even_chances = []
+    for name in CLASSES:
+        bigrams = bigrams.withColumn(f"count_{name}", _kept(name))
+        total = F.col(f"total_{name}") + 1
+        backoff = F.greatest(total - F.col(f"kept_{name}"), F.lit(1.0)) / total
+        contexts = contexts.withColumns({f"total_{name}": total, f"backoff_{name}": backoff})
+        # The lowest order spreads what the words leave evenly over them and one unknown word.
+        whole = masses[f"total_{name}"] + 1
+        unigrams = unigrams.withColumn(f"chance_{name}", _kept(name) / whole)
+        even_chances.append((1 - masses[f"kept_{name}"] / whole) / (masses["vocabulary"] + 1))
+    tables = {
+        "pair": bigrams.where(_is_repeated()),
+        "context": contexts.where(F.col("kept_toxic") > 0),
+        "word": unigrams.where(_is_repeated()),
+    }
+    return tables, even_chances
+
+
+def _stored(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    """One table of the model as read back from the folder, which outlasts the fit."""
+    rows = rows.select(key, "weight", *[F.col(column).cast("float") for column in _DEFAULTS[key]])
+    rows.write.parquet(f"{folder}/{key}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{key}")
+
+
+def _hot_entries(table: DataFrame, key: str, limit: int) -> HotEntries:
+    """Split the table at the lowest weight above which it has at most ``limit`` entries."""
+    histogram = sorted(table.groupBy("weight").count().collect(), reverse=True)
+    weights, entries = np.reshape(histogram, (-1, 2)).T
+    is_beyond = entries.cumsum() > limit
+    is_hot = F.col("weight") > int(weights[is_beyond].max(initial=0))
+
+    hot = table.where(is_hot).drop("weight").toArrow().sort_by(key)
+    values = [np.append(hot[column], default) for column, default in _DEFAULTS[key].items()]
+
+    others = np.zeros(int(np.clip(entries[is_beyond].sum(), 1, _BITMAP_CELLS)), np.int64)
+    if is_beyond.any():
+        slot = F.pmod(key, F.lit(_slots(others)))
+        position = slot.bitwiseAND(2**_CELL_BITS - 1).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
+        cells = table.where(~is_hot).groupBy(F.shiftright(slot, _CELL_BITS)).agg(F.bit_or(bit))
+        cell, bits = cells.toArrow().columns
+        others[cell.to_numpy()] = bits.to_numpy()
+    return HotEntries(hot[key].to_numpy(), np.array(values, np.float32), others)
+
+
+def _slots(bitmap: np.ndarray) -> int:
+    """The bits in use. Their number is odd, so that both words of a pair decide its bit."""
+    return (len(bitmap) << _CELL_BITS) - 1
+
+
+def _chances[T: (np.ndarray, Column)](value: dict[str, T], even: list[float]) -> tuple[T, T]:
+    """Each class's chance of a word after its context, from the values of the three tables."""
+    ordinary, toxic = (
+        value[f"count_{name}"] / value[f"total_{name}"]
+        + value[f"backoff_{name}"] * (value[f"chance_{name}"] + even_chance)
+        for name, even_chance in zip(CLASSES, even)
+    )
+    return ordinary, TOXIC_WEIGHT * toxic + (1 - TOXIC_WEIGHT) * ordinary
+
+
+def _hot_sums(hot: dict[str, HotEntries], even_chances: list[float], texts: pa.Array) -> dict:
+    """Per text: its word count, the log-likelihoods of its settled pairs, and its pending pairs.
+
+    A pair is settled if each of its three keys is either hot or certainly not in its table.
+    """
+    in_order, counts = _word_pairs(texts)
+    pairs, which = np.unique(in_order, return_inverse=True)
+    mask = 2**_WORD_BITS - 1
+    wanted = {"pair": pairs, "context": pairs >> _WORD_BITS & mask, "word": pairs & mask}
+    value, is_pending = {}, np.zeros(len(pairs), bool)
+    for key, (keys, values, others) in hot.items():
+        found, slots = arrays.find(keys, wanted[key]), wanted[key] % _slots(others)
+        is_marked = (others[slots >> _CELL_BITS] >> (slots & 2**_CELL_BITS - 1) & 1) == 1
+        is_pending |= (found < 0) & is_marked
+        value.update(zip(_DEFAULTS[key], values[:, found].astype(float)))
+
+    owners, sums = arrays.owners_of(counts), {"words": counts}
+    for name, chances in zip(CLASSES, _chances(value, even_chances)):
+        logs = np.log(np.where(is_pending, 1, chances))
+        sums[name] = np.bincount(owners, logs[which], len(texts)).astype(float)
+    left = is_pending[which]
+    sizes = np.bincount(owners[left], minlength=len(texts))
+    *columns, sizes = arrays.distinct_per_run(in_order[left], sizes)
+    pending = pa.StructArray.from_arrays(columns, ["pair", "repeats"])
+    return sums | {"pending": pa.ListArray.from_arrays(arrays.offsets_of(sizes), pending)}
 
 
 def _fit_logistic(values: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> list[float]:

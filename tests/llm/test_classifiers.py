@@ -10,7 +10,7 @@ import pytest
 from session_signals.llm import queries
 from session_signals.llm.labels import in_fold, labelled
 from session_signals.llm.quality import Training, fit_quality
-from session_signals.llm.toxicity import fit_toxicity
+from session_signals.llm.toxicity import ToxicityModel, fit_toxicity
 from session_signals.schemas import LONG, schema
 from session_signals.sources.lookups import local_frame
 from tests.helpers import assert_same_rows, rows_of, write_parquet
@@ -41,6 +41,8 @@ ROWS, TRUTH = made_up_corpus(400)
 
 
 def scores(model, spark, rows):
+    if isinstance(model, ToxicityModel):
+        return rows_of(model.scores(documents(spark, rows)))
     return rows_of(documents(spark, rows), "doc_id", model.score("text"))
 
 
@@ -89,17 +91,46 @@ def test_both_language_models_are_probability_distributions(spark, toxicity):
     texts = [text.lower().replace("!", "") for _, text in ROWS[:300]]
     words = sorted({word for text in texts for word in text.split()})
     rows = [(0, "ta"), *[(1, f"ta {word}") for word in words]]
-    means = rows_of(documents(spark, rows), "doc_id", toxicity.log_likelihoods("text"))
+    likelihoods = toxicity.log_likelihoods(documents(spark, rows))
+    means = [(row["doc_id"], row) for row in likelihoods.collect()]
     for name in ("ordinary", "toxic"):
         (opening,) = (mean[name] for is_pair, mean in means if not is_pair)
         total = sum(math.exp(2 * mean[name] - opening) for is_pair, mean in means if is_pair)
         assert 0.99 < total <= 1 + 1e-5
 
 
-def test_the_model_stays_within_its_bound(spark):
-    labels = local_frame(spark, TRUTH, LABELS)
-    tables = fit_toxicity(documents(spark, ROWS), labels, max_ngrams=300).tables.value
-    assert 0 < max(len(tables[name]) for name in ("pairs", "words", "contexts")) <= 300
+@pytest.mark.parametrize("limit", [0, 300])
+def test_the_broadcast_stays_within_its_bound_and_changes_no_score(
+    spark, toxicity, as_if_large, limit
+):
+    docs = documents(spark, ROWS + ODD_ROWS)
+    labels = local_frame(spark, TRUTH[:300] + [(doc_id, 0, 0) for doc_id, _ in ODD_ROWS], LABELS)
+    model = fit_toxicity(docs, labels, hot_ngrams=limit)
+    assert min(1, limit) <= max(len(hot.keys) for hot in model.hot.value.values()) <= limit
+    assert_same_rows(rows_of(model.log_likelihoods(docs)), rows_of(toxicity.log_likelihoods(docs)))
+    assert (model.slope, model.intercept) == pytest.approx((toxicity.slope, toxicity.intercept))
+
+
+def test_a_rare_toxic_phrase_counts_among_millions_of_pairs(spark):
+    # Made-up texts with 12 million pair counts, of which the insult has three.
+    filler = " ".join(f"w{number}" for number in range(3_000))
+    docs = spark.range(4_100, numPartitions=8).selectExpr(
+        "id as doc_id", f"if(id in (1, 3, 5), 'grobnik zarf', '{filler}') as text"
+    )
+    labels = docs.selectExpr("doc_id", "doc_id % 2 as toxic")
+    model = fit_toxicity(docs, labels, deviations=1.0)
+    asked = documents(spark, [(0, "grobnik zarf"), (1, "never seen")])
+    seen, unseen = sorted(model.log_likelihoods(asked).collect())
+    assert seen["toxic"] > seen["ordinary"] > unseen["ordinary"] + 1
+
+
+def test_dropping_tells_apart_rows_with_one_id(spark, toxicity):
+    harmless = [(doc_id, ROWS[301][1]) for doc_id in (1, 1, None)] + [(1, None)]
+    docs = documents(spark, [*harmless, (1, ROWS[305][1]), (None, ROWS[305][1])])
+    docs = docs.withColumnRenamed("label", "tag")
+    kept = toxicity.drop_toxic(docs, 0.7)
+    assert kept.columns == docs.columns
+    assert_same_rows(rows_of(kept, "doc_id", "text"), harmless)
 
 
 def test_models_without_examples(spark):
