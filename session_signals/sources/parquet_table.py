@@ -45,7 +45,7 @@ class Commit:
 class ParquetTable:
     """A table under ``root`` that can be changed by the UTC year of column ``year_of``, if given.
 
-    Without ``year_folders`` a write makes fewer files, and replaced years are filtered out of them.
+    Spark then partitions every write by year, so a replaced year is a folder that is not read.
     """
 
     def __init__(
@@ -54,14 +54,12 @@ class ParquetTable:
         root: str,
         schema: StructType,
         year_of: str | None = None,
-        year_folders: bool = True,
     ) -> None:
         self.spark = spark
         self.root = root
         self.schema = schema
         self.data_folder = f"{root}/data"
         self._year_of = year_of
-        self._year_folders = year_folders and year_of is not None
         self._files = Files(spark)
         self._log = JsonLog(self._files, f"{root}/_commits")
 
@@ -211,7 +209,8 @@ class ParquetTable:
             location = self._location(commit)
             if years is None and not replaced:
                 yield location, None
-            elif commit.adopted or not self._year_folders:
+            elif commit.adopted or (not commit.years and self._files.exists(location)):
+                # Data without year folders. An empty write has none either, and may be gone.
                 yield location, frozenset(replaced)
             else:
                 for year in commit.years:
@@ -234,7 +233,7 @@ class ParquetTable:
         location = self._files.new_folder(self.data_folder)
         rows = rows.select(*self.schema.names)
         years = []
-        if self._year_folders:
+        if self._year_of:
             rows.withColumn("year", self.year()).write.partitionBy("year").parquet(location)
             years = [int(name.removeprefix("year=")) for name in self._files.names(location)]
         else:

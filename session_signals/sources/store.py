@@ -20,11 +20,9 @@ class NewsStore:
         self.spark = spark
         self.root = root
         self.raw = ParquetTable(spark, f"{root}/news_raw", schemas.STORED_RAW, "event_time_utc")
-        self.scores = ParquetTable(
-            spark, f"{root}/news_scored", schemas.SCORES, "event_time_utc", year_folders=False
-        )
+        self.scores = ParquetTable(spark, f"{root}/news_scored", schemas.SCORES, "event_time_utc")
         self.year_counts = ParquetTable(
-            spark, f"{root}/year_counts", schemas.YEAR_COUNTS, "earliest_date", year_folders=False
+            spark, f"{root}/year_counts", schemas.YEAR_COUNTS, "earliest_date"
         )
         self.quarantine = ParquetTable(spark, f"{root}/quarantine", schemas.QUARANTINE)
         self.live_features = ParquetTable(spark, f"{root}/live_features", schemas.FEATURES)

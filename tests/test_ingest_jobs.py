@@ -339,6 +339,15 @@ def test_a_backfill_rewrites_no_other_score_and_keeps_the_summary_right(spark, s
     assert rows_of(summary)[1:] == rows_of(subset_summary(store.raw.read()))
 
 
+def test_replaced_scores_lie_in_files_that_are_no_longer_read(spark, store, feeds):
+    load_feeds(store, feeds)
+    score_store(store, KeywordGate(), CountingModel(spark).model)
+    backfill_year(store, feeds, 2020)
+    scores = store.scores.read()
+    assert spark.read.parquet(*scores.inputFiles()).count() == scores.count() == 4
+    assert [Path(folder).name for folder in store.scores.unused_folders()] == ["year=2020"]
+
+
 def test_every_subset_is_reported_and_an_empty_append_reads_no_article(store, tmp_path, caplog):
     rows = [feed_row("text", dataset=f"subset {n:03d}") for n in range(121)]
     many = {"forum": write_parquet(tmp_path / "many.parquet", rows, schemas.FEED)}

@@ -72,6 +72,13 @@ def test_replacing_a_year_leaves_an_adopted_file_as_it_is(table, tmp_path):
     assert path.read_bytes() == content
 
 
+def test_rows_written_without_year_folders_stay_readable(table):
+    ParquetTable(table.spark, table.root, COUNTS).append(frame(table, (OLD, 1), (NEW, 2)))
+    table.replace_years(frame(table, (OLD, 3)), [2020])
+    assert set(rows_of(table.read())) == {(OLD, 3), (NEW, 2)}
+    assert rows_of(table.read(years=[2021])) == [(NEW, 2)]
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     first, second = (JsonLog(Files(spark), str(tmp_path)) for _ in range(2))
     first.append({"by": "first"})
