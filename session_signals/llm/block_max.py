@@ -1,14 +1,18 @@
 """Block-max WAND over one shard of an inverted index (Ding and Suel, 2011), many queries a step.
 
-The shard's documents are numbered so that like ones are neighbours, and are visited block by block.
-Short posting lists are read outright. A long list is known only by its greatest impact per block
-until a block holds a pivot: a document whose short-list score and block maxima together reach the
-query's threshold. Only then are the block's long lists read, for those queries alone: first in
-single precision, rounded up, and exactly if a document still reaches the threshold. Every hit
-raises the threshold for the later blocks, and no document that could enter the top k is skipped.
+The shard's documents are numbered so that like ones are neighbours. A query skips the shard if the
+greatest impacts of its lists cannot reach its threshold. Otherwise its short posting lists are read
+outright. Long ones are read only at a pivot: a document whose short-list score and bound on the
+long lists together reach the threshold.
+
+The first bound is the lists' greatest impact per block of documents. Where that leaves too many
+pivots, a finer one follows: the long lists are joined into bands, and each document has its own
+greatest impact per band. A query that still has many pivots reads the long lists whole. Every hit
+raises the threshold for the later shards, and no document that could enter the top k is skipped.
 """
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -18,8 +22,13 @@ BLOCK_DOCUMENTS = 128
 DECIMALS = 6
 
 _LONG_LISTS = 1024
-_LONG_LIST_SHARE = 1 / 16
-_POSTINGS_AT_ONCE = 2**15
+_LONG_LIST_SHARE = 1 / 96
+# The postings of a band per document. Fuller bands are fewer, but their bound is looser.
+_BAND_SHARE = 0.2
+# Above this share of pivots, a pass over all documents costs less than looking at each.
+_PIVOT_SHARE = 1 / 24
+_QUERIES_AT_ONCE = 256
+_POSTINGS_AT_ONCE = 2**16
 _STRIP_POSTINGS = 4
 # A bound is compared with rounded scores, so it is given this much room.
 _ROUNDING = 10.0**-DECIMALS
@@ -38,30 +47,66 @@ class Queries(NamedTuple):
     idf: np.ndarray
 
 
+class Weights(NamedTuple):
+    """What queries make of lists. Per query, ``sizes`` entries of ``lists`` and ``values``."""
+
+    sizes: np.ndarray
+    lists: np.ndarray
+    values: np.ndarray
+
+    def of(self, queries: np.ndarray) -> Self:
+        entries = arrays.ranges(arrays.offsets_of(self.sizes)[queries], self.sizes[queries])
+        return Weights(self.sizes[queries], self.lists.take(entries), self.values.take(entries))
+
+    def where(self, is_kept: np.ndarray) -> Self:
+        entries = np.flatnonzero(is_kept)
+        sizes = np.diff(entries.searchsorted(arrays.offsets_of(self.sizes)))
+        return Weights(sizes, self.lists.take(entries), self.values.take(entries))
+
+    def renumbered(self, numbers: np.ndarray) -> Self:
+        return self._replace(lists=numbers.take(self.lists))
+
+    def sums(self, impacts: np.ndarray) -> np.ndarray:
+        """Per query, the sum of its values, each times one of these impacts."""
+        sums, filled = np.zeros(len(self.sizes)), np.flatnonzero(self.sizes)
+        sums[filled] = np.add.reduceat(self.values * impacts, arrays.offsets_of(self.sizes)[filled])
+        return sums
+
+    def matrix(self, width: int) -> np.ndarray:
+        """One row per query, with the sum of its values per list."""
+        queries = len(self.sizes)
+        cells = np.repeat(np.arange(queries) * width, self.sizes) + self.lists
+        return np.bincount(cells, self.values, queries * width).reshape(queries, width)
+
+
 class TopK:
     """Each query's best hits so far, by falling score and then by rising document id."""
 
     def __init__(self, k: int, floors: np.ndarray) -> None:
+        self.k = k
         self.scores = np.full((len(floors), k), -1.0)
         self.doc_ids = np.zeros((len(floors), k), np.int64)
         self.thresholds = floors.copy()
 
     def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
-        """Take in a matrix of scores for these queries and documents."""
-        k = self.scores.shape[1]
-        rows, columns = np.nonzero(scores > self.cutoffs()[queries, None])
-        if not len(rows):
+        """Take in the scores of these pairs of a query and a document."""
+        new = np.flatnonzero(scores > self.cutoffs()[queries])
+        if not len(new):
             return
-        changed = queries[np.unique(rows)]
-        owners = np.concatenate([np.repeat(changed, k), queries[rows]])
-        ids = np.concatenate([self.doc_ids[changed].ravel(), doc_ids[columns]])
-        rounded = scores[rows, columns].round(DECIMALS)
-        values = np.concatenate([self.scores[changed].ravel(), rounded])
+        changed = np.unique(queries[new])
+        owners = np.concatenate([np.repeat(changed, self.k), queries[new]])
+        ids = np.concatenate([self.doc_ids[changed].ravel(), doc_ids[new]])
+        values = np.concatenate([self.scores[changed].ravel(), scores[new].round(DECIMALS)])
         order = np.lexsort([ids, -values, owners])
-        best = order[arrays.run_starts(owners[order])[:, None] + np.arange(k)]
+        best = order[arrays.run_starts(owners[order])[:, None] + np.arange(self.k)]
         self.scores[changed], self.doc_ids[changed] = values[best], ids[best]
         self.thresholds[changed] = np.maximum(self.thresholds[changed], values[best[:, -1]])
 
+    def expect(self, queries: np.ndarray, least_scores: np.ndarray) -> None:
+        """Raise thresholds by a matrix of scores that documents yet to be offered will reach."""
+        floors = _kth_best(least_scores, self.k) - _ROUNDING
+        self.thresholds[queries] = np.maximum(self.thresholds[queries], floors)
+
     def cutoffs(self) -> np.ndarray:
         """What an unrounded score or bound must exceed to matter."""
         return np.maximum(self.thresholds - _ROUNDING, 0)
@@ -72,6 +117,11 @@ class TopK:
         return places[0], self.doc_ids[places], self.scores[places]
 
 
+def _kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Each row's k-th greatest score, or 0 if it has fewer."""
+    return np.partition(scores, -k)[:, -k] if k <= scores.shape[1] else np.zeros(len(scores))
+
+
 class ShortLists:
     """Posting lists padded to whole strips, as fetching a strip costs little more than a posting.
 
@@ -82,34 +132,33 @@ class ShortLists:
         self, sizes: np.ndarray, documents: np.ndarray, impacts: np.ndarray, width: int
     ) -> None:
         self._width = width
-        self._strip_counts = -(-sizes // _STRIP_POSTINGS)
-        self._first_strips = arrays.offsets_of(self._strip_counts)
+        self._first_strips = arrays.offsets_of(-(-sizes // _STRIP_POSTINGS))
         shape = self._first_strips[-1], _STRIP_POSTINGS
         self._documents, self._impacts = np.zeros(shape, np.min_scalar_type(width)), np.zeros(shape)
         places = arrays.ranges(self._first_strips[:-1] * _STRIP_POSTINGS, sizes)
         self._documents.ravel()[places] = documents
         self._impacts.ravel()[places] = impacts
 
-    def scores(
-        self, queries: int, owners: np.ndarray, lists: np.ndarray, weights: np.ndarray
-    ) -> np.ndarray:
-        """Per query and document, the sum of the weighted lists. ``owners`` must be ascending."""
-        counts = self._strip_counts[lists]
-        found = np.flatnonzero(counts)
-        counts, firsts = counts[found], self._first_strips[lists[found]]
-        owners, weights, sizes = owners[found], weights[found], counts * _STRIP_POSTINGS
-        borders = owners.searchsorted(np.arange(queries + 1))
-
-        scores = np.empty((queries, self._width))
-        for rows in arrays.slices(np.diff(arrays.offsets_of(sizes)[borders]), _POSTINGS_AT_ONCE):
+    def scores(self, weights: Weights) -> Iterator[tuple[slice, np.ndarray]]:
+        """Per query and document, the sum of the weighted lists, in pieces that fit the cache."""
+        firsts = self._first_strips.take(weights.lists)
+        counts = self._first_strips.take(weights.lists + 1) - firsts
+        before, sizes = arrays.offsets_of(counts), counts * _STRIP_POSTINGS
+        shifts = firsts - before[:-1]
+        borders = arrays.offsets_of(weights.sizes)
+        postings = np.diff(before[borders]) * _STRIP_POSTINGS
+
+        for rows in arrays.slices(postings + self._width // 2, _POSTINGS_AT_ONCE):
             part = slice(borders[rows.start], borders[rows.stop])
-            strips = arrays.ranges(firsts[part], counts[part])
-            cells = np.repeat((owners[part] - rows.start) * self._width, sizes[part])
+            size = (rows.stop - rows.start) * self._width
+            strips = shifts[part].repeat(counts[part])
+            strips += np.arange(before[part.start], before[part.stop])
+            cells = np.arange(0, size, self._width).repeat(postings[rows])
             cells += self._documents.take(strips, axis=0, mode="clip").ravel()
-            gains = np.repeat(weights[part], sizes[part])
+            gains = weights.values[part].repeat(sizes[part])
             gains *= self._impacts.take(strips, axis=0, mode="clip").ravel()
-            scores[rows] = np.bincount(cells, gains, scores[rows].size).reshape(-1, self._width)
-        return scores
+            sums = np.bincount(cells, gains, size).astype(float, copy=False)
+            yield rows, sums.reshape(-1, self._width)
 
 
 class Shard:
@@ -123,56 +172,121 @@ class Shard:
         documents: np.ndarray,
         impacts: np.ndarray,
     ) -> None:
-        self._doc_ids, self._terms = doc_ids, terms
-        blocks = -(-len(doc_ids) // BLOCK_DOCUMENTS)
-        width = blocks * BLOCK_DOCUMENTS
-
-        longest = np.argsort(-list_sizes, kind="stable")[:_LONG_LISTS]
-        long = np.sort(longest[list_sizes[longest] > len(doc_ids) * _LONG_LIST_SHARE])
-        # The last entry of both arrays stands for the terms that the shard does not have.
-        self._long_column = np.full(len(terms) + 1, -1, np.int16)
-        self._long_column[long] = np.arange(len(long))
-        short_sizes = np.where(self._long_column < 0, np.append(list_sizes, 0), 0)
-
-        is_long = np.repeat(self._long_column[:-1] >= 0, list_sizes)
-        self._short_lists = ShortLists(short_sizes, documents[~is_long], impacts[~is_long], width)
-        self._long_lists = np.zeros((width, len(long)))
-        self._long_lists[documents[is_long], arrays.owners_of(list_sizes[long])] = impacts[is_long]
-
-        ceilings = self._long_lists.astype(np.float32).reshape(blocks, BLOCK_DOCUMENTS, len(long))
-        ceilings *= _ROUNDED_UP
-        self._block_maxima = ceilings.max(axis=1)
-        self._present = list(map(np.flatnonzero, self._block_maxima))
-        self._ceilings = [block.T[lists] for block, lists in zip(ceilings, self._present)]
+        self._doc_ids, self._by_id, self._terms = doc_ids, np.argsort(doc_ids), terms
+        self._blocks = -(-len(doc_ids) // BLOCK_DOCUMENTS)
+        self._width = width = self._blocks * BLOCK_DOCUMENTS
+
+        long = np.flatnonzero(list_sizes > len(doc_ids) * _LONG_LIST_SHARE)
+        long = long[np.argsort(-list_sizes[long])[:_LONG_LISTS]]
+        starts = arrays.offsets_of(list_sizes)[:-1]
+        # The last entry of these arrays stands for the terms that the shard does not have.
+        self._list_maxima = np.append(np.maximum.reduceat(impacts, starts), 0) * _ROUNDED_UP
+        self._long_row = np.full(len(terms) + 1, -1, np.int16)
+        self._long_row[long] = np.arange(len(long))
+
+        short_sizes = np.where(self._long_row[:-1] < 0, list_sizes, 0)
+        is_short = np.repeat(self._long_row[:-1] < 0, list_sizes)
+        self._short_lists = ShortLists(short_sizes, documents[is_short], impacts[is_short], width)
+
+        sizes = list_sizes[long]
+        postings = arrays.ranges(starts[long], sizes)
+        documents, impacts = documents[postings], impacts[postings]
+        self._long_lists = np.zeros((len(long), width))
+        self._long_lists.ravel()[arrays.owners_of(sizes) * width + documents] = impacts
+
+        full = max(1, int(len(doc_ids) * _BAND_SHARE))
+        self._band_of = arrays.offsets_of(np.minimum(sizes, full))[:-1] // full
+        bands = self._band_of.max(initial=-1) + 1
+        self._band_maxima = np.zeros((bands, width), np.float32)
+        cells = np.repeat(self._band_of * width, sizes) + documents
+        np.maximum.at(self._band_maxima.ravel(), cells, impacts.astype(np.float32) * _ROUNDED_UP)
+        firsts = np.arange(0, width, BLOCK_DOCUMENTS)
+        self._block_maxima = np.maximum.reduceat(self._band_maxima, firsts, axis=1)
 
     def search(self, queries: Queries, top: TopK) -> int:
         """Offer this shard's hits, and return for how many queries and blocks it read the lists."""
-        lists = arrays.find(self._terms, queries.terms)[queries.term_of]
-        owners = arrays.owners_of(queries.sizes)
-        weights = queries.idf[queries.term_of] * queries.counts
-
-        columns = self._long_column[lists]
-        long = np.flatnonzero(columns >= 0)
-        long_weights = np.zeros((len(queries.ids), self._long_lists.shape[1]))
-        long_weights[owners[long], columns[long]] = weights[long]
-        partial = self._short_lists.scores(len(queries.ids), owners, lists, weights)
-        partial = partial.reshape(len(queries.ids), len(self._ceilings), BLOCK_DOCUMENTS)
-        rough_weights = long_weights.astype(np.float32)
-        bounds = partial.max(axis=2) + rough_weights @ self._block_maxima.T
-
-        opened, cutoffs = 0, top.cutoffs()
-        for block, (present, ceilings) in enumerate(zip(self._present, self._ceilings)):
-            pivoting = np.flatnonzero(bounds[:, block] > cutoffs)
-            opened += len(pivoting)
-            reach = partial[pivoting, block]
-            reach += rough_weights[pivoting].take(present, axis=1, mode="clip") @ ceilings
-            reaches = reach.max(axis=1) > cutoffs[pivoting]
-            if reaches.any():
-                reaching = pivoting[reaches]
-                places = np.flatnonzero((reach[reaches] > cutoffs[reaching, None]).any(axis=0))
-                documents = block * BLOCK_DOCUMENTS + places
-                scores = long_weights[reaching] @ self._long_lists[documents].T
-                scores += partial[reaching, block][:, places]
-                top.offer(reaching, self._doc_ids[documents], scores)
-                cutoffs = top.cutoffs()
+        lists = arrays.find(self._terms, queries.terms)
+        entries = Weights(queries.sizes, queries.term_of, queries.counts)
+        reach = entries.sums((queries.idf * self._list_maxima[lists]).take(queries.term_of))
+        hopeful, opened = np.flatnonzero(reach > top.cutoffs()), 0
+        for start in range(0, len(hopeful), _QUERIES_AT_ONCE):
+            asking = hopeful[start : start + _QUERIES_AT_ONCE]
+            sizes, term_of, counts = entries.of(asking)
+            weights = Weights(sizes, lists.take(term_of), queries.idf.take(term_of) * counts)
+            rows = weights.renumbered(self._long_row)
+            is_long = rows.lists >= 0
+            short = weights.where(~is_long & (weights.lists >= 0))
+            opened += self._step(asking, short, rows.where(is_long), top)
         return opened
+
+    def _step(self, asking: np.ndarray, short: Weights, long: Weights, top: TopK) -> int:
+        is_opened = np.zeros((len(asking), self._blocks), bool)
+        fresh = np.flatnonzero(top.cutoffs()[asking] == 0)
+        top.expect(asking[fresh], self._long_scores(long.of(fresh), BLOCK_DOCUMENTS))
+        is_opened[fresh, 0] = True
+
+        cutoffs = top.cutoffs()[asking]
+        bands = long.renumbered(self._band_of).matrix(len(self._band_maxima)).astype(np.float32)
+        # Block maxima that take up half of a threshold would leave too many pivots anyway.
+        is_left = (bands @ self._block_maxima).mean(axis=1) > cutoffs / 2
+        for maxima, is_finer in ((self._block_maxima, False), (self._band_maxima, True)):
+            rows = np.flatnonzero(is_left == is_finer)
+            if not len(rows):
+                continue
+            bounds = (bands[rows] @ maxima).reshape(len(rows), self._blocks, -1)
+            is_left[rows], cells, scores = self._pivots(short.of(rows), bounds, cutoffs[rows])
+            owners, documents = rows[cells // self._width], cells % self._width
+            scores += self._long_scores_at(long, owners, documents)
+            top.offer(asking[owners], self._doc_ids[documents], scores)
+            is_opened[owners, documents // BLOCK_DOCUMENTS] = True
+
+        if len(rows := np.flatnonzero(is_left)):
+            self._read_whole(asking[rows], short.of(rows), long.of(rows), top)
+            is_opened[rows] = True
+        return int(is_opened.sum())
+
+    def _pivots(
+        self, short: Weights, bounds: np.ndarray, cutoffs: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which queries have too many pivots, and the cell and short-list score of all others."""
+        is_crowded, found = np.zeros(len(cutoffs), bool), []
+        most = self._width * _PIVOT_SHARE
+        for rows, partial in self._short_lists.scores(short):
+            reach = partial.reshape(-1, self._blocks, BLOCK_DOCUMENTS)
+            reach += bounds[rows]
+            cells = (reach > cutoffs[rows, None, None]).ravel().nonzero()[0]
+            if len(cells) > most:
+                owners = cells // self._width
+                is_crowded[rows] = np.bincount(owners, minlength=len(partial)) > most
+                cells = cells[~is_crowded[rows][owners]]
+            found.append((cells + rows.start * self._width, reach.take(cells)))
+        cells, reached = map(np.concatenate, zip(*found))
+        return is_crowded, cells, reached - bounds.take(cells * bounds.shape[2] // BLOCK_DOCUMENTS)
+
+    def _long_scores(self, long: Weights, documents: int) -> np.ndarray:
+        """Per query, the sum of the weighted long lists for each of the first documents."""
+        return long.matrix(len(self._long_lists)) @ self._long_lists[:, :documents]
+
+    def _long_scores_at(
+        self, long: Weights, queries: np.ndarray, documents: np.ndarray
+    ) -> np.ndarray:
+        """The sum of the weighted long lists for each pair of a query and a document."""
+        scores = np.empty(len(queries))
+        for pairs in arrays.slices(long.sizes[queries], _POSTINGS_AT_ONCE):
+            asked = long.of(queries[pairs])
+            cells = asked.lists.astype(np.intp) * self._width + documents[pairs].repeat(asked.sizes)
+            scores[pairs] = asked.sums(self._long_lists.take(cells))
+        return scores
+
+    def _read_whole(self, asking: np.ndarray, short: Weights, long: Weights, top: TopK) -> None:
+        """Score every document and offer the best. Of a tie, only the k smallest ids can win."""
+        long_scores, found = self._long_scores(long, self._width), []
+        for rows, partial in self._short_lists.scores(short):
+            scores = (partial + long_scores[rows]).take(self._by_id, axis=1)
+            rounded = scores.round(DECIMALS)
+            last = _kth_best(rounded, top.k)[:, None]
+            ties = (rounded == last) & (scores > 0)
+            owners, places = np.nonzero((rounded > last) | ties & (ties.cumsum(axis=1) <= top.k))
+            doc_ids = self._doc_ids[self._by_id[places]]
+            found.append((asking[rows][owners], doc_ids, scores[owners, places]))
+        top.offer(*map(np.concatenate, zip(*found)))

@@ -1,6 +1,6 @@
 """Exact BM25 top-k search over a sharded inverted index.
 
-Every task indexes the documents that it reads, so building shuffles only term frequencies. Each
+Building shuffles the texts once, so that a shard holds documents of like language and length. Each
 shard is searched with the whole corpus's document count, mean length and term frequencies. Scores
 therefore do not depend on the sharding, and merging the shards' best hits is exact.
 """
@@ -12,17 +12,19 @@ from itertools import count, starmap
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from session_signals.llm import arrays
 from session_signals.llm.block_max import Queries, Shard, TopK
+from session_signals.llm.sharding import deal_alike
 from session_signals.llm.texts import ids_and_texts, split_terms
 from session_signals.sources.scratch import saved, scratch_folder
 
 _SHARD_BYTES = 16 * 2**20
-_GROUP_QUERIES = 512
+_GROUP_QUERIES = 4096
+_GROUP_BYTES = 8 * 2**20
 _WAVE_GROWTH = 8
 
 _SHARDS = (
@@ -53,7 +55,7 @@ class SearchIndex:
 
     @property
     def shards(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/shards")
+        return self.spark.read.schema(f"{_SHARDS}, part int").parquet(f"{self.folder}/shards")
 
     @property
     def frequencies(self) -> DataFrame:
@@ -96,13 +98,16 @@ def build_index(
     Rows with a null id are left out. Null and empty texts count as documents without terms, and
     repeated rows as separate documents.
     """
+    texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
+    texts, parts = deal_alike(texts, shard_documents, _SHARD_BYTES)
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_inverted, _bounded_groups(batches, shard_documents))
+        part = pa.array([parts[TaskContext.get().partitionId()]], pa.int32())
+        for block in _bounded_groups(batches, shard_documents, _SHARD_BYTES):
+            yield _inverted(block).append_column("part", part)
 
     index = SearchIndex(docs.sparkSession, folder or scratch_folder(docs.sparkSession, "index"))
-    shards = ids_and_texts(docs).where(F.col("doc_id").isNotNull()).mapInArrow(invert, _SHARDS)
-    _write_large_rows(shards.withColumn("part", F.spark_partition_id()), f"{index.folder}/shards")
+    _write_shards(texts.mapInArrow(invert, f"{_SHARDS}, part int"), f"{index.folder}/shards")
     (
         index.shards.select(F.inline(F.arrays_zip("terms", "list_sizes")).alias("term", "size"))
         .groupBy("term")
@@ -112,18 +117,27 @@ def build_index(
     return index
 
 
-def _write_large_rows(rows: DataFrame, folder: str) -> None:
+def _write_shards(rows: DataFrame, folder: str) -> None:
     """Give each row a row group of its own, so that neither writer nor reader holds several."""
     layout = {"parquet.block.row.count.limit": 1, "parquet.enable.dictionary": False}
-    rows.write.options(**layout).parquet(folder)
+    rows.write.options(**layout).partitionBy("part").parquet(folder)
 
 
-def _bounded_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def _bounded_groups(
+    batches: Iterator[pa.RecordBatch], max_rows: int, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The rows in groups that are as full as the limits allow, however they were batched."""
+    groups = []
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        for part in arrays.slices(sizes, _SHARD_BYTES):
-            for start in range(part.start, part.stop, rows):
-                yield batch[start : min(start + rows, part.stop)]
+        held = pa.concat_batches([*groups[-1:], batch])
+        groups = [
+            held[start : min(start + max_rows, part.stop)]
+            for part in arrays.slices(pc.binary_length(held["text"]).to_numpy(), max_bytes)
+            for start in range(part.start, part.stop, max_rows)
+        ]
+        yield from groups[:-1]
+    yield from groups[-1:]
+    arrays.release_memory()
 
 
 def _term_counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -180,7 +194,7 @@ def _query_groups(queries: DataFrame, frequencies: DataFrame, documents: int) ->
     """The queries in groups. A group looks up each term once, so no term is a hot join key."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _bounded_groups(batches, _GROUP_QUERIES):
+        for block in _bounded_groups(batches, _GROUP_QUERIES, _GROUP_BYTES):
             terms, term_of, counts, sizes = _term_counts(block["text"])
             yield pa.record_batch(
                 {
@@ -193,7 +207,8 @@ def _query_groups(queries: DataFrame, frequencies: DataFrame, documents: int) ->
             )
 
     texts = ids_and_texts(queries.select(F.col("query_id").alias("doc_id"), "text"))
-    groups = texts.where(F.col("doc_id").isNotNull()).mapInArrow(parse, _QUERY_GROUPS)
+    texts = saved(texts.where(F.col("doc_id").isNotNull()))
+    groups = deal_alike(texts, _GROUP_QUERIES, _GROUP_BYTES)[0].mapInArrow(parse, _QUERY_GROUPS)
     groups = saved(groups.withColumn("group", F.monotonically_increasing_id()))
     frequency = F.coalesce("frequency", F.lit(0))
     idf = F.log1p((documents - frequency + 0.5) / (frequency + 0.5)).alias("idf")
@@ -210,9 +225,12 @@ def _query_blocks(groups: DataFrame, block_bytes: int) -> Iterator[list[Queries]
     """The groups in lists that stay within ``block_bytes``, unless a single group is larger."""
     block, held = [], 0
     for row in groups.toLocalIterator():
-        entries = (np.frombuffer(row[name], np.int32) for name in ("sizes", "term_of", "counts"))
+        sizes, *entries = (
+            np.frombuffer(row[name], np.int32) for name in ("sizes", "term_of", "counts")
+        )
+        entries = (values.astype(np.min_scalar_type(values.max(initial=0))) for values in entries)
         ids = np.frombuffer(row["ids"], np.int64)
-        group = Queries(ids, *entries, np.array(row["terms"]), np.array(row["idf"]))
+        group = Queries(ids, sizes, *entries, np.array(row["terms"]), np.array(row["idf"]))
         size = sum(part.nbytes for part in group)
         if block and held + size > block_bytes:
             yield block

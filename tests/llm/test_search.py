@@ -84,6 +84,37 @@ def test_blocks_below_the_threshold_stay_closed():
     assert opened == 2 and [part.tolist() for part in top.hits()] == [[0], [size - 1], [6.0]]
 
 
+def test_blocks_stay_closed_if_their_maxima_lie_in_different_documents():
+    size, words = 20 * BLOCK_DOCUMENTS, np.arange(8)
+    impacts = (np.arange(size) % len(words) == words[:, None]).astype(float)
+    impacts[:, 700] = 1.0
+    postings = impacts.nonzero()
+    shard = Shard(np.arange(size), words, (impacts > 0).sum(axis=1), postings[1], impacts[postings])
+    ones, top = np.ones_like(words), TopK(1, floors=np.array([3.0]))
+    opened = shard.search(Queries(ones[:1], np.array([8]), words, ones, words, ones * 1.0), top)
+    assert opened == 1 and [part.tolist() for part in top.hits()] == [[0], [700], [8.0]]
+
+
+def test_a_shard_is_filled_however_the_input_is_cut(spark, rows):
+    index = build_index(documents(spark, rows[:1_500]).repartition(20))
+    assert rows_of(index.shards, "n_documents") == [(1_500,)]
+
+
+def test_languages_get_their_own_shards_and_the_hits_stay_exact(spark):
+    # Two made-up languages, told by the last letter of their words, and some texts in both.
+    rng = random.Random(0)
+    kinds = ["x", "y"] * 300 + ["xy"] * 10
+    rows = [
+        (doc_id, " ".join(word + rng.choice(kind) for word in prose(rng, rng.randint(40, 150))))
+        for doc_id, kind in enumerate(kinds)
+    ]
+    index = build_index(documents(spark, rows), shard_documents=64)
+    for (ids,) in rows_of(index.shards, "doc_ids"):
+        assert len({kinds[doc_id] for doc_id in np.frombuffer(ids, np.int64)}) == 1
+    hits = index.search(asking(spark, rows[::3]), k=3)
+    assert_same_rows(rows_of(hits), brute_force(rows, rows[::3], 3))
+
+
 @pytest.mark.parametrize("shares", [(0.002, 0.05), (0.5, 1), (0.002, 1)])
 def test_a_shard_of_short_long_or_mixed_lists_equals_the_matrix_product(shares):
     rng = np.random.default_rng(0)
