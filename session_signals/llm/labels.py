@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from session_signals.llm.texts import ids_and_texts
-from session_signals.operators.skew import broadcast_if_small
+from session_signals.operators.skew import join_by_id
 from session_signals.sources.scratch import materialize
 
 
@@ -32,4 +32,6 @@ def labelled(
     if max_documents is not None:
         present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
         verdicts = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    return ids_and_texts(docs).join(broadcast_if_small(materialize(verdicts)), "doc_id")
+    texts = ids_and_texts(docs).withColumnRenamed("doc_id", "raw_id")
+    verdicts = materialize(verdicts.select(F.col("doc_id").cast("long").alias("raw_id"), "label"))
+    return join_by_id(texts, verdicts).withColumnRenamed("raw_id", "doc_id")

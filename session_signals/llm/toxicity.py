@@ -11,14 +11,19 @@ a toxic text is mostly ordinary language, the toxic model is interpolated with t
 
 The pairs, words and contexts are Spark tables of any size. Their commonest entries are broadcast
 too, which settles most of a text where it is read. Its other pairs are joined to the tables.
+Counting and joining go in slices, and each slice frees its working files before the next begins.
 """
 
+import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +32,13 @@ from session_signals.llm import arrays
 from session_signals.llm.labels import labelled
 from session_signals.llm.texts import split_terms, whole_text
 from session_signals.operators.skew import broadcast_if_small, join_lookup
-from session_signals.sources.scratch import materialize, saved, scratch_folder, temporary_scratch
+from session_signals.sources.scratch import (
+    materialize,
+    saved,
+    scratch_folder,
+    short_lived_shuffles,
+    temporary_scratch,
+)
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
@@ -42,6 +53,10 @@ _CALIBRATION_PRIORS = np.array([100.0, 10.0])
 # The most 64-bit cells in a bitmap. A crowded one only sends more pairs to the join.
 _BITMAP_CELLS = 2**21
 _CELL_BITS = 6
+# Shuffled as rows, a text's pairs take several times the disk of the text. So they are counted in
+# this many slices, and joined in at most this many, by the share that the broadcast leaves open.
+_COUNT_SLICES = 3
+_JOIN_SLICES = 8
 
 # Each table's value columns, and what they are for a key that it does not have.
 _DEFAULTS = {
@@ -49,27 +64,46 @@ _DEFAULTS = {
     "context": {f"{value}_{name}": 1.0 for value in ("total", "backoff") for name in CLASSES},
     "word": {f"chance_{name}": 0.0 for name in CLASSES},
 }
-_SUMS = "words long, ordinary double, toxic double, pending array<struct<pair:long, repeats:long>>"
+_COUNTS = "pair long, ordinary long, toxic long"
+_PAIRS = "array<struct<pair:long, repeats:long>>"
+_SUMS = f"words long, ordinary double, toxic double, rare_pairs {_PAIRS}, rare_words {_PAIRS}"
 
 
 class HotEntries(NamedTuple):
     """A table's commonest keys in order, their values, and a bitmap of all its other keys.
 
-    ``values`` has one row per value column, with the default as its last entry.
+    ``values`` has one row per value column, with the default as its last entry. The keys are those
+    that weigh more than ``border``. About ``open_share`` of all lookups end at a bit that is set.
     """
 
     keys: np.ndarray
     values: np.ndarray
     others: np.ndarray
+    border: int
+    open_share: float
+
+    def __reduce__(self) -> tuple:
+        """Travel compressed, since every executor keeps a copy of a broadcast on its disk."""
+        return _unpacked, (zstandard.compress(pickle.dumps(tuple(self))),)
+
+
+def _unpacked(packed: bytes) -> HotEntries:
+    return HotEntries(*pickle.loads(zstandard.decompress(packed)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models and their calibration, as ``fit_toxicity`` returns them."""
+    """The two language models and their calibration, as ``fit_toxicity`` returns them.
+
+    ``rare_pairs`` are the pairs that are not in ``hot``. ``open_shares`` estimates, per table, the
+    share of a text's pairs that ``hot`` cannot settle.
+    """
 
     tables: dict[str, DataFrame]
     hot: Broadcast
     even_chances: list[float]
+    rare_pairs: DataFrame
+    open_shares: dict[str, float]
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -101,6 +135,14 @@ class ToxicityModel:
 
     def _means(self, docs: DataFrame, tag: Column) -> DataFrame:
         """Per row: its ``tag`` and each class's log-likelihood per word, materialized."""
+        texts = docs.select(tag.alias("tag"), whole_text("text").alias("text"))
+        slices = math.ceil(min(sum(self.open_shares.values()), 1) * _JOIN_SLICES)
+        place = F.pmod(F.xxhash64("text"), F.lit(slices))
+        parts = [texts.where(place == n) for n in range(slices)] if slices > 1 else [texts]
+        with short_lived_shuffles(docs.sparkSession):
+            return reduce(lambda done, more: done.union(more), map(self._slice_means, parts))
+
+    def _slice_means(self, texts: DataFrame) -> DataFrame:
         hot, even_chances = self.hot, self.even_chances
 
         def sum_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,20 +150,40 @@ class ToxicityModel:
                 sums = _hot_sums(hot.value, even_chances, block["text"])
                 yield pa.record_batch({"tag": block["tag"]} | sums)
 
-        texts = docs.select(tag.alias("tag"), whole_text("text").alias("text"))
         begun = texts.mapInArrow(sum_hot, f"tag {dict(texts.dtypes)['tag']}, {_SUMS}")
         words = F.greatest("words", F.lit(1))
         means = [
             ((F.col(name) + F.coalesce(f"joined_{name}", F.lit(0.0))) / words).alias(name)
             for name in CLASSES
         ]
-        with temporary_scratch(docs.sparkSession):
+        sums = [F.sum(name).alias(f"joined_{name}") for name in CLASSES]
+        with temporary_scratch(texts.sparkSession):
             begun = saved(begun.withColumn("row", F.monotonically_increasing_id()))
-            joined = self._joined_sums(begun.select("row", F.inline("pending")))
+            joined = self._pair_gains(begun.select("row", F.inline("rare_pairs")))
+            if self.open_shares["context"] or self.open_shares["word"]:
+                pending = begun.select("row", F.inline("rare_words"))
+                joined = joined.union(self._joined_likelihoods(pending))
+            joined = joined.groupBy("row").agg(*sums)
             return materialize(begun.join(joined, "row", "left").select("tag", *means))
 
-    def _joined_sums(self, pending: DataFrame) -> DataFrame:
-        """Per ``row``: the log-likelihoods of the pairs that the broadcast could not settle."""
+    def _pair_gains(self, pending: DataFrame) -> DataFrame:
+        """What the pairs that the table has add to the log-likelihood of backing off."""
+        hot, even_chances = self.hot, self.even_chances
+
+        def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pairs, which = np.unique(batch["pair"].to_numpy(), return_inverse=True)
+                value = {name: part[which] for name, part in _look_up(hot.value, pairs)[0].items()}
+                counts = {column: batch[column].to_numpy() for column in _DEFAULTS["pair"]}
+                known, unknown = (_chances(v, even_chances) for v in (value | counts, value))
+                logs = batch["repeats"].to_numpy() * np.log(np.divide(known, unknown))
+                yield pa.record_batch({"row": batch["row"]} | dict(zip(CLASSES, logs)))
+
+        found = pending.join(self.rare_pairs, "pair")
+        return found.mapInArrow(gains, "row long, ordinary double, toxic double")
+
+    def _joined_likelihoods(self, pending: DataFrame) -> DataFrame:
+        """The log-likelihoods of the pairs whose word or context the broadcast could not settle."""
         rows = pending.join(self.tables["pair"].drop("weight"), "pair", "left")
         for key, part in _pair_parts().items():
             rows = join_lookup(rows.withColumn(key, part), self.tables[key], key, "weight")
@@ -131,8 +193,7 @@ class ToxicityModel:
             for column, default in defaults.items()
         }
         chances = zip(CLASSES, _chances(value, self.even_chances))
-        sums = [F.sum(F.col("repeats") * F.log(p)).alias(f"joined_{name}") for name, p in chances]
-        return rows.groupBy("row").agg(*sums)
+        return rows.select("row", *[(F.col("repeats") * F.log(p)).alias(n) for n, p in chances])
 
 
 def fit_toxicity(
@@ -155,14 +216,19 @@ def fit_toxicity(
     """
     spark = docs.sparkSession
     examples = labelled(docs, labels, column).select("text", "label")
-    pairs = examples.mapInArrow(_count_pairs, "pair long, ordinary long, toxic long")
     folder = scratch_folder(spark, "toxicity-model")
-    with temporary_scratch(spark):
-        pairs = saved(pairs.groupBy("pair").agg(*[F.sum(name).alias(name) for name in CLASSES]))
-        tables, even_chances = _estimate(pairs, deviations)
-        tables = {key: _stored(rows, key, folder) for key, rows in tables.items()}
-    hot = {key: _hot_entries(rows, key, hot_ngrams) for key, rows in tables.items()}
-    model = ToxicityModel(tables, spark.sparkContext.broadcast(hot), even_chances)
+    with short_lived_shuffles(spark):
+        with temporary_scratch(spark):
+            tables, even_chances = _estimate(_pair_counts(examples), deviations)
+            tables = {key: _stored(rows, key, folder) for key, rows in tables.items()}
+        hot = {key: _hot_entries(rows, key, hot_ngrams) for key, rows in tables.items()}
+    model = ToxicityModel(
+        tables,
+        spark.sparkContext.broadcast(hot),
+        even_chances,
+        rare_pairs=tables["pair"].where(F.col("weight") <= hot["pair"].border).drop("weight"),
+        open_shares={key: entries.open_share for key, entries in hot.items()},
+    )
 
     step = F.round(_margin() * _MARGIN_STEPS).alias("step")
     histogram = model._means(examples, F.col("label")).groupBy(step, "tag").count()
@@ -192,9 +258,40 @@ def _word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return before << _WORD_BITS | words, counts
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_per_text(
+    pairs: np.ndarray, counts: np.ndarray, is_wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct wanted pairs, how often each occurs, and how many each text has."""
+    wanted = np.flatnonzero(is_wanted)
+    sizes = np.diff(wanted.searchsorted(arrays.offsets_of(counts)))
+    return arrays.distinct_per_run(pairs[wanted], sizes)
+
+
+def _pair_counts(examples: DataFrame) -> DataFrame:
+    """In how many documents of each class every pair occurs, as a table in scratch space.
+
+    The pairs are stored in order and as two words, which compress far better than whole pairs.
+    """
+    spark = examples.sparkSession
+    folder = scratch_folder(spark, "pair-counts")
+    first = F.shiftright("pair", _WORD_BITS).cast("int").alias("first")
+    second = F.shiftright(F.shiftleft("pair", _WORD_BITS), _WORD_BITS).cast("int").alias("second")
+    layout = {"compression": "zstd", "parquet.enable.dictionary": False}
+    for part in range(_COUNT_SLICES):
+        pairs = examples.mapInArrow(partial(_count_pairs, part), _COUNTS)
+        pairs = pairs.groupBy("pair").agg(*[F.sum(name).alias(name) for name in CLASSES])
+        pairs = pairs.sortWithinPartitions("pair").select(first, second, *CLASSES)
+        pairs.write.options(**layout).mode("append").parquet(folder)
+    upper = F.shiftleft(F.col("first").cast("long"), _WORD_BITS)
+    pair = upper.bitwiseOR(F.col("second").cast("long").bitwiseAND(2**_WORD_BITS - 1))
+    return spark.read.schema(pairs.schema).parquet(folder).select(pair.alias("pair"), *CLASSES)
+
+
+def _count_pairs(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in arrays.text_blocks(batches):
-        pairs, _, sizes = arrays.distinct_per_run(*_word_pairs(block["text"]))
+        pairs, counts = _word_pairs(block["text"])
+        is_wanted = (pairs >> _WORD_BITS) % _COUNT_SLICES == part
+        pairs, _, sizes = _distinct_per_text(pairs, counts, is_wanted)
         pairs, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         is_toxic = np.repeat(block["label"].to_numpy() == 1, sizes)
         toxic = np.bincount(which[is_toxic], minlength=len(pairs))
@@ -278,7 +375,8 @@ def _hot_entries(table: DataFrame, key: str, limit: int) -> HotEntries:
     histogram = sorted(table.groupBy("weight").count().collect(), reverse=True)
     weights, entries = np.reshape(histogram, (-1, 2)).T
     is_beyond = entries.cumsum() > limit
-    is_hot = F.col("weight") > int(weights[is_beyond].max(initial=0))
+    border = int(weights[is_beyond].max(initial=0))
+    is_hot = F.col("weight") > border
 
     hot = table.where(is_hot).drop("weight").toArrow().sort_by(key)
     values = [np.append(hot[column], default) for column, default in _DEFAULTS[key].items()]
@@ -291,7 +389,10 @@ def _hot_entries(table: DataFrame, key: str, limit: int) -> HotEntries:
         cells = table.where(~is_hot).groupBy(F.shiftright(slot, _CELL_BITS)).agg(F.bit_or(bit))
         cell, bits = cells.toArrow().columns
         others[cell.to_numpy()] = bits.to_numpy()
-    return HotEntries(hot[key].to_numpy(), np.array(values, np.float32), others)
+    rare = (weights * entries)[is_beyond].sum() / max(1, (weights * entries).sum())
+    crowding = np.bitwise_count(others.view(np.uint64)).sum() / _slots(others)
+    values = np.array(values, np.float32)
+    return HotEntries(hot[key].to_numpy(), values, others, border, float(max(rare, crowding)))
 
 
 def _slots(bitmap: np.ndarray) -> int:
@@ -309,31 +410,41 @@ def _chances[T: (np.ndarray, Column)](value: dict[str, T], even: list[float]) ->
     return ordinary, TOXIC_WEIGHT * toxic + (1 - TOXIC_WEIGHT) * ordinary
 
 
-def _hot_sums(hot: dict[str, HotEntries], even_chances: list[float], texts: pa.Array) -> dict:
-    """Per text: its word count, the log-likelihoods of its settled pairs, and its pending pairs.
-
-    A pair is settled if each of its three keys is either hot or certainly not in its table.
-    """
-    in_order, counts = _word_pairs(texts)
-    pairs, which = np.unique(in_order, return_inverse=True)
+def _look_up(hot: dict[str, HotEntries], pairs: np.ndarray) -> tuple[dict, dict]:
+    """The pairs' values by column, and by table whether a key that is not hot may be in it."""
     mask = 2**_WORD_BITS - 1
     wanted = {"pair": pairs, "context": pairs >> _WORD_BITS & mask, "word": pairs & mask}
-    value, is_pending = {}, np.zeros(len(pairs), bool)
-    for key, (keys, values, others) in hot.items():
+    value, is_open = {}, {}
+    for key, (keys, values, others, *_) in hot.items():
         found, slots = arrays.find(keys, wanted[key]), wanted[key] % _slots(others)
         is_marked = (others[slots >> _CELL_BITS] >> (slots & 2**_CELL_BITS - 1) & 1) == 1
-        is_pending |= (found < 0) & is_marked
+        is_open[key] = (found < 0) & is_marked
         value.update(zip(_DEFAULTS[key], values[:, found].astype(float)))
+    return value, is_open
+
+
+def _hot_sums(hot: dict[str, HotEntries], even_chances: list[float], texts: pa.Array) -> dict:
+    """Per text: its word count, its log-likelihoods so far, and the pairs that need a join.
+
+    A key is settled if it is either hot or certainly not in its table. ``rare_pairs`` have a
+    settled word and context, and are summed as if the table lacked them, so only those that it has
+    need to come back. ``rare_words`` are the other unsettled pairs, and are not summed.
+    """
+    in_order, counts = _word_pairs(texts)
+    pairs, which = np.unique(in_order, return_inverse=True)
+    value, is_open = _look_up(hot, pairs)
+    has_rare_word = is_open["context"] | is_open["word"]
+    pending = {"rare_pairs": is_open["pair"] & ~has_rare_word, "rare_words": has_rare_word}
 
     owners, sums = arrays.owners_of(counts), {"words": counts}
     for name, chances in zip(CLASSES, _chances(value, even_chances)):
-        logs = np.log(np.where(is_pending, 1, chances))
+        logs = np.log(np.where(has_rare_word, 1, chances))
         sums[name] = np.bincount(owners, logs[which], len(texts)).astype(float)
-    left = is_pending[which]
-    sizes = np.bincount(owners[left], minlength=len(texts))
-    *columns, sizes = arrays.distinct_per_run(in_order[left], sizes)
-    pending = pa.StructArray.from_arrays(columns, ["pair", "repeats"])
-    return sums | {"pending": pa.ListArray.from_arrays(arrays.offsets_of(sizes), pending)}
+    for name, is_pending in pending.items():
+        *columns, sizes = _distinct_per_text(in_order, counts, is_pending[which])
+        entries = pa.StructArray.from_arrays(columns, ["pair", "repeats"])
+        sums[name] = pa.ListArray.from_arrays(arrays.offsets_of(sizes), entries)
+    return sums
 
 
 def _fit_logistic(values: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> list[float]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from session_signals.sources.files import Files
 
 _TEMPORARY_ROOT: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -43,6 +44,20 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _TEMPORARY_ROOT.reset(token)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In this block, Spark frees an action's shuffle files at its end, not at garbage collection.
+
+    So keep every result with ``saved`` or ``materialize``.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive executors."""
     scratch_root(rows.sparkSession)

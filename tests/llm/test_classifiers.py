@@ -1,9 +1,12 @@
 """The toxicity and quality classifiers on held-out documents."""
 
 import math
+import pickle
 import random
 import zlib
+from contextlib import suppress
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -111,6 +114,36 @@ def test_the_broadcast_stays_within_its_bound_and_changes_no_score(
     assert (model.slope, model.intercept) == pytest.approx((toxicity.slope, toxicity.intercept))
 
 
+def shuffle_files(spark):
+    """The sizes of the local session's shuffle files, which Spark may be removing meanwhile."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in disk.localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
+def test_joining_rare_pairs_changes_no_score_and_frees_its_disk(spark, toxicity, as_if_large):
+    docs = documents(spark, ROWS + ODD_ROWS)
+    labels = local_frame(spark, TRUTH[:300] + [(doc_id, 0, 0) for doc_id, _ in ODD_ROWS], LABELS)
+    before = shuffle_files(spark)
+    model = fit_toxicity(docs, labels, hot_ngrams=2_000)
+    likelihoods = rows_of(model.log_likelihoods(docs))
+    left = sum(size for path, size in shuffle_files(spark).items() if path not in before)
+    assert left < sum(len(text) for _, text in ROWS) / 10
+    assert [key for key, hot in model.hot.value.items() if hot.others.any()] == ["pair"]
+    assert_same_rows(likelihoods, rows_of(toxicity.log_likelihoods(docs)))
+
+
+def test_the_broadcast_travels_compressed(toxicity):
+    hot = toxicity.hot.value["pair"]
+    sent = pickle.dumps(hot)
+    assert len(sent) < (hot.keys.nbytes + hot.values.nbytes) / 2
+    assert (pickle.loads(sent).values == hot.values).all()
+
+
 def test_a_rare_toxic_phrase_counts_among_millions_of_pairs(spark):
     # Made-up texts with 12 million pair counts, of which the insult has three.
     filler = " ".join(f"w{number}" for number in range(3_000))
